@@ -1,2 +1,2 @@
-SELECT district, geohash, latitude::VARCHAR || ',' || longitude::VARCHAR AS coordinates, location
+SELECT district, geohash, coordinates, location
 FROM {{site_positions}} JOIN {{address_districts}} USING (geohash)

@@ -1,5 +1,7 @@
 SELECT geohash, count(*) AS row_count,
-       avg(latitude::DOUBLE) AS latitude, avg(longitude::DOUBLE) AS longitude
+       avg(latitude::DOUBLE) AS latitude, avg(longitude::DOUBLE) AS longitude,
+       (avg(readings.latitude::DOUBLE) || ',' || avg(readings.longitude::DOUBLE))
+           .replace('inf', 'Infinity').replace('nan', 'NaN') AS coordinates
 FROM readings
 WHERE geohash IS NOT NULL
 GROUP BY geohash

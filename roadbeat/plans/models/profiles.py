@@ -36,8 +36,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each geohash's `cluster_id` by k-means, and its `distance` from the cluster's mean profile."""
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    count = profiles.count()
-    if not count:
+    count, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not varied:
         return profiles.selectExpr("geohash", "0 AS cluster_id", "0D AS distance")
     # The seeding draws by position, so the same rows must always come in the same layout.
     layout = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "geohash")

@@ -38,16 +38,17 @@ class Replay:
     """
 
     def __init__(self, source: DataFrame, out_dir: str | None, name: str):
-        self._source = source
+        self.source = source
         self._spark = source.sparkSession
         self.folder = f"{output_dir(self._spark, out_dir)}/{name}"
+        self.feed_dir = f"{self.folder}/feed"
         self.table_dir = f"{self.folder}/table"
         self.checkpoint_dir = f"{self.folder}/checkpoint"
-        self.feed = read_feed(self._spark, f"{self.folder}/feed", source.schema)
+        self.feed = read_feed(self._spark, self.feed_dir, source.schema)
 
     def run(self, writer: DataStreamWriter, deliveries: int = DELIVERIES) -> None:
         """Deliver the table in parts; `writer` is started for each part and stopped after it."""
-        for _ in deliver_table(self._source, f"{self.folder}/feed", deliveries):
+        for _ in deliver_table(self.source, self.feed_dir, deliveries):
             drain(writer)
 
     def result(self, schema: StructType | str) -> DataFrame:

@@ -5,8 +5,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from roadbeat.schema import TABLES
+from roadbeat.sql_specs import load_spec
 
 
 def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
@@ -21,6 +23,11 @@ def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def assert_matches_spec(result: DataFrame, data_dir: str, name: str) -> None:
+    """`result` equals that of the library's SQL statement called `name`."""
+    assert_same_table(result.toArrow(), run_sql(data_dir, load_spec(name)))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows, in any order; doubles may differ in their last few digits."""
     assert list(zip(actual.schema.names, actual.schema.types)) == list(
