@@ -1,6 +1,10 @@
 """The jobs that run on a folder of input tables, by subject, as the command line offers them."""
 
 from roadbeat.plans.congestion.incidents import congestion_episodes, unusually_slow_readings
+from roadbeat.plans.congestion.service_levels import (
+    district_flow_density,
+    district_travel_reliability,
+)
 from roadbeat.plans.congestion.speeds import (
     district_congestion_index,
     district_speed_bands,
@@ -18,6 +22,7 @@ from roadbeat.plans.core.publish import (
     report_site_hour_means,
 )
 from roadbeat.plans.core.sites import build_site_dimension
+from roadbeat.plans.corrections.delays import update_feed_delays
 from roadbeat.plans.corrections.refresh import refresh_district_report
 from roadbeat.plans.corrections.reload import reload_reissued_months
 from roadbeat.plans.corrections.repeats import consolidate_site_hours, deduplicate_readings
@@ -30,7 +35,7 @@ from roadbeat.plans.dashboard.districts import (
     district_year_over_year,
     hour_of_day_by_year,
 )
-from roadbeat.plans.dashboard.maps import map_tile_pyramid, traffic_hot_spots
+from roadbeat.plans.dashboard.maps import export_site_geojson, map_tile_pyramid, traffic_hot_spots
 from roadbeat.plans.dashboard.sites import (
     busiest_and_quietest_sites,
     same_site_year_change,
@@ -41,6 +46,7 @@ from roadbeat.plans.geocoding.districts import (
     match_districts_folded,
     parse_addresses,
 )
+from roadbeat.plans.geocoding.doubts import doubtful_site_districts, site_usual_positions
 from roadbeat.plans.geocoding.history import (
     locate_readings_as_of,
     merge_geocode_updates,
@@ -51,12 +57,13 @@ from roadbeat.plans.geocoding.service import sites_to_geocode
 from roadbeat.plans.loading.audit import audit_loaded_files, audit_monthly_files
 from roadbeat.plans.loading.by_header import ingest_by_header_names
 from roadbeat.plans.loading.strict import quarantine_bad_lines
+from roadbeat.plans.models.city_index import city_traffic_index, site_annual_daily_traffic
 from roadbeat.plans.models.forecasts import forecast_site_volume, predict_next_hour_congestion
 from roadbeat.plans.models.profiles import cluster_site_profiles, similar_sites
 from roadbeat.plans.models.shifts import detect_traffic_shifts
 from roadbeat.plans.models.speeds import impute_missing_speeds, site_speed_volume_fit
 from roadbeat.plans.network.correlation import neighbour_speed_correlation
-from roadbeat.plans.network.jams import congested_zones, track_jams
+from roadbeat.plans.network.jams import congested_zones, recurring_bottlenecks, track_jams
 from roadbeat.plans.network.routes import rush_hour_reach, spread_districts_to_neighbours
 from roadbeat.plans.quality.continuity import (
     fill_short_gaps,
@@ -64,6 +71,7 @@ from roadbeat.plans.quality.continuity import (
     site_outages,
     stuck_detectors,
 )
+from roadbeat.plans.quality.curate import curate_readings
 from roadbeat.plans.quality.profile import profile_reading_columns, site_centroids
 from roadbeat.plans.quality.reconcile import reconcile_month_counts, site_enrichment_outcomes
 from roadbeat.plans.quality.repair import repair_geohashes, repair_swapped_speeds
@@ -114,6 +122,7 @@ SUBJECTS = {
         consolidate_site_hours,
         refresh_district_report,
         restate_report_after_updates,
+        update_feed_delays,
     ),
     "Geocoding": (
         sites_to_geocode,
@@ -124,6 +133,8 @@ SUBJECTS = {
         match_districts_folded,
         districts_from_later_results,
         parse_addresses,
+        site_usual_positions,
+        doubtful_site_districts,
     ),
     "Data quality": (
         site_centroids,
@@ -133,6 +144,7 @@ SUBJECTS = {
         validate_readings,
         repair_swapped_speeds,
         repair_geohashes,
+        curate_readings,
         site_month_coverage,
         site_outages,
         stuck_detectors,
@@ -150,6 +162,7 @@ SUBJECTS = {
         site_peak_hours,
         map_tile_pyramid,
         traffic_hot_spots,
+        export_site_geojson,
     ),
     "Congestion": (
         site_speed_percentiles,
@@ -157,11 +170,14 @@ SUBJECTS = {
         district_congestion_index,
         congestion_episodes,
         unusually_slow_readings,
+        district_travel_reliability,
+        district_flow_density,
     ),
     "Road network": (
         neighbour_speed_correlation,
         congested_zones,
         track_jams,
+        recurring_bottlenecks,
         spread_districts_to_neighbours,
         rush_hour_reach,
     ),
@@ -179,6 +195,8 @@ SUBJECTS = {
         predict_next_hour_congestion,
         impute_missing_speeds,
         detect_traffic_shifts,
+        city_traffic_index,
+        site_annual_daily_traffic,
     ),
     "Streaming": (
         stream_ingest_files,

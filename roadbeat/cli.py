@@ -3,15 +3,18 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.catalog import JOBS, SUBJECTS
 from roadbeat.plans.core.end_to_end import files_to_reports
-from roadbeat.plans.core.enrich import enrich
+from roadbeat.plans.core.enrich import Geocodes, enrich
 from roadbeat.plans.core.ingest import TrackedLoad
 from roadbeat.plans.core.publish import publish
+from roadbeat.plans.geocoding.service import resolve_sites
 from roadbeat.schema import TABLES
 from roadbeat.session import build_session
 from roadbeat.sources.districts import districts_table
@@ -39,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
 
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--geocodes", required=True, help="Parquet table of geocoder answers")
+    places.add_argument(
+        "--resolver",
+        metavar="MODULE:FUNCTION",
+        help="connects to a geocoder; new sites are looked up and their answers kept in GEOCODES",
+    )
     places.add_argument("--districts", help="Parquet table of districts; default: Istanbul's")
 
     catalog = argparse.ArgumentParser(add_help=False)
@@ -119,8 +127,14 @@ def _files(options: argparse.Namespace) -> MonthlyFiles:
     return MonthlyFiles(options.years, options.months, options.naming)
 
 
-def _places(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    geocodes = read_parquet(spark, options.geocodes, TABLES["geocodes"])
+def _places(spark: SparkSession, options: argparse.Namespace) -> tuple[Geocodes, DataFrame]:
+    if options.resolver:
+        connect = pkgutil.resolve_name(options.resolver)
+        geocodes = partial(
+            resolve_sites, connect=connect, answers_dir=options.geocodes, retry_failed=True
+        )
+    else:
+        geocodes = read_parquet(spark, options.geocodes, TABLES["geocodes"])
     if options.districts:
         return geocodes, read_parquet(spark, options.districts, TABLES["districts"])
     return geocodes, districts_table(spark)

@@ -23,6 +23,16 @@ def day_of(time: str = "date_time") -> Column:
     return F.expr(f"CAST({time} AS DATE)")
 
 
+def day_number(time: str = "date_time") -> Column:
+    """The day that holds a time, counted from 1970-01-01."""
+    return F.unix_date(day_of(time))
+
+
+def month_number(day: str = "day_no") -> Column:
+    """The month that holds a numbered day, counted from the year 0."""
+    return F.year(F.date_from_unix_date(day)) * 12 + F.month(F.date_from_unix_date(day))
+
+
 def is_weekend(time: str = "date_time") -> Column:
     """Whether a time falls on a Saturday or Sunday."""
     return F.expr(f"weekday({time}) >= 5")
@@ -38,6 +48,11 @@ def hour_start(number: str = "hour_no") -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({number}) * INTERVAL '1' HOUR")
 
 
+def slot_at(time: str = "date_time") -> Column:
+    """The slot that holds a time."""
+    return F.hour(time) + F.when(is_weekend(time), 24).otherwise(0)
+
+
 def slot_of(number: str = "hour_no") -> Column:
     """The slot of a numbered clock hour. Hour 0 was a Thursday's first, 72 hours into its week."""
     return F.expr(f"INT(pmod({number}, 24)) + IF(pmod({number} + 72, 168) >= 120, 24, 0)")

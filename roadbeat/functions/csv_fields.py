@@ -1,64 +1,76 @@
 """Fields of CSV lines that are held in a table, for loads that need each line's number and text.
 
-Files on disk go through Spark's CSV reader instead, which knows neither.
+Files on disk go through Spark's CSV reader instead, which knows neither. Everything here works on
+the column `line_text`.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.schema import COLUMN_TYPES
+from roadbeat.schema import COLUMN_TYPES, SOURCE_FIELDS
 
 TIME_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DECIMAL_FORM = r"\A-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_FORM = r"\A-?[0-9]+\z"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_QUOTED = '"(?:[^"]++|"")*+"'
-
+USUAL_PLACES = tuple(range(len(SOURCE_FIELDS)))
 
-def is_blank(line: str = "line_text") -> Column:
-    """Whether a line is empty or only white space."""
-    return F.col(line).rlike(r"\A\s*+\z")
+# Possessive quantifiers keep matching linear and off the stack, however long a line is.
+_QUOTED = '"((?:[^"]++|"")*+)"'
 
 
-def is_header(line: str = "line_text") -> Column:
+def is_header() -> Column:
     """Whether a line's first field is `date_time`, in any case."""
-    return F.col(line).rlike(r'(?i)\A(?:date_time|"date_time")(?:,|\z)')
+    return _has_no_digit_first() & _line().rlike(r'(?i)\A("?)date_time\1(?:,|\z)')
 
 
-def is_data(line: str = "line_text") -> Column:
-    """Whether a line is neither blank nor a header."""
-    return ~(is_blank(line) | is_header(line))
+def is_data() -> Column:
+    """Whether a line is neither a header nor empty nor only white space."""
+    is_blank = _has_no_digit_first() & _line().rlike(r"\A\s*+\z")
+    return ~(is_blank | is_header())
 
 
-def is_well_quoted(line: str = "line_text") -> Column:
+def is_well_quoted() -> Column:
     """Whether quotes only ever enclose whole fields, with inner quotes doubled."""
     field = f'(?:{_QUOTED}|[^",]*+)'
-    return F.expr(rf"""NOT contains({line}, '"') OR {line} RLIKE r'\A{field}(?:,{field})*+\z'""")
+    return ~_line().contains('"') | _line().rlike(rf"\A{field}(?:,{field})*+\z")
 
 
-def split_fields(line: str = "line_text") -> Column:
-    """A generator of one value per line: the array of its fields, still in their quotes.
+def fields() -> Column:
+    """The array of a line's fields, without their quotes."""
+    # A line holds no line break, so one can take the place of each comma outside of quotes.
+    comma_and_field = rf",(?:{_QUOTED}(?=,|\z)|([^,]*+))"
+    parted = F.regexp_replace(F.concat(F.lit(","), _line()), comma_and_field, "\n$1$2")
+    unquoted = F.split(F.regexp_replace(F.substr(parted, F.lit(2)), '""', '"'), "\n")
+    return F.when(_line().contains('"'), unquoted).otherwise(F.split(_line(), ","))
 
-    As a generator it runs once. A plain expression would be copied into every later filter.
-    """
-    quoted = f"regexp_extract_all({line} || ',', r'({_QUOTED}(?=,)|[^,]*+),')"
-    return F.expr(f"""explode(array(IF(contains({line}, '"'), {quoted}, split({line}, ','))))""")
 
+def with_field_texts(lines: DataFrame, places: Sequence[Column | int] = USUAL_PLACES) -> DataFrame:
+    """Add `fields` and, taken from these `places` in it, the text of each source field.
 
-def field_text(field: str) -> Column:
-    """The text of a field without its quotes; null if the field is empty or missing."""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') AND endswith({field}, '"')
-                 THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
-    )
+    An empty or missing field is null.
+    """
+    texts = {
+        name: F.nullif(F.get("fields", place), F.lit(""))
+        for name, place in zip(SOURCE_FIELDS, places, strict=True)
+    }
+    return lines.withColumn("fields", fields()).withColumns(texts)
 
 
 def typed(name: str) -> Column:
     """The text column `name` as the source field of that name; null if it cannot be read as one."""
-    value = f"try_cast({name} AS {COLUMN_TYPES[name].simpleString()})"
+    value = F.col(name).try_cast(COLUMN_TYPES[name])
     if name == "date_time":
-        value = f"IF({name} RLIKE r'{TIME_FORM}', {value}, NULL)"
-    return F.expr(value)
+        value = F.when(F.col(name).rlike(TIME_FORM), value)
+    return value.alias(name)
+
+
+def _line() -> Column:
+    return F.col("line_text")
+
+
+def _has_no_digit_first() -> Column:
+    """False for nearly every line, which spares it the regular expressions."""
+    return ~F.substring(_line(), 1, 1).between("0", "9")

@@ -11,6 +11,11 @@ def is_on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Col
     return F.expr(f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180")
 
 
+def has_fix() -> Column:
+    """Whether a reading's position is on the globe and not (0, 0), which stands for "unknown"."""
+    return is_on_globe() & F.expr("latitude != 0 OR longitude != 0")
+
+
 def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The distance in metres between two positions, by the haversine formula."""
     haversine = (

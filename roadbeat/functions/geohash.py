@@ -34,8 +34,10 @@ def with_grid(frame: DataFrame, geohash: str = "geohash") -> DataFrame:
         bits = (f"(shiftright(_code, {bit + first}) & {1 << bit})" for bit in range(AXIS_BITS))
         return F.expr(" | ".join(bits))
 
+    # Never null, or a join on `x` and `y` would add null checks that decode the text for each bit.
+    code = F.expr(f"coalesce(CAST(conv({digits}, 32, 10) AS BIGINT), 0)")
     return (
-        frame.withColumn("_code", F.expr(f"CAST(conv({digits}, 32, 10) AS BIGINT)"))
+        frame.withColumn("_code", code)
         .withColumns({"x": every_other_bit(1), "y": every_other_bit(0)})
         .drop("_code")
     )
@@ -58,15 +60,13 @@ def with_position_cell(frame: DataFrame, name: str) -> DataFrame:
         f"shiftleft(_x & {1 << bit}, {bit + 1}) | shiftleft(_y & {1 << bit}, {bit})"
         for bit in range(AXIS_BITS)
     )
-    text = " || ".join(
-        f"substr('{ALPHABET}', INT(shiftright(_code, {5 * place}) & 31) + 1, 1)"
-        for place in reversed(range(LENGTH))
-    )
+    letters = F.split(F.lit(ALPHABET), "")
+    digits = [F.expr(f"INT(shiftright(_code, {5 * place}) & 31)") for place in range(LENGTH)]
     return (
         frame.withColumn("_x", index("longitude", CELL_WIDTH))
         .withColumn("_y", index("latitude", CELL_HEIGHT))
         .withColumn("_code", F.expr(code))
-        .withColumn(name, F.expr(text))
+        .withColumn(name, F.concat(*(F.get(letters, digit) for digit in reversed(digits))))
         .drop("_x", "_y", "_code")
     )
 
@@ -78,7 +78,27 @@ def rectangle_centre(length: str) -> list[Column]:
     return [F.expr(f"{latitude} AS latitude"), F.expr(f"{longitude} AS longitude")]
 
 
+def outline() -> Column:
+    """The closed, anticlockwise ring of [longitude, latitude] around the cell at `x`, `y`."""
+    corners = (
+        F.array((F.col("x") + dx) * CELL_WIDTH - 180, (F.col("y") + dy) * CELL_HEIGHT - 90)
+        for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
+    )
+    return F.array(*corners)
+
+
 def each_step(steps: tuple[tuple[int, int], ...]) -> Column:
     """A generator that repeats a row once per step, with the columns `dx` and `dy`."""
     rows = ", ".join(f"struct({dx} AS dx, {dy} AS dy)" for dx, dy in steps)
     return F.expr(f"inline(array({rows}))")
+
+
+def neighbour_pairs(cells: DataFrame) -> DataFrame:
+    """`geohash` and `neighbour` for each two of the given, distinct cells that touch, both ways."""
+    grid = with_grid(cells.select("geohash"))
+    return (
+        grid.select("*", each_step(NEIGHBOUR_STEPS))
+        .selectExpr("geohash", "x + dx AS x", "y + dy AS y")
+        .join(grid.withColumnRenamed("geohash", "neighbour"), ["x", "y"])
+        .select("geohash", "neighbour")
+    )

@@ -38,6 +38,11 @@ def mean_of(measure: str) -> Column:
     return F.expr(f"try_divide(sum_{measure}, n_{measure})")
 
 
+def counted_mean(value: str) -> Column:
+    """An aggregate for the mean of `value` over rows that each stand for `count` readings."""
+    return F.expr(f"sum(DOUBLE({value}) * count) / sum(count) FILTER (WHERE {value} IS NOT NULL)")
+
+
 def report_means() -> list[Column]:
     """The four published means, from totals."""
     return [mean_of(measure).alias(name) for measure, name in MEAN_NAMES.items()]

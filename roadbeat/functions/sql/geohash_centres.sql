@@ -7,7 +7,8 @@ WITH tiles AS (
 ),
 halvings AS (
     SELECT geohash, i,
-           (((instr('0123456789bcdefghjkmnpqrstuvwxyz', geohash[i // 5 + 1]) - 1) >> (4 - i % 5)) % 2
+           (((instr('0123456789bcdefghjkmnpqrstuvwxyz', geohash[i // 5 + 1]) - 1)
+             >> (4 - i % 5)) % 2
             * 2 - 1) / 2 ^ (i // 2) AS move
     FROM (SELECT geohash, unnest(range(5 * length(geohash))) AS i FROM tiles)
 )

@@ -4,17 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from roadbeat.session import broadcast_limit
 from roadbeat.sources.scratch import materialize
 
-ROWS_PER_SHARD = 250_000
+ROWS_PER_SHARD = 100_000
 
 # Bounds the broadcast list of hot keys to a few megabytes. A key beyond it holds less than one
 # row in 100,000, and is joined like any other.
 MAX_HOT_KEYS = 100_000
 
+_SAMPLES_PER_SHARD = 100
+_SHARDS_PER_PARTITION = 16
+
 
 class Lookup:
     """A table with few rows per key, computed once, stored in scratch space and measured."""
@@ -22,7 +25,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
+        row_bytes = _bytes_in_memory(F.struct("*"), table.schema)
+        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
@@ -39,45 +43,63 @@ class Lookup:
         with a copy of the key's lookup rows in every shard.
 
         `key_counts` holds the keys and their `row_count` in the facts. It only steers the
-        balance, never the result. By default the facts are counted; a stream must bring its own.
+        balance, never the result. By default it is estimated; a stream must bring its own.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, how)
         if key_counts is None:
-            key_counts = facts.select(*self.keys, F.lit(1).alias("row_count"))
+            key_counts = self._estimate_key_counts(facts, rows_per_shard)
         hot_keys = F.broadcast(materialize(self._hot_keys(key_counts, rows_per_shard)))
 
-        def with_shards(side: DataFrame) -> DataFrame:
-            hashed = side.withColumn("_key_hash", F.xxhash64(*self.keys))
-            return hashed.join(hot_keys, "_key_hash", "left").fillna({"_shards": 1})
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return (
+                side.withColumn("_key_hash", F.xxhash64(*self.keys))
+                .join(hot_keys, "_key_hash", "left")
+                .fillna({"_shards": 1})
+                .select(*side.columns, salt.alias("_salt"))
+            )
 
         # The partition number separates identical rows and, unlike a random number, comes out the
         # same when a lost task is run again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), F.col("_shards"))
-        every_salt = F.expr("explode(sequence(0L, _shards - 1))")
-        left = with_shards(facts).withColumn("_salt", salt).drop("_key_hash", "_shards")
-        right = with_shards(self.table).withColumn("_salt", every_salt).drop("_key_hash", "_shards")
+        left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_shards"))
+        right = salted(self.table, F.expr("explode(sequence(0L, _shards - 1))"))
         # The hint keeps Spark from broadcasting the table after all, going by its compressed size.
         return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def _estimate_key_counts(self, facts: DataFrame, rows_per_shard: int) -> DataFrame:
+        """Hot keys stand out in a thin sample, whereas an exact count would shuffle every key."""
+        step = max(rows_per_shard / _SAMPLES_PER_SHARD, 1.0)
+        return facts.select(*self.keys, F.lit(step).alias("row_count")).sample(1 / step, seed=0)
+
     def _hot_keys(self, key_counts: DataFrame, rows_per_shard: int) -> DataFrame:
         partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most_shards = _SHARDS_PER_PARTITION * partitions
         return (
             key_counts.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
-            .agg(F.expr(f"ceil(sum(row_count) / {rows_per_shard}) AS needed"))
+            .agg(F.ceil(F.sum("row_count") / rows_per_shard).alias("needed"))
             .where("needed > 1")
             .orderBy(F.desc("needed"), "_key_hash")
             .limit(MAX_HOT_KEYS)
-            .selectExpr("_key_hash", f"least(needed, {16 * partitions}) AS _shards")
+            .select("_key_hash", F.least("needed", F.lit(most_shards)).alias("_shards"))
         )
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """About the bytes a row takes in memory; nested values are judged by their JSON text."""
-    sizes = [f"{16 + 8 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(to_json({field.name})), 0)")
-    return F.expr(" + ".join(sizes))
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a broadcast table: a word for each field, plus its contents."""
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        case StructType():
+            fields = (_bytes_in_memory(value[field.name], field.dataType) for field in kind)
+            return sum(fields, F.lit(32))
+        case ArrayType():
+            return F.aggregate(
+                F.coalesce(value, F.array()),
+                F.lit(32),
+                lambda total, item: total + _bytes_in_memory(item, kind.elementType),
+            )
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+        case _:
+            return F.lit(8)

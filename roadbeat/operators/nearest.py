@@ -10,7 +10,7 @@ from roadbeat.functions.earth import cartesian_m, great_circle_m
 from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import materialize
 
-POINTS_PER_CUBE = 4096
+POINTS_PER_CUBE = 2048
 
 _AXES = ("x", "y", "z")
 _SPLIT = 8
@@ -42,19 +42,21 @@ def nearest_within(
         .withColumns(cartesian_m())
         .withColumn("cube", _cube(edge))
     )
+
+    def paired(probes: DataFrame, points: DataFrame) -> DataFrame:
+        return Lookup(points, ["cube"]).join(probes, rows_per_shard=points_per_cube)
+
     pairs = []
     while edge > _TOLERANCE_M:
-        sizes = points.groupBy("cube").count()
-        dense = Lookup(sizes.where(f"count > {points_per_cube}").select("cube"), ["cube"])
+        dense = Lookup(_dense_cubes(points, probes, points_per_cube), ["cube"])
         if not dense.row_count:
             break
-        probes = materialize(probes)
-        pairs.append(Lookup(dense.join(points, "left_anti"), ["cube"]).join(probes))
+        pairs.append(paired(probes, dense.join(points, "left_anti")))
         edge /= _SPLIT
         parts = materialize(dense.join(points).withColumn("part", _cube(edge)))
-        probes = _follow_promising_parts(probes, parts, key, radius_m)
+        probes = materialize(_follow_promising_parts(probes, parts, key, radius_m))
         points = parts.drop("cube").withColumnRenamed("part", "cube")
-    pairs.append(Lookup(points, ["cube"]).join(probes))
+    pairs.append(paired(probes, points))
 
     distance = great_circle_m("from_latitude", "from_longitude", "latitude", "longitude")
     return (
@@ -72,6 +74,18 @@ def _cube(edge: float) -> Column:
     return F.expr(f"xxhash64({', '.join(f'floor({axis} / {edge}D)' for axis in _AXES)})")
 
 
+def _dense_cubes(points: DataFrame, probes: DataFrame, points_per_cube: int) -> DataFrame:
+    """The cubes with too many points, unless so few origins look into them that pairs stay few."""
+    return (
+        points.selectExpr("cube", "true AS is_point")
+        .union(probes.selectExpr("cube", "false"))
+        .groupBy("cube")
+        .agg(F.expr("count_if(is_point) AS points"), F.expr("count_if(NOT is_point) AS probes"))
+        .where(f"points > {points_per_cube} AND DOUBLE(points) * probes > {points_per_cube**2}")
+        .select("cube")
+    )
+
+
 def _length(component: str) -> Column:
     """The length of the vector whose components are the template filled in with each axis."""
     parts = [component.format(axis) for axis in _AXES]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import materialize
 
-LEAF_SIZE = 1024
+LEAF_SIZE = 2048
 PIVOTS = 48
 
 # Into how many of its nearest pivots' buckets an item goes at the first levels; then into one.
@@ -77,8 +77,10 @@ def _candidates(items: DataFrame, count: int, leaf_size: int) -> DataFrame:
         if not pivots.row_count:
             break
         leaves.append(pivots.join(work, "left_anti"))
+        # Ranking the pivots is slow per row, so even a small table is spread over all cores.
+        spread = work.repartition(items.sparkSession.sparkContext.defaultParallelism, "id")
         routed = materialize(
-            pivots.join(work).selectExpr(
+            pivots.join(spread).selectExpr(
                 *work.columns, f"slice({ranked}, 1, {max(count + 1, overlap)}) AS nearest"
             )
         )

@@ -65,7 +65,8 @@ def _maximise_likelihood(inputs: np.ndarray, trials: np.ndarray, hits: np.ndarra
     for _ in range(200):
         chance = (1 + np.tanh(inputs @ weights / 2)) / 2
         slope = inputs.T @ (hits - trials * chance) - _RIDGE * weights
-        bend = (inputs.T * (trials * chance * (1 - chance))) @ inputs + _RIDGE * np.eye(len(weights))
+        spread = trials * chance * (1 - chance)
+        bend = (inputs.T * spread) @ inputs + _RIDGE * np.eye(len(weights))
         change = np.linalg.lstsq(bend, slope)[0]
         weights += change / max(1, np.abs(change).max())
         if np.abs(change).max() < 1e-9:

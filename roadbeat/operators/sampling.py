@@ -1,38 +1,49 @@
 """Repeatable stratified sampling."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadbeat.operators.lookup import Lookup
+from roadbeat.sources.scratch import materialize
+
 
 def sample_per_stratum(
-    counted: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+    rows: DataFrame,
+    sizes: DataFrame,
+    strata: Sequence[str],
+    size: int,
+    seed: int = 0,
+    shortlist: float | None = None,
 ) -> DataFrame:
-    """Draw up to `size` rows from each stratum, uniformly and without replacement.
+    """Draw `size` rows from each stratum, or all it has, uniformly and without replacement.
 
-    `counted` holds distinct rows and their number of `copies`; each copy can be drawn on its own.
-    The draw depends only on the rows' contents and the seed, not on their order or files.
+    `rows` has a `row_id` that tells even equal rows apart, and `sizes` each stratum's `row_count`.
+    In the result the id gives way to `weight`, the number of rows that a drawn one stands for.
 
-    Every copy gets an exponentially distributed ticket and the lowest tickets win. Of a row's
-    tickets only the lowest `size` can, and those are generated directly, by Rényi's representation
-    of order statistics. Spark keeps each task's best rows per stratum before it shuffles them.
+    Every row gets a ticket from its id and the seed, and a stratum's lowest tickets win. As in
+    Meng's "Scalable Simple Random Sampling" (2013), only about `shortlist` of them are ranked, so
+    the other rows are neither sorted nor shuffled. Should a list fall short, all are lengthened.
     """
-    columns = [name for name in counted.columns if name != "copies"]
-    # Spark's hashes skip nulls, so which fields are null is hashed as well.
-    content = ", ".join(f"{name}, isnull({name})" for name in columns)
-    uniform = f"(shiftrightunsigned(xxhash64(_hash, copy), 12) + 0.5D) / {2**52}"
-    tickets = f"""
-        aggregate(
-            sequence(0L, least(copies, {size}) - 1),
-            CAST(array() AS ARRAY<DOUBLE>),
-            (drawn, copy) -> array_append(
-                drawn, coalesce(try_element_at(drawn, -1), 0) - ln({uniform}) / (copies - copy)))"""
-    by_ticket = Window.partitionBy(*strata).orderBy("_ticket")
-    return (
-        counted.withColumn("_hash", F.expr(f"xxhash64({seed}L, {content})"))
-        .select(*columns, F.expr(f"explode({tickets}) AS _ticket"))
-        .withColumn("_place", F.row_number().over(by_ticket))
-        .where(f"_place <= {size}")
-        .select(*columns)
-    )
+    stratum = F.struct(*strata).alias("_stratum")
+    counts = Lookup(sizes.select(stratum, "row_count"), ["_stratum"])
+    share = F.least("row_count", F.lit(size))
+    wanted, largest = counts.table.agg(F.sum(share), F.max("row_count")).fillna(0).first()
+
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 11) / 2.0**53
+    entered = counts.join(rows.select("*", stratum, ticket.alias("_ticket")), "inner", counts.table)
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket", "row_id"))
+    columns = [*rows.drop("row_id").columns, (F.col("row_count") / share).alias("weight")]
+    shortlist = shortlist or size + 7 * math.sqrt(size) + 20
+    while True:
+        drawn = materialize(
+            entered.where(F.col("_ticket") * F.col("row_count") < shortlist)
+            .withColumn("_place", place)
+            .where(F.col("_place") <= size)
+            .select(*columns)
+        )
+        if shortlist > largest or drawn.count() == wanted:
+            return drawn
+        shortlist *= 2

@@ -1,13 +1,15 @@
-"""Hourly series per site.
+"""Hourly series per site, packed into one row per site and day.
 
-Reducing the readings to one row per site and clock hour removes the skew of sites with many
-detectors. Later joins and windows by site see at most as many rows as the calendar has hours.
+Such a row has `geohash`, `day_no` and `hours`, an array of the day's 24 hourly means with null
+where the site was silent. Each task packs its own readings before the shuffle. That removes the
+skew of sites with many detectors, and moves a twentieth of the rows that single hours would.
+Windows and joins by site then see at most as many rows as the calendar has days.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import hour_number
+from roadbeat.functions.clock import calendar, day_number
 
 
 def dated_readings(readings: DataFrame) -> DataFrame:
@@ -15,16 +17,44 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return readings.where("geohash IS NOT NULL AND date_time IS NOT NULL")
 
 
-def hourly_speeds(readings: DataFrame) -> DataFrame:
-    """`geohash`, `hour_no` and `speed`, the mean of the hour's positive average speeds."""
-    return _hourly_mean(readings.where("average_speed > 0"), "average_speed", "speed")
+def speed_days(readings: DataFrame) -> DataFrame:
+    """Each site's days, with the hourly means of its positive average speeds."""
+    return _site_days(readings.where("average_speed > 0"), "average_speed")
 
 
-def hourly_vehicles(readings: DataFrame) -> DataFrame:
-    """`geohash`, `hour_no` and `vehicles`, the mean of the hour's non-negative vehicle counts."""
-    return _hourly_mean(readings.where("number_of_vehicles >= 0"), "number_of_vehicles", "vehicles")
+def vehicle_days(readings: DataFrame) -> DataFrame:
+    """Each site's days, with the hourly means of its non-negative vehicle counts."""
+    return _site_days(readings.where("number_of_vehicles >= 0"), "number_of_vehicles")
 
 
-def _hourly_mean(readings: DataFrame, measure: str, name: str) -> DataFrame:
-    by_hour = dated_readings(readings).groupBy("geohash", hour_number().alias("hour_no"))
-    return by_hour.agg(F.avg(measure).alias(name))
+def with_next_hours(days: DataFrame, count: int) -> DataFrame:
+    """Let `hours` run `count` hours past midnight wherever the site reported on the next day.
+
+    A silent day before a reported one gets a row too, which holds only these hours.
+    """
+    if count > 24:
+        raise ValueError("a day can look ahead by at most 24 hours")
+    early = days.selectExpr("geohash", "day_no - 1 AS day_no", f"slice(hours, 1, {count}) AS early")
+    own = F.coalesce("hours", F.array_repeat(F.lit(None), 24))
+    return days.join(early, ["geohash", "day_no"], "full").select(
+        "geohash", "day_no", F.concat(own, F.coalesce("early", F.array())).alias("hours")
+    )
+
+
+def each_hour(days: DataFrame, name: str) -> DataFrame:
+    """Repeat each day for its reported hours, adding `hour`, `hour_no` and the mean as `name`."""
+    return (
+        days.select("*", F.posexplode("hours").alias("hour", name))
+        .where(f"hour < 24 AND {name} IS NOT NULL")
+        .withColumn("hour_no", F.expr("day_no * 24L + hour"))
+    )
+
+
+def _site_days(readings: DataFrame, measure: str) -> DataFrame:
+    means = [F.expr(f"avg({measure}) FILTER (WHERE hour = {hour})") for hour in range(24)]
+    return (
+        dated_readings(readings)
+        .select("geohash", day_number().alias("day_no"), *calendar("hour"), measure)
+        .groupBy("geohash", "day_no")
+        .agg(F.array(*means).alias("hours"))
+    )

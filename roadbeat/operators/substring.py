@@ -29,18 +29,19 @@ def substring_join(
     literal = F.from_json(
         F.lit(f"[{','.join(row[0] for row in listed)}]"), f"array<{patterns.schema.simpleString()}>"
     )
-    return texts.select("*", F.inline(F.filter(literal, lambda row: F.contains(text, row[pattern]))))
+    contained = F.filter(literal, lambda row: F.contains(text, row[pattern]))
+    return texts.select("*", F.inline(contained))
 
 
 def _join_on_anchors(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
     """Join every short stretch of a text with the patterns that begin with it, then check them."""
     width = F.least(F.octet_length(pattern), F.lit(ANCHOR_BYTES))
     widths = [row[0] for row in patterns.select(width).distinct().collect()]
-    stretches = ", ".join(f"substr(_bytes, start, {width})" for width in widths)
+    stretches = ", ".join(f"hash(substr(_bytes, start, {width}))" for width in widths)
     anchors = f"flatten(transform(sequence(1, length(_bytes) + 1), start -> array({stretches})))"
     anchored_texts = (
         texts.withColumn("_bytes", F.expr(f"explode(array(BINARY({text})))"))
-        .withColumn("_anchor", F.expr(f"explode(array_distinct(transform({anchors}, a -> hash(a))))"))
+        .withColumn("_anchor", F.explode(F.array_distinct(F.expr(anchors))))
         .drop("_bytes")
     )
     anchor = F.expr(f"hash(substr(BINARY({pattern}), 1, {ANCHOR_BYTES}))")

@@ -28,7 +28,9 @@ def group_by_tile(frame: DataFrame, sizes: Mapping[str, int]) -> GroupedData:
     return flagged.groupBy(*(f"tile_{axis}" for axis in sizes))
 
 
-def neighbour_rows(tile: pa.Table, axes: Sequence[str], steps: Sequence[Sequence[int]]) -> np.ndarray:
+def neighbour_rows(
+    tile: pa.Table, axes: Sequence[str], steps: Sequence[Sequence[int]]
+) -> np.ndarray:
     """For each step and row, the number of the row that lies that step away, or -1."""
     positions = np.column_stack([tile[axis].to_numpy() for axis in axes]).astype(np.int64)
     positions -= positions.min(axis=0) - 1

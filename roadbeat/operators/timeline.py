@@ -4,15 +4,13 @@ A hot key may have any number of rows, so no window here runs over a key's rows.
 within one key and day, and only one summary row per day is ordered across the days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import day_of
 
 
-def as_of_join(
-    events: DataFrame, changes: DataFrame, key: str, time: str, value: str
-) -> DataFrame:
+def as_of_join(events: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each event the `value` of its key's latest change at or before its `time`, or null.
 
     `changes` has the columns `key`, `time` and `value`, none null, and one row per key and time.
@@ -20,7 +18,7 @@ def as_of_join(
     """
     events = events.withColumn("_day", day_of(time))
     changes = changes.select(key, time, value, day_of(time).alias("_day"))
-    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = _rows_before(Window.partitionBy(key).orderBy("_day"))
     carried_in = (
         changes.unionByName(events.select(key, "_day"), allowMissingColumns=True)
         .groupBy(key, "_day")
@@ -59,8 +57,8 @@ def dated_versions(changes: DataFrame, key: str, time: str, value: str) -> DataF
         .withColumns({"_no": F.row_number().over(in_day), "_next": F.lead(time).over(in_day)})
     )
     by_day = Window.partitionBy(key).orderBy("_day")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _rows_before(by_day)
+    later = _rows_before(Window.partitionBy(key).orderBy(F.desc("_day")))
     days = (
         starts.groupBy(key, "_day")
         .agg(
@@ -90,3 +88,7 @@ def dated_versions(changes: DataFrame, key: str, time: str, value: str) -> DataF
             "coalesce(_next, _later_change) AS valid_to",
         )
     )
+
+
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

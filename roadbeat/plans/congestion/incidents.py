@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import calendar, is_weekend
+from roadbeat.functions.clock import slot_at
 from roadbeat.functions.measures import SLOW_SPEED
 from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.runs import as_hour_spans, merge_intervals
-from roadbeat.operators.site_hours import dated_readings, hourly_speeds
+from roadbeat.operators.site_hours import dated_readings, each_hour, speed_days
 from roadbeat.plans.congestion.speeds import speed_percentiles
 from roadbeat.sources.tables import read_table
 
@@ -15,7 +15,7 @@ from roadbeat.sources.tables import read_table
 def slow_episodes(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
     """Each site's unbroken runs of hours below `slow_speed`; a missing hour ends a run."""
     slow = (
-        hourly_speeds(readings)
+        each_hour(speed_days(readings), "speed")
         .where(f"speed < {slow_speed}")
         .selectExpr("geohash", "speed", "hour_no AS first", "hour_no AS last")
     )
@@ -27,23 +27,23 @@ def slow_episodes(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFr
 
 def slower_than_usual(readings: DataFrame, share: float = 0.5, min_readings: int = 5) -> DataFrame:
     """The readings below `share` of the median for their site, hour of day and type of day."""
-    keys = ["geohash", "hour", "weekend"]
+    keys = ["geohash", "slot"]
     rows = (
         dated_readings(readings)
         .where("average_speed > 0")
-        .select("geohash", "date_time", "average_speed", *calendar("hour"))
-        .withColumn("weekend", is_weekend())
+        .select("geohash", "date_time", "average_speed", slot_at().alias("slot"))
     )
-    # Few groups hold any such reading, and only those need to be joined back.
-    usual = (
+    limit = F.col("usual_speed") * share
+    # Only the groups that hold any such reading need to be joined back.
+    usual = Lookup(
         speed_percentiles(rows, keys, {"usual_speed": 0.5}, F.min("average_speed").alias("lowest"))
-        .where(f"row_count >= {min_readings} AND lowest < usual_speed * {share}D")
-        .select(*keys, "usual_speed")
+        .where((F.col("row_count") >= min_readings) & (F.col("lowest") < limit))
+        .drop("lowest"),
+        keys,
     )
     return (
-        Lookup(usual, keys)
-        .join(rows)
-        .where(f"average_speed < usual_speed * {share}D")
+        usual.join(rows, key_counts=usual.table)
+        .where(F.col("average_speed") < limit)
         .select("geohash", "date_time", "average_speed", "usual_speed")
     )
 
@@ -54,5 +54,5 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusually_slow_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag probable incidents: readings at less than half the speed usual for their place and time."""
+    """Flag probable incidents: readings below half the speed usual for their place and time."""
     return slower_than_usual(read_table(spark, data_dir, "readings"))

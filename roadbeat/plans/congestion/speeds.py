@@ -1,8 +1,4 @@
-"""Speed distributions, and delays against free flow.
-
-Speeds are whole km/h. A group of any size therefore reduces to a short histogram before the
-shuffle, and percentiles taken from it are exact.
-"""
+"""Speed distributions, and delays against free flow."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
 from roadbeat.functions.measures import has_moving_traffic, vehicle_totals
+from roadbeat.operators import histograms
 from roadbeat.plans.core.enrich import join_sites
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
 from roadbeat.sources.tables import read_table
@@ -26,24 +23,12 @@ def speed_percentiles(
 
     `extra` are further aggregates over the key's distinct values of `average_speed`.
     """
-    shares = ", ".join(f"{share}D" for share in percentiles.values())
-    return (
-        readings.where("average_speed > 0")
-        .groupBy(*keys, "average_speed")
-        .count()
-        # Histogram rows are distinct already, so combining them again before the shuffle is waste.
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr(f"percentile(average_speed, array({shares}), count) AS found"),
-            *extra,
-        )
-        .selectExpr(
-            "* EXCEPT (found)",
-            *(f"found[{index}] AS {name}" for index, name in enumerate(percentiles)),
-        )
-    )
+    histogram = readings.where("average_speed > 0").groupBy(*keys, "average_speed").count()
+    columns = [
+        histograms.interpolated("average_speed", share).alias(name)
+        for name, share in percentiles.items()
+    ]
+    return histograms.ranked_groups(histogram, keys, "average_speed").agg(*columns, *extra)
 
 
 def speed_bands(
@@ -82,19 +67,20 @@ def congestion_index(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .where(has_moving_traffic())
         .select("geohash", *calendar("year", "hour"), "average_speed", "number_of_vehicles")
     )
-    delay = "greatest(free_speed / average_speed, 1D)"
+    vehicles = F.col("number_of_vehicles")
+    delay = F.expr("greatest(free_speed / average_speed, 1D)")
     return (
         join_sites(moving, sites.join(free.drop("row_count"), "geohash"), "district", "free_speed")
         .groupBy("district", "year", "hour")
         .agg(
-            F.expr("sum(number_of_vehicles) AS vehicles"),
-            F.expr(f"sum({delay} * number_of_vehicles) / sum(number_of_vehicles) AS congestion_index"),
+            F.sum(vehicles).alias("vehicles"),
+            (F.sum(delay * vehicles) / F.sum(vehicles)).alias("congestion_index"),
         )
     )
 
 
 def site_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site's slow, median and free-flow speed: the exact 15th, 50th and 85th percentile."""
+    """Give each site's slow, median and free-flow speed: the exact percentiles 15, 50 and 85."""
     readings = read_table(spark, data_dir, "readings").where("geohash IS NOT NULL")
     return speed_percentiles(readings, ["geohash"], PERCENTILES)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadbeat.plans.core.enrich import enrich
+from roadbeat.plans.core.enrich import Geocodes, enrich
 from roadbeat.plans.core.ingest import TrackedLoad
 from roadbeat.plans.core.publish import DISTRICT, publish, reports_folder
 from roadbeat.sources.landing import land_lines
@@ -16,7 +16,7 @@ def files_to_reports(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
-    geocodes: DataFrame,
+    geocodes: Geocodes,
     districts: DataFrame,
     files: MonthlyFiles = ALL_FILES,
     warehouse: Warehouse | None = None,
@@ -35,7 +35,7 @@ def files_to_reports(
 def run_files_to_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Go all the way from the raw lines to the five published tables; return the district report."""
+    """Go all the way from raw lines to the five published tables; return the district report."""
     out = output_dir(spark, out_dir)
     lines, geocodes, districts = read_tables(spark, data_dir, "csv_lines", "geocodes", "districts")
     land_lines(lines, f"{out}/landing")

@@ -1,6 +1,7 @@
 """Enrich: every reading gets the coordinates, address and district of its site."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from roadbeat.sources.tables import read_parquet, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
+# A geocoder's stored answers, or a function that gets the answers for a table of sites.
+Geocodes = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def join_sites(rows: DataFrame, sites: DataFrame, *columns: str) -> DataFrame:
     """Repeat each row, of a batch or a stream, per dimension row of its site, adding `columns`.
@@ -34,7 +38,7 @@ def enriched_rows(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def enrich(
-    spark: SparkSession, input_dir: str, geocodes: DataFrame, districts: DataFrame, full_dir: str
+    spark: SparkSession, input_dir: str, geocodes: Geocodes, districts: DataFrame, full_dir: str
 ) -> DataFrame:
     """Enrich the readings in the Parquet folder `input_dir`, replace `full_dir`, and return it."""
     readings = read_parquet(spark, input_dir, schema_of(*SOURCE_FIELDS))
@@ -45,7 +49,9 @@ def enrich(
         log.info("input: %d rows from %d sites, columns %s", rows or 0, sites, readings.dtypes)
 
     def write() -> DataFrame:
-        sites = site_dimension(positions.where(IS_SITE), geocodes, districts)
+        located = positions.where(IS_SITE)
+        answers = geocodes if isinstance(geocodes, DataFrame) else geocodes(located)
+        sites = site_dimension(located, answers, districts)
         return sinks.overwrite(enriched_rows(readings, sites), full_dir)
 
     full, _ = concurrently(spark, write, log_input)
@@ -53,7 +59,7 @@ def enrich(
 
 
 def enrich_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add each site's coordinates, address and district to its readings, and store them as `full`."""
+    """Give the readings their site's coordinates, address and district, and store them."""
     geocodes, districts = read_tables(spark, data_dir, "geocodes", "districts")
     full_dir = f"{output_dir(spark, out_dir)}/full"
     return enrich(spark, table_path(data_dir, "readings"), geocodes, districts, full_dir)

@@ -2,23 +2,25 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
 from roadbeat.schema import CALENDAR, PRE_PROCESSED, YEARS, schema_of
 from roadbeat.sources import sinks
-from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.landing import land_lines
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles, read_monthly_files
 from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_parquet, read_table
+from roadbeat.sources.tables import open_table, read_table
 
 log = logging.getLogger(__name__)
 
-FILES_PER_STEP = 200
+FILES_PER_STEP = 500
+
+_LEDGER = "file_name string, step bigint"
 
 
 def pre_process(rows: DataFrame, *extra: str) -> DataFrame:
@@ -33,62 +35,67 @@ def append_files(
 
     Nothing records what was loaded, so a second call doubles the rows. `TrackedLoad` does not.
     """
-    rows = read_monthly_files(spark.read, landing_dir, files.glob)
-    return sinks.append(pre_process(rows), table_dir)
+    paths = list(chain.from_iterable(files.landed_in(spark, landing_dir).values()))
+    if paths:
+        sinks.append(pre_process(read_monthly_files(spark.read, paths)), table_dir)
+    return open_table(spark, table_dir, PRE_PROCESSED)
 
 
 class TrackedLoad:
     """A load that adds each landed file to the table exactly once, wherever it is stopped.
 
-    A file's rows form the partition `source_file=NAME`, and a marker in the table's `_loaded`
-    folder records that it is finished. A file that was written but not recorded is simply loaded
-    again, over its own partition.
+    Each step adds the partition `step=N` to the table, and then notes its files and its number in
+    the ledger `_loaded`. A step that was written but not noted leaves its number free, so the next
+    step is written over it. Only one load at a time may work on a table.
     """
 
     def __init__(
         self, spark: SparkSession, landing_dir: str, table_dir: str, files: MonthlyFiles = ALL_FILES
     ):
         self._spark = spark
-        self._landing_dir = landing_dir
         self._table_dir = table_dir
-        self._files = files
-        self._record_dir = f"{table_dir}/_loaded"
-        self._storage = FileSystem(spark, table_dir)
-        self._storage.make_folder(self._record_dir)
+        self._ledger_dir = f"{table_dir}/_loaded/files"
+        self._landed = files.landed_in(spark, landing_dir)
+        # One entry per file, and the names allow at most a hundred files a month.
+        self._step_of = dict(open_table(spark, self._ledger_dir, _LEDGER).collect())
+        self._unrecorded: Sequence[str] = ()
 
     def pending(self) -> list[str]:
         """The chosen files that have landed but are not recorded as loaded."""
-        landing = FileSystem(self._spark, self._landing_dir)
-        if not landing.exists(self._landing_dir):
-            raise FileNotFoundError(f"there is no landing folder {self._landing_dir}")
-        finished = set(self._storage.list_names(self._record_dir))
-        landed = landing.list_names(self._landing_dir)
-        return [name for name in landed if self._files.includes(name) and name not in finished]
+        return [name for name in self._landed if name not in self._step_of]
 
     def write(self, names: Sequence[str]) -> None:
-        """Store the rows of these files, keeping those of all others."""
-        if names:
-            rows = read_monthly_files(self._spark.read, self._landing_dir, f"{{{','.join(names)}}}")
-            sinks.replace_partitions(pre_process(rows, "source_file"), self._table_dir, "source_file")
-
-    def record(self, names: Sequence[str]) -> None:
-        """Mark these files as finished."""
-        for name in names:
-            self._storage.touch(f"{self._record_dir}/{name}")
+        """Store the rows of these files as the next step."""
+        if paths := [path for name in names for path in self._landed[name]]:
+            rows = pre_process(read_monthly_files(self._spark.read, paths), "source_file")
+            sinks.overwrite(rows, f"{self._table_dir}/step={self._next_step}")
+            self._unrecorded = names
+
+    def record(self) -> None:
+        """Mark the files of the step just written as finished: all of them, or on failure none."""
+        if entries := dict.fromkeys(self._unrecorded, self._next_step):
+            rows = pa.table({"file_name": list(entries), "step": list(entries.values())})
+            sinks.append(self._spark.createDataFrame(rows, _LEDGER).coalesce(1), self._ledger_dir)
+            self._step_of |= entries
+            self._unrecorded = ()
 
     def run(self, files_per_step: int = FILES_PER_STEP) -> list[str]:
         """Load all pending files, recording progress after each step. Returns their names."""
         names = self.pending()
         for step in batched(names, files_per_step):
             self.write(step)
-            self.record(step)
+            self.record()
         log.info("loaded %d new files into %s", len(names), self._table_dir)
         return names
 
     def table(self) -> DataFrame:
         """The stored rows, with their `source_file`."""
         schema = schema_of(*PRE_PROCESSED.names, "source_file")
-        return read_parquet(self._spark, self._table_dir, schema)
+        return open_table(self._spark, self._table_dir, schema).select(*schema.names)
+
+    @property
+    def _next_step(self) -> int:
+        return max(self._step_of.values(), default=0) + 1
 
 
 def ingest_monthly_files(
@@ -104,8 +111,9 @@ def ingest_monthly_files(
     table. Nothing is cleaned here: headers and junk become rows of mostly nulls.
     """
     out = output_dir(spark, out_dir)
-    land_lines(read_table(spark, data_dir, "csv_lines"), f"{out}/landing")
-    return append_files(spark, f"{out}/landing", f"{out}/pre-processed", MonthlyFiles(years, months))
+    landing_dir, table_dir = f"{out}/landing", f"{out}/pre-processed"
+    land_lines(read_table(spark, data_dir, "csv_lines"), landing_dir)
+    return append_files(spark, landing_dir, table_dir, MonthlyFiles(years, months))
 
 
 def resume_stopped_ingest(
@@ -113,8 +121,8 @@ def resume_stopped_ingest(
 ) -> DataFrame:
     """Rehearse a restart: break off the load at its worst moment, resume it, and sum up each file.
 
-    The first attempt stores half of the files but records only half of those. The second one knows
-    nothing but what is on disk, and must end with every row stored once.
+    The first attempt finishes one step, and stops between writing the next and recording it. The
+    second attempt knows nothing but what is on disk, and must end with every row stored once.
     """
     out = output_dir(spark, out_dir)
     landing_dir, table_dir = f"{out}/landing", f"{out}/pre-processed"
@@ -122,9 +130,10 @@ def resume_stopped_ingest(
 
     stopped = TrackedLoad(spark, landing_dir, table_dir)
     pending = stopped.pending()
-    written = pending[: (len(pending) + 1) // 2]
-    stopped.write(written)
-    stopped.record(written[: len(written) // 2])
+    quarter, half = len(pending) // 4, (len(pending) + 1) // 2
+    stopped.write(pending[:quarter])
+    stopped.record()
+    stopped.write(pending[quarter:half])
 
     resumed = TrackedLoad(spark, landing_dir, table_dir)
     resumed.run()

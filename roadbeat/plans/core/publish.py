@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import calendar
 from roadbeat.functions.measures import report_means, totals
 from roadbeat.operators.grouping import add_up
+from roadbeat.operators.lookup import Lookup
 from roadbeat.plans.core.enrich import enrich_readings, enriched_rows
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
-from roadbeat.schema import ENRICHED
+from roadbeat.schema import ENRICHED, MEASURES
 from roadbeat.session import concurrently
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import materialize, output_dir
@@ -53,7 +54,7 @@ REPORTS = (SITE_HOUR, DISTRICT, LOCATION, OVERALL)
 def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the five tables from the enriched rows that match a path pattern, and return them.
 
-    The rows are grouped once, at the finest report's grain; the coarser reports add up those totals.
+    The rows are grouped once, at the finest report's grain; the coarser ones add up those totals.
     """
     full = read_parquet(spark, full_pattern, ENRICHED)
 
@@ -96,7 +97,7 @@ def reports_folder(spark: SparkSession, out_dir: str | None) -> FolderWarehouse:
 
 
 def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the enriched rows, publish all five tables from them, and return their check figures."""
+    """Store the enriched rows, publish all five tables from them, and return check figures."""
     out = output_dir(spark, out_dir)
     enrich_readings(spark, data_dir, out)
     return check_figures(publish(spark, f"{out}/full/*.parquet", reports_folder(spark, out)))
@@ -120,38 +121,63 @@ def publish_detail_by_month(
     )
 
 
-def _publish_one(
-    report: Report, spark: SparkSession, data_dir: str, out_dir: str | None
-) -> DataFrame:
-    readings, sites = readings_and_sites(spark, data_dir)
+def place_hour_totals(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Measure totals by the keys of the map report, without shuffling its long texts.
+
+    The few sites that share both coordinates and address are one `place`, named after the smallest
+    of their geohashes. Readings are added up under that short name, and get their texts last.
+    """
+    sites = materialize(sites)
+    labels = list(SITE_HOUR.site_keys)
+    places = sites.groupBy(*labels).agg(F.min("geohash").alias("place"))
+    renamed = sites.join(places, labels).where("geohash != place").select("geohash", "place")
+    return (
+        Lookup(renamed.distinct(), ["geohash"])
+        .join(readings.select("geohash", "date_time", *MEASURES), "left", key_counts=sites)
+        .groupBy(F.coalesce("place", "geohash").alias("place"), *calendar(*SITE_HOUR.calendar_keys))
+        .agg(*totals())
+        .join(places, "place")
+    )
+
+
+def _monthly_totals(report: Report, readings: DataFrame, sites: DataFrame) -> DataFrame:
     keys = calendar(*report.calendar_keys)
-    grouped = enriched_totals(readings, sites, keys, totals(), report.site_keys)
-    return reports_folder(spark, out_dir).replace(report.name, report.from_totals(grouped))
+    return enriched_totals(readings, sites, keys, totals(), report.site_keys)
+
+
+def _publish_one(report: Report, grouped: DataFrame, out_dir: str | None) -> DataFrame:
+    warehouse = reports_folder(grouped.sparkSession, out_dir)
+    return warehouse.replace(report.name, report.from_totals(grouped))
 
 
 def report_site_hour_means(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the map report: mean vehicles and speeds per place, hour of day, month and year."""
-    return _publish_one(SITE_HOUR, spark, data_dir, out_dir)
+    grouped = place_hour_totals(*readings_and_sites(spark, data_dir))
+    return _publish_one(SITE_HOUR, grouped, out_dir)
 
 
 def report_district_month_means(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the district report: mean vehicles and speeds of each district in each month."""
-    return _publish_one(DISTRICT, spark, data_dir, out_dir)
+    grouped = _monthly_totals(DISTRICT, *readings_and_sites(spark, data_dir))
+    return _publish_one(DISTRICT, grouped, out_dir)
 
 
 def report_overall_month_means(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the city report: monthly means over all enriched rows, not over district means."""
-    return _publish_one(OVERALL, spark, data_dir, out_dir)
+    grouped = _monthly_totals(OVERALL, *readings_and_sites(spark, data_dir))
+    return _publish_one(OVERALL, grouped, out_dir)
 
 
 def report_location_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the location report: how many enriched rows each address has."""
-    return _publish_one(LOCATION, spark, data_dir, out_dir)
+    _, sites = readings_and_sites(spark, data_dir)
+    grouped = add_up(sites.select(*LOCATION.keys, "row_count"), LOCATION.keys)
+    return _publish_one(LOCATION, grouped, out_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.addresses import first_address
 from roadbeat.functions.earth import coordinates_text
 from roadbeat.operators.grouping import add_up
+from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.substring import substring_join
 from roadbeat.sources.tables import read_tables
 
@@ -50,8 +51,8 @@ def site_dimension(sites: DataFrame, geocodes: DataFrame, districts: DataFrame)
 
 def readings_and_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The `readings` table and the site dimension made from it."""
-    readings, geocodes, districts = read_tables(spark, data_dir, "readings", "geocodes", "districts")
-    return readings, site_dimension(site_positions(readings), geocodes, districts)
+    readings, *places = read_tables(spark, data_dir, "readings", "geocodes", "districts")
+    return readings, site_dimension(site_positions(readings), *places)
 
 
 def enriched_totals(
@@ -67,18 +68,22 @@ def enriched_totals(
     dimension moves few rows and a hot site weighs no more than its distinct keys.
     """
     per_site = readings.groupBy("geohash", *keys).agg(*totals)
-    return roll_up_sites(per_site, sites, per_site.columns[1 : 1 + len(keys)], site_keys)
+    key_names = per_site.columns[1 : 1 + len(keys)]
+    joined = per_site.join(sites.select("geohash", *site_keys), "geohash")
+    return add_up(joined.drop("geohash"), [*site_keys, *key_names])
 
 
-def roll_up_sites(
-    per_site: DataFrame,
-    sites: DataFrame,
-    keys: Sequence[str],
-    site_keys: Sequence[str] = ("district",),
+def detailed_totals(
+    readings: DataFrame, sites: DataFrame, keys: Sequence[Column | str], totals: Sequence[Column]
 ) -> DataFrame:
-    """Turn totals by `geohash` and `keys` into totals by `site_keys` and `keys`."""
-    joined = per_site.join(sites.select("geohash", *site_keys), "geohash")
-    return add_up(joined.drop("geohash"), [*site_keys, *keys])
+    """`enriched_totals` by district, for keys so fine that adding up per site leaves many rows.
+
+    If the dimension proves small enough to broadcast, each task adds up by district at once.
+    """
+    districts = Lookup(sites.select("geohash", "district"), ["geohash"])
+    if districts.is_small:
+        return districts.join(readings).groupBy("district", *keys).agg(*totals)
+    return enriched_totals(readings, districts.table, keys, totals)
 
 
 def build_site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

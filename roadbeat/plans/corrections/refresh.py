@@ -9,9 +9,8 @@ from roadbeat.operators.grouping import add_up
 from roadbeat.plans.core.publish import DISTRICT
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
 from roadbeat.sources import sinks
-from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.scratch import materialize, output_dir
-from roadbeat.sources.tables import read_parquet
+from roadbeat.sources.tables import open_table
 
 
 def apply_delivery(
@@ -23,12 +22,11 @@ def apply_delivery(
     needed of earlier readings. Totals that it already holds are not added again, so files can be
     applied twice without harm. `new_rows` counts the rows stored under the label `delivery`.
     """
-    spark = readings.sparkSession
     keys = ["source_file", *calendar(*DISTRICT.calendar_keys)]
-    arrived = enriched_totals(readings, sites, keys, totals()).withColumn("delivery", F.lit(delivery))
+    arrived = enriched_totals(readings, sites, keys, totals())
+    arrived = arrived.withColumn("delivery", F.lit(delivery))
 
-    FileSystem(spark, state_dir).make_folder(state_dir)
-    known = read_parquet(spark, state_dir, arrived.schema)
+    known = open_table(readings.sparkSession, state_dir, arrived.schema)
     same = [arrived[key].eqNullSafe(known[key]) for key in ("source_file", *DISTRICT.keys)]
     state = sinks.append(arrived.join(known, same, "left_anti"), state_dir)
 
@@ -41,7 +39,10 @@ def apply_delivery(
 
 
 def refresh_district_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_files: str = "traffic_202212"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    new_files: str = "traffic_202212",
 ) -> DataFrame:
     """Build the district report without the newest files, then add them, late rows included.
 

@@ -20,7 +20,7 @@ def store_by_file(readings: DataFrame, table_dir: str, files: MonthlyFiles = ALL
 
     Files with irregular names can never be issued anew, and share the partition `other`.
     """
-    partition = F.nvl2(files.period_of("source_file"), "source_file", F.lit("other"))
+    partition = F.when(files.is_regular("source_file"), F.col("source_file")).otherwise("other")
     sinks.overwrite(readings.withColumn(_PARTITION, partition), table_dir, _PARTITION)
 
 
@@ -31,27 +31,17 @@ def reload_files(lines: DataFrame, table_dir: str, files: MonthlyFiles) -> list[
     cut short is put right by running it again.
     """
     lines = files.lines_of(lines)
-    texts = {
-        name: csv_fields.field_text(f"get(fields, {index})")
-        for index, name in enumerate(SOURCE_FIELDS)
-    }
-    rows = (
-        lines.where(csv_fields.is_data())
-        .withColumn("fields", csv_fields.split_fields())
-        .withColumns(texts)
-        .select(
-            *(csv_fields.typed(name).alias(name) for name in SOURCE_FIELDS),
-            F.col("file_name").alias("source_file"),
-        )
+    rows = csv_fields.with_field_texts(lines.where(csv_fields.is_data())).select(
+        *map(csv_fields.typed, SOURCE_FIELDS), F.col("file_name").alias("source_file")
     )
     sinks.replace_partitions(rows.withColumn(_PARTITION, rows.source_file), table_dir, _PARTITION)
 
     # The names allow at most a hundred files a month.
-    has_rows = dict(lines.groupBy("file_name").agg(F.bool_or(csv_fields.is_data())).collect())
-    for name in has_rows:
-        if not has_rows[name]:
+    reissued = sorted(lines.groupBy("file_name").agg(F.bool_or(csv_fields.is_data())).collect())
+    for name, has_rows in reissued:
+        if not has_rows:
             sinks.overwrite(rows.limit(0), f"{table_dir}/{_PARTITION}={name}")
-    return sorted(has_rows)
+    return [name for name, _ in reissued]
 
 
 def reload_reissued_months(

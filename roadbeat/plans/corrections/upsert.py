@@ -51,8 +51,11 @@ def merge_updates(updates: DataFrame, table_dir: str) -> None:
     replaced = Lookup(winners.select(*READING_KEY), READING_KEY)
     untouched = replaced.join(stored.where("update_id IS NULL"), "left_anti")
     corrected = winning_updates(stored.where("update_id IS NOT NULL").unionByName(winners))
-    merged = untouched.unionByName(corrected).select(*_STORED.names)
-    sinks.replace_partitions(merged, table_dir, MONTH)
+    # After a broadcast join the stored rows still lie by month, and go back without a shuffle.
+    if not replaced.is_small:
+        untouched = sinks.gathered(untouched, MONTH)
+    merged = untouched.unionByName(sinks.gathered(corrected, MONTH)).select(*_STORED.names)
+    sinks.replace_partitions(merged, table_dir, MONTH, gather=False)
 
 
 def restatement(readings: DataFrame, updates: DataFrame, sites: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def restatement(readings: DataFrame, updates: DataFrame, sites: DataFrame) -> Da
     totals = [F.expr("count_if(NOT before) AS updates")] + [
         F.expr(f"{aggregate} FILTER (WHERE {side}) AS {name}_{side}")
         for side in ("before", "after")
-        for name, aggregate in {"rows": "count(*)", "sum": "sum(speed)", "n": "count(speed)"}.items()
+        for name, aggregate in (("rows", "count(*)"), ("sum", "sum(speed)"), ("n", "count(speed)"))
     ]
     return (
         enriched_totals(both, sites, calendar("year", "month"), totals)

@@ -17,7 +17,7 @@ from roadbeat.functions.measures import (
     totals,
     vehicle_totals,
 )
-from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
+from roadbeat.plans.core.sites import detailed_totals, enriched_totals, readings_and_sites
 from roadbeat.schema import CALENDAR, YEARS
 
 _DATED = "date_time IS NOT NULL"
@@ -31,7 +31,7 @@ def filter_cube(readings: DataFrame, sites: DataFrame) -> DataFrame:
     and so tell a total from the group of readings without a time.
     """
     keys = ["district", *CALENDAR]
-    finest = enriched_totals(readings, sites, calendar(*CALENDAR), totals())
+    finest = detailed_totals(readings, sites, calendar(*CALENDAR), totals())
     sums = [F.expr(f"sum({name}) AS {name}") for name in finest.columns if name not in keys]
     return (
         finest.cube(*keys)
@@ -50,7 +50,7 @@ def hours_across_years(
         for label, measure in _TRAFFIC.items()
         for year in years
     ]
-    hourly = enriched_totals(chosen, sites, calendar("year", "hour"), totals(_TRAFFIC.values()))
+    hourly = detailed_totals(chosen, sites, calendar("year", "hour"), totals(_TRAFFIC.values()))
     return hourly.groupBy("district", "hour").agg(*columns)
 
 
@@ -77,7 +77,7 @@ def week_profile(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Vehicles, their mean speed and their share of the week, by weekday (Monday 1) and hour."""
     keys = [F.expr("weekday(date_time) + 1 AS weekday"), *calendar("hour")]
     moving = readings.where(_DATED).where(has_moving_traffic())
-    return enriched_totals(moving, sites, keys, vehicle_totals()).selectExpr(
+    return detailed_totals(moving, sites, keys, vehicle_totals()).selectExpr(
         "district",
         "weekday",
         "hour",

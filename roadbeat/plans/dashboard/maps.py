@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions import geohash
 from roadbeat.functions.clock import calendar
-from roadbeat.functions.measures import mean_of, totals
+from roadbeat.functions.measures import mean_of, report_means, totals
 from roadbeat.operators.grouping import add_up
 from roadbeat.operators.site_hours import dated_readings
-from roadbeat.sources.scratch import materialize
+from roadbeat.plans.core.sites import readings_and_sites
+from roadbeat.sources.scratch import materialize, output_dir
 from roadbeat.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def tile_pyramid(readings: DataFrame, zooms: Sequence[int] = (3, 4, 5, 6)) -> Da
 
 
 def smoothed_traffic(readings: DataFrame) -> DataFrame:
-    """Each cell's yearly traffic, averaged with its reporting neighbours and set against the city's."""
+    """Each cell's yearly traffic, averaged with its neighbours' and set against the city's."""
     cells = materialize(
         dated_readings(readings)
         .where(geohash.is_cell())
@@ -67,6 +68,25 @@ def smoothed_traffic(readings: DataFrame) -> DataFrame:
     )
 
 
+def cell_features(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """A GeoJSON `feature` per site and district: its cell's outline, address and four means.
+
+    Sites whose geohash is damaged have no cell, and are left out.
+    """
+    cells = readings.groupBy("geohash").agg(*totals())
+    labels = sites.where(geohash.is_cell()).select("geohash", "district", "location")
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(
+            F.lit("Polygon").alias("type"), F.array(geohash.outline()).alias("coordinates")
+        ).alias("geometry"),
+        F.struct(*labels.columns, "row_count", *report_means()).alias("properties"),
+    )
+    return geohash.with_grid(cells.join(labels, "geohash")).select(
+        F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature")
+    )
+
+
 def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each year's traffic for a zoomable map, at four sizes of tile."""
     return tile_pyramid(read_table(spark, data_dir, "readings"))
@@ -75,3 +95,12 @@ def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which neighbourhoods carry more traffic than the city as a whole, year by year."""
     return smoothed_traffic(read_table(spark, data_dir, "readings"))
+
+
+def export_site_geojson(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the sites and their mean traffic for map tools, as one GeoJSON feature per line."""
+    folder = f"{output_dir(spark, out_dir)}/sites-geojson"
+    cell_features(*readings_and_sites(spark, data_dir)).write.mode("overwrite").text(folder)
+    return spark.read.text(folder).toDF("feature")

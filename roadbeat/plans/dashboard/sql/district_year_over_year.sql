@@ -8,4 +8,5 @@ WITH months AS (
 SELECT later.*, later.avg_vehicles / nullif(earlier.avg_vehicles, 0) AS vehicles_ratio,
        later.avg_speed / nullif(earlier.avg_speed, 0) AS speed_ratio
 FROM months AS later LEFT JOIN months AS earlier
-    ON (earlier.district, earlier.year + 1, earlier.month) = (later.district, later.year, later.month)
+    ON earlier.district = later.district
+       AND earlier.year + 1 = later.year AND earlier.month = later.month

@@ -5,6 +5,7 @@ WITH tiled AS (
 )
 SELECT tile, year(date_time)::INT AS year, length(tile)::INT AS zoom,
        centre.latitude, centre.longitude, count(DISTINCT tiled.geohash) AS sites,
-       count(*) AS row_count, avg(number_of_vehicles) AS avg_vehicles, avg(average_speed) AS avg_speed
+       count(*) AS row_count, avg(number_of_vehicles) AS avg_vehicles,
+       avg(average_speed) AS avg_speed
 FROM tiled JOIN {{geohash_centres}} AS centre ON centre.geohash = tile
 GROUP BY ALL

@@ -20,7 +20,8 @@ def folded_matches(geocodes: DataFrame, districts: DataFrame) -> DataFrame:
 
 def first_result_with_district(geocodes: DataFrame, districts: DataFrame) -> DataFrame:
     """The districts in each answer's earliest result that names any; nulls if none does."""
-    results = geocodes.selectExpr("geohash", "posexplode(results.formatted_address) AS (index, text)")
+    texts = F.posexplode("results.formatted_address").alias("index", "text")
+    results = geocodes.select("geohash", texts)
     earliest = (
         substring_join(results, "text", districts, "district")
         .selectExpr("geohash", "district", "index + 1 AS result_no")

@@ -1,4 +1,4 @@
-"""Addresses over time: the current one, the dated versions, and the one known at a reading's time."""
+"""Addresses over time: the current one, dated versions, and the one known at a reading's time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ ADDRESS_TABLE = schema_of("geohash", "location", "fetched_at", "lookup_id", "res
 
 
 def as_answers(lookups: DataFrame) -> DataFrame:
-    """`geocodes` or `geocode_updates` in one layout; the former's `lookup_id` is null, so lowest."""
+    """`geocodes` or `geocode_updates` in one layout; the former's null `lookup_id` ranks lowest."""
     if "lookup_id" not in lookups.columns:
         lookups = lookups.withColumn("lookup_id", F.expr("BIGINT(NULL)"))
     return lookups.withColumn("location", first_address()).select(*ADDRESS_TABLE.names)

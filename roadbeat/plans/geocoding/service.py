@@ -5,25 +5,24 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.earth import coordinates_text
 from roadbeat.operators.grouping import latest_per_key
 from roadbeat.plans.core.sites import site_positions
 from roadbeat.plans.geocoding.history import all_answers
+from roadbeat.schema import TABLES
+from roadbeat.session import concurrently
 from roadbeat.sources import sinks
-from roadbeat.sources.filesystem import FileSystem
-from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_table, read_tables
+from roadbeat.sources.scratch import materialize, output_dir
+from roadbeat.sources.tables import open_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
 # Takes a latitude and a longitude and returns addresses, the most exact first. It may raise.
 Resolver = Callable[[float, float], Sequence[str]]
 
-_REPLY = "geohash string, status string, addresses array<string>"
-
 
 def resolve_sites(
     sites: DataFrame,
@@ -39,17 +38,17 @@ def resolve_sites(
 
     `sites` has `geohash`, `latitude` and `longitude`. They are dealt out to `connections` tasks (by
     default one per core), each of which calls `connect` once for its own resolver. A call that
-    raises is made up to `attempts` times, with doubling pauses, and is then stored as `failed`.
-    Such sites are asked again only with `retry_failed`.
+    raises is made up to `attempts` times, with doubling pauses.
 
-    The result has one row per geohash: its `status` (`ok`, `empty` or `failed`) and the columns of
-    the `geocodes` table, so that it can be passed to the enrichment as it is.
+    `answers_dir` is a `geocodes` table, new or existing. Calls that failed for good are noted in
+    its folder `_failed`, and are made again only with `retry_failed`. The result has one row per
+    geohash: the columns of `geocodes`, and a `status` of `ok`, `empty` or `failed`.
     """
     spark = sites.sparkSession
-    FileSystem(spark, answers_dir).make_folder(answers_dir)
-    settled = spark.read.schema(_REPLY).parquet(answers_dir)
-    if retry_failed:
-        settled = settled.where("status != 'failed'")
+    failures_dir = f"{answers_dir}/_failed/calls"
+    settled = open_table(spark, answers_dir, TABLES["geocodes"])
+    if not retry_failed:
+        settled = settled.union(open_table(spark, failures_dir, TABLES["geocodes"]))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         resolver = None
@@ -57,30 +56,32 @@ def resolve_sites(
             resolver = resolver or connect()
             positions = zip(batch["latitude"].to_pylist(), batch["longitude"].to_pylist())
             found = [_call(resolver, position, attempts, pause_seconds) for position in positions]
-            status = ["failed" if reply is None else "ok" if reply else "empty" for reply in found]
-            yield pa.record_batch(
-                {
-                    "geohash": batch["geohash"],
-                    "status": pa.array(status, pa.string()),
-                    "addresses": pa.array(found, pa.list_(pa.string())),
-                }
-            )
-
-    replies = (
+            addresses = pa.array(found, pa.list_(pa.string()))
+            yield pa.record_batch({"geohash": batch["geohash"], "addresses": addresses})
+
+    def as_result(address: Column) -> Column:
+        return F.struct(address.alias("formatted_address"), F.expr("STRING(NULL) AS place_type"))
+
+    replies = materialize(
         sites.select("geohash", "latitude", "longitude")
         .join(settled, "geohash", "left_anti")
         .repartition(connections or spark.sparkContext.defaultParallelism, "geohash")
-        .mapInArrow(ask, _REPLY)
-        .withColumn("fetched_at", F.localtimestamp())
+        .mapInArrow(ask, "geohash string, addresses array<string>")
+        .select(
+            "geohash",
+            F.localtimestamp().alias("fetched_at"),
+            F.transform("addresses", as_result).alias("results"),
+        )
+    )
+    answers, failures = concurrently(
+        spark,
+        lambda: sinks.append(replies.where("results IS NOT NULL"), answers_dir),
+        lambda: sinks.append(replies.where("results IS NULL"), failures_dir),
     )
-    stored = sinks.append(replies, answers_dir)
-    return latest_per_key(stored, ["geohash"], ["status != 'failed'", "fetched_at"]).selectExpr(
-        "geohash",
-        "status",
-        "fetched_at",
-        "transform(addresses, a -> struct(a AS formatted_address, STRING(NULL) AS place_type))"
-        " AS results",
+    calls = answers.withColumn("status", F.expr("IF(size(results) > 0, 'ok', 'empty')")).union(
+        failures.withColumn("status", F.lit("failed"))
     )
+    return latest_per_key(calls, ["geohash"], ["status != 'failed'", "fetched_at"])
 
 
 def _call(
@@ -119,7 +120,7 @@ def sites_without_address(sites: DataFrame, answers: DataFrame) -> DataFrame:
 def geocode_sites(
     spark: SparkSession, data_dir: str, connect: Callable[[], Resolver], out_dir: str | None = None
 ) -> DataFrame:
-    """Ask a geocoder of your own for the address at each site's mean position, and keep the answers."""
+    """Ask your own geocoder for the address at each site's mean position, and keep the answers."""
     sites = site_positions(read_table(spark, data_dir, "readings"))
     return resolve_sites(sites, connect, f"{output_dir(spark, out_dir)}/service-answers")
 

@@ -1,6 +1,7 @@
 WITH texts AS (
     SELECT text,
-           regexp_replace(replace(lower(strip_accents(text)), 'ı', 'i'), '[\s\pZ]', '', 'g') AS folded
+           regexp_replace(replace(lower(strip_accents(text)), 'ı', 'i'), '[\s\pZ]', '', 'g')
+               AS folded
     FROM (SELECT results[1].formatted_address AS text FROM geocodes
           UNION SELECT district FROM districts)
 )

@@ -1,6 +1,6 @@
 WITH parsed AS (
     SELECT geohash,
-           [trim(piece, ' ') FOR piece IN string_split(results[1].formatted_address, ',')] AS pieces,
+           [trim(piece, ' ') FOR piece IN split(results[1].formatted_address, ',')] AS pieces,
            CASE WHEN contains(pieces[-2], '/') THEN regexp_extract(
                pieces[-2], '(?s)^(?:(\d{5}) )?(.*)/([^/]*)$', ['code', 'name', 'city']) END AS place
     FROM geocodes

@@ -48,7 +48,11 @@ def load_audit(readings: DataFrame, files: MonthlyFiles = ALL_FILES) -> DataFram
         readings.groupBy("source_file", *SOURCE_FIELDS)
         .count()
         .groupBy("source_file", F.expr("year(date_time) * 100 + month(date_time) AS dated"))
-        .agg(F.expr("sum(count) AS rows"), F.expr("count(*) AS kinds"), F.expr("min(count) AS rarest"))
+        .agg(
+            F.expr("sum(count) AS rows"),
+            F.expr("count(*) AS kinds"),
+            F.expr("min(count) AS rarest"),
+        )
     )
     return (
         per_month.withColumn("period", files.period_of("source_file").cast("int"))
@@ -57,7 +61,7 @@ def load_audit(readings: DataFrame, files: MonthlyFiles = ALL_FILES) -> DataFram
             F.expr("sum(rows) AS row_count"),
             F.expr("sum(kinds) AS distinct_rows"),
             F.expr("min(rarest) AS times_loaded"),
-            F.expr("sum(IF(dated < period, rows, 0)) FILTER (WHERE period IS NOT NULL) AS late_rows"),
+            F.expr("sum(nvl2(period, IF(dated < period, rows, 0), NULL)) AS late_rows"),
         )
     )
 

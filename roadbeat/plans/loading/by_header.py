@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions import csv_fields
+from roadbeat.functions.text import ascii_lower
 from roadbeat.operators.lookup import Lookup
 from roadbeat.schema import SOURCE_FIELDS
 from roadbeat.session import concurrently
@@ -16,8 +17,6 @@ from roadbeat.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_USUAL_PLACES = f"sequence(0, {len(SOURCE_FIELDS) - 1})"
-
 
 def header_layouts(lines: DataFrame) -> DataFrame:
     """The layout of each file that opens with a header.
@@ -25,15 +24,12 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     `places` tells where each source field first stands, from 0, with -1 for a missing one.
     `width` is the header's number of columns.
     """
-    places = ", ".join(
-        f"INT(array_position(transform(fields, f -> f RLIKE r'(?i)\\A(\"?){name}\\1\\z'), true)) - 1"
-        for name in SOURCE_FIELDS
-    )
+    places = [F.array_position("names", name).cast("int") - 1 for name in SOURCE_FIELDS]
     return (
         lines.where("line_no = 1")
         .where(csv_fields.is_header())
-        .withColumn("fields", csv_fields.split_fields())
-        .selectExpr("file_name", f"array({places}) AS places", "size(fields) AS width")
+        .withColumn("names", F.transform(csv_fields.fields(), ascii_lower))
+        .select("file_name", F.array(*places).alias("places"), F.size("names").alias("width"))
     )
 
 
@@ -46,30 +42,29 @@ def load_by_header(
     """
     lines = files.lines_of(lines)
     layouts = Lookup(header_layouts(lines), ["file_name"])
-    texts = {
-        name: csv_fields.field_text(f"get(fields, coalesce(places[{usual}], {usual}))")
-        for usual, name in enumerate(SOURCE_FIELDS)
-    }
+    places = [F.coalesce(F.get("places", usual), F.lit(usual)) for usual in csv_fields.USUAL_PLACES]
     rows = (
         layouts.join(lines.where(csv_fields.is_data()), "left")
-        .withColumn("fields", csv_fields.split_fields())
-        .withColumns(texts)
-        .select("file_name", "line_no", *(csv_fields.typed(name).alias(name) for name in texts))
+        .transform(csv_fields.with_field_texts, places)
+        .select("file_name", "line_no", *map(csv_fields.typed, SOURCE_FIELDS))
     )
-
-    def report_headers() -> None:
-        unusual = layouts.table.where(f"places != {_USUAL_PLACES} OR width != {len(SOURCE_FIELDS)}")
-        # The names allow at most a hundred files a month.
-        for name, places, width in sorted(sinks.overwrite(unusual, report_dir).collect()):
-            found = {field: place for field, place in zip(SOURCE_FIELDS, places) if place >= 0}
-            log.warning("%s has an unusual header of %d columns: %s", name, width, found)
-
     table, _ = concurrently(
-        lines.sparkSession, lambda: sinks.overwrite(rows, table_dir), report_headers
+        lines.sparkSession,
+        lambda: sinks.overwrite(rows, table_dir),
+        lambda: _report_unusual(layouts.table, report_dir),
     )
     return table
 
 
+def _report_unusual(layouts: DataFrame, report_dir: str) -> None:
+    usual = list(csv_fields.USUAL_PLACES)
+    unusual = layouts.where((F.col("places") != F.lit(usual)) | (F.col("width") != len(usual)))
+    # The names allow at most a hundred files a month.
+    for name, places, width in sorted(sinks.overwrite(unusual, report_dir).collect()):
+        found = {field: place for field, place in zip(SOURCE_FIELDS, places) if place >= 0}
+        log.warning("%s has an unusual header of %d columns: %s", name, width, found)
+
+
 def ingest_by_header_names(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

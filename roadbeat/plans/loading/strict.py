@@ -1,69 +1,75 @@
 """A strict load that sets faulty lines aside instead of turning their fields into nulls."""
 
 import logging
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions import csv_fields
-from roadbeat.functions.csv_fields import DECIMAL_FORM, INTEGER_FORM
 from roadbeat.plans.core.ingest import pre_process
 from roadbeat.schema import MEASURES, SOURCE_FIELDS
 from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.monthly_files import ALL_FILES
-from roadbeat.sources.scratch import output_dir
+from roadbeat.sources.scratch import materialize, output_dir
 from roadbeat.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with their typed fields and the first `reason` to reject them, or null."""
-    texts = {
-        name: csv_fields.field_text(f"get(fields, {index})")
-        for index, name in enumerate(SOURCE_FIELDS)
-    }
-    bad_position = " OR ".join(
-        f"{name} NOT RLIKE r'{DECIMAL_FORM}'" for name in ("longitude", "latitude")
-    )
-    bad_measure = " OR ".join(
-        f"({name} IS NOT NULL AND try_cast({name} AS INT) IS NULL)"
-        f" OR {name} NOT RLIKE r'{INTEGER_FORM}'"
-        for name in MEASURES
-    )
-    reason = (
-        F.when((F.size("fields") != len(SOURCE_FIELDS)) | ~csv_fields.is_well_quoted(), "bad_shape")
-        .when(csv_fields.typed("date_time").isNull(), "bad_time")
+    """Every line's typed fields and its `verdict`: `accepted`, `skipped` or the first fault.
+
+    Headers and blank lines are skipped. Only a faulty line keeps its `line_text`.
+    """
+    is_misshapen = (F.size("fields") != len(SOURCE_FIELDS)) | ~csv_fields.is_well_quoted()
+    verdict = (
+        F.when(~csv_fields.is_data(), "skipped")
+        .when(is_misshapen, "bad_shape")
+        .when(F.col("typed.date_time").isNull(), "bad_time")
         .when(F.col("geohash").isNull(), "no_geohash")
-        .when(F.expr(bad_position), "bad_position")
-        .when(F.expr(bad_measure), "bad_measure")
+        .when(_is_no_decimal("longitude") | _is_no_decimal("latitude"), "bad_position")
+        .when(reduce(operator.or_, map(_is_no_integer, MEASURES)), "bad_measure")
+        .otherwise("accepted")
     )
+    is_faulty = ~F.col("verdict").isin("accepted", "skipped")
     return (
-        lines.where(csv_fields.is_data())
-        .withColumn("fields", csv_fields.split_fields())
-        .withColumns(texts)
-        .select(
-            *lines.columns,
-            reason.alias("reason"),
-            *(csv_fields.typed(name).alias(name) for name in SOURCE_FIELDS),
-        )
+        csv_fields.with_field_texts(lines)
+        .withColumn("typed", F.struct(*map(csv_fields.typed, SOURCE_FIELDS)))
+        .withColumn("verdict", verdict)
+        .withColumn("line_text", F.when(is_faulty, F.col("line_text")))
+        .select(*lines.columns, "verdict", "typed.*")
     )
 
 
+def _is_no_decimal(name: str) -> Column:
+    return ~F.col(name).rlike(csv_fields.DECIMAL_FORM)
+
+
+def _is_no_integer(name: str) -> Column:
+    overflows = F.col(name).isNotNull() & F.col(f"typed.{name}").isNull()
+    return overflows | ~F.col(name).rlike(csv_fields.INTEGER_FORM)
+
+
 def load_strictly(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Rebuild the table from the sound lines and the quarantine from the rest; return the latter.
 
     Fails unless the stored rows, with the skipped headers and blanks, account for every line.
     """
-    judged = judge_lines(lines)
-    sound = pre_process(judged.where("reason IS NULL"))
-    faulty = judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-    accepted, quarantine, (total, skipped) = concurrently(
+    # Parsing costs far more than storing its outcome, so it is done once for both tables.
+    judged = materialize(judge_lines(lines))
+    sound = pre_process(judged.where("verdict = 'accepted'"))
+    faulty = judged.where("line_text IS NOT NULL").selectExpr(
+        "file_name", "line_no", "verdict AS reason", "line_text"
+    )
+    accepted, quarantine, skipped, total = concurrently(
         lines.sparkSession,
         lambda: sinks.overwrite(sound, table_dir).count(),
         lambda: sinks.overwrite(faulty, quarantine_dir),
-        lines.agg(F.count("*"), F.count_if(~csv_fields.is_data())).first,
+        judged.where("verdict = 'skipped'").count,
+        lines.count,
     )
     rejected = quarantine.count()
     balance = f"{accepted} accepted, {rejected} rejected and {skipped} skipped of {total} lines"
@@ -77,6 +83,6 @@ def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load only the sound lines of the monthly files, and list the others with a reason."""
-    out = output_dir(spark, out_dir)
+    out = f"{output_dir(spark, out_dir)}/strict"
     lines = ALL_FILES.lines_of(read_table(spark, data_dir, "csv_lines"))
     return load_strictly(lines, f"{out}/pre-processed", f"{out}/quarantine")

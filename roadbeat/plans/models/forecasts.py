@@ -1,18 +1,23 @@
 """Forecasts that learn from earlier years and are tried on the later ones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import first_hour_of, hour_start, slot_of, year_start
 from roadbeat.functions.measures import SLOW_SPEED
 from roadbeat.operators.regression import fit_logistic
-from roadbeat.operators.site_hours import hourly_speeds, hourly_vehicles
-from roadbeat.plans.models.habits import usual_by_slot
+from roadbeat.operators.site_hours import each_hour, speed_days, vehicle_days, with_next_hours
+from roadbeat.plans.models.habits import slot_means, usual_by_slot
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
 
 HALF_LIFE_HOURS = 180 * 24
 
+# Keeps a weighted mean defined where all of its readings are dated centuries ago.
+_LEAST_WEIGHT = 1e-15
+
 
 def volume_forecast(readings: DataFrame, first_year: int = 2022) -> DataFrame:
     """The `actual` and `predicted` vehicles of each site-hour from `first_year` on.
@@ -21,17 +26,18 @@ def volume_forecast(readings: DataFrame, first_year: int = 2022) -> DataFrame:
     more, so it follows growth and lasting changes. Sites without earlier readings are left out.
     """
     is_history = F.col("date_time") < year_start(first_year)
-    history = hourly_vehicles(readings.where(is_history)).withColumn("slot", slot_of())
-    half_lives = f"least(({first_hour_of(first_year)} - hour_no) / {HALF_LIFE_HOURS}, 50)"
-    return (
-        hourly_vehicles(readings.where(~is_history))
-        .join(usual_by_slot(history, "vehicles", f"pow(0.5, {half_lives})"), "geohash")
-        .select(
-            "geohash",
-            hour_start().alias("hour_start"),
-            F.col("vehicles").alias("actual"),
-            F.get("usual", slot_of()).alias("predicted"),
-        )
+    # With each site's days in one place, its hours are added up without another shuffle.
+    days = vehicle_days(readings.where(is_history)).repartition("geohash")
+    history = each_hour(days, "vehicles").withColumn("slot", slot_of())
+    half_lives = (first_hour_of(first_year) - F.col("hour_no")) / HALF_LIFE_HOURS
+    weight = F.greatest(F.exp(half_lives * math.log(0.5)), F.lit(_LEAST_WEIGHT))
+    habits = usual_by_slot(slot_means(history, F.col("vehicles"), weight))
+    later_days = vehicle_days(readings.where(~is_history)).join(habits, "geohash")
+    return each_hour(later_days, "actual").select(
+        "geohash",
+        hour_start().alias("hour_start"),
+        "actual",
+        F.get("usual", slot_of()).alias("predicted"),
     )
 
 
@@ -44,29 +50,30 @@ def congestion_forecast(
     coming hour, and how far it is from its habit right now. A site without history is assumed to be
     at its usual speed. Only site-hours followed by another one are scored.
     """
-    in_time = Window.partitionBy("geohash").orderBy("hour_no")
-    examples = materialize(
-        hourly_speeds(readings)
-        .withColumn("next", F.lead(F.struct("hour_no", "speed")).over(in_time))
-        .where("next.hour_no = hour_no + 1")
-        .selectExpr("geohash", "hour_no", "speed", f"next.speed < {slow_speed} AS slow_next")
-    ).withColumns({"level": F.expr(f"ln(speed / {slow_speed})"), "slot": slot_of()})
-    history = examples.where(f"hour_no < {first_hour_of(first_year) - 1}")
-    habits = materialize(usual_by_slot(history, "level"))
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        return rows.join(habits, "geohash", "left").withColumns(
-            {
-                "expected": F.coalesce(F.get("usual", slot_of("hour_no + 1")), "level"),
-                "surprise": F.expr("coalesce(level - usual[slot], 0)"),
-            }
+
+    def examples(days: DataFrame) -> DataFrame:
+        return (
+            each_hour(days, "speed")
+            .withColumn("slow_next", F.expr(f"get(hours, hour + 1) < {slow_speed}"))
+            .where("slow_next IS NOT NULL")
+            .withColumns({"level": F.ln(F.col("speed") / slow_speed), "slot": slot_of()})
         )
 
-    probability = fit_logistic(
-        with_features(history), ["expected", "surprise"], "slow_next", step=0.05, limit=3
-    )
-    return with_features(examples.where(f"hour_no >= {first_hour_of(first_year)}")).select(
-        "geohash", hour_start().alias("hour_start"), "slow_next", probability.alias("probability")
+    is_history = F.col("date_time") < year_start(first_year)
+    history = materialize(with_next_hours(speed_days(readings.where(is_history)), 1))
+    levels = slot_means(examples(history.repartition("geohash")), F.col("level"))
+    habits = materialize(usual_by_slot(levels))
+    features = {
+        "expected": F.coalesce(F.get("usual", slot_of("hour_no + 1")), "level"),
+        "surprise": F.expr("coalesce(level - usual[slot], 0)"),
+    }
+
+    def with_features(days: DataFrame) -> DataFrame:
+        return examples(days.join(habits, "geohash", "left")).withColumns(features)
+
+    chance = fit_logistic(with_features(history), list(features), "slow_next", step=0.05, limit=3)
+    return with_features(with_next_hours(speed_days(readings.where(~is_history)), 1)).select(
+        "geohash", hour_start().alias("hour_start"), "slow_next", chance.alias("probability")
     )
 
 

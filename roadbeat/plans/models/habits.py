@@ -1,40 +1,49 @@
 """What is usual for a site at each time of the week, which the models start from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import SLOTS
 
-# How many rows' worth of weight the next coarser mean gets.
-_PRIOR_ROWS = 0.25
+
+def slot_means(
+    rows: DataFrame, value: Column, weight: Column | None = None, keys: Sequence[str] = ("geohash",)
+) -> DataFrame:
+    """Per key and `slot`: the number of `rows` and the `mean` of `value`."""
+    mean = F.avg(value) if weight is None else F.sum(value * weight) / F.sum(weight)
+    return rows.groupBy(*keys, "slot").agg(F.count("*").alias("rows"), mean.alias("mean"))
 
 
-def usual_by_slot(rows: DataFrame, value: str, weight: str = "1D") -> DataFrame:
-    """Per `geohash`: the `overall` mean of `value`, and `usual`, an array of its mean per `slot`.
+def usual_by_slot(
+    means: DataFrame, keys: Sequence[str] = ("geohash",), prior_rows: float = 0.25
+) -> DataFrame:
+    """From `slot_means`, each key's `rows`, `overall` mean and `usual`, an array of one per slot.
 
-    A slot with few rows leans on the same hour of the other type of day, and that on the site's
-    overall mean. Every slot thus has a value, even one in which the site never reported.
+    A slot leans on the same hour of the other type of day, and that on the overall mean, each with
+    the weight of `prior_rows`. Every slot thus has a value, even one that was never reported.
     """
 
-    def part(field: str, *slots: str) -> str:
-        return " + ".join(f"coalesce(try_element_at(slots, {slot}).{field}, 0)" for slot in slots)
+    def leaning_on(prior: Column, *slots: Column) -> Column:
+        total = sum((slot["total"] for slot in slots), prior_rows * prior)
+        return total / sum((slot["rows"] for slot in slots), F.lit(prior_rows))
+
+    def usual(own: Column, other_day: Column) -> Column:
+        return leaning_on(leaning_on(F.col("overall"), own, other_day), own)
 
-    def leaning_on(prior: str, *slots: str) -> str:
-        total, count = part("total", *slots), part("rows", *slots)
-        return f"({total} + {_PRIOR_ROWS}D * {prior}) / ({count} + {_PRIOR_ROWS}D)"
+    def totals_of(slot: Column) -> Column:
+        return F.coalesce(F.try_element_at("seen", slot), F.expr("(0L AS rows, 0D AS total)"))
 
-    usual = leaning_on(leaning_on("overall", "s", f"pmod(s + 24, {SLOTS})"), "s")
+    other_days = F.concat(F.slice("slots", 25, 24), F.slice("slots", 1, 24))
     return (
-        rows.groupBy("geohash", "slot")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr(f"count(*) * sum(({value}) * ({weight})) / sum({weight}) AS total"),
-        )
-        .repartition("geohash")
-        .groupBy("geohash")
+        means.withColumn("total", F.col("mean") * F.col("rows"))
+        .groupBy(*keys)
         .agg(
-            F.expr("map_from_entries(collect_list((slot, struct(rows, total)))) AS slots"),
+            F.expr("map_from_entries(collect_list((slot, struct(rows, total)))) AS seen"),
             F.expr("sum(total) / sum(rows) AS overall"),
+            F.expr("sum(rows) AS rows"),
         )
-        .selectExpr("geohash", "overall", f"transform(sequence(0, {SLOTS - 1}), s -> {usual}) AS usual")
+        .withColumn("slots", F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), totals_of))
+        .select(*keys, "rows", "overall", F.zip_with("slots", other_days, usual).alias("usual"))
     )

@@ -17,7 +17,7 @@ _PROFILES_PER_TASK = 5_000
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """The `profile` of each geohash with traffic in all 24 hours: each hour's share of a mean day."""
+    """The `profile` of each geohash with traffic in all 24 hours: each hour's share of the day."""
     return (
         dated_readings(readings)
         .where("number_of_vehicles > 0")
@@ -34,7 +34,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each geohash's `cluster_id` by k-means, and its `distance` from the cluster's mean profile."""
+    """Each geohash's `cluster_id` by k-means, and its `distance` from the cluster's centre."""
     profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
     count, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
     if not varied:

@@ -1,31 +1,30 @@
 """Lasting changes in a site's level of traffic, such as follow a new road or a closed lane.
 
-All levels are logarithms of vehicle counts, so that patterns and changes are simply added up.
+Levels are logarithms, with one row per site and day, so the calendar bounds every window here.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import slot_of
-from roadbeat.functions.measures import FAULT_CODE
-from roadbeat.operators.site_hours import hourly_vehicles
+from roadbeat.plans.models.city_index import city_levels, counted_days, daily_levels
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
 
-_MIN_HOURS_PER_DAY = 6
-_SEASON_DAYS = 14
-_MIN_SITES_PER_SEASON = 3
-_SEASON_PASSES = 2
 # Daily levels are taken to scatter by at least this much, however smooth a short series looks.
 _MIN_NOISE = 0.03
 
 
 @dataclass(frozen=True)
 class ShiftRule:
-    """What it takes for a change to count."""
+    """What it takes for a change to count.
+
+    Each side must have `min_days` observed days that span `min_span_days`, and the two sides must
+    differ by a factor of `min_ratio` and by `min_score` standard errors.
+    """
 
     min_ratio: float = 1.25
     min_score: float = 6.0
@@ -37,121 +36,91 @@ def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFr
     """One row per lasting shift: `geohash`, `shift_date` and `level_ratio`, new over old.
 
     The change happened after `last_old_date` and by `shift_date`, the first day seen at the new
-    level. `days_before` and `days_after` count the days observed at either level. Each side must
-    have `min_days` of them over `min_span_days`, and the two must differ by a factor of `min_ratio`
-    and by `min_score` standard errors. A change that is later undone does not count, nor does its
-    undoing.
+    level. `days_before` and `days_after` count the days observed at either level. A change that is
+    later undone does not count, nor does its undoing; that also rules out a site's own seasons.
     """
-    days = daily_levels(readings)
-    for _ in range(_SEASON_PASSES):
-        days = _without_city_season(materialize(days))
-    in_time = Window.partitionBy("geohash").orderBy("first")
-    threshold = math.log(rule.min_ratio)
-    return (
+    levels = materialize(daily_levels(counted_days(readings)))
+    # One row per day of the calendar.
+    city = F.broadcast(city_levels(levels))
+    own_level = F.expr("level - city_level AS level")
+    days = levels.join(city, "day_no").select("geohash", "day_no", own_level)
+    segments = (
         _segments(days, rule)
         .groupBy("geohash", "segment")
         .agg(
-            F.min("day").alias("first"),
-            F.max("day").alias("last"),
+            F.min("day_no").alias("first"),
+            F.max("day_no").alias("last"),
             F.count("*").alias("days"),
             F.median("level").alias("level"),
         )
-        .select(
-            "*",
-            F.lag(F.struct("last", "days", "level")).over(in_time).alias("old"),
-            F.collect_list("level").over(in_time.rowsBetween(Window.unboundedPreceding, -2)).alias("past"),
-            F.collect_list("level").over(in_time.rowsBetween(1, Window.unboundedFollowing)).alias("future"),
-        )
-        .where(f"abs(level - old.level) >= {threshold}")
-        .where(f"NOT exists(future, later -> abs(later - old.level) < {threshold / 2})")
-        .where(f"NOT exists(past, earlier -> abs(earlier - level) < {threshold / 2})")
-        .selectExpr(
-            "geohash",
-            "date_from_unix_date(first) AS shift_date",
-            "date_from_unix_date(old.last) AS last_old_date",
-            "exp(level - old.level) AS level_ratio",
-            "old.days AS days_before",
-            "days AS days_after",
-        )
     )
-
-
-def daily_levels(readings: DataFrame) -> DataFrame:
-    """Per site and `day` number, the `level` of traffic against its habit for the hours observed."""
-    habit = F.avg("level").over(Window.partitionBy("geohash", "slot"))
-    return (
-        hourly_vehicles(readings.where(f"number_of_vehicles NOT IN (0, {FAULT_CODE})"))
-        # One shuffle by site serves both the window and the grouping after it.
-        .repartition("geohash")
-        .withColumns({"slot": slot_of(), "level": F.ln("vehicles")})
-        .withColumn("level", F.col("level") - habit)
-        .groupBy("geohash", F.expr("INT(floor(hour_no / 24)) AS day"))
-        .agg(F.avg("level").alias("level"), F.count("*").alias("hours"))
-        .where(f"hours >= {_MIN_HOURS_PER_DAY}")
-        .drop("hours")
+    return _lasting_steps(segments, math.log(rule.min_ratio)).selectExpr(
+        "geohash",
+        "date_from_unix_date(first) AS shift_date",
+        "date_from_unix_date(old.last) AS last_old_date",
+        "exp(level - old.level) AS level_ratio",
+        "old.days AS days_before",
+        "days AS days_after",
     )
 
 
-def _without_city_season(days: DataFrame) -> DataFrame:
-    """One sweep of median polish: centre each site, then take out what most sites did that fortnight.
+def _lasting_steps(segments: DataFrame, min_step: float) -> DataFrame:
+    """The segments that leave the `old` one before them for good, for a level not seen before."""
 
-    Sites report in spells, so none shows its own season. The city's also covers general growth and
-    events that hit all roads.
-    """
-    centred = days.withColumns(
-        {
-            "level": F.col("level") - F.avg("level").over(Window.partitionBy("geohash")),
-            "season": F.expr(f"floor(day / {_SEASON_DAYS})"),
-        }
-    )
-    # One row per fortnight.
-    city = F.broadcast(
-        centred.groupBy("geohash", "season")
-        .agg(F.avg("level").alias("level"))
-        .groupBy("season")
-        .agg(F.percentile_approx("level", 0.5).alias("city"), F.count("*").alias("sites"))
-        .where(f"sites >= {_MIN_SITES_PER_SEASON}")
-    )
-    return centred.join(city, "season", "left").selectExpr(
-        "geohash", "day", "level - coalesce(city, 0) AS level"
+    def comes_near(levels: str, level: str) -> Column:
+        return F.exists(levels, lambda other: F.abs(other - F.col(level)) < min_step / 2)
+
+    in_time = Window.partitionBy("geohash").orderBy("first")
+    before_old = in_time.rowsBetween(Window.unboundedPreceding, -2)
+    after_new = in_time.rowsBetween(1, Window.unboundedFollowing)
+    return (
+        segments.select(
+            "*",
+            F.lag(F.struct("last", "days", "level")).over(in_time).alias("old"),
+            F.collect_list("level").over(before_old).alias("past"),
+            F.collect_list("level").over(after_new).alias("future"),
+        )
+        .where(f"abs(level - old.level) >= {min_step}")
+        .where(~comes_near("future", "old.level") & ~comes_near("past", "level"))
     )
 
 
 def _segments(days: DataFrame, rule: ShiftRule) -> DataFrame:
-    """Add `segment` by binary segmentation: cut each series at its clearest step, then its parts."""
+    """Add `segment` by binary segmentation: cut a series at its clearest step, then its parts."""
     open_days = days.withColumn("segment", F.lit(""))
-    settled = None
+    settled = []
     while True:
         cut = materialize(_with_best_cut(open_days, rule))
-        whole = cut.where("cut IS NULL").drop("cut")
-        settled = whole if settled is None else settled.unionByName(whole)
+        settled.append(cut.where("cut IS NULL").drop("cut"))
         open_days = cut.where("cut IS NOT NULL").selectExpr(
-            *days.columns, "segment || IF(day < cut, '<', '>') AS segment"
+            *days.columns, "segment || IF(day_no < cut, '<', '>') AS segment"
         )
         if open_days.isEmpty():
-            return settled
+            return reduce(DataFrame.unionByName, settled)
 
 
 def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
     """Add `cut`, the day from which a segment's level differs most clearly, if the rule is met."""
     segment = Window.partitionBy("geohash", "segment")
-    before = segment.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    passes = (
+    before = segment.orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
+    # Half the step is enough here, since the parts may still hold other steps that blur this one.
+    meets_rule = F.expr(
         f"least(n_old, n_new) >= {rule.min_days} AND score >= {rule.min_score}"
-        f" AND least(last_old - first, last - day) + 1 >= {rule.min_span_days}"
+        f" AND least(last_old - first, last - day_no) + 1 >= {rule.min_span_days}"
         f" AND abs(step) >= {math.log(rule.min_ratio) / 2}"
     )
+    best_day = F.max_by("day_no", F.when(meets_rule, F.col("score"))).over(segment)
     return (
         days.select(
             "*",
             F.count("*").over(before).alias("n_old"),
             F.sum("level").over(before).alias("sum_old"),
-            F.max("day").over(before).alias("last_old"),
+            F.max("day_no").over(before).alias("last_old"),
             F.count("*").over(segment).alias("n"),
             F.sum("level").over(segment).alias("total"),
             F.var_pop("level").over(segment).alias("variance"),
-            F.min("day").over(segment).alias("first"),
-            F.max("day").over(segment).alias("last"),
+            F.min("day_no").over(segment).alias("first"),
+            F.max("day_no").over(segment).alias("last"),
         )
         .selectExpr(
             "*",
@@ -160,7 +129,7 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
             "step * step * n_old * n_new / n AS explained",
             f"sqrt(explained / greatest(variance - explained / n, {_MIN_NOISE**2}D)) AS score",
         )
-        .select(*days.columns, F.max_by("day", F.expr(f"IF({passes}, score, NULL)")).over(segment).alias("cut"))
+        .select(*days.columns, best_day.alias("cut"))
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import hour_number, slot_of
+from roadbeat.functions.clock import slot_at
 from roadbeat.functions.measures import FAULT_CODE, has_moving_traffic
 from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.regression import fit_linear
 from roadbeat.operators.site_hours import dated_readings
-from roadbeat.plans.models.habits import usual_by_slot
+from roadbeat.plans.models.habits import slot_means, usual_by_slot
 from roadbeat.sources.tables import read_table
 
 # The guess, in km/h, when there is nothing at all to learn from.
@@ -17,19 +17,19 @@ TOWN_SPEED = 50.0
 
 def speed_volume_lines(readings: DataFrame) -> DataFrame:
     """Per site, the least-squares line of speed over vehicles; null where it is undefined."""
-    x, y = "number_of_vehicles", "average_speed"
+    x, y = F.col("number_of_vehicles"), F.col("average_speed")
     # Told from the extremes, because a computed variance of equal values need not be exactly 0.
-    x_varies, y_varies = (f"min({name}) < max({name})" for name in (x, y))
-    slope = f"IF({x_varies}, covar_pop({x}, {y}) / var_pop({x}), NULL)"
+    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
+    slope = F.when(x_varies, F.covar_pop(x, y) / F.var_pop(x))
     return (
         readings.where("geohash IS NOT NULL")
         .where(has_moving_traffic())
         .groupBy("geohash")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"{slope} AS slope"),
-            F.expr(f"avg({y}) - {slope} * avg({x}) AS intercept"),
-            F.expr(f"IF({y_varies}, {slope} * covar_pop({x}, {y}) / var_pop({y}), NULL) AS r_squared"),
+            F.count("*").alias("row_count"),
+            slope.alias("slope"),
+            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+            F.when(y_varies, slope * F.covar_pop(x, y) / F.var_pop(y)).alias("r_squared"),
         )
     )
 
@@ -40,21 +40,19 @@ def speed_estimates(readings: DataFrame, hold_out: Column) -> DataFrame:
     The others train the model: the site's usual speed at that time of the week, corrected by a
     linear fit on the reading's lowest and highest speed, as far as it has them.
     """
+    is_known = F.expr("(average_speed > 0) IS TRUE")
     rows = dated_readings(readings).select(
         "geohash",
         "date_time",
         "average_speed",
-        F.expr("(average_speed > 0) IS TRUE AS known"),
-        (F.col("known") & hold_out).alias("held_out"),
-        hour_number().alias("hour_no"),
-        slot_of().alias("slot"),
-        *(
-            F.expr(f"IF({end}_speed > 0 AND {end}_speed != {FAULT_CODE}, {end}_speed, NULL) AS {end}")
-            for end in ("minimum", "maximum")
-        ),
+        (is_known & hold_out).alias("held_out"),
+        slot_at().alias("slot"),
+        _if_measured("minimum_speed").alias("minimum"),
+        _if_measured("maximum_speed").alias("maximum"),
     )
-    trains = F.expr("known AND NOT held_out")
-    habits = Lookup(usual_by_slot(rows.where(trains), "average_speed"), ["geohash"])
+    trains = is_known & ~F.col("held_out")
+    means = slot_means(rows.where(trains), F.col("average_speed"))
+    habits = Lookup(usual_by_slot(means.repartition("geohash")), ["geohash"])
     city_speed = habits.table.agg(F.avg("overall")).first()[0] or TOWN_SPEED
 
     def with_features(part: DataFrame) -> DataFrame:
@@ -76,8 +74,12 @@ def speed_estimates(readings: DataFrame, hold_out: Column) -> DataFrame:
     )
 
 
+def _if_measured(speed: str) -> Column:
+    return F.when((F.col(speed) > 0) & (F.col(speed) != FAULT_CODE), F.col(speed))
+
+
 def site_speed_volume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each site how much speed one more vehicle costs, and how well a line describes it."""
+    """Tell for each site how much speed one more vehicle costs, and how well a line fits."""
     return speed_volume_lines(read_table(spark, data_dir, "readings"))
 
 

@@ -1,63 +1,46 @@
 """How the speeds of neighbouring cells move together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.functions.geohash import NEIGHBOUR_STEPS, each_step, is_cell, with_grid
-from roadbeat.operators.site_hours import hourly_speeds
+from roadbeat.functions.geohash import is_cell, neighbour_pairs
+from roadbeat.operators.site_hours import each_hour, speed_days, with_next_hours
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
 
-_BLOCK_HOURS = 48
 
-
-def neighbour_correlations(readings: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Pearson correlation of each cell's hourly speed with a neighbour's, 0 and 1 hours later.
+def neighbour_correlations(readings: DataFrame, max_lag: int = 1, min_hours: int = 24) -> DataFrame:
+    """Pearson correlation of each cell's hourly speed with a neighbour's, up to `max_lag` h later.
 
     Pairs with fewer than `min_hours` common hours are left out; a constant side gives null.
-    Series are joined in blocks of two days, and only with neighbours that exist, so the join moves
-    a few rows per site where a join of single hours would move sixteen per reading.
+    Whole days are joined, and only with neighbours that exist. They are unpacked into hours after
+    the join and added up in the same task, so no pair of single hours is ever shuffled.
     """
-    blocks = materialize(_series_blocks(hourly_speeds(readings.where(is_cell()))))
-    theirs = blocks.selectExpr("geohash AS neighbour", "block", "speeds AS their_speeds")
-    varies = "min(speed) < max(speed) AND min(their_speed) < max(their_speed)"
-    pearson = "try_divide(covar_pop(speed, their_speed), sqrt(var_pop(speed) * var_pop(their_speed)))"
-    return (
-        blocks.join(_neighbour_pairs(blocks), "geohash")
-        .join(theirs, ["neighbour", "block"])
-        .selectExpr("*", "explode(array(0, 1)) AS lag_hours")
-        .selectExpr("*", "explode(speeds) AS (offset, speed)")
-        .withColumn("their_speed", F.expr("try_element_at(their_speeds, offset + lag_hours)"))
-        .where(f"offset < {_BLOCK_HOURS} AND their_speed IS NOT NULL")
-        .groupBy("geohash", "neighbour", "lag_hours")
-        .agg(
-            F.count("*").alias("paired_hours"),
-            F.expr(f"IF({varies}, greatest(-1D, least(1D, {pearson})), NULL) AS correlation"),
-        )
-        .where(f"paired_hours >= {min_hours}")
-    )
-
-
-def _series_blocks(speeds: DataFrame) -> DataFrame:
-    """Per cell and block, a map from hour offset to speed that includes the next block's first."""
-    offset = f"INT(pmod(hour_no, {_BLOCK_HOURS}))"
-    offsets = f"IF({offset} = 0, array(0, {_BLOCK_HOURS}), array({offset}))"
+    days = materialize(with_next_hours(speed_days(readings.where(is_cell())), max_lag))
+    theirs = days.selectExpr("geohash AS neighbour", "day_no", "hours AS their_hours")
+    lags = range(max_lag + 1)
     return (
-        speeds.selectExpr("*", f"explode({offsets}) AS offset")
-        .selectExpr("geohash", "hour_no - offset AS block", "offset", "speed")
-        .repartition("geohash", "block")
-        .groupBy("geohash", "block")
-        .agg(F.expr("map_from_entries(collect_list((offset, speed))) AS speeds"))
+        days.join(neighbour_pairs(days.select("geohash").distinct()), "geohash")
+        .join(theirs, ["neighbour", "day_no"])
+        .transform(each_hour, "speed")
+        .withColumns({f"after_{lag}": F.get("their_hours", F.col("hour") + lag) for lag in lags})
+        .groupBy("geohash", "neighbour")
+        .agg(F.array(*map(_correlation_at, lags)).alias("lags"))
+        .select("geohash", "neighbour", F.inline("lags"))
+        .where(F.col("paired_hours") >= min_hours)
     )
 
 
-def _neighbour_pairs(rows: DataFrame) -> DataFrame:
-    cells = with_grid(rows.select("geohash").distinct())
-    return (
-        cells.select("*", each_step(NEIGHBOUR_STEPS))
-        .selectExpr("geohash", "x + dx AS x", "y + dy AS y")
-        .join(cells.withColumnRenamed("geohash", "neighbour"), ["x", "y"])
-        .select("geohash", "neighbour")
+def _correlation_at(lag: int) -> Column:
+    theirs = F.col(f"after_{lag}")
+    own = F.when(theirs.isNotNull(), F.col("speed"))
+    # Told from the extremes, because a computed variance of equal values need not be exactly 0.
+    both_vary = (F.min(own) < F.max(own)) & (F.min(theirs) < F.max(theirs))
+    pearson = F.try_divide(F.covar_pop(own, theirs), F.sqrt(F.var_pop(own) * F.var_pop(theirs)))
+    return F.struct(
+        F.lit(lag).alias("lag_hours"),
+        F.count(theirs).alias("paired_hours"),
+        F.when(both_vary, F.greatest(F.lit(-1), F.least(F.lit(1), pearson))).alias("correlation"),
     )
 
 

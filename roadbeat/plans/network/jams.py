@@ -8,7 +8,8 @@ from roadbeat.functions.geohash import is_cell, with_grid
 from roadbeat.functions.measures import SLOW_SPEED
 from roadbeat.operators.components import label_touching
 from roadbeat.operators.lookup import Lookup
-from roadbeat.operators.site_hours import dated_readings, hourly_speeds
+from roadbeat.operators.site_hours import dated_readings, each_hour, speed_days
+from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
 
 
@@ -30,17 +31,18 @@ def slow_zones(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame
     zones = cells.groupBy("component").agg(
         F.min("geohash").alias("zone_id"), F.count("*").alias("zone_cells")
     )
-    return Lookup(zones, ["component"]).join(cells).select("hour", "geohash", "zone_id", "zone_cells")
+    members = Lookup(zones, ["component"]).join(cells)
+    return members.select("hour", "geohash", "zone_id", "zone_cells")
 
 
-def jams(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
-    """One row per jam: a set of slow site-hours connected through adjacent cells and hours.
+def jam_cells(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
+    """Each cell's part in each jam (`component`): `first`, `last`, `hours` and lowest `speed`.
 
-    Its `origin` is the smallest geohash of its first hour.
+    A jam is a set of slow site-hours that are connected through adjacent cells and hours.
     """
-    slow = hourly_speeds(readings.where(is_cell())).where(f"speed < {slow_speed}")
+    slow = each_hour(speed_days(readings.where(is_cell())), "speed").where(f"speed < {slow_speed}")
     return (
-        label_touching(with_grid(slow).withColumnRenamed("hour_no", "t"))
+        label_touching(with_grid(slow).selectExpr("geohash", "speed", "x", "y", "hour_no AS t"))
         .groupBy("component", "geohash")
         .agg(
             F.min("t").alias("first"),
@@ -48,6 +50,13 @@ def jams(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
             F.count("*").alias("hours"),
             F.min("speed").alias("speed"),
         )
+    )
+
+
+def jams(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
+    """One row per jam. Its `origin` is the smallest geohash of its first hour."""
+    return (
+        jam_cells(readings, slow_speed)
         .groupBy("component")
         .agg(
             F.expr("min(struct(first, geohash)).geohash AS origin"),
@@ -61,11 +70,47 @@ def jams(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
     )
 
 
+def bottlenecks(readings: DataFrame, slow_speed: float = SLOW_SPEED) -> DataFrame:
+    """The cells in which jams began that later spread to other cells.
+
+    `jams_begun` counts those jams and `jams_joined` the ones that reached the cell from elsewhere.
+    `spread_hours` adds up the slow hours of the cells that joined; where several cells began a jam
+    in the same hour, they share them equally.
+    """
+    cells = materialize(jam_cells(readings, slow_speed))
+    spreading = (
+        cells.groupBy("component", "first")
+        .agg(F.count("*").alias("cells"), F.sum("hours").alias("hours"))
+        .groupBy("component")
+        .agg(
+            F.expr("min(first) AS began"),
+            F.expr("(sum(hours) - min_by(hours, first)) / min_by(cells, first) AS blame"),
+        )
+        .where("blame > 0")
+    )
+    return (
+        Lookup(spreading, ["component"])
+        .join(cells)
+        .groupBy("geohash")
+        .agg(
+            F.expr("count_if(first = began) AS jams_begun"),
+            F.expr("count_if(first > began) AS jams_joined"),
+            F.expr("sum(blame) FILTER (WHERE first = began) AS spread_hours"),
+        )
+        .where("jams_begun > 0")
+    )
+
+
 def congested_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline, for each hour of the day, the connected areas where traffic usually crawls."""
     return slow_zones(read_table(spark, data_dir, "readings"))
 
 
 def track_jams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each traffic jam through space and time: where it began, how far and how long it went."""
+    """Trace each jam through space and time: where it began, how far and how long it went."""
     return jams(read_table(spark, data_dir, "readings"))
+
+
+def recurring_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cells from which jams keep spreading, where road works would help most."""
+    return bottlenecks(read_table(spark, data_dir, "readings"))

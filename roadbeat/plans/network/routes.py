@@ -38,5 +38,5 @@ def spread_districts_to_neighbours(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def rush_hour_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many cells can be reached from each one in ten minutes at eight in the morning."""
+    """Count the cells that can be reached from each one in ten minutes at eight in the morning."""
     return reach_at_hour(read_table(spark, data_dir, "readings"))

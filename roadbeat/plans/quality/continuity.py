@@ -3,12 +3,12 @@
 from calendar import monthrange
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar, day_of, hour_number, hour_start
 from roadbeat.operators.runs import as_hour_spans, long_gaps, long_runs
-from roadbeat.operators.site_hours import dated_readings, hourly_speeds
+from roadbeat.operators.site_hours import dated_readings, each_hour, speed_days, with_next_hours
 from roadbeat.schema import MEASURES, YEARS
 from roadbeat.sources.tables import read_table
 
@@ -59,18 +59,14 @@ def frozen_runs(readings: DataFrame, min_hours: int = 4) -> DataFrame:
 
 def filled_speeds(readings: DataFrame, max_missing: int = 3) -> DataFrame:
     """Each site's hourly speeds, with holes of up to `max_missing` hours interpolated."""
-    in_time = Window.partitionBy("geohash").orderBy("hour_no")
+    steps = range(1, max_missing + 2)
+    # How far ahead the next reported hour lies; null if the hole is too long to be filled.
+    step = F.coalesce(*(F.expr(f"nvl2(get(hours, hour + {step}), {step}, NULL)") for step in steps))
     return (
-        hourly_speeds(readings)
-        .withColumns(
-            {
-                "step": F.lead("hour_no").over(in_time) - F.col("hour_no"),
-                "rise": F.lead("speed").over(in_time) - F.col("speed"),
-            }
-        )
-        .withColumn(
-            "ahead", F.expr(f"explode(sequence(0L, IF(step <= {max_missing + 1}, step - 1, 0)))")
-        )
+        each_hour(with_next_hours(speed_days(readings), len(steps)), "speed")
+        .withColumn("step", step)
+        .withColumn("rise", F.expr("get(hours, hour + step) - speed"))
+        .withColumn("ahead", F.expr("explode(sequence(0, coalesce(step, 1) - 1))"))
         .select(
             "geohash",
             hour_start("hour_no + ahead").alias("hour_start"),

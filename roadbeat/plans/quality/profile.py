@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.functions.measures import counted_mean
 from roadbeat.schema import SOURCE_FIELDS
 from roadbeat.sources.tables import read_table
 
@@ -47,10 +48,7 @@ def position_scatter(readings: DataFrame) -> DataFrame:
         .groupBy("geohash")
         .agg(
             F.expr("sum(count) AS row_count"),
-            *(
-                F.expr(f"sum(DOUBLE(at_{axis}) * count) / sum(nvl2(at_{axis}, count, NULL)) AS {axis}")
-                for axis in axes
-            ),
+            *(counted_mean(f"at_{axis}").alias(axis) for axis in axes),
             F.expr("count(at_latitude, at_longitude) AS positions"),
             *(F.expr(f"DOUBLE(max(at_{axis})) - min(at_{axis}) AS {axis}_span") for axis in axes),
         )

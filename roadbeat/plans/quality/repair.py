@@ -1,13 +1,12 @@
 """Repairs for faults whose right value can be told from the reading itself."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
 from roadbeat.functions.geohash import is_cell, with_position_cell
 from roadbeat.functions.measures import MEAN_NAMES
+from roadbeat.functions.text import ascii_lower
 from roadbeat.sources import sinks
 from roadbeat.sources.scratch import output_dir
 from roadbeat.sources.tables import read_table
@@ -30,17 +29,13 @@ def with_repaired_geohash(readings: DataFrame) -> DataFrame:
 
     A geohash that is valid once trimmed and lower-cased is kept. Otherwise the position decides.
     """
-    lowered = F.translate(F.trim("geohash"), ascii_uppercase, ascii_lowercase)
+    # Nearly all readings agree with their position and need no look at their characters.
+    disagrees = F.expr("geohash IS DISTINCT FROM position_cell")
+    valid_once_tidied = F.when(is_cell("tidied"), F.col("tidied"))
     return (
         with_position_cell(readings, "position_cell")
-        .withColumn("tidied", lowered)
-        .withColumn(
-            "repaired_geohash",
-            # Nearly all readings agree with their position and need no look at their characters.
-            F.when(F.expr("geohash = position_cell"), F.col("geohash"))
-            .when(is_cell("tidied"), F.col("tidied"))
-            .otherwise(F.col("position_cell")),
-        )
+        .withColumn("tidied", F.when(disagrees, ascii_lower(F.trim("geohash"))))
+        .withColumn("repaired_geohash", F.coalesce(valid_once_tidied, "position_cell"))
         .withColumn("outside", F.expr("(position_cell != repaired_geohash) IS TRUE"))
         .drop("position_cell", "tidied")
     )

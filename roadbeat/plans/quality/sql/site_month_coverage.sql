@@ -1,6 +1,7 @@
 WITH grid AS (
     SELECT geohash,
-           unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2023-01-01', INTERVAL 1 MONTH)) AS first_day
+           unnest(range(TIMESTAMP '2020-01-01', TIMESTAMP '2023-01-01', INTERVAL 1 MONTH))
+               AS first_day
     FROM (SELECT DISTINCT geohash FROM readings WHERE geohash IS NOT NULL)
 )
 SELECT geohash, year(first_day)::INT AS year, month(first_day)::INT AS month,

@@ -5,7 +5,8 @@ WITH hours AS (
 ),
 runs AS (
     SELECT *, hour_start - to_hours(row_number() OVER (
-                  PARTITION BY geohash, minimum_speed, maximum_speed, average_speed, number_of_vehicles
+                  PARTITION BY geohash, minimum_speed, maximum_speed, average_speed,
+                               number_of_vehicles
                   ORDER BY hour_start)) AS run
     FROM hours
     WHERE COLUMNS(*) IS NOT NULL

@@ -1,11 +1,13 @@
 """Plausibility rules for single readings."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.functions.earth import is_on_globe
+from roadbeat.functions.earth import has_fix
 from roadbeat.functions.geohash import is_cell
 from roadbeat.schema import MEASURES, YEARS
 from roadbeat.session import concurrently
@@ -23,7 +25,7 @@ def standard_rules(years: Sequence[int] = YEARS) -> dict[str, Column]:
     return {
         "bad_time": fails(F.year("date_time").isin(*years)),
         "bad_geohash": fails(is_cell()),
-        "bad_position": fails(is_on_globe() & F.expr("latitude != 0 OR longitude != 0")),
+        "bad_position": fails(has_fix()),
         "missing_measure": F.expr(" OR ".join(f"{name} IS NULL" for name in MEASURES)),
         "negative_measure": F.expr(" OR ".join(f"{name} < 0" for name in MEASURES)),
         "speed_order": F.expr(
@@ -33,6 +35,11 @@ def standard_rules(years: Sequence[int] = YEARS) -> dict[str, Column]:
     }
 
 
+def is_valid(rules: Mapping[str, Column]) -> Column:
+    """Whether a reading breaks none of the rules."""
+    return ~reduce(operator.or_, rules.values()).eqNullSafe(True)
+
+
 def separate_readings(
     readings: DataFrame, rules: Mapping[str, Column], valid_dir: str, quarantine_dir: str
 ) -> DataFrame:
@@ -40,12 +47,12 @@ def separate_readings(
 
     Returns the `violations` of each rule in each source file, counted from the stored rows.
     """
-    names = [F.when(broken, name) for name, broken in rules.items()]
-    is_valid = F.coalesce(*names).isNull()
-    invalid = readings.where(~is_valid).withColumn("broken_rules", F.array_compact(F.array(*names)))
+    # Joining and splitting drops the nulls like `array_compact`, but within generated code.
+    names = F.split(F.concat_ws(",", *(F.when(broken, n) for n, broken in rules.items())), ",")
+    invalid = readings.where(~is_valid(rules)).withColumn("broken_rules", names)
     valid, quarantine = concurrently(
         readings.sparkSession,
-        lambda: sinks.overwrite(readings.where(is_valid), valid_dir),
+        lambda: sinks.overwrite(readings.where(is_valid(rules)), valid_dir),
         lambda: sinks.overwrite(invalid, quarantine_dir),
     )
     return (

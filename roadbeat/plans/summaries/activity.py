@@ -36,7 +36,9 @@ def activity(sketches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def approx_active_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate how many sites and site-hours reported in each month, in each year and overall."""
     sketches = sinks.overwrite(
         monthly_sketches(read_table(spark, data_dir, "readings")),

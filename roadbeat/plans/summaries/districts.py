@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
+from roadbeat.operators import histograms
+from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.sampling import sample_per_stratum
 from roadbeat.plans.congestion.speeds import PERCENTILES
 from roadbeat.plans.core.enrich import join_sites
-from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
+from roadbeat.plans.core.sites import detailed_totals, enriched_totals, readings_and_sites
 from roadbeat.schema import MEASURES
 from roadbeat.sources.scratch import materialize
+from roadbeat.sources.tables import with_row_id
 
 _STRATUM = ("district", "year", "month")
 
@@ -25,19 +28,9 @@ def monthly_quantiles(
     """
     usable = readings.where("date_time IS NOT NULL AND average_speed > 0")
     keys = [*calendar("year", "month"), "average_speed"]
-    month = Window.partitionBy(*_STRATUM)
-    reached = F.sum("rows").over(month.orderBy("average_speed")) / F.sum("rows").over(month)
-    return (
-        enriched_totals(usable, sites, keys, [F.count("*").alias("rows")])
-        .withColumn("reached", reached)
-        .groupBy(*_STRATUM)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            *(
-                F.expr(f"min(average_speed) FILTER (WHERE reached >= {share}D) AS {name}")
-                for name, share in quantiles.items()
-            ),
-        )
+    histogram = detailed_totals(usable, sites, keys, [F.count("*").alias("count")])
+    return histograms.ranked_groups(histogram, _STRATUM, "average_speed").agg(
+        *(histograms.reached("average_speed", p).alias(name) for name, p in quantiles.items())
     )
 
 
@@ -49,7 +42,8 @@ def heavy_sites(sites: DataFrame, percent: int = 5) -> DataFrame:
     counts = materialize(sites.select("district", "geohash", "row_count"))
     districts = counts.groupBy("district").agg(F.sum("row_count").alias("district_rows"))
     return (
-        counts.join(districts, "district")
+        Lookup(districts, ["district"])
+        .join(counts)
         .where(f"row_count * 100 >= district_rows * {percent}")
         .selectExpr("district", "geohash", "row_count AS estimated_rows", "district_rows")
     )
@@ -58,20 +52,19 @@ def heavy_sites(sites: DataFrame, percent: int = 5) -> DataFrame:
 def detail_sample(
     readings: DataFrame, sites: DataFrame, size: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Up to `size` enriched rows of every district and month, with the `weight` each stands for."""
+    """Up to `size` enriched rows of every district and month, with the `weight` each stands for.
+
+    `readings` must have a `row_id`; the same ids and seed give the same sample.
+    """
     fields = ["date_time", "geohash", *MEASURES]
+    months = calendar("year", "month")
     sites = materialize(sites.select("geohash", "row_count", "district"))
-    counted = readings.groupBy(*fields).agg(F.count("*").alias("copies"))
-    rows = join_sites(counted, sites, "district").select("*", *calendar("year", "month"))
-    drawn = sample_per_stratum(rows, _STRATUM, size, seed)
-    sizes = enriched_totals(readings, sites, calendar("year", "month"), [F.expr("count(*) AS rows")])
-    # As a struct, the key also matches for the stratum of rows without a time.
-    stratum = F.struct(*_STRATUM).alias("stratum")
-    return (
-        drawn.select("*", stratum)
-        .join(sizes.select(stratum, "rows"), "stratum")
-        .selectExpr(*_STRATUM, f"rows / least(rows, {size}) AS weight", *fields)
-    )
+    sizes = enriched_totals(readings, sites, months, [F.count("*").alias("row_count")])
+    rows = join_sites(readings.select("row_id", *fields, *months), sites, "district")
+    # A reading that counts in two districts takes part in each one's draw on its own.
+    rows = rows.withColumn("row_id", F.xxhash64("row_id", "district"))
+    drawn = sample_per_stratum(rows, sizes, _STRATUM, size, seed)
+    return drawn.select(*_STRATUM, "weight", *fields)
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,4 +80,5 @@ def approx_heavy_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a small, repeatable, weighted extract of the detail rows for quick dashboards."""
-    return detail_sample(*readings_and_sites(spark, data_dir))
+    readings, sites = readings_and_sites(spark, data_dir)
+    return detail_sample(with_row_id(readings), sites)

@@ -13,14 +13,17 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Also the limit up to which a measured lookup table is broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Readings compress to a few bytes a row, so even a small file is worth splitting over cores.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Many jobs share their first stages, which then need not be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Above Spark's own default, which must allow for sizes guessed from compressed files.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,8 +36,11 @@ def build_session(
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes the session allows to broadcast; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    """The most bytes that a measured table may have to be broadcast; negative if none may.
+
+    This is the session's `spark.sql.autoBroadcastJoinThreshold` wherever that has been set.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 

@@ -1,4 +1,4 @@
-"""Putting files into a folder that loads and streams watch.
+"""Putting text files into a folder that loads and streams watch.
 
 Executors write the files into a hidden staging folder. They then appear under their final names by
 a rename, so that a reader never sees half a file.
@@ -6,6 +6,7 @@ a rename, so that a reader never sees half a file.
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from roadbeat.sources.filesystem import FileSystem
 
 # One task writes one file, so an oversized file continues in `NAME+1`, `NAME+2` and so on.
 # Readers treat the pieces as one file.
-LINES_PER_PIECE = 4_000_000
+LINES_PER_PIECE = 1_000_000
 PIECE_MARK = "+"
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+_PARALLEL_RENAMES = 16
 
 
 def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write a table of `file_name`, `line_no` and `line_text` as one text file per name.
 
-    A file that is already there is left as it is, so landing can be repeated after a stop.
+    A file that is already there is left as it is, so landing can be repeated after a stop. A name
+    that is not a plain file name, such as `../x`, lands under its hash.
     """
     list(deliver_lines(lines, folder, 1, lines_per_piece))
 
@@ -31,15 +34,31 @@ def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_P
 def deliver_lines(
     lines: DataFrame, folder: str, deliveries: int, lines_per_piece: int = LINES_PER_PIECE
 ) -> Iterator[list[str]]:
-    """Land text files like `land_lines`, in name order, pausing after each delivery.
+    """Land text files like `land_lines`, in name order, yielding the names of each delivery."""
+    storage = FileSystem(lines.sparkSession, folder)
+    staging = f"{storage.make_own_folder(folder, '_staging')}/files"
+    _stage(lines, staging, lines_per_piece)
 
-    A name that is not a plain file name, such as `../x`, lands under its hash.
-    """
-    files = FileSystem(lines.sparkSession, folder)
-    staging = f"{files.make_own_folder(folder, '_staging')}/files"
-    name = F.when(F.col("file_name").rlike(_PLAIN_NAME), F.col("file_name")).otherwise(
-        F.expr("'unnamed-' || sha1(file_name)")
-    )
+    def release(name: str) -> None:
+        (part,) = storage.list_names(f"{staging}/name={name}")
+        storage.move(f"{staging}/name={name}/{part}", f"{folder}/{name}")
+
+    staged = {entry.removeprefix("name=") for entry in storage.list_names(staging)}
+    names = sorted(staged.difference(storage.list_names(folder)))
+    size = math.ceil(len(names) / deliveries)
+    for number in range(deliveries):
+        delivery = names[number * size : (number + 1) * size]
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            # Continuations go first, so that a file is complete as soon as its own name appears.
+            list(pool.map(release, [name for name in delivery if PIECE_MARK in name]))
+            list(pool.map(release, [name for name in delivery if PIECE_MARK not in name]))
+        yield delivery
+
+
+def _stage(lines: DataFrame, staging: str, lines_per_piece: int) -> None:
+    """Write each file, or piece of one, as the only file of the folder `name=NAME`."""
+    is_plain = F.col("file_name").rlike(_PLAIN_NAME)
+    name = F.when(is_plain, F.col("file_name")).otherwise(F.expr("'unnamed-' || sha1(file_name)"))
     piece = F.expr(f"IF(line_no > {lines_per_piece}, (line_no - 1) DIV {lines_per_piece}, NULL)")
     (
         lines.select(F.concat_ws(PIECE_MARK, name, piece).alias("name"), "line_no", "line_text")
@@ -50,33 +69,3 @@ def deliver_lines(
         .options(maxRecordsPerFile=0, compression="none")
         .text(staging)
     )
-    staged = {
-        entry.removeprefix("name="): f"{staging}/{entry}/{part}"
-        for entry in files.list_names(staging)
-        for part in files.list_names(f"{staging}/{entry}")
-    }
-    return _deliver(files, staged, folder, deliveries)
-
-
-def deliver_table(table: DataFrame, folder: str, deliveries: int) -> Iterator[list[str]]:
-    """Replay a stored table as Parquet files, in its stored order, pausing after each delivery."""
-    files = FileSystem(table.sparkSession, folder)
-    staging = f"{files.make_own_folder(folder, '_staging')}/files"
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / deliveries)).parquet(staging)
-    staged = {
-        f"part-{number:08}.parquet": f"{staging}/{part}"
-        for number, part in enumerate(files.list_names(staging))
-    }
-    return _deliver(files, staged, folder, deliveries)
-
-
-def _deliver(
-    files: FileSystem, staged: dict[str, str], folder: str, deliveries: int
-) -> Iterator[list[str]]:
-    names = sorted(staged.keys() - set(files.list_names(folder)))
-    size = math.ceil(len(names) / deliveries)
-    for number in range(deliveries):
-        delivery = names[number * size : (number + 1) * size]
-        for name in delivery:
-            files.move(staged[name], f"{folder}/{name}")
-        yield delivery

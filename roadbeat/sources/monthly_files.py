@@ -4,11 +4,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadbeat.schema import MONTHLY_FILE, YEARS
+from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.landing import PIECE_MARK
 
 CSV_OPTIONS = {
@@ -20,6 +21,8 @@ CSV_OPTIONS = {
     "maxColumns": "262144",
 }
 
+_ANY_PERIOD = "[0-9]{4}(?:0[1-9]|1[0-2])"
+
 
 @dataclass(frozen=True)
 class MonthlyFiles:
@@ -46,43 +49,61 @@ class MonthlyFiles:
 
     @property
     def glob(self) -> str:
-        """A Hadoop glob for the chosen names."""
+        """A Hadoop glob for the chosen files and their pieces."""
         periods = "{" + ",".join(self.periods) + "}"
-        return self.naming.replace("YYYYMM", periods).replace("NN", "[0-9][0-9]")
-
-    def includes(self, name: str) -> bool:
-        """Whether a file of this name is chosen."""
-        return re.fullmatch(self._pattern("|".join(self.periods)), name) is not None
+        pieces = "{," + PIECE_MARK + "[0-9]*}"
+        return self.naming.replace("YYYYMM", periods).replace("NN", "[0-9][0-9]") + pieces
+
+    def landed_in(self, spark: SparkSession, folder: str) -> dict[str, list[str]]:
+        """The names of the chosen files that lie in a folder, each with the paths of its pieces."""
+        storage = FileSystem(spark, folder)
+        if not storage.exists(folder):
+            raise FileNotFoundError(f"there is no landing folder {folder}")
+        piece = re.compile(f"({self._chosen})(?:{re.escape(PIECE_MARK)}[0-9]+)?")
+        landed = {}
+        for found in filter(None, map(piece.fullmatch, storage.list_names(folder))):
+            landed.setdefault(found[1], []).append(f"{folder}/{found[0]}")
+        # Without its first piece a file is still on its way.
+        return {name: paths for name, paths in landed.items() if f"{folder}/{name}" in paths}
 
     def lines_of(self, lines: DataFrame) -> DataFrame:
         """The lines of the chosen files, out of a table with a `file_name` column."""
-        return lines.where(self.period_of("file_name").isin(self.periods))
+        name = F.col("file_name")
+        first = self.naming.replace("YYYYMM", self.periods[0]).replace("NN", "00")
+        last = self.naming.replace("YYYYMM", self.periods[-1]).replace("NN", "99")
+        # The range says nothing new, but a Parquet scan can skip whole row groups by it.
+        return lines.where(name.between(first, last) & name.rlike(rf"\A{self._chosen}\z"))
+
+    def is_regular(self, name: str) -> Column:
+        """Whether the column `name` follows the naming, for a month that need not be chosen."""
+        return F.col(name).rlike(rf"\A{self._pattern(_ANY_PERIOD)}\z")
 
     def period_of(self, name: str) -> Column:
-        """The `YYYYMM` in a well-formed file name of any month, and null for other names."""
-        pattern = self._pattern("[0-9]{4}(?:0[1-9]|1[0-2])")
-        return F.get(F.regexp_extract_all(name, F.lit(rf"\A{pattern}\z")), 0)
+        """The `YYYYMM` in a regular file name, and null for other names."""
+        return F.when(self.is_regular(name), F.substring(name, self.naming.index("YYYYMM") + 1, 6))
+
+    @property
+    def _chosen(self) -> str:
+        years = "|".join(f"{year:04}" for year in self.years)
+        months = "|".join(f"{month:02}" for month in self.months)
+        return self._pattern(f"(?:{years})(?:{months})")
 
     def _pattern(self, periods: str) -> str:
-        return re.escape(self.naming).replace("YYYYMM", f"({periods})").replace("NN", "[0-9]{2}")
+        return re.escape(self.naming).replace("YYYYMM", periods).replace("NN", "[0-9]{2}")
 
 
 ALL_FILES = MonthlyFiles()
 
 
 def read_monthly_files(
-    reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str
+    reader: DataFrameReader | DataStreamReader, paths: list[str] | str
 ) -> DataFrame:
-    """Read the matching files of a folder in one scan, as a batch or as a stream.
+    """Read a list of files, or all that match a glob, in one scan: as a batch or as a stream.
 
     Fields are typed by position and an unreadable field becomes null, so every non-blank line
     gives a row, even a header. Columns come in lower case, followed by `source_file`.
     """
-    rows = (
-        reader.schema(MONTHLY_FILE)
-        .options(**CSV_OPTIONS, pathGlobFilter=f"{name_glob}{{,{PIECE_MARK}[0-9]*}}")
-        .csv(folder)
-    )
+    rows = reader.schema(MONTHLY_FILE).options(**CSV_OPTIONS).csv(paths)
     return rows.selectExpr(
         *(f"{name} AS {name.lower()}" for name in MONTHLY_FILE.names),
         f"substring_index(_metadata.file_name, '{PIECE_MARK}', 1) AS source_file",

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from roadbeat.sources.tables import read_parquet
 
 
-def _writer(frame: DataFrame, partition_by: str | None, replace: str = "static") -> DataFrameWriter:
+def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that they are written as files of a sensible size.
+
+    Unlike a repartition, this spreads an oversized partition over as many tasks as it needs.
+    """
+    return frame.hint("rebalance", partition_by)
+
+
+def _table_writer(frame: DataFrame, partition_by: str | None) -> DataFrameWriter:
     if partition_by is None:
         return frame.write.mode("overwrite")
-    # Rebalancing gathers each partition into files of a sensible size and, unlike a repartition,
-    # spreads an oversized partition over as many tasks as it needs.
-    return (
-        frame.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", replace)
-        .partitionBy(partition_by)
-    )
+    writer = gathered(frame, partition_by).write.partitionBy(partition_by)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def append(frame: DataFrame, path: str) -> DataFrame:
@@ -28,17 +30,18 @@ def append(frame: DataFrame, path: str) -> DataFrame:
 
 def overwrite(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a whole Parquet folder; no partition of an earlier run is left."""
-    _writer(frame, partition_by).parquet(path)
+    _table_writer(frame, partition_by).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(frame: DataFrame, path: str, partition_by: str, gather: bool = True) -> None:
     """Replace the partitions that `frame` has rows for and leave all others untouched.
 
     Spark swaps the new files in only after every task has succeeded, so `frame` may be derived
-    from the table itself.
+    from the table itself. Without `gather`, each partition's rows should lie together already.
     """
-    _writer(frame, partition_by, replace="dynamic").parquet(path)
+    writer = (gathered(frame, partition_by) if gather else frame).write.partitionBy(partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class FolderWarehouse:
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Publishes each table as `database.reports_NAME`, in any format the session has a source for."""
+    """Publishes each table as `database.reports_NAME`, in any format that the session can write."""
 
     database: str
     table_format: str = "parquet"
@@ -62,7 +65,7 @@ class CatalogWarehouse:
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table called `name` and return it."""
         table = f"{self.database}.reports_{name}"
-        _writer(frame, partition_by).format(self.table_format).saveAsTable(table)
+        _table_writer(frame, partition_by).format(self.table_format).saveAsTable(table)
         return frame.sparkSession.table(table)
 
 

@@ -1,9 +1,11 @@
 """Readers for Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat.schema import TABLES
+from roadbeat.sources.filesystem import FileSystem
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -11,6 +13,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def open_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job adds to over time; before the first run it is created empty."""
+    FileSystem(spark, folder).make_folder(folder)
+    return read_parquet(spark, folder, schema)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies; it may be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -24,3 +32,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def with_row_id(table: DataFrame) -> DataFrame:
+    """Add `row_id`, a hash of the place where each row of a Parquet table is stored.
+
+    Unlike a running number it does not depend on how the files are split into tasks.
+    """
+    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return table.withColumn("row_id", F.xxhash64(*place))

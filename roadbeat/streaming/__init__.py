@@ -1,10 +1,11 @@
 """Structured Streaming jobs.
 
 Each `*_writer` function returns a `DataStreamWriter` that lacks only a trigger, so it can run all
-the time or be drained on a schedule with `runner.drain`. The jobs of the form `job(spark, data_dir)`
-replay an input table as a feed of files, stopping and restarting the stream between deliveries.
+the time or be drained on a schedule with `runner.drain`. The jobs of the form
+`job(spark, data_dir, out_dir)` follow the files of an input table. They stop once they have caught
+up; started again with the same `out_dir`, they go on with the files that were added since.
 
 Corrections arrive months late and must still count, so no stream drops rows behind a watermark.
-State that grows with time is kept in month-partitioned tables, of which a batch rewrites only the
-months that it touches.
+Spark's state store holds only what is as small as the result, such as one row per site. State that
+grows with time is kept in tables, of which a batch reads and rewrites only the parts it touches.
 """

@@ -8,29 +8,28 @@ from roadbeat.schema import PRE_PROCESSED, schema_of
 from roadbeat.sources.landing import deliver_lines
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles, read_monthly_files
 from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_parquet, read_table
-from roadbeat.streaming.runner import BYTES_PER_BATCH, DELIVERIES, drain
+from roadbeat.sources.tables import open_table, read_table
+from roadbeat.streaming.runner import Target, drain, file_reader, target_in
 from roadbeat.streaming.sinks import appending
 
 
 def ingest_writer(
-    spark: SparkSession,
-    landing_dir: str,
-    table_dir: str,
-    checkpoint_dir: str,
-    files: MonthlyFiles = ALL_FILES,
+    spark: SparkSession, landing_dir: str, target: Target, files: MonthlyFiles = ALL_FILES
 ) -> DataStreamWriter:
     """Append each chosen file that lands to the pre-processed table, exactly once."""
-    # By default Spark would skip a file that was written a week before the newest one it has seen.
-    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-    rows = read_monthly_files(reader, landing_dir, files.glob)
-    return appending(pre_process(rows, "source_file"), table_dir, checkpoint_dir)
+    rows = read_monthly_files(file_reader(spark).option("pathGlobFilter", files.glob), landing_dir)
+    return appending(pre_process(rows, "source_file"), target)
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pick up the monthly files as they are delivered, and return the rows with their source file."""
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Pick up the monthly files as they are delivered, and return the rows with their source file.
+
+    `csv_lines` lands in several `deliveries`; the stream is stopped after each and then resumed.
+    """
     out = f"{output_dir(spark, out_dir)}/streamed-files"
-    table_dir = f"{out}/pre-processed"
-    for _ in deliver_lines(read_table(spark, data_dir, "csv_lines"), f"{out}/landing", DELIVERIES):
-        drain(ingest_writer(spark, f"{out}/landing", table_dir, f"{out}/checkpoint"))
-    return read_parquet(spark, table_dir, schema_of(*PRE_PROCESSED.names, "source_file"))
+    landing_dir, target = f"{out}/landing", target_in(spark, out, "pre-processed")
+    for _ in deliver_lines(read_table(spark, data_dir, "csv_lines"), landing_dir, deliveries):
+        drain(ingest_writer(spark, landing_dir, target))
+    return open_table(spark, target.table_dir, schema_of(*PRE_PROCESSED.names, "source_file"))

@@ -13,22 +13,23 @@ from roadbeat.plans.core.publish import DISTRICT
 from roadbeat.plans.core.sites import IS_SITE, addresses, mean_positions, readings_and_sites
 from roadbeat.schema import MEASURES
 from roadbeat.sources.month_tables import MONTH, with_month
-from roadbeat.sources.tables import read_table, read_tables
-from roadbeat.streaming.runner import Replay
+from roadbeat.sources.tables import open_table, read_table
+from roadbeat.streaming.runner import Target, drain, stream_table, target_in
 from roadbeat.streaming.sinks import each_batch, merge_into_months, replacing
 
-REGISTRY = "geohash string, row_count bigint, latitude double, longitude double, needs_address boolean"
+REGISTRY = (
+    "geohash string, row_count bigint, latitude double, longitude double, needs_address boolean"
+)
 DISTRICT_REPORT = "district string, month int, year int, row_count bigint, " + ", ".join(
     f"{name} double" for name in MEAN_NAMES.values()
 )
 SPELLS = (
-    "geohash string, first timestamp_ntz, last timestamp_ntz, row_count bigint, lowest_speed int,"
-    f" {MONTH} date"
+    "geohash string, first timestamp_ntz, last timestamp_ntz, row_count bigint, lowest_speed int"
 )
 
 
 def site_registry_writer(
-    readings: DataFrame, geocodes: DataFrame, table_dir: str, checkpoint_dir: str
+    readings: DataFrame, geocodes: DataFrame, target: Target
 ) -> DataStreamWriter:
     """Keep a table of the sites, their mean positions and whether they still need an address."""
 
@@ -40,11 +41,11 @@ def site_registry_writer(
             .selectExpr(*positions.columns, "found IS NOT TRUE AS needs_address")
         )
 
-    return replacing(mean_positions(readings), table_dir, checkpoint_dir, mark_sites)
+    return replacing(mean_positions(readings), target, mark_sites)
 
 
 def district_report_writer(
-    readings: DataFrame, sites: DataFrame, table_dir: str, checkpoint_dir: str
+    readings: DataFrame, sites: DataFrame, target: Target
 ) -> DataStreamWriter:
     """Keep the district report, for a fixed site dimension. The state is one row per report row."""
     report = (
@@ -53,10 +54,10 @@ def district_report_writer(
         .agg(*totals())
         .select(*DISTRICT.keys, "row_count", *report_means())
     )
-    return replacing(report, table_dir, checkpoint_dir)
+    return replacing(report, target)
 
 
-def slow_spells_writer(readings: DataFrame, table_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def slow_spells_writer(readings: DataFrame, target: Target) -> DataStreamWriter:
     """Keep a table of each site's spells: slow readings that follow each other within an hour.
 
     Short spells are kept too, since a late reading can lengthen or unite them. Spells are stored
@@ -72,12 +73,10 @@ def slow_spells_writer(readings: DataFrame, table_dir: str, checkpoint_dir: str)
             F.min("average_speed").alias("lowest_speed"),
         )
         changes = with_month(hours.drop("hour_no"), "first")
-        merge_into_months(
-            changes, batch_id, lambda rows: _unite(rows, "geohash", MONTH), table_dir, checkpoint_dir
-        )
+        merge_into_months(changes, batch_id, lambda rows: _unite(rows, "geohash", MONTH), target)
 
     slow = dated_readings(readings).where(f"average_speed > 0 AND average_speed < {SLOW_SPEED}")
-    return each_batch(slow.select("geohash", "date_time", "average_speed"), store, checkpoint_dir)
+    return each_batch(slow.select("geohash", "date_time", "average_speed"), store, target)
 
 
 def alerts(spells: DataFrame, min_hours: int = 2) -> DataFrame:
@@ -103,27 +102,26 @@ def stream_site_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the list of sites as readings arrive, marking those that have no address yet."""
-    readings, geocodes = read_tables(spark, data_dir, "readings", "geocodes")
-    replay = Replay(readings.select("geohash", "latitude", "longitude"), out_dir, "site-registry")
-    replay.run(site_registry_writer(replay.feed, geocodes, replay.table_dir, replay.checkpoint_dir))
-    return replay.result(REGISTRY)
+    target = target_in(spark, out_dir, "site-registry")
+    geocodes = read_table(spark, data_dir, "geocodes")
+    drain(site_registry_writer(stream_table(spark, data_dir, "readings"), geocodes, target))
+    return open_table(spark, target.table_dir, REGISTRY)
 
 
 def stream_district_month_means(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the district report as readings arrive, whichever month they belong to."""
-    readings, sites = readings_and_sites(spark, data_dir)
-    replay = Replay(readings.select("geohash", "date_time", *MEASURES), out_dir, "live-districts")
-    replay.run(district_report_writer(replay.feed, sites, replay.table_dir, replay.checkpoint_dir))
-    return replay.result(DISTRICT_REPORT)
+    target = target_in(spark, out_dir, "live-districts")
+    _, sites = readings_and_sites(spark, data_dir)
+    drain(district_report_writer(stream_table(spark, data_dir, "readings"), sites, target))
+    return open_table(spark, target.table_dir, DISTRICT_REPORT)
 
 
 def stream_congestion_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Follow slow traffic as readings arrive, and alert on every spell of two hours or more."""
-    readings = read_table(spark, data_dir, "readings")
-    replay = Replay(readings.select("geohash", "date_time", "average_speed"), out_dir, "slow-spells")
-    replay.run(slow_spells_writer(replay.feed, replay.table_dir, replay.checkpoint_dir))
-    return alerts(replay.result(SPELLS))
+    target = target_in(spark, out_dir, "slow-spells")
+    drain(slow_spells_writer(stream_table(spark, data_dir, "readings"), target))
+    return alerts(open_table(spark, target.table_dir, SPELLS))

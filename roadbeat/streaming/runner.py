@@ -1,24 +1,42 @@
 """Running streams over folders of files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from roadbeat.sources.filesystem import FileSystem
-from roadbeat.sources.landing import deliver_table
+from roadbeat.schema import TABLES
 from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_parquet
-
-DELIVERIES = 2
+from roadbeat.sources.tables import table_path
 
 # Bounds the work that is repeated after a failure when a stream has a large backlog.
 BYTES_PER_BATCH = 256 * 2**30
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that are in a folder or will land in it."""
-    FileSystem(spark, folder).make_folder(folder)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
+@dataclass(frozen=True)
+class Target:
+    """The table that a stream maintains, and the folder in which it keeps its progress."""
+
+    table_dir: str
+    checkpoint_dir: str
+
+
+def target_in(spark: SparkSession, out_dir: str | None, name: str) -> Target:
+    """The table `name` in a job's output folder, with its checkpoint beside it."""
+    out = output_dir(spark, out_dir)
+    return Target(f"{out}/{name}", f"{out}/{name}-checkpoint")
+
+
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes each file once, in batches of bounded size."""
+    # By default Spark would skip a file that was written a week before the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream: the files that it has now, and any that are added later."""
+    # A stream takes a plain path for a folder. Written as a glob, it may be a single file too.
+    return file_reader(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -28,29 +46,3 @@ def drain(writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-class Replay:
-    """Sends a stored table through a stream, as for a backfill.
-
-    The folder `name` within the job's output folder holds the feed's files, the stream's checkpoint
-    and the table that it writes.
-    """
-
-    def __init__(self, source: DataFrame, out_dir: str | None, name: str):
-        self.source = source
-        self._spark = source.sparkSession
-        self.folder = f"{output_dir(self._spark, out_dir)}/{name}"
-        self.feed_dir = f"{self.folder}/feed"
-        self.table_dir = f"{self.folder}/table"
-        self.checkpoint_dir = f"{self.folder}/checkpoint"
-        self.feed = read_feed(self._spark, self.feed_dir, source.schema)
-
-    def run(self, writer: DataStreamWriter, deliveries: int = DELIVERIES) -> None:
-        """Deliver the table in parts; `writer` is started for each part and stopped after it."""
-        for _ in deliver_table(self.source, self.feed_dir, deliveries):
-            drain(writer)
-
-    def result(self, schema: StructType | str) -> DataFrame:
-        """The table that the stream wrote."""
-        return read_parquet(self._spark, self.table_dir, schema)

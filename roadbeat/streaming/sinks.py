@@ -8,18 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.month_tables import MONTH, months_touched_by
 from roadbeat.sources.sinks import overwrite, replace_partitions
-from roadbeat.sources.tables import read_parquet
+from roadbeat.sources.tables import open_table, read_parquet
+from roadbeat.streaming.runner import Target
 
 
-def appending(rows: DataFrame, table_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def appending(rows: DataFrame, target: Target) -> DataStreamWriter:
     """Append a stream to a Parquet folder. Spark's file log hides the files of a failed batch."""
-    return rows.writeStream.format("parquet").options(path=table_dir, checkpointLocation=checkpoint_dir)
+    return rows.writeStream.format("parquet").options(
+        path=target.table_dir, checkpointLocation=target.checkpoint_dir
+    )
 
 
 def replacing(
     aggregated: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
+    target: Target,
     finish: Callable[[DataFrame], DataFrame] = lambda state: state,
 ) -> DataStreamWriter:
     """After each batch, replace a table by `finish` of the whole state of a streaming aggregation.
@@ -29,45 +31,39 @@ def replacing(
     """
 
     def store(state: DataFrame, _batch_id: int) -> None:
-        overwrite(finish(state), table_dir)
+        overwrite(finish(state), target.table_dir)
 
-    return each_batch(aggregated, store, checkpoint_dir).outputMode("complete")
+    return each_batch(aggregated, store, target).outputMode("complete")
 
 
 def each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], checkpoint_dir: str
+    rows: DataFrame, store: Callable[[DataFrame, int], None], target: Target
 ) -> DataStreamWriter:
     """Hand each batch and its number to `store`, which must tolerate getting one again."""
-    return rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    return rows.writeStream.foreachBatch(store).option("checkpointLocation", target.checkpoint_dir)
+
+
+def append_batch(rows: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Add rows to a table as the partition `batch=N`, which a second run of the batch replaces."""
+    return overwrite(rows, f"{table_dir}/batch={batch_id}")
 
 
 def merge_into_months(
-    changes: DataFrame,
-    batch_id: int,
-    combine: Callable[[DataFrame], DataFrame],
-    table_dir: str,
-    checkpoint_dir: str,
+    changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame], target: Target
 ) -> None:
     """Replace the months that `changes` touch by `combine` of their stored rows and the changes.
 
-    The new months are first saved beside the checkpoint and marked with the batch's number. A batch
-    that is run again finds the mark and only copies them once more. So nothing is added twice, and
-    a stop in the middle of replacing a month loses nothing.
+    The stored months are first copied beside the checkpoint and marked with the batch's number. A
+    batch that is run again finds the mark and starts from the same copy. So nothing is added twice,
+    and a stop in the middle of replacing a month loses nothing.
     """
     spark = changes.sparkSession
-    saved_dir = f"{checkpoint_dir}/merged-months"
-    mark = f"{saved_dir}/_batch-{batch_id}"
-    checkpoints = FileSystem(spark, checkpoint_dir)
+    copy_dir = f"{target.checkpoint_dir}/months-before"
+    mark = f"{copy_dir}/_batch-{batch_id}"
+    checkpoints = FileSystem(spark, copy_dir)
     if not checkpoints.exists(mark):
-        FileSystem(spark, table_dir).make_folder(table_dir)
-        changes.persist()
-        try:
-            stored = months_touched_by(read_parquet(spark, table_dir, changes.schema), changes)
-            overwrite(combine(stored.unionByName(changes)), saved_dir)
-        finally:
-            changes.unpersist()
+        stored = open_table(spark, target.table_dir, changes.schema)
+        overwrite(stored if stored.isEmpty() else months_touched_by(stored, changes), copy_dir)
         checkpoints.touch(mark)
-    else:
-        # Operators with state commit it only once their batch has been consumed.
-        changes.write.format("noop").mode("append").save()
-    replace_partitions(read_parquet(spark, saved_dir, changes.schema), table_dir, MONTH)
+    before = read_parquet(spark, copy_dir, changes.schema)
+    replace_partitions(combine(before.unionByName(changes)), target.table_dir, MONTH)

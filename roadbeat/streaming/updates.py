@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadbeat.functions.clock import calendar
 from roadbeat.functions.measures import has_moving_traffic, vehicle_totals
@@ -11,12 +12,11 @@ from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.site_hours import dated_readings
 from roadbeat.plans.core.sites import address_districts
 from roadbeat.plans.corrections.upsert import UPDATE_ORDER, winning_updates
-from roadbeat.schema import CALENDAR, MEASURES, schema_of
+from roadbeat.schema import CALENDAR, MEASURES, TABLES, schema_of
 from roadbeat.sources.month_tables import MONTH, with_month
-from roadbeat.sources.sinks import overwrite
-from roadbeat.sources.tables import read_table, read_tables
-from roadbeat.streaming.runner import Replay
-from roadbeat.streaming.sinks import appending, each_batch, merge_into_months, replacing
+from roadbeat.sources.tables import open_table, read_tables
+from roadbeat.streaming.runner import Target, drain, stream_table, target_in
+from roadbeat.streaming.sinks import append_batch, each_batch, merge_into_months, replacing
 
 ENRICHED_MESSAGES = schema_of(
     "update_id", "district", "date_time", *CALENDAR, "geohash", "location", *MEASURES
@@ -26,40 +26,54 @@ BOARD = (
     " number_of_vehicles int"
 )
 WINDOW_TOTALS = (
-    "area string, window_start timestamp_ntz, row_count bigint, vehicles bigint, speed_sum double,"
-    f" {MONTH} date"
+    "area string, window_start timestamp_ntz, row_count bigint, vehicles bigint, speed_sum double"
 )
 
 
-def enriched_messages_writer(
-    updates: DataFrame, places: DataFrame, history: DataFrame, table_dir: str, checkpoint_dir: str
-) -> DataStreamWriter:
-    """Append each message once, with the `location` and every `district` that `places` has for it.
+def first_deliveries(batch: DataFrame, batch_id: int, target: Target) -> DataFrame:
+    """The messages of a batch that no earlier batch brought, each once.
 
-    `history` is a batch of earlier messages. It is read only if `places` is too large to broadcast,
-    to tell which geohashes are hot.
+    A message may come again at any time, so a state store would have to hold every id for ever.
+    They go to a journal beside the checkpoint instead. A copy keeps the `received_at` of the
+    original, so the scan of the journal skips all that is older than the batch's oldest message.
     """
-    messages = updates.select("update_id", "geohash", "date_time", *MEASURES)
-    joined = Lookup(places, ["geohash"]).join(
-        messages.dropDuplicates(["update_id"]),
-        key_counts=history.selectExpr("geohash", "1 AS row_count"),
-    )
-    rows = joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED_MESSAGES.names)
-    return appending(rows, table_dir, checkpoint_dir)
+    journal_dir = f"{target.checkpoint_dir}/journal"
+    messages = batch.dropDuplicates(["update_id"])
+    if batch_id > 0:
+        schema = StructType([*batch.schema, StructField("batch", LongType())])
+        oldest = batch.agg(F.min("received_at").cast("string")).first()[0]
+        earlier = open_table(batch.sparkSession, journal_dir, schema).where(
+            (F.col("batch") < batch_id)
+            & (F.col("received_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        )
+        messages = messages.join(earlier, "update_id", "left_anti")
+    return append_batch(messages, batch_id, journal_dir)
 
 
-def current_readings_writer(
-    updates: DataFrame, table_dir: str, checkpoint_dir: str
+def enriched_messages_writer(
+    updates: DataFrame, places: DataFrame, target: Target
 ) -> DataStreamWriter:
+    """Append each message once, with the `location` and each `district` that `places` gives it."""
+    lookup = Lookup(places, ["geohash"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        joined = lookup.join(first_deliveries(batch, batch_id, target))
+        rows = joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED_MESSAGES.names)
+        append_batch(rows, batch_id, target.table_dir)
+
+    return each_batch(updates.drop("latitude", "longitude"), store, target)
+
+
+def current_readings_writer(updates: DataFrame, target: Target) -> DataStreamWriter:
     """Keep the last message for each geohash and time, in a table partitioned by month."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_into_months(batch, batch_id, winning_updates, table_dir, checkpoint_dir)
+        merge_into_months(batch, batch_id, winning_updates, target)
 
-    return each_batch(with_month(dated_readings(updates)), store, checkpoint_dir)
+    return each_batch(with_month(dated_readings(updates)), store, target)
 
 
-def site_board_writer(updates: DataFrame, table_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def site_board_writer(updates: DataFrame, target: Target) -> DataStreamWriter:
     """Keep each site's first and last time, and the values of its last message for the last one."""
     newest = F.max(F.struct("date_time", *UPDATE_ORDER, "average_speed", "number_of_vehicles"))
     board = (
@@ -74,7 +88,7 @@ def site_board_writer(updates: DataFrame, table_dir: str, checkpoint_dir: str) -
             "newest.number_of_vehicles",
         )
     )
-    return replacing(board, table_dir, checkpoint_dir)
+    return replacing(board, target)
 
 
 def with_silence(board: DataFrame, days: int = 30) -> DataFrame:
@@ -84,11 +98,7 @@ def with_silence(board: DataFrame, days: int = 30) -> DataFrame:
 
 
 def area_windows_writer(
-    updates: DataFrame,
-    table_dir: str,
-    late_dir: str,
-    checkpoint_dir: str,
-    max_delay_hours: int = 48,
+    updates: DataFrame, target: Target, late_dir: str, max_delay_hours: int = 48
 ) -> DataStreamWriter:
     """Keep totals per area (five geohash characters) in three-hour windows that start every hour.
 
@@ -96,66 +106,60 @@ def area_windows_writer(
     go to `late_dir` instead. That is read from the message itself, so batching cannot change it.
     """
     is_late = F.expr(f"(received_at > date_time + INTERVAL '{max_delay_hours}' HOUR) IS TRUE")
+    area = F.substring("geohash", 1, 5).alias("area")
 
     def combine(rows: DataFrame) -> DataFrame:
         return add_up(rows, ["area", "window_start", MONTH])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            overwrite(batch.where(is_late), f"{late_dir}/batch={batch_id}")
-            windows = (
-                dated_readings(batch.where(~is_late & has_moving_traffic()))
-                .groupBy(F.expr("left(geohash, 5) AS area"), F.window("date_time", "3 hours", "1 hour"))
-                .agg(F.col("window.start").alias("window_start"), *vehicle_totals())
-                .drop("window")
-            )
-            changes = with_month(windows, "window_start")
-            merge_into_months(changes, batch_id, combine, table_dir, checkpoint_dir)
-        finally:
-            batch.unpersist()
-
-    return each_batch(updates.dropDuplicates(["update_id"]), store, checkpoint_dir)
+        messages = first_deliveries(batch, batch_id, target)
+        append_batch(messages.where(is_late), batch_id, late_dir)
+        windows = (
+            dated_readings(messages.where(~is_late & has_moving_traffic()))
+            .groupBy(area, F.window("date_time", "3 hours", "1 hour"))
+            .agg(F.col("window.start").alias("window_start"), *vehicle_totals())
+            .drop("window")
+        )
+        merge_into_months(with_month(windows, "window_start"), batch_id, combine, target)
+
+    return each_batch(updates, store, target)
 
 
 def stream_enrich_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add address and district to the feed's messages as they arrive, dropping re-deliveries."""
-    updates, *lookups = read_tables(spark, data_dir, "reading_updates", "geocodes", "districts")
-    replay = Replay(updates, out_dir, "enriched-messages")
-    places = address_districts(*lookups)
-    replay.run(
-        enriched_messages_writer(replay.feed, places, updates, replay.table_dir, replay.checkpoint_dir)
-    )
-    return replay.result(ENRICHED_MESSAGES)
+    target = target_in(spark, out_dir, "enriched-messages")
+    updates = stream_table(spark, data_dir, "reading_updates")
+    places = address_districts(*read_tables(spark, data_dir, "geocodes", "districts"))
+    drain(enriched_messages_writer(updates, places, target))
+    return open_table(spark, target.table_dir, ENRICHED_MESSAGES).drop("batch")
 
 
 def stream_upsert_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Maintain the current version of every corrected reading as the feed arrives."""
-    updates = read_table(spark, data_dir, "reading_updates")
-    replay = Replay(updates, out_dir, "current-readings")
-    replay.run(current_readings_writer(replay.feed, replay.table_dir, replay.checkpoint_dir))
-    return replay.result(updates.schema).select(*updates.columns)
+    target = target_in(spark, out_dir, "current-readings")
+    drain(current_readings_writer(stream_table(spark, data_dir, "reading_updates"), target))
+    return open_table(spark, target.table_dir, TABLES["reading_updates"]).drop(MONTH)
 
 
 def stream_site_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain a board of each site's newest reading, and show which sites have gone quiet."""
-    replay = Replay(read_table(spark, data_dir, "reading_updates"), out_dir, "site-board")
-    replay.run(site_board_writer(replay.feed, replay.table_dir, replay.checkpoint_dir))
-    return with_silence(replay.result(BOARD))
+    target = target_in(spark, out_dir, "site-board")
+    drain(site_board_writer(stream_table(spark, data_dir, "reading_updates"), target))
+    return with_silence(open_table(spark, target.table_dir, BOARD))
 
 
 def stream_sliding_area_speed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain each map area's speed over sliding three-hour windows; late messages are set aside."""
-    replay = Replay(read_table(spark, data_dir, "reading_updates"), out_dir, "area-speeds")
-    late_dir = f"{replay.folder}/late"
-    replay.run(area_windows_writer(replay.feed, replay.table_dir, late_dir, replay.checkpoint_dir))
-    return replay.result(WINDOW_TOTALS).selectExpr(
+    """Maintain each map area's speed in sliding three-hour windows; late messages are set aside."""
+    target = target_in(spark, out_dir, "area-speeds")
+    updates = stream_table(spark, data_dir, "reading_updates")
+    drain(area_windows_writer(updates, target, f"{target.table_dir}-late"))
+    return open_table(spark, target.table_dir, WINDOW_TOTALS).selectExpr(
         "area",
         "window_start",
         "row_count AS messages",

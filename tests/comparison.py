@@ -36,7 +36,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     order = sorted(actual.schema, key=lambda field: field.type == pa.float64())
     actual, expected = (
-        table.sort_by([(field.name, "ascending") for field in order]) for table in (actual, expected)
+        rows.sort_by([(field.name, "ascending") for field in order]) for rows in (actual, expected)
     )
     for field in actual.schema:
         found, wanted = actual[field.name], expected[field.name]
@@ -49,6 +49,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             same = np.array([a == b for a, b in zip(found.to_pylist(), wanted.to_pylist())])
         wrong = np.flatnonzero(~same)[:3]
         assert not len(wrong), (
-            f"{field.name} differs in {(~same).sum()} rows, such as\n{actual.take(wrong).to_pylist()}"
+            f"{field.name} differs in {(~same).sum()} rows, such as"
+            f"\n{actual.take(wrong).to_pylist()}"
             f"\ninstead of\n{expected.take(wrong).to_pylist()}"
         )

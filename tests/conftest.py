@@ -16,6 +16,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.driver.memory": "6g",
+        # On tables this small the optimising JIT compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

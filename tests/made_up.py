@@ -227,7 +227,8 @@ def _files(road: list[str]) -> list[dict]:
     rows += lines("traffic_202203_00.csv", HEADER.lower(), *faulty)
     rows += lines("traffic_202204_07.csv", "", "")
     ignored = ["traffic_202301_00.csv", "traffic_202013_00.csv", "traffic_202003_00.csv.tmp", ""]
-    ignored += ["../traffic_202004_00.csv", "traffic_202003_00.csv+1", "traffic_202005_00.csv\n", "ğ"]
+    ignored += ["../traffic_202004_00.csv", "traffic_202003_00.csv+1", "traffic_202005_00.csv\n"]
+    ignored += ["ğ"]
     for name in ignored:
         rows += lines(name, HEADER, *sound)
     return rows

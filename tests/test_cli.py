@@ -43,12 +43,33 @@ def test_the_three_steps_one_by_one(spark, folder):
 
 def test_all_steps_into_a_catalog_twice(spark, folder):
     spark.sql(f"CREATE DATABASE traffic LOCATION '{folder}/warehouse'")
-    options = ["--geocodes", f"{folder}/geocodes.parquet", "--database", "traffic", "--format", "orc"]
+    options = ["--geocodes", f"{folder}/geocodes.parquet", "--database=traffic", "--format=orc"]
     for _ in range(2):
         main(["all", f"{folder}/csv", f"{folder}/out", *FILES, *options], spark)
         assert spark.table("traffic.reports_district").collect() == [DISTRICT_ROW]
         assert spark.table("traffic.reports_location").first()["count"] == 2
-    assert spark.sql("SHOW PARTITIONS traffic.reports_full").collect() == [("month_start=2023-01-01",)]
+    partitions = spark.sql("SHOW PARTITIONS traffic.reports_full").collect()
+    assert partitions == [("month_start=2023-01-01",)]
+
+
+def connect_to_made_up_geocoder():
+    return lambda latitude, longitude: [f"Uydurma Cd. No:{latitude:.0f}, Şile/İstanbul, Türkiye"]
+
+
+def test_only_sites_without_a_stored_answer_are_looked_up(spark, folder):
+    (folder / "answers").mkdir()
+    (folder / "answers/earlier.parquet").write_bytes((folder / "geocodes.parquet").read_bytes())
+    resolver = ["--resolver", f"{__name__}:connect_to_made_up_geocoder"]
+    geocodes = ["--geocodes", f"{folder}/answers"]
+    main(["ingest", f"{folder}/csv", f"{folder}/typed", *FILES], spark)
+    for options in (geocodes + resolver, geocodes):
+        main(["enrich", f"{folder}/typed", f"{folder}/full", *options], spark)
+        full = spark.read.parquet(f"{folder}/full").collect()
+        assert sorted((row.geohash, row.district.split("/")[0]) for row in full) == [
+            ("sxk9aa", "Üsküdar"),
+            ("sxk9aa", "Üsküdar"),
+            ("sxk9bb", "Şile"),
+        ]
 
 
 @pytest.mark.parametrize("name", ["site_outages", "deduplicate_readings"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter
 from datetime import date, datetime
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadbeat.operators.peers import nearest_peers
-from roadbeat.plans.models import forecasts, profiles, shifts, speeds
+from roadbeat.plans.models import city_index, forecasts, profiles, shifts, speeds
 from roadbeat.sources.tables import read_table
 from roadbeat.sql_specs import load_spec
 from tests.comparison import assert_same_table, run_sql
@@ -41,7 +42,7 @@ def true_profiles(data_dir: str) -> pd.DataFrame:
 
 
 def share_of_good_peers(found: pd.DataFrame, vectors: pd.DataFrame) -> float:
-    """Check the form of a list of peers, and give the share that are nearly as close as the best."""
+    """Check the form of a list of peers, and give the share that come close to the best."""
     found = found.set_axis(["id", "place", "peer", "distance"], axis=1)
     count = min(5, len(vectors) - 1)
     assert len(found) == count * len(vectors)
@@ -79,7 +80,10 @@ def test_few_items_are_all_each_others_peers(spark):
 def test_clusters_are_tight_and_repeatable(spark, large_cluster, small_dir):
     vectors = true_profiles(small_dir)
     found, again = (
-        profiles.cluster_site_profiles(session, small_dir).toPandas().set_index("geohash").sort_index()
+        profiles.cluster_site_profiles(session, small_dir)
+        .toPandas()
+        .set_index("geohash")
+        .sort_index()
         for session in (spark, large_cluster)
     )
     assert list(found.index) == list(vectors.index) and set(found.cluster_id) <= {0, 1, 2, 3}
@@ -99,12 +103,14 @@ def test_volume_forecast(spark, data_dir, small_dir):
     found = forecasts.forecast_site_volume(spark, data_dir).toArrow()
     means = f"SELECT geohash, avg(actual) AS mean FROM ({HOURLY_VEHICLES})"
     means += " WHERE year(hour_start) < 2022 GROUP BY geohash"
-    asked = f"FROM ({HOURLY_VEHICLES}) SEMI JOIN ({means}) USING (geohash) WHERE year(hour_start) > 2021"
+    asked = f"FROM ({HOURLY_VEHICLES}) SEMI JOIN ({means}) USING (geohash)"
+    asked += " WHERE year(hour_start) > 2021"
     assert_same_table(found.drop_columns("predicted"), run_sql(data_dir, asked))
     assert all(0 <= value < math.inf for value in found["predicted"].to_pylist())
     if data_dir == small_dir:
         errors = "SELECT avg(abs(predicted - actual)) / avg(abs(mean - actual))"
-        ratio = run_sql(data_dir, f"{errors} FROM found JOIN ({means}) USING (geohash)", found=found)
+        sql = f"{errors} FROM found JOIN ({means}) USING (geohash)"
+        ratio = run_sql(data_dir, sql, found=found)
         assert ratio[0][0].as_py() < 0.5
 
 
@@ -133,7 +139,8 @@ def test_congestion_forecast(spark, data_dir, small_dir):
 def test_congestion_forecast_does_not_peek(spark, tiny_dir):
     readings = read_table(spark, tiny_dir, "readings")
     cut = "TIMESTAMP_NTZ '2022-07-20 12:00:00'"
-    altered = readings.withColumn("average_speed", F.expr(f"IF(date_time < {cut}, average_speed, 1)"))
+    speed = F.expr(f"IF(date_time < {cut}, average_speed, 1)")
+    altered = readings.withColumn("average_speed", speed)
     before = [
         forecasts.congestion_forecast(rows).where(f"hour_start < {cut}").drop("slow_next").toArrow()
         for rows in (altered, readings)
@@ -145,12 +152,14 @@ def test_congestion_forecast_does_not_peek(spark, tiny_dir):
 def test_speed_estimates(spark, data_dir, small_dir):
     found = speeds.impute_missing_speeds(spark, data_dir).toArrow()
     trains = "coalesce(average_speed > 0 AND day(date_time) % 5 != 0, false)"
-    asked = f"""SELECT geohash, date_time, average_speed, coalesce(average_speed > 0, false) AS held_out
+    asked = f"""SELECT geohash, date_time, average_speed,
+                       coalesce(average_speed > 0, false) AS held_out
                 FROM readings WHERE {DATED} AND NOT {trains}"""
     assert_same_table(found.drop_columns("estimate"), run_sql(data_dir, asked))
     assert all(0 < value < math.inf for value in found["estimate"].to_pylist())
     if data_dir == small_dir:
-        means = f"SELECT geohash, avg(average_speed) AS mean FROM readings WHERE {trains} GROUP BY 1"
+        means = f"""SELECT geohash, avg(average_speed) AS mean
+                    FROM readings WHERE {trains} GROUP BY geohash"""
         sql = f"""SELECT avg(abs(estimate - average_speed)) / avg(abs(mean - average_speed))
                   FROM found JOIN ({means}) USING (geohash) WHERE held_out"""
         assert run_sql(data_dir, sql, found=found)[0][0].as_py() < 0.55
@@ -159,7 +168,8 @@ def test_speed_estimates(spark, data_dir, small_dir):
 def test_speed_estimates_do_not_peek(spark, tiny_dir):
     readings = read_table(spark, tiny_dir, "readings")
     hidden = F.dayofmonth("date_time") <= 6
-    altered = readings.withColumn("average_speed", F.when(hidden, 3).otherwise(1) * F.col("average_speed"))
+    factor = F.when(hidden, 3).otherwise(1)
+    altered = readings.withColumn("average_speed", factor * F.col("average_speed"))
     assert_same_table(
         *(
             speeds.speed_estimates(rows, hidden).drop("average_speed").toArrow()
@@ -185,7 +195,8 @@ def test_only_lasting_shifts_of_single_sites_are_found(spark):
         for step in range(0, 500 * 24, 3):
             time = datetime(2020, 1, 1) + step * HOUR
             rhythm = (2 + math.sin(time.hour / 4 + site)) * (0.6 if time.weekday() > 4 else 1)
-            season = (1 + 0.3 * math.sin(step / 8766 * math.tau)) * (0.5 if 2000 < step < 3500 else 1)
+            season = 1 + 0.3 * math.sin(step / 8766 * math.tau)
+            season *= 0.5 if 2000 < step < 3500 else 1
             vehicles = 80 * rhythm * season * own_level(site, time.date()) * chance.gauss(1, 0.1)
             rows.append(reading(f"site{site}", time, number_of_vehicles=int(vehicles)))
     rows += [reading(None, datetime(2020, 1, 1)), reading("site0", None), reading("new", time)]
@@ -201,3 +212,46 @@ def test_shifts_are_rare_on_ordinary_and_awkward_tables(spark, data_dir):
     found = shifts.detect_traffic_shifts(spark, data_dir).collect()
     assert len(Counter(row.geohash for row in found)) <= 20
     assert all(row.last_old_date < row.shift_date for row in found)
+
+
+def city_level(day: date) -> float:
+    """A made-up city with a yearly rhythm, an empty April and one holiday."""
+    season = 1 + 0.25 * math.sin(day.month * math.tau / 12)
+    return season * (0.5 if day.month == 4 else 1) * (0.6 if day == date(2021, 7, 5) else 1)
+
+
+def site_vehicles(site: int, time: datetime) -> float:
+    rhythm = (2 + math.sin(time.hour / 4 + site)) * (0.6 if time.weekday() > 4 else 1)
+    # The busier a site, the later in the year it is counted, which would mislead a plain mean.
+    return (300 + 100 * (site % 12)) * rhythm * city_level(time.date())
+
+
+@pytest.fixture(scope="module")
+def short_counts(spark):
+    """Made-up sites that are each counted for the first week of three months."""
+    chance = random.Random(2)
+    rows = [reading(None, datetime(2021, 1, 1)), reading("0", None)]
+    for site in range(60):
+        for month in {(site + step) % 12 + 1 for step in (0, 1, 5)}:
+            for time in (datetime(2021, month, 1) + hour * HOUR for hour in range(7 * 24)):
+                vehicles = round(site_vehicles(site, time) * chance.gauss(1, 0.05))
+                vehicles = chance.choices([vehicles, None, 0, -1, 255], [96, 1, 1, 1, 1])[0]
+                rows.append(reading(str(site), time, number_of_vehicles=vehicles))
+    return frame(spark, "readings", rows)
+
+
+def test_the_index_follows_the_city_whichever_sites_report(short_counts):
+    found = city_index.traffic_index(short_counts).collect()
+    assert len(found) == 12 * 7 and {row.sites for row in found} == {15}
+    average = statistics.geometric_mean(city_level(date(2021, month, 1)) for month in range(1, 13))
+    assert [row.traffic_index for row in found] == pytest.approx(
+        [100 * city_level(row.day) / average for row in found], rel=0.05
+    )
+
+
+def test_three_weeks_of_counts_give_the_years_daily_traffic(short_counts):
+    year = [datetime(2021, 1, 1) + hour * HOUR for hour in range(365 * 24)]
+    found = city_index.annual_daily_traffic(short_counts).collect()
+    assert len(found) == 60 and all(450 < row.hours_counted <= 3 * 7 * 24 for row in found)
+    true = [sum(site_vehicles(int(row.geohash), time) for time in year) / 365 for row in found]
+    assert [row.daily_vehicles for row in found] == pytest.approx(true, rel=0.03)

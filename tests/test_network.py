@@ -1,7 +1,7 @@
 """The graph jobs and their operators against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from statistics import mean
 
@@ -11,7 +11,7 @@ from roadbeat.functions.geohash import with_grid
 from roadbeat.operators.components import connected_components, label_touching
 from roadbeat.operators.reach import reach_within
 from roadbeat.operators.spreading import spread_labels
-from roadbeat.plans.network.jams import congested_zones, jams, track_jams
+from roadbeat.plans.network.jams import congested_zones, jams, recurring_bottlenecks, track_jams
 from roadbeat.plans.network.routes import rush_hour_reach, spread_districts_to_neighbours
 from roadbeat.sql_specs import load_spec
 from tests.brute_force import cell_at, centre_of, components, metres, shortest, touch
@@ -80,7 +80,8 @@ def test_zones(spark, data_dir):
     assert sorted(map(tuple, congested_zones(spark, data_dir).collect())) == sorted(expected)
 
 
-def test_jams(spark, data_dir):
+def true_jams(data_dir: str) -> tuple[list[set], dict]:
+    """The jams as sets of (hour, cell), and the speed of each such site-hour."""
     sql = f"FROM ({load_spec('hourly_speeds')}) WHERE {IS_CELL} AND speed < 30"
     slow = {(hour, cell): speed for cell, hour, speed in sql_rows(data_dir, sql)}
     around = areas(cell for _, cell in slow)
@@ -88,6 +89,11 @@ def test_jams(spark, data_dir):
     def linked(node):
         return [(node[0] + step * HOUR, cell) for step in (-1, 0, 1) for cell in around[node[1]]]
 
+    return components(slow, linked), slow
+
+
+def test_jams(spark, data_dir):
+    found, slow = true_jams(data_dir)
     expected = [
         (
             min(jam)[1],
@@ -97,11 +103,27 @@ def test_jams(spark, data_dir):
             len(jam),
             min(slow[node] for node in jam),
         )
-        for jam in components(slow, linked)
+        for jam in found
     ]
     assert sorted(map(tuple, track_jams(spark, data_dir).collect())) == sorted(expected)
 
 
+def test_bottlenecks(spark, data_dir):
+    begun, joined, blame = Counter(), Counter(), Counter()
+    for jam in true_jams(data_dir)[0]:
+        began = min(jam)[0]
+        origins = {cell for hour, cell in jam if hour == began}
+        followers = [cell for _, cell in jam if cell not in origins]
+        if followers:
+            begun.update(origins)
+            joined.update(set(followers))
+            blame.update(dict.fromkeys(origins, len(followers) / len(origins)))
+    assert begun
+    assert sorted(map(tuple, recurring_bottlenecks(spark, data_dir).collect())) == [
+        (cell, begun[cell], joined[cell], pytest.approx(blame[cell])) for cell in sorted(begun)
+    ]
+
+
 def test_a_jam_that_wanders_through_many_tiles_stays_one(large_cluster):
     start = datetime(2021, 1, 1)
     rows = [reading(cell_at(100 + step // 2, 700), start + step * HOUR, 9) for step in range(3000)]
@@ -132,8 +154,9 @@ def test_components_of_long_chains_and_a_hub(large_cluster):
 
 
 def test_spread_districts(spark, data_dir):
-    cells = [cell for (cell,) in sql_rows(data_dir, f"SELECT geohash FROM readings WHERE {IS_CELL}")]
-    anchors = sql_rows(data_dir, f"SELECT geohash, district FROM ({load_spec('address_districts')})")
+    reporting = f"SELECT geohash FROM readings WHERE {IS_CELL}"
+    named = f"SELECT geohash, district FROM ({load_spec('address_districts')})"
+    cells, anchors = [cell for (cell,) in sql_rows(data_dir, reporting)], sql_rows(data_dir, named)
     found = spread_districts_to_neighbours(spark, data_dir).collect()
     assert len(found) == len(set(cells))
     assert set(map(tuple, found)) == nearest_labels(cells, anchors)

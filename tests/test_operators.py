@@ -3,26 +3,30 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import hour_number, hour_start, slot_of
 from roadbeat.functions.earth import coordinates_text
 from roadbeat.functions.geohash import with_grid, with_position_cell
+from roadbeat.operators import histograms
 from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.nearest import nearest_within
 from roadbeat.operators.regression import fit_linear, fit_logistic
 from roadbeat.operators.runs import long_gaps, long_runs
 from roadbeat.operators.sampling import sample_per_stratum
+from roadbeat.operators.site_hours import each_hour, speed_days, with_next_hours
 from roadbeat.operators.substring import substring_join
 from roadbeat.operators.timeline import as_of_join, dated_versions
 from tests.brute_force import cell_at, metres
+from tests.made_up import frame, reading
 
 
-def tuples(frame) -> Counter:
-    return Counter(map(tuple, frame.collect()))
+def tuples(rows) -> Counter:
+    return Counter(map(tuple, rows.collect()))
 
 
 def test_known_geohashes_and_borders(spark):
@@ -60,7 +64,8 @@ def test_coordinates_are_plain_shortest_decimals(spark):
 
 
 def test_clock_hours_ignore_daylight_saving_and_the_epoch(spark):
-    times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 11, 1, 1, 59), datetime(1969, 12, 26, 23, 1)]
+    times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 11, 1, 1, 59)]
+    times += [datetime(1969, 12, 26, 23, 1)]
     rows = spark.createDataFrame([(time,) for time in times], "date_time timestamp_ntz")
     found = rows.withColumn("hour_no", hour_number()).select(hour_start(), slot_of()).collect()
     assert list(map(tuple, found)) == [
@@ -77,7 +82,8 @@ def test_sharded_join_equals_a_plain_join(large_cluster, how):
     table = large_cluster.createDataFrame(table, "key string, label string")
     lookup = Lookup(table, ["key"])
     assert not lookup.is_small
-    assert tuples(lookup.join(facts, how, rows_per_shard=40)) == tuples(facts.join(table, "key", how))
+    sharded = lookup.join(facts, how, rows_per_shard=40)
+    assert tuples(sharded) == tuples(facts.join(table, "key", how))
 
 
 def test_sharded_join_spreads_even_identical_rows(large_cluster):
@@ -94,6 +100,7 @@ def test_lookup_is_measured_by_its_size_in_memory(spark):
     rows = session.range(1000).selectExpr("id", "repeat('a', 5000) AS text")
     assert Lookup(rows.select("id"), ["id"]).is_small
     assert not Lookup(rows, ["id"]).is_small
+    assert not Lookup(rows.selectExpr("id", "map(1, array(struct(text))) AS deep"), ["id"]).is_small
 
 
 @pytest.mark.parametrize("max_inline", [0, 100])
@@ -170,7 +177,9 @@ def test_nearest_points_in_dense_quarters_at_the_pole_and_over_the_date_line(spa
     position = "latitude double, longitude double"
     found = nearest_within(
         spark.createDataFrame([(n, *p) for n, p in enumerate(origins)], f"id int, {position}"),
-        spark.createDataFrame([(n, *p) for n, p in enumerate(points)], f"point_id long, {position}"),
+        spark.createDataFrame(
+            [(n, *p) for n, p in enumerate(points)], f"point_id long, {position}"
+        ),
         "id",
         1000,
         points_per_cube=30,
@@ -184,23 +193,60 @@ def test_nearest_points_in_dense_quarters_at_the_pole_and_over_the_date_line(spa
 
 
 def test_sample_draws_every_copy_with_the_same_chance(spark):
-    copies = {"many": 60, "few": 15, **{f"single{n}": 1 for n in range(25)}}
-    rows = [(stratum, name, count) for stratum in range(400) for name, count in copies.items()]
-    counted = spark.createDataFrame(rows, "stratum int, name string, copies bigint")
-    drawn = tuples(sample_per_stratum(counted, ["stratum"], 10))
-    assert drawn == tuples(sample_per_stratum(counted.repartition(5), ["stratum"], 10))
-    assert all(times <= copies[name] for (_, name), times in drawn.items())
-    by_name = Counter(name for _, name in drawn.elements())
+    copies = Counter({"many": 60, "few": 15, **{f"single{n}": 1 for n in range(25)}})
+    rows = [(n, *row) for n, row in enumerate(product(range(400), copies.elements()))]
+    rows = spark.createDataFrame(rows, "row_id bigint, stratum int, name string")
+    sizes = rows.groupBy("stratum").agg(F.count("*").alias("row_count"))
+
+    def draw(source, **options) -> Counter:
+        return tuples(sample_per_stratum(source, sizes, ["stratum"], 10, **options))
+
+    drawn = draw(rows)
+    assert drawn == draw(rows.repartition(5))
+    assert drawn == draw(rows, shortlist=8), "a list that is too short must be lengthened"
+    assert all(times <= copies[name] and weight == 10 for (_, name, weight), times in drawn.items())
+    by_name = Counter(name for _, name, _ in drawn.elements())
     assert by_name.total() == 4000
     assert by_name["many"] == pytest.approx(2400, abs=100)
     assert by_name["few"] == pytest.approx(600, abs=75)
 
 
+@pytest.mark.parametrize("share", [0.0, 0.15, 0.5, 1.0])
+def test_histogram_percentiles_equal_those_of_the_rows(spark, share):
+    chance = random.Random(10)
+    groups = {size: chance.choices(range(-5, 12), k=size) for size in (1, 2, 7, 20, 201)}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    histogram = spark.createDataFrame(rows, "key int, value int").groupBy("key", "value").count()
+    found = histograms.ranked_groups(histogram, ["key"], "value").agg(
+        histograms.interpolated("value", share), histograms.reached("value", share)
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (
+            key,
+            len(values),
+            pytest.approx(np.quantile(values, share)),
+            np.quantile(values, share, method="inverted_cdf"),
+        )
+        for key, values in groups.items()
+    ]
+
+
+def test_a_silent_day_carries_the_first_hours_of_the_next(spark):
+    rows = [reading("a", datetime(1970, 1, 1, 1), 9), reading("a", datetime(1970, 1, 1, 1, 5), 2)]
+    days = with_next_hours(speed_days(frame(spark, "readings", rows)), 2)
+    assert {row.day_no: row.hours for row in days.collect()} == {
+        -1: [None] * 25 + [5.5],
+        0: [None, 5.5] + [None] * 22,
+    }
+    assert tuples(each_hour(days, "speed").select("hour_no", "speed")) == {(1, 5.5): 1}
+
+
 def test_linear_fit_uses_the_features_that_a_row_has(spark):
     rows = [(a, b, 3.0 + 2 * a - b) for a in range(30) for b in range(31)]
     prediction = fit_linear(spark.createDataFrame(rows, "a int, b int, y double"), ["a", "b"], "y")
     asked = spark.createDataFrame([(10, 4), (10, None), (None, None)], "a int, b int")
-    assert [row[0] for row in asked.select(prediction).collect()] == pytest.approx([19, 8, 17], 1e-2)
+    predicted = [row[0] for row in asked.select(prediction).collect()]
+    assert predicted == pytest.approx([19, 8, 17], 1e-2)
 
 
 def test_logistic_fit_recovers_the_odds(spark):

@@ -51,7 +51,8 @@ def test_an_oversized_file_lands_in_pieces_and_loads_as_one(spark, tmp_path):
     assert len(list((tmp_path / "landing").glob("traffic*"))) == 3
     load = TrackedLoad(spark, str(tmp_path / "landing"), str(tmp_path / "table"))
     assert load.run() == ["traffic_202105_00.csv"]
-    assert dict(load.table().groupBy("source_file").count().collect()) == {"traffic_202105_00.csv": 25}
+    counts = load.table().groupBy("source_file").count().collect()
+    assert dict(counts) == {"traffic_202105_00.csv": 25}
 
 
 def test_ingest_appends_the_chosen_months(spark, tiny_dir, tmp_path):
@@ -68,16 +69,17 @@ def test_a_restart_skips_finished_files_and_redoes_unrecorded_ones(spark, tmp_pa
     table = tmp_path / "table"
     stopping = TrackedLoad(spark, str(tmp_path), str(table))
 
-    def record_first_step_only(step, record=stopping.record):
-        if names[0] not in step:
+    def record_first_step_only(record=stopping.record):
+        if names[0] not in stopping.pending():
             raise InterruptedError
-        record(step)
+        record()
 
     monkeypatch.setattr(stopping, "record", record_first_step_only)
     with pytest.raises(InterruptedError):
         stopping.run(files_per_step=2)
     assert stopping.table().count() == 12
-    finished = data_files(table / f"source_file={names[0]}")
+    finished = data_files(table / "step=1")
+    assert finished
 
     resumed = TrackedLoad(spark, str(tmp_path), str(table))
     assert resumed.run() == names[2:]
@@ -87,7 +89,7 @@ def test_a_restart_skips_finished_files_and_redoes_unrecorded_ones(spark, tmp_pa
     assert resumed.run() == [] and data_files(table) == complete
 
 
-def test_a_failed_step_ends_the_run_and_a_rerun_completes_it(spark, tiny_dir, tmp_path, monkeypatch):
+def test_a_failed_step_ends_the_run_and_a_rerun_finishes_it(spark, tiny_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise InterruptedError
 
@@ -116,7 +118,7 @@ def test_publishing_replaces_all_five_tables(spark, awkward_dir, tiny_dir, tmp_p
         assert f"published {name}: {table.count()} rows" in caplog.text
 
 
-def test_detail_keeps_no_old_month_and_reads_one_month_alone(spark, awkward_dir, tiny_dir, tmp_path):
+def test_detail_keeps_no_old_month_and_reads_one_alone(spark, awkward_dir, tiny_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     publish_detail_by_month(session, awkward_dir, str(tmp_path))
@@ -163,7 +165,8 @@ def test_strict_load_gives_the_first_reason_that_applies(spark, tmp_path):
     rejected = load_strictly(rows, str(tmp_path / "table"), str(tmp_path / "quarantine"))
     assert {row.line_text: row.reason for row in rejected.collect()} == verdicts
     accepted = spark.read.parquet(str(tmp_path / "table")).collect()
-    assert {(row.maximum_speed, row.hour) for row in accepted} == {(120, 12), (-120, 12), (None, 23)}
+    values = {(row.maximum_speed, row.hour) for row in accepted}
+    assert values == {(120, 12), (-120, 12), (None, 23)}
 
 
 def test_unusual_headers_are_reported(spark, awkward_dir, tmp_path, caplog):
@@ -206,7 +209,8 @@ def test_upsert_leaves_other_months_alone(spark, tmp_path):
     before = data_files(tmp_path)
     update = reading("a", NOON, 7, update_id=1, received_at=NOON + HOUR)
     upsert.merge_updates(frame(spark, "reading_updates", [update]), str(tmp_path))
-    assert {path.parent.name for path in before - data_files(tmp_path)} == {"month_start=2021-05-01"}
+    rewritten = {path.parent.name for path in before - data_files(tmp_path)}
+    assert rewritten == {"month_start=2021-05-01"}
 
 
 def test_files_applied_twice_do_not_change_the_report(spark, awkward_dir, tmp_path):

@@ -1,87 +1,121 @@
 """The streams under hostile conditions: shuffled rows, many deliveries and batches run twice."""
 
 import os
+from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadbeat.catalog import SUBJECTS
-from roadbeat.schema import TABLES
-from roadbeat.sources.landing import deliver_table
-from roadbeat.streaming import runner, sinks
+from roadbeat.streaming import readings, sinks, updates
 from roadbeat.streaming.ingest import ingest_writer, stream_ingest_files
-from roadbeat.streaming.updates import current_readings_writer, stream_sliding_area_speed
+from roadbeat.streaming.runner import Target, drain, stream_table
 from tests.comparison import assert_matches_spec, assert_same_table, run_sql
 from tests.made_up import HOUR, frame, reading
 
+TABLE_STREAMS = [job for job in SUBJECTS["Streaming"] if job is not stream_ingest_files]
+MAY, JUNE = datetime(2021, 5, 5), datetime(2021, 6, 6)
 
-def forget_last_commit(checkpoint_dir: str | Path) -> None:
+
+def forget_last_commit(checkpoint_dir: Path) -> None:
     """Make it look as if the stream died after writing its last batch but before noting that."""
-    commits = Path(checkpoint_dir, "commits")
+    commits = checkpoint_dir / "commits"
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", [job for job in SUBJECTS["Streaming"] if job is not stream_ingest_files])
-def test_repeated_batches_change_nothing(spark, awkward_dir, monkeypatch, job):
-    def run_with_crashes(replay, writer):
-        for number, _ in enumerate(deliver_table(replay.source, replay.feed_dir, 3)):
-            if number:
-                forget_last_commit(replay.checkpoint_dir)
-            runner.drain(writer)
+def deliveries(data_dir: str, feed_dir: Path, count: int) -> Iterator[int]:
+    """Deal the rows of both streamed tables out to `count` files each, adding one at a time."""
+    for number in range(count):
+        for name in ("readings.parquet", "reading_updates.parquet"):
+            (feed_dir / name).mkdir(parents=True, exist_ok=True)
+            part = pq.read_table(Path(data_dir, name))[number::count]
+            pq.write_table(part, feed_dir / name / f"part-{number}.parquet")
+        yield number
+
+
+def run_with_crashes(job, spark, data_dir: str, folder: Path, monkeypatch):
+    """Run a job after each of three deliveries, every time as if it had died the time before."""
+
+    def stream_feed(session, _data_dir, name):
+        return stream_table(session, str(folder / "feed"), name)
+
+    for module in (readings, updates):
+        monkeypatch.setattr(module, "stream_table", stream_feed)
+    for _ in deliveries(data_dir, folder / "feed", 3):
+        for checkpoint_dir in folder.glob("*-checkpoint"):
+            forget_last_commit(checkpoint_dir)
+        result = job(spark, data_dir, str(folder))
+    assert len(list(folder.glob("*-checkpoint/commits/[0-9]"))) == 3
+    return result
+
+
+def send(spark, folder: Path, *messages: tuple[int, datetime]) -> None:
+    rows = [reading("a", time, update_id=number, received_at=JUNE) for number, time in messages]
+    feed = str(folder / "reading_updates.parquet")
+    frame(spark, "reading_updates", rows).write.mode("append").parquet(feed)
 
-    monkeypatch.setattr(runner.Replay, "run", run_with_crashes)
-    assert_matches_spec(job(spark, awkward_dir), awkward_dir, job.__name__)
+
+@pytest.mark.parametrize("job", TABLE_STREAMS)
+def test_repeated_batches_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+    result = run_with_crashes(job, spark, awkward_dir, tmp_path, monkeypatch)
+    assert_matches_spec(result, awkward_dir, job.__name__)
+
+
+def test_late_messages_are_set_aside_once(spark, awkward_dir, tmp_path, monkeypatch):
+    run_with_crashes(updates.stream_sliding_area_speed, spark, awkward_dir, tmp_path, monkeypatch)
+    late = spark.read.parquet(str(tmp_path / "area-speeds-late")).drop("batch")
+    sql = "SELECT DISTINCT * FROM reading_updates WHERE received_at > date_time + INTERVAL 48 HOURS"
+    assert_same_table(late.toArrow(), run_sql(awkward_dir, sql))
 
 
 def test_files_are_ingested_once_even_if_old_or_run_again(spark, tmp_path):
     landing, table, checkpoint = (tmp_path / name for name in ("landing", "table", "checkpoint"))
     landing.mkdir()
-    writer = ingest_writer(spark, str(landing), str(table), str(checkpoint))
+    writer = ingest_writer(spark, str(landing), Target(str(table), str(checkpoint)))
     (landing / "traffic_202102_00.csv").write_text("a\nb\n")
-    runner.drain(writer)
+    drain(writer)
     forget_last_commit(checkpoint)
     for name in ("traffic_202101_00.csv", "traffic_202101_00.csv.tmp"):
         (landing / name).write_text("c\n")
         os.utime(landing / name, (0, 0))
-    runner.drain(writer)
-    runner.drain(writer)
+    drain(writer)
+    drain(writer)
     counts = spark.read.parquet(str(table)).groupBy("source_file").count().collect()
     assert dict(counts) == {"traffic_202101_00.csv": 1, "traffic_202102_00.csv": 2}
 
 
 def test_a_stop_while_a_month_is_being_replaced_loses_nothing(spark, tmp_path, monkeypatch):
-    feed, table = str(tmp_path / "feed"), tmp_path / "table"
-    may, june = datetime(2021, 5, 5), datetime(2021, 6, 6)
-    stream = runner.read_feed(spark, feed, TABLES["reading_updates"])
-    writer = current_readings_writer(stream, str(table), str(tmp_path / "checkpoint"))
+    table = tmp_path / "current-readings"
 
-    def send(*messages):
-        rows = [reading("a", time, update_id=number, received_at=june) for number, time in messages]
-        frame(spark, "reading_updates", rows).write.mode("append").parquet(feed)
+    def catch_up() -> list[int]:
+        rows = updates.stream_upsert_readings(spark, str(tmp_path), str(tmp_path)).collect()
+        return sorted(row.update_id for row in rows)
 
     def lose_may(*_):
         for path in (table / "month_start=2021-05-01").iterdir():
             path.unlink()
         raise InterruptedError
 
-    send((1, may), (2, june))
-    runner.drain(writer)
+    send(spark, tmp_path, (1, MAY), (2, JUNE))
+    assert catch_up() == [1, 2]
     june_files = set((table / "month_start=2021-06-01").iterdir())
-    send((3, may + HOUR))
+    send(spark, tmp_path, (3, MAY + HOUR))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(sinks, "replace_partitions", lose_may)
-        runner.drain(writer)
-    runner.drain(writer)
-    assert sorted(row.update_id for row in spark.read.parquet(str(table)).collect()) == [1, 2, 3]
+        catch_up()
+    assert catch_up() == [1, 2, 3]
     assert set((table / "month_start=2021-06-01").iterdir()) == june_files
 
 
-def test_late_messages_are_set_aside_once(spark, awkward_dir, tmp_path):
-    stream_sliding_area_speed(spark, awkward_dir, str(tmp_path))
-    late = spark.read.parquet(str(tmp_path / "area-speeds/late")).drop("batch")
-    sql = "SELECT DISTINCT * FROM reading_updates WHERE received_at > date_time + INTERVAL 48 HOURS"
-    assert_same_table(late.toArrow(), run_sql(awkward_dir, sql))
+def test_a_restart_without_new_files_writes_nothing(spark, tmp_path):
+    send(spark, tmp_path, (1, MAY))
+    first, second = (
+        updates.stream_site_status(spark, str(tmp_path), str(tmp_path)).inputFiles()
+        for _ in range(2)
+    )
+    assert first and first == second

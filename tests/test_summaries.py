@@ -1,10 +1,16 @@
-"""Sketches and samples against exact figures."""
+"""Sketches, samples and exports against exact figures."""
 
+import json
+
+import pyarrow as pa
 import pytest
 
+from roadbeat.functions.measures import MEAN_NAMES
+from roadbeat.plans.dashboard.maps import export_site_geojson
 from roadbeat.plans.summaries.activity import activity, approx_active_sites
 from roadbeat.plans.summaries.districts import sample_detail_rows
 from roadbeat.sql_specs import load_spec
+from tests.brute_force import HEIGHT, WIDTH, centre_of
 from tests.comparison import assert_same_table, run_sql
 
 ACTIVITY = """
@@ -58,3 +64,19 @@ def test_sample_covers_every_stratum_and_is_repeatable(spark, large_cluster, dat
         estimate = query("SELECT weighted_avg(average_speed, weight) FROM drawn")[0][0].as_py()
         exact = query("SELECT avg(average_speed) FROM enriched")[0][0].as_py()
         assert estimate == pytest.approx(exact, rel=0.02)
+
+
+def test_geojson_holds_each_cells_outline_and_means(spark, data_dir):
+    features = [json.loads(row.feature) for row in export_site_geojson(spark, data_dir).collect()]
+    means = ", ".join(f"avg({measure}) AS {name}" for measure, name in MEAN_NAMES.items())
+    sql = f"""SELECT geohash, district, location, count(*) AS row_count, {means}
+              FROM ({load_spec("enrich_readings")})
+              WHERE regexp_full_match(geohash, '[0-9b-hjkmnp-z]{{6}}') GROUP BY ALL"""
+    properties = pa.Table.from_pylist([feature["properties"] for feature in features])
+    assert_same_table(properties, run_sql(data_dir, sql))
+    for feature in features:
+        latitude, longitude = centre_of(feature["properties"]["geohash"])
+        corners = [(-1, -1), (1, -1), (1, 1), (-1, 1), (-1, -1)]
+        ring = [[longitude + dx * WIDTH / 2, latitude + dy * HEIGHT / 2] for dx, dy in corners]
+        assert feature["type"] == "Feature"
+        assert feature["geometry"] == {"type": "Polygon", "coordinates": [ring]}
