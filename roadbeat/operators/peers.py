@@ -5,7 +5,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.operators.lookup import Lookup
@@ -48,9 +48,10 @@ def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> D
     return left_out.unionByName(found)
 
 
-def distance_between(a: str, b: str) -> str:
-    """The SQL expression for the Euclidean distance between two arrays."""
-    return f"sqrt(aggregate(zip_with({a}, {b}, (u, v) -> u - v), 0D, (sum, d) -> sum + d * d))"
+def distance_between(a: Column | str, b: Column | str) -> Column:
+    """The Euclidean distance between two arrays."""
+    differences = F.zip_with(a, b, lambda u, v: u - v)
+    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
 def _first_rows(frame: DataFrame, keys: list[str], order: list, count: int) -> DataFrame:
@@ -60,30 +61,14 @@ def _first_rows(frame: DataFrame, keys: list[str], order: list, count: int) -> D
 
 def _candidates(items: DataFrame, count: int, leaf_size: int) -> DataFrame:
     """Possible peers: the nearest within each final bucket, and the pivots met on the way there."""
-    pivot_count = max(PIVOTS, count + 2)
-    distance = distance_between("vector", "p.vector")
-    ranked = f"sort_array(transform(pivots, p -> struct({distance} AS distance, p.id AS peer)))"
     leaves, found = [], []
     work = items.withColumn("bucket", F.lit(0).cast("bigint"))
     for overlap in chain(OVERLAP, repeat(1)):
-        oversized = work.groupBy("bucket").count().where(f"count > {max(leaf_size, count + 1)}")
-        pivots = Lookup(
-            _first_rows(work, ["bucket"], [F.xxhash64("bucket", "id"), "id"], pivot_count)
-            .groupBy("bucket")
-            .agg(F.expr("collect_list(struct(id, vector)) AS pivots"))
-            .join(oversized, "bucket", "left_semi"),
-            ["bucket"],
-        )
+        pivots = Lookup(_pivots(work, leaf_size, count), ["bucket"])
         if not pivots.row_count:
             break
         leaves.append(pivots.join(work, "left_anti"))
-        # Ranking the pivots is slow per row, so even a small table is spread over all cores.
-        spread = work.repartition(items.sparkSession.sparkContext.defaultParallelism, "id")
-        routed = materialize(
-            pivots.join(spread).selectExpr(
-                *work.columns, f"slice({ranked}, 1, {max(count + 1, overlap)}) AS nearest"
-            )
-        )
+        routed = materialize(_with_nearest_pivots(work, pivots, max(count + 1, overlap)))
         found.append(routed.selectExpr("id", "inline(nearest)"))
         work = routed.selectExpr(
             *work.columns, f"explode(slice(nearest.peer, 1, {overlap})) AS pivot"
@@ -100,6 +85,30 @@ def _candidates(items: DataFrame, count: int, leaf_size: int) -> DataFrame:
     return reduce(DataFrame.unionByName, found, in_leaves)
 
 
+def _pivots(work: DataFrame, leaf_size: int, count: int) -> DataFrame:
+    """For each bucket that is too large for a leaf, some of its items as `pivots`."""
+    oversized = work.groupBy("bucket").count().where(F.col("count") > max(leaf_size, count + 1))
+    return (
+        _first_rows(work, ["bucket"], [F.xxhash64("bucket", "id"), "id"], max(PIVOTS, count + 2))
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("id", "vector")).alias("pivots"))
+        .join(oversized, "bucket", "left_semi")
+    )
+
+
+def _with_nearest_pivots(work: DataFrame, pivots: Lookup, count: int) -> DataFrame:
+    """The items whose bucket has pivots, with the `nearest` of those as (`distance`, `peer`)."""
+
+    def as_peer(pivot: Column) -> Column:
+        distance = distance_between("vector", pivot["vector"])
+        return F.struct(distance.alias("distance"), pivot["id"].alias("peer"))
+
+    nearest = F.slice(F.sort_array(F.transform("pivots", as_peer)), 1, count)
+    # This is slow per row, so even a small table is spread over all cores.
+    spread = work.repartition(work.sparkSession.sparkContext.defaultParallelism, "id")
+    return pivots.join(spread).select(*work.columns, nearest.alias("nearest"))
+
+
 def _nearest_in_leaf(leaf: pa.Table, count: int) -> pa.Table:
     leaf = leaf.sort_by("id")
     vectors = leaf["vector"].combine_chunks().flatten().to_numpy().reshape(len(leaf), -1)

@@ -12,6 +12,7 @@ from roadbeat.plans.core.sites import IS_SITE, mean_positions, site_dimension
 from roadbeat.schema import CALENDAR, ENRICHED, MEASURES, SOURCE_FIELDS, schema_of
 from roadbeat.session import concurrently
 from roadbeat.sources import sinks
+from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import materialize, output_dir
 from roadbeat.sources.tables import read_parquet, read_tables, table_path
 
@@ -37,6 +38,18 @@ def enriched_rows(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED.names)
 
 
+def enriched_rows_by_month(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The enriched rows with their `month_start`, arranged for writing one partition per month."""
+    lookup = Lookup(sites, ["geohash"])
+    rows = with_month(readings.select("geohash", "date_time", *MEASURES))
+    if lookup.is_small:
+        # A broadcast join keeps the rows in place, so they can move before they get their texts.
+        joined = lookup.join(sinks.gathered_if_scattered(rows, MONTH))
+    else:
+        joined = sinks.gathered(lookup.join(rows, key_counts=lookup.table), MONTH)
+    return joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED.names, MONTH)
+
+
 def enrich(
     spark: SparkSession, input_dir: str, geocodes: Geocodes, districts: DataFrame, full_dir: str
 ) -> DataFrame:

@@ -11,13 +11,13 @@ from roadbeat.functions.clock import calendar
 from roadbeat.functions.measures import report_means, totals
 from roadbeat.operators.grouping import add_up
 from roadbeat.operators.lookup import Lookup
-from roadbeat.plans.core.enrich import enrich_readings, enriched_rows
+from roadbeat.plans.core.enrich import enrich_readings, enriched_rows_by_month
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
 from roadbeat.schema import ENRICHED, MEASURES
 from roadbeat.session import concurrently
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import materialize, output_dir
-from roadbeat.sources.sinks import FolderWarehouse, Warehouse
+from roadbeat.sources.sinks import FolderWarehouse, Warehouse, gathered_if_scattered
 from roadbeat.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,8 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
     """
     full = read_parquet(spark, full_pattern, ENRICHED)
 
-    def store(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        table = warehouse.replace(name, rows, partition_by)
+    def store(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        table = warehouse.replace(name, rows, *partition_by)
         log.info("published %s: %d rows", name, table.count())
         return table
 
@@ -72,7 +72,9 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
         finest = materialize(full.groupBy(*SITE_HOUR.keys).agg(*totals()))
         return concurrently(spark, *(partial(store_report, finest, report) for report in REPORTS))
 
-    store_detail = partial(store, DETAIL, with_month(full), MONTH)
+    def store_detail() -> DataFrame:
+        return store(DETAIL, gathered_if_scattered(with_month(full), MONTH), MONTH)
+
     detail, reports = concurrently(spark, store_detail, store_reports)
     return {DETAIL: detail} | {report.name: table for report, table in zip(REPORTS, reports)}
 
@@ -107,7 +109,7 @@ def publish_detail_by_month(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the enriched rows with one partition per month, and describe each partition."""
-    rows = with_month(enriched_rows(*readings_and_sites(spark, data_dir)))
+    rows = enriched_rows_by_month(*readings_and_sites(spark, data_dir))
     return (
         reports_folder(spark, out_dir)
         .replace(DETAIL, rows, MONTH)

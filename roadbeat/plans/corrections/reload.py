@@ -21,7 +21,8 @@ def store_by_file(readings: DataFrame, table_dir: str, files: MonthlyFiles = ALL
     Files with irregular names can never be issued anew, and share the partition `other`.
     """
     partition = F.when(files.is_regular("source_file"), F.col("source_file")).otherwise("other")
-    sinks.overwrite(readings.withColumn(_PARTITION, partition), table_dir, _PARTITION)
+    rows = sinks.gathered_if_scattered(readings, "source_file").withColumn(_PARTITION, partition)
+    sinks.overwrite(rows, table_dir, _PARTITION)
 
 
 def reload_files(lines: DataFrame, table_dir: str, files: MonthlyFiles) -> list[str]:
@@ -34,7 +35,8 @@ def reload_files(lines: DataFrame, table_dir: str, files: MonthlyFiles) -> list[
     rows = csv_fields.with_field_texts(lines.where(csv_fields.is_data())).select(
         *map(csv_fields.typed, SOURCE_FIELDS), F.col("file_name").alias("source_file")
     )
-    sinks.replace_partitions(rows.withColumn(_PARTITION, rows.source_file), table_dir, _PARTITION)
+    by_file = sinks.gathered(rows, "source_file").withColumn(_PARTITION, F.col("source_file"))
+    sinks.replace_partitions(by_file, table_dir, _PARTITION)
 
     # The names allow at most a hundred files a month.
     reissued = sorted(lines.groupBy("file_name").agg(F.bool_or(csv_fields.is_data())).collect())

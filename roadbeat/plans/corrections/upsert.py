@@ -32,7 +32,7 @@ def store_by_month(readings: DataFrame, table_dir: str) -> None:
     rows = readings.selectExpr(
         *SOURCE_FIELDS, "BIGINT(NULL) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS received_at"
     )
-    sinks.overwrite(with_month(rows), table_dir, MONTH)
+    sinks.overwrite(sinks.gathered_if_scattered(with_month(rows), MONTH), table_dir, MONTH)
 
 
 def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def merge_updates(updates: DataFrame, table_dir: str) -> None:
     if not replaced.is_small:
         untouched = sinks.gathered(untouched, MONTH)
     merged = untouched.unionByName(sinks.gathered(corrected, MONTH)).select(*_STORED.names)
-    sinks.replace_partitions(merged, table_dir, MONTH, gather=False)
+    sinks.replace_partitions(merged, table_dir, MONTH)
 
 
 def restatement(readings: DataFrame, updates: DataFrame, sites: DataFrame) -> DataFrame:

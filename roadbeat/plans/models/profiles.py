@@ -1,7 +1,9 @@
 """The shape of a site's day, and which sites share it."""
 
 import math
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
 
 _PROFILES_PER_TASK = 5_000
+_SPARE_CENTRES = 6
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -34,23 +37,52 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each geohash's `cluster_id` by k-means, and its `distance` from the cluster's centre."""
-    profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    """Each geohash's `cluster_id`, and its `distance` from the cluster's mean profile.
+
+    From an unlucky start, k-means would split one kind of road and lump two others together. So it
+    is asked for many more clusters than needed, whose centres are then merged.
+    """
+    profiles = materialize(profiles)
     count, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
     if not varied:
         return profiles.selectExpr("geohash", "0 AS cluster_id", "0D AS distance")
     # The seeding draws by position, so the same rows must always come in the same layout.
-    layout = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "geohash")
-    k_means = KMeans(k=clusters, seed=seed, predictionCol="cluster_id")
-    members = k_means.fit(layout.sortWithinPartitions("geohash")).transform(profiles)
-    centre = ", ".join(f"avg(profile[{hour}])" for hour in range(24))
+    features = (
+        profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "geohash")
+        .sortWithinPartitions("geohash")
+        .select(array_to_vector("profile").alias("features"))
+    )
+    # The block solver fails when there are fewer distinct profiles than centres.
+    model = KMeans(k=_SPARE_CENTRES * clusters, maxIter=4, seed=seed, solver="row").fit(features)
+    centres = _merge_centres(model.clusterCenters(), model.summary.clusterSizes, clusters)
+
+    distances = F.array(*(distance_between("profile", F.lit(centre)) for centre in centres))
+    members = profiles.withColumn("distances", distances).withColumn(
+        "cluster_id", F.expr("INT(array_position(distances, array_min(distances))) - 1")
+    )
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(24)))
     # One row per cluster.
-    centres = F.broadcast(members.groupBy("cluster_id").agg(F.expr(f"array({centre}) AS centre")))
-    return members.join(centres, "cluster_id").selectExpr(
-        "geohash", "cluster_id", f"{distance_between('profile', 'centre')} AS distance"
+    means = F.broadcast(members.groupBy("cluster_id").agg(mean_profile.alias("mean")))
+    return members.join(means, "cluster_id").select(
+        "geohash", "cluster_id", distance_between("profile", "mean").alias("distance")
     )
 
 
+def _merge_centres(centres: list[np.ndarray], sizes: list[int], count: int) -> list[np.ndarray]:
+    """Ward's method: keep joining the two clusters whose union adds the least squared error."""
+    clusters = {n: (centres[n], size) for n, size in enumerate(sizes) if size}
+
+    def added_error(pair: tuple[int, int]) -> float:
+        (a, size_a), (b, size_b) = map(clusters.get, pair)
+        return size_a * size_b / (size_a + size_b) * np.sum((a - b) ** 2)
+
+    while len(clusters) > count:
+        pair = min(combinations(clusters, 2), key=added_error)
+        (a, size_a), (b, size_b) = map(clusters.pop, pair)
+        clusters[pair[0]] = (a * size_a + b * size_b) / (size_a + size_b), size_a + size_b
+    return [centre for centre, _ in clusters.values()]
+
+
 def similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each site five peers whose traffic is spread over the day in nearly the same way."""
     profiles = daily_profiles(read_table(spark, data_dir, "readings"))

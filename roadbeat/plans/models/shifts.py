@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadbeat.functions.clock import is_weekend
 from roadbeat.plans.models.city_index import city_levels, counted_days, daily_levels
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
@@ -22,8 +23,9 @@ _MIN_NOISE = 0.03
 class ShiftRule:
     """What it takes for a change to count.
 
-    Each side must have `min_days` observed days that span `min_span_days`, and the two sides must
-    differ by a factor of `min_ratio` and by `min_score` standard errors.
+    Each side must have `min_days` observed days and last for `min_span_days`, counting half of any
+    silence between the two. They must differ by a factor of `min_ratio` and by `min_score`
+    standard errors.
     """
 
     min_ratio: float = 1.25
@@ -43,17 +45,9 @@ def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFr
     # One row per day of the calendar.
     city = F.broadcast(city_levels(levels))
     own_level = F.expr("level - city_level AS level")
-    days = levels.join(city, "day_no").select("geohash", "day_no", own_level)
-    segments = (
-        _segments(days, rule)
-        .groupBy("geohash", "segment")
-        .agg(
-            F.min("day_no").alias("first"),
-            F.max("day_no").alias("last"),
-            F.count("*").alias("days"),
-            F.median("level").alias("level"),
-        )
-    )
+    weekend = is_weekend("date_from_unix_date(day_no)").alias("weekend")
+    days = levels.join(city, "day_no").select("geohash", "day_no", weekend, own_level)
+    segments = _segment_levels(_segments(days, rule))
     return _lasting_steps(segments, math.log(rule.min_ratio)).selectExpr(
         "geohash",
         "date_from_unix_date(first) AS shift_date",
@@ -64,6 +58,33 @@ def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFr
     )
 
 
+def _segment_levels(days: DataFrame) -> DataFrame:
+    """One row per segment: its `first` and `last` day, its number of `days` and its `level`.
+
+    A site's habits are means over all its days. If its weekends fell mostly on one side of a shift,
+    they hold part of that shift. This shows as an offset of the weekends within each segment.
+    """
+    site = Window.partitionBy("geohash")
+    weight = F.expr("weekends * (days - weekends) / days")
+    offset = F.try_divide(
+        F.sum(weight * F.expr("at_weekends - on_weekdays")).over(site), F.sum(weight).over(site)
+    )
+    return (
+        days.groupBy("geohash", "segment")
+        .agg(
+            F.expr("min(day_no) AS first"),
+            F.expr("max(day_no) AS last"),
+            F.expr("count(*) AS days"),
+            F.expr("count_if(weekend) AS weekends"),
+            F.expr("avg(level) AS level"),
+            F.expr("avg(level) FILTER (WHERE weekend) AS at_weekends"),
+            F.expr("avg(level) FILTER (WHERE NOT weekend) AS on_weekdays"),
+        )
+        .withColumn("offset", offset)
+        .withColumn("level", F.expr("level - coalesce(offset, 0) * weekends / days"))
+    )
+
+
 def _lasting_steps(segments: DataFrame, min_step: float) -> DataFrame:
     """The segments that leave the `old` one before them for good, for a level not seen before."""
 
@@ -100,33 +121,47 @@ def _segments(days: DataFrame, rule: ShiftRule) -> DataFrame:
 
 
 def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
-    """Add `cut`, the day from which a segment's level differs most clearly, if the rule is met."""
+    """Add `cut`, the day from which a segment's level differs most clearly, if the rule is met.
+
+    Each day is tried as the start of a step, by a least-squares fit in which weekdays and weekends
+    have a level of their own. Running sums give all these fits in one pass.
+    """
     segment = Window.partitionBy("geohash", "segment")
     before = segment.orderBy("day_no").rowsBetween(Window.unboundedPreceding, -1)
+    day_types = (F.col("weekend"), ~F.col("weekend"))
+
+    def mean_level(of_type: Column) -> Column:
+        return F.when(of_type, F.avg(F.when(of_type, F.col("level"))).over(segment))
+
+    def evidence(of_type: Column) -> Column:
+        old, total = F.count_if(of_type).over(before), F.count_if(of_type).over(segment)
+        return old * (total - old) / F.greatest(total, F.lit(1))
+
     # Half the step is enough here, since the parts may still hold other steps that blur this one.
     meets_rule = F.expr(
-        f"least(n_old, n_new) >= {rule.min_days} AND score >= {rule.min_score}"
-        f" AND least(last_old - first, last - day_no) + 1 >= {rule.min_span_days}"
+        f"least(n_old, n - n_old) >= {rule.min_days} AND score >= {rule.min_score}"
+        f" AND least(middle - first, last - middle) + 0.5D >= {rule.min_span_days}"
         f" AND abs(step) >= {math.log(rule.min_ratio) / 2}"
     )
     best_day = F.max_by("day_no", F.when(meets_rule, F.col("score"))).over(segment)
     return (
-        days.select(
-            "*",
-            F.count("*").over(before).alias("n_old"),
-            F.sum("level").over(before).alias("sum_old"),
-            F.max("day_no").over(before).alias("last_old"),
-            F.count("*").over(segment).alias("n"),
-            F.sum("level").over(segment).alias("total"),
-            F.var_pop("level").over(segment).alias("variance"),
-            F.min("day_no").over(segment).alias("first"),
-            F.max("day_no").over(segment).alias("last"),
+        days.withColumn("deviation", F.col("level") - F.coalesce(*map(mean_level, day_types)))
+        .withColumns(
+            {
+                "n": F.count("*").over(segment),
+                "n_old": F.count("*").over(before),
+                "sum_old": F.sum("deviation").over(before),
+                "evidence": evidence(day_types[0]) + evidence(day_types[1]),
+                "variance": F.var_pop("deviation").over(segment),
+                "first": F.min("day_no").over(segment),
+                "middle": (F.max("day_no").over(before) + F.col("day_no")) / 2,
+                "last": F.max("day_no").over(segment),
+            }
         )
         .selectExpr(
             "*",
-            "n - n_old AS n_new",
-            "(total - sum_old) / n_new - try_divide(sum_old, n_old) AS step",
-            "step * step * n_old * n_new / n AS explained",
+            "try_divide(-sum_old, evidence) AS step",
+            "step * step * evidence AS explained",
             f"sqrt(explained / greatest(variance - explained / n, {_MIN_NOISE**2}D)) AS score",
         )
         .select(*days.columns, best_day.alias("cut"))

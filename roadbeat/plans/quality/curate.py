@@ -40,9 +40,10 @@ def curate(readings: DataFrame, table_dir: str) -> DataFrame:
 
     `input_rows` = `kept_rows` + `repeated_rows` + `rejected_rows`; `repaired_rows` are kept ones.
     """
+    rows = sinks.gathered(with_month(curated(readings)), MONTH)
     table, inputs = concurrently(
         readings.sparkSession,
-        lambda: sinks.overwrite(with_month(curated(readings)), table_dir, MONTH),
+        lambda: sinks.overwrite(rows, table_dir, MONTH),
         lambda: materialize(with_month(readings).groupBy(MONTH).count()),
     )
     return (

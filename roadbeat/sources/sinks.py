@@ -1,11 +1,20 @@
-"""Table writers. Each returns the stored table, so that results come from what was written."""
+"""Table writers. They return the stored table, so that results come from what was written.
+
+A task writes one file for each partition that it has rows of. Rows for a partitioned table should
+therefore go through `gathered` or `gathered_if_scattered` first.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from roadbeat.sources.tables import read_parquet
 
+# A table may have a few files per partition, and one more for each million rows.
+_FILES_PER_PARTITION = 4
+_ROWS_PER_FILE = 1_000_000
+
 
 def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together, so that they are written as files of a sensible size.
@@ -15,11 +24,20 @@ def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
     return frame.hint("rebalance", partition_by)
 
 
-def _table_writer(frame: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    if partition_by is None:
-        return frame.write.mode("overwrite")
-    writer = gathered(frame, partition_by).write.partitionBy(partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+def gathered_if_scattered(stored: DataFrame, partition_by: str) -> DataFrame:
+    """Like `gathered`, for rows read from a table, but only if they would make too many files.
+
+    Readings mostly lie in order of time. A look at one column then saves shuffling all of them.
+    """
+    files, partitions, rows = (
+        stored.select(F.spark_partition_id().alias("task"), partition_by)
+        .groupBy("task", partition_by)
+        .count()
+        .agg(F.count("*"), F.count_distinct(F.struct(partition_by)), F.sum("count"))
+        .first()
+    )
+    allowed = _FILES_PER_PARTITION * partitions + (rows or 0) / _ROWS_PER_FILE
+    return stored if files <= allowed else gathered(stored, partition_by)
 
 
 def append(frame: DataFrame, path: str) -> DataFrame:
@@ -28,20 +46,24 @@ def append(frame: DataFrame, path: str) -> DataFrame:
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def overwrite(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def overwrite(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a whole Parquet folder; no partition of an earlier run is left."""
-    _table_writer(frame, partition_by).parquet(path)
+    _replacing(frame, "static", *partition_by).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str, gather: bool = True) -> None:
+def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that `frame` has rows for and leave all others untouched.
 
     Spark swaps the new files in only after every task has succeeded, so `frame` may be derived
-    from the table itself. Without `gather`, each partition's rows should lie together already.
+    from the table itself.
     """
-    writer = (gathered(frame, partition_by) if gather else frame).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _replacing(frame, "dynamic", partition_by).parquet(path)
+
+
+def _replacing(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 @dataclass(frozen=True)
@@ -50,9 +72,9 @@ class FolderWarehouse:
 
     root: str
 
-    def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the table called `name` and return it."""
-        return overwrite(frame, f"{self.root}/{name}", partition_by)
+        return overwrite(frame, f"{self.root}/{name}", *partition_by)
 
 
 @dataclass(frozen=True)
@@ -62,10 +84,10 @@ class CatalogWarehouse:
     database: str
     table_format: str = "parquet"
 
-    def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the table called `name` and return it."""
         table = f"{self.database}.reports_{name}"
-        _table_writer(frame, partition_by).format(self.table_format).saveAsTable(table)
+        _replacing(frame, "static", *partition_by).format(self.table_format).saveAsTable(table)
         return frame.sparkSession.table(table)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.month_tables import MONTH, months_touched_by
-from roadbeat.sources.sinks import overwrite, replace_partitions
+from roadbeat.sources.sinks import gathered, overwrite, replace_partitions
 from roadbeat.sources.tables import open_table, read_parquet
 from roadbeat.streaming.runner import Target
 
@@ -65,5 +65,5 @@ def merge_into_months(
         stored = open_table(spark, target.table_dir, changes.schema)
         overwrite(stored if stored.isEmpty() else months_touched_by(stored, changes), copy_dir)
         checkpoints.touch(mark)
-    before = read_parquet(spark, copy_dir, changes.schema)
-    replace_partitions(combine(before.unionByName(changes)), target.table_dir, MONTH)
+    merged = combine(read_parquet(spark, copy_dir, changes.schema).unionByName(changes))
+    replace_partitions(gathered(merged, MONTH), target.table_dir, MONTH)

@@ -99,6 +99,16 @@ def test_equal_profiles_share_a_cluster(spark):
     assert len({row.cluster_id for row in profiles.profile_clusters(same).collect()}) == 1
 
 
+def test_fewer_distinct_profiles_than_clusters(spark):
+    shapes = {"a": 0, "b": 5, "c": 5, "d": 9}
+    rows = [(name, [float(hour == peak) for hour in range(24)]) for name, peak in shapes.items()]
+    few = spark.createDataFrame(rows, "geohash string, profile array<double>")
+    found = {row.geohash: row for row in profiles.profile_clusters(few).collect()}
+    assert len({row.cluster_id for row in found.values()}) == 3
+    assert found["b"].cluster_id == found["c"].cluster_id
+    assert all(row.distance == 0 for row in found.values())
+
+
 def test_volume_forecast(spark, data_dir, small_dir):
     found = forecasts.forecast_site_volume(spark, data_dir).toArrow()
     means = f"SELECT geohash, avg(actual) AS mean FROM ({HOURLY_VEHICLES})"
@@ -208,6 +218,19 @@ def test_only_lasting_shifts_of_single_sites_are_found(spark):
     ]
 
 
+def test_a_shift_between_two_yearly_spells_is_measured_in_full(spark):
+    # The first spell is mostly weekend and the second mostly not, so habit and shift get mixed up.
+    spells = {datetime(2020, 6, 5): (4, 200), datetime(2021, 6, 7): (6, 100)}
+    rows = [
+        reading("a", time, number_of_vehicles=vehicles // (4 if time.weekday() > 4 else 1))
+        for start, (days, vehicles) in spells.items()
+        for time in (start + hour * HOUR for hour in range(24 * days))
+    ]
+    assert shifts.traffic_shifts(frame(spark, "readings", rows)).collect() == [
+        ("a", date(2021, 6, 7), date(2020, 6, 8), pytest.approx(0.5, rel=0.01), 4, 6)
+    ]
+
+
 def test_shifts_are_rare_on_ordinary_and_awkward_tables(spark, data_dir):
     found = shifts.detect_traffic_shifts(spark, data_dir).collect()
     assert len(Counter(row.geohash for row in found)) <= 20

@@ -20,6 +20,7 @@ from roadbeat.plans.loading.strict import load_strictly
 from roadbeat.plans.quality.repair import with_ordered_speeds
 from roadbeat.plans.quality.validate import separate_readings, standard_rules
 from roadbeat.schema import SOURCE_FIELDS
+from roadbeat.sources import sinks
 from roadbeat.sources.landing import land_lines
 from roadbeat.sources.monthly_files import MonthlyFiles
 from roadbeat.sources.scratch import materialize
@@ -134,6 +135,15 @@ def test_detail_keeps_no_old_month_and_reads_one_alone(spark, awkward_dir, tiny_
     assert table.where(table.month_start == date.fromisoformat(kept.name[-10:])).count() > 0
 
 
+@pytest.mark.parametrize("part, shuffled", [("id DIV 600", False), ("id % 4", True)])
+def test_only_scattered_partitions_are_shuffled_together(spark, tmp_path, part, shuffled):
+    rows = spark.range(2400, numPartitions=8).selectExpr("id", f"{part} AS part")
+    arranged = sinks.gathered_if_scattered(rows, "part")
+    assert (arranged is not rows) == shuffled
+    assert sinks.overwrite(arranged, str(tmp_path), "part").count() == 2400
+    assert len(data_files(tmp_path)) <= 8
+
+
 def test_enrich_logs_its_input(spark, tiny_dir, caplog):
     with caplog.at_level(logging.INFO, "roadbeat"):
         enrich_readings(spark, tiny_dir)
