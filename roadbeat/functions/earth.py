@@ -8,7 +8,7 @@ EARTH_RADIUS_M = 6_371_000.0
 
 def is_on_globe(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """Whether a position lies within the ranges of latitude and longitude; NaN does not."""
-    return F.expr(f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180")
+    return F.col(latitude).between(-90.0, 90.0) & F.col(longitude).between(-180.0, 180.0)
 
 
 def has_fix() -> Column:
@@ -18,32 +18,34 @@ def has_fix() -> Column:
 
 def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The distance in metres between two positions, by the haversine formula."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1D)))")
+
+    def haversine(a: str, b: str) -> Column:
+        return F.sin(F.radians(F.col(b) - F.col(a)) / 2) ** 2
+
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    central = haversine(lat_a, lat_b) + narrowing * haversine(lon_a, lon_b)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(central, F.lit(1.0))))
 
 
 def cartesian_m(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """`x`, `y` and `z` in metres from the earth's centre, which have no poles and no date line."""
-    parallel = f"{EARTH_RADIUS_M}D * cos(radians({latitude}))"
+    parallel = EARTH_RADIUS_M * F.cos(F.radians(latitude))
     return {
-        "x": F.expr(f"{parallel} * cos(radians({longitude}))"),
-        "y": F.expr(f"{parallel} * sin(radians({longitude}))"),
-        "z": F.expr(f"{EARTH_RADIUS_M}D * sin(radians({latitude}))"),
+        "x": parallel * F.cos(F.radians(longitude)),
+        "y": parallel * F.sin(F.radians(longitude)),
+        "z": EARTH_RADIUS_M * F.sin(F.radians(latitude)),
     }
 
 
 def coordinates_text(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """The `latitude,longitude` label that map dashboards take; null if either part is null."""
-    return F.expr(f"{_decimal_text(latitude)} || ',' || {_decimal_text(longitude)}")
+    return F.concat(_decimal_text(F.col(latitude)), F.lit(","), _decimal_text(F.col(longitude)))
 
 
-def _decimal_text(degrees: str) -> str:
+def _decimal_text(degrees: Column) -> Column:
     # Near the equator and the prime meridian a cast gives `1.5E-4`, which maps do not understand.
-    text = f"CAST({degrees} AS STRING)"
-    zeros = f"repeat('0', INT(substring_index({text}, 'E-', -1)) - 1)"
-    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
-    plain = f"IF({degrees} < 0, '-0.', '0.') || {zeros} || {digits}"
-    return f"IF(contains({text}, 'E-'), {plain}, {text})"
+    text = degrees.cast("string")
+    start = F.when(degrees < 0, "-0.").otherwise("0.")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).cast("int") - 1)
+    digits = F.regexp_replace(text, r"0*E-[0-9]+|[-.]", "")
+    return F.when(text.contains("E-"), F.concat(start, zeros, digits)).otherwise(text)

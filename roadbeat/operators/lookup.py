@@ -9,13 +9,13 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from roadbeat.session import broadcast_limit
 from roadbeat.sources.scratch import materialize
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 30_000
 
 # Bounds the broadcast list of hot keys to a few megabytes. A key beyond it holds less than one
 # row in 100,000, and is joined like any other.
 MAX_HOT_KEYS = 100_000
 
-_SAMPLES_PER_SHARD = 100
+_SAMPLES_PER_SHARD = 30
 _SHARDS_PER_PARTITION = 16
 
 

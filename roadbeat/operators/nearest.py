@@ -1,5 +1,6 @@
 """Exact nearest-point search on the globe within a radius."""
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import product
 
@@ -36,32 +37,31 @@ def nearest_within(
     """
     edge = 2 * (radius_m + _TOLERANCE_M)
     probes = _probes(origins, key, edge)
-    points = materialize(
-        points.groupBy("latitude", "longitude")
-        .agg(F.min("point_id").alias("point_id"))
-        .withColumns(cartesian_m())
-        .withColumn("cube", _cube(edge))
-    )
+    places = points.groupBy("latitude", "longitude").agg(F.min("point_id").alias("point_id"))
+    cubes = Lookup(places.withColumns(cartesian_m()).withColumn("cube", _cube(edge)), ["cube"])
 
-    def paired(probes: DataFrame, points: DataFrame) -> DataFrame:
-        return Lookup(points, ["cube"]).join(probes, rows_per_shard=points_per_cube)
+    def paired(probes: DataFrame, cubes: Lookup) -> DataFrame:
+        if cubes.is_small:
+            # A probe meets many points, so even a small table of them is spread over all cores.
+            probes = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, key)
+        return cubes.join(probes, rows_per_shard=points_per_cube)
 
     pairs = []
     while edge > _TOLERANCE_M:
-        dense = Lookup(_dense_cubes(points, probes, points_per_cube), ["cube"])
+        dense = Lookup(_dense_cubes(cubes.table, probes, points_per_cube), ["cube"])
         if not dense.row_count:
             break
-        pairs.append(paired(probes, dense.join(points, "left_anti")))
+        pairs.append(paired(probes, Lookup(dense.join(cubes.table, "left_anti"), ["cube"])))
         edge /= _SPLIT
-        parts = materialize(dense.join(points).withColumn("part", _cube(edge)))
+        parts = materialize(dense.join(cubes.table).withColumn("part", _cube(edge)))
         probes = materialize(_follow_promising_parts(probes, parts, key, radius_m))
-        points = parts.drop("cube").withColumnRenamed("part", "cube")
-    pairs.append(paired(probes, points))
+        cubes = Lookup(parts.drop("cube").withColumnRenamed("part", "cube"), ["cube"])
+    pairs.append(paired(probes, cubes))
 
     distance = great_circle_m("from_latitude", "from_longitude", "latitude", "longitude")
     return (
         reduce(DataFrame.unionByName, pairs)
-        .where(_length("{0} - from_{0}") <= radius_m + _TOLERANCE_M)
+        .where(_length(_offsets()) <= radius_m + _TOLERANCE_M)
         .groupBy(key)
         .agg(F.min(F.struct(distance.alias("distance_m"), "point_id")).alias("best"))
         .select(key, "best.point_id", "best.distance_m")
@@ -71,7 +71,7 @@ def nearest_within(
 
 def _cube(edge: float) -> Column:
     # Two cubes with the same hash would merely be searched together.
-    return F.expr(f"xxhash64({', '.join(f'floor({axis} / {edge}D)' for axis in _AXES)})")
+    return F.xxhash64(*(F.floor(F.col(axis) / edge) for axis in _AXES))
 
 
 def _dense_cubes(points: DataFrame, probes: DataFrame, points_per_cube: int) -> DataFrame:
@@ -86,20 +86,23 @@ def _dense_cubes(points: DataFrame, probes: DataFrame, points_per_cube: int) ->
     )
 
 
-def _length(component: str) -> Column:
-    """The length of the vector whose components are the template filled in with each axis."""
-    parts = [component.format(axis) for axis in _AXES]
-    return F.expr(f"sqrt({' + '.join(f'({part}) * ({part})' for part in parts)})")
+def _offsets(prefix: str = "") -> list[Column]:
+    """Along each axis, how far the column `PREFIXaxis` lies from the origin."""
+    return [F.col(f"{prefix}{axis}") - F.col(f"from_{axis}") for axis in _AXES]
+
+
+def _length(components: Iterable[Column]) -> Column:
+    return F.sqrt(sum(component * component for component in components))
 
 
 def _probes(origins: DataFrame, key: str, edge: float) -> DataFrame:
     """One row per origin and cube that its search circle can reach into."""
-    sides = [[f"floor({axis} / {edge}D - 0.5D) + {step}" for step in (0, 1)] for axis in _AXES]
-    cubes = ", ".join(f"xxhash64({', '.join(corner)})" for corner in product(*sides))
-    return origins.withColumns(cartesian_m()).selectExpr(
+    lowest = [F.floor(F.col(axis) / edge - 0.5) for axis in _AXES]
+    cubes = [F.xxhash64(*cube) for cube in product(*((index, index + 1) for index in lowest))]
+    return origins.withColumns(cartesian_m()).select(
         key,
-        *(f"{name} AS from_{name}" for name in ("latitude", "longitude", *_AXES)),
-        f"explode(array({cubes})) AS cube",
+        *(F.col(name).alias(f"from_{name}") for name in ("latitude", "longitude", *_AXES)),
+        F.explode(F.array(*cubes)).alias("cube"),
     )
 
 
@@ -110,8 +113,9 @@ def _follow_promising_parts(
     boxes = parts.groupBy("cube", "part").agg(
         *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
     )
-    nearest_side = _length("greatest(min_{0} - from_{0}, from_{0} - max_{0}, 0)")
-    farthest_corner = _length("greatest(max_{0} - from_{0}, from_{0} - min_{0})")
+    sides = list(zip(_offsets("min_"), _offsets("max_"), strict=True))
+    nearest_side = _length(F.greatest(low, -high, F.lit(0.0)) for low, high in sides)
+    farthest_corner = _length(F.greatest(-low, high) for low, high in sides)
     bound = F.least(F.min(farthest_corner).over(Window.partitionBy(key)), F.lit(radius_m))
     return (
         Lookup(boxes, ["cube"])

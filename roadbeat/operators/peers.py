@@ -30,7 +30,9 @@ def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> D
     so the others stay out of the search and get their exact peers directly.
     """
     items = materialize(items)
-    searched = materialize(_first_rows(items, ["vector"], ["id"], count + 1).drop("place"))
+    searched = _first_rows(items, ["vector"], ["id"], count + 1)
+    # All start in one bucket. Were its number not stored, Spark would fold it out of the joins.
+    searched = materialize(searched.selectExpr("id", "vector", "0L AS bucket"))
     candidates = _candidates(searched, count, leaf_size).where("id != peer")
     distances = (
         candidates.repartition("id").groupBy("id", "peer").agg(F.min("distance").alias("distance"))
@@ -59,10 +61,9 @@ def _first_rows(frame: DataFrame, keys: list[str], order: list, count: int) -> D
     return frame.withColumn("place", place).where(f"place <= {count}")
 
 
-def _candidates(items: DataFrame, count: int, leaf_size: int) -> DataFrame:
+def _candidates(work: DataFrame, count: int, leaf_size: int) -> DataFrame:
     """Possible peers: the nearest within each final bucket, and the pivots met on the way there."""
     leaves, found = [], []
-    work = items.withColumn("bucket", F.lit(0).cast("bigint"))
     for overlap in chain(OVERLAP, repeat(1)):
         pivots = Lookup(_pivots(work, leaf_size, count), ["bucket"])
         if not pivots.row_count:

@@ -17,26 +17,27 @@ _MAX_GRID_CELLS = 100_000
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> Column:
-    """The least-squares prediction of `target` from whichever `features` a row has.
+    """The least-squares prediction of the expression `target` from whichever `features` a row has.
 
     Each subset of the features gets its own fit, on all rows where that subset is not null.
     """
-    terms = ["1D", *(f"coalesce(DOUBLE({name}), 0)" for name in features), f"({target})"]
-    present = " + ".join(f"nvl2({name}, {1 << bit}, 0)" for bit, name in enumerate(features))
-    sums = ", ".join(f"sum({a} * {b})" for a, b in product(terms, terms))
-    moments = rows.groupBy(F.expr(present)).agg(F.expr(f"array({sums})")).collect()
-
-    fits = []
-    for subset in range(1 << len(features)):
-        gram = np.zeros((len(terms), len(terms)))
-        for found, values in sorted(moments):
+    terms = [F.lit(1.0), *(F.expr(f"coalesce(DOUBLE({name}), 0)") for name in features)]
+    # A subset is numbered by one bit per feature.
+    present = F.expr(" + ".join(f"nvl2({name}, {2**bit}, 0)" for bit, name in enumerate(features)))
+    sums = [F.sum(a * b) for a, b in product(terms, [*terms, F.expr(target)])]
+    moments = sorted(rows.groupBy(present).agg(F.array(*sums)).collect())
+
+    def prediction(subset: int) -> Column:
+        gram = np.zeros((len(terms), len(terms) + 1))
+        for found, values in moments:
             if found & subset == subset:
                 gram += np.reshape(values, gram.shape)
         used = [0, *(bit + 1 for bit in range(len(features)) if subset >> bit & 1)]
         normal = gram[np.ix_(used, used)] + _RIDGE * np.eye(len(used))
         weights = np.linalg.lstsq(normal, gram[used, -1])[0]
-        fits.append(f"WHEN {subset} THEN {_weighted_sum(weights, [terms[i] for i in used])}")
-    return F.expr(f"CASE {present} {' '.join(fits)} END")
+        return F.when(present == subset, _weighted_sum(weights, [terms[index] for index in used]))
+
+    return F.coalesce(*map(prediction, range(2 ** len(features))))
 
 
 def fit_logistic(
@@ -49,14 +50,13 @@ def fit_logistic(
     """
     if (2 * limit / step + 1) ** len(features) > _MAX_GRID_CELLS:
         raise ValueError("the feature grid is too fine; use a larger step or fewer features")
-    clamped = [f"greatest(-{limit}D, least({limit}D, {name}))" for name in features]
-    cells = rows.groupBy(*(F.expr(f"rint({value} / {step}D)") for value in clamped)).agg(
-        F.count("*"), F.count_if(label)
-    )
-    grid = np.array(sorted(cells.collect()), dtype=float).reshape(-1, len(features) + 2)
+    clamped = [F.greatest(F.lit(-limit), F.least(F.lit(limit), name)) for name in features]
+    cells = rows.groupBy(*(F.rint(value / step) for value in clamped))
+    counts = sorted(cells.agg(F.count("*"), F.count_if(label)).collect())
+    grid = np.array(counts, dtype=float).reshape(-1, len(features) + 2)
     inputs = np.column_stack([np.ones(len(grid)), grid[:, :-2] * step])
     weights = _maximise_likelihood(inputs, grid[:, -2], grid[:, -1])
-    return F.expr(f"1 / (1 + exp(-({_weighted_sum(weights, ['1D', *clamped])})))")
+    return 1 / (1 + F.exp(-_weighted_sum(weights, [F.lit(1.0), *clamped])))
 
 
 def _maximise_likelihood(inputs: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
@@ -74,5 +74,5 @@ def _maximise_likelihood(inputs: np.ndarray, trials: np.ndarray, hits: np.ndarra
     return weights
 
 
-def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> str:
-    return " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), terms))
+def _weighted_sum(weights: np.ndarray, terms: Sequence[Column]) -> Column:
+    return sum(weight * term for weight, term in zip(weights.tolist(), terms, strict=True))

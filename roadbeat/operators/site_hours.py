@@ -17,9 +17,13 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return readings.where("geohash IS NOT NULL AND date_time IS NOT NULL")
 
 
-def speed_days(readings: DataFrame) -> DataFrame:
-    """Each site's days, with the hourly means of its positive average speeds."""
-    return _site_days(readings.where("average_speed > 0"), "average_speed")
+def speed_days(readings: DataFrame, ahead: int = 0) -> DataFrame:
+    """Each site's days, with the hourly means of its positive average speeds.
+
+    `hours` runs `ahead` hours past midnight, so that a day can be worked on without the next one.
+    A silent day then has a row too if any of those hours was reported.
+    """
+    return _site_days(readings.where("average_speed > 0"), "average_speed", ahead)
 
 
 def vehicle_days(readings: DataFrame) -> DataFrame:
@@ -27,20 +31,6 @@ def vehicle_days(readings: DataFrame) -> DataFrame:
     return _site_days(readings.where("number_of_vehicles >= 0"), "number_of_vehicles")
 
 
-def with_next_hours(days: DataFrame, count: int) -> DataFrame:
-    """Let `hours` run `count` hours past midnight wherever the site reported on the next day.
-
-    A silent day before a reported one gets a row too, which holds only these hours.
-    """
-    if count > 24:
-        raise ValueError("a day can look ahead by at most 24 hours")
-    early = days.selectExpr("geohash", "day_no - 1 AS day_no", f"slice(hours, 1, {count}) AS early")
-    own = F.coalesce("hours", F.array_repeat(F.lit(None), 24))
-    return days.join(early, ["geohash", "day_no"], "full").select(
-        "geohash", "day_no", F.concat(own, F.coalesce("early", F.array())).alias("hours")
-    )
-
-
 def each_hour(days: DataFrame, name: str) -> DataFrame:
     """Repeat each day for its reported hours, adding `hour`, `hour_no` and the mean as `name`."""
     return (
@@ -50,11 +40,16 @@ def each_hour(days: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _site_days(readings: DataFrame, measure: str) -> DataFrame:
-    means = [F.expr(f"avg({measure}) FILTER (WHERE hour = {hour})") for hour in range(24)]
-    return (
-        dated_readings(readings)
-        .select("geohash", day_number().alias("day_no"), *calendar("hour"), measure)
-        .groupBy("geohash", "day_no")
-        .agg(F.array(*means).alias("hours"))
+def _site_days(readings: DataFrame, measure: str, ahead: int = 0) -> DataFrame:
+    if not 0 <= ahead <= 24:
+        raise ValueError("a day can look ahead by at most 24 hours")
+    rows = dated_readings(readings).select(
+        "geohash", measure, day_number().alias("day_no"), *calendar("hour")
     )
+    if ahead:
+        days_back = F.expr(f"explode(IF(hour < {ahead}, array(0, 1), array(0)))")
+        rows = rows.withColumn("back", days_back).withColumns(
+            {"day_no": F.expr("day_no - back"), "hour": F.expr("hour + 24 * back")}
+        )
+    means = [F.expr(f"avg({measure}) FILTER (WHERE hour = {hour})") for hour in range(24 + ahead)]
+    return rows.groupBy("geohash", "day_no").agg(F.array(*means).alias("hours"))

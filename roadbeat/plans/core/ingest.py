@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import calendar
 from roadbeat.schema import CALENDAR, PRE_PROCESSED, YEARS, schema_of
 from roadbeat.sources import sinks
+from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.landing import land_lines
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles, read_monthly_files
 from roadbeat.sources.scratch import output_dir
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 FILES_PER_STEP = 500
 
 _LEDGER = "file_name string, step bigint"
+_LEDGER_DIR = "_loaded/files"
 
 
 def pre_process(rows: DataFrame, *extra: str) -> DataFrame:
@@ -35,6 +37,8 @@ def append_files(
 
     Nothing records what was loaded, so a second call doubles the rows. `TrackedLoad` does not.
     """
+    if FileSystem(spark, table_dir).exists(f"{table_dir}/{_LEDGER_DIR}"):
+        raise ValueError(f"{table_dir} belongs to a tracked load")
     paths = list(chain.from_iterable(files.landed_in(spark, landing_dir).values()))
     if paths:
         sinks.append(pre_process(read_monthly_files(spark.read, paths)), table_dir)
@@ -52,9 +56,12 @@ class TrackedLoad:
     def __init__(
         self, spark: SparkSession, landing_dir: str, table_dir: str, files: MonthlyFiles = ALL_FILES
     ):
+        entries = FileSystem(spark, table_dir).list_names(table_dir)
+        if not all(entry.startswith("step=") for entry in entries):
+            raise ValueError(f"{table_dir} holds files that no tracked load wrote")
         self._spark = spark
         self._table_dir = table_dir
-        self._ledger_dir = f"{table_dir}/_loaded/files"
+        self._ledger_dir = f"{table_dir}/{_LEDGER_DIR}"
         self._landed = files.landed_in(spark, landing_dir)
         # One entry per file, and the names allow at most a hundred files a month.
         self._step_of = dict(open_table(spark, self._ledger_dir, _LEDGER).collect())
@@ -124,7 +131,7 @@ def resume_stopped_ingest(
     The first attempt finishes one step, and stops between writing the next and recording it. The
     second attempt knows nothing but what is on disk, and must end with every row stored once.
     """
-    out = output_dir(spark, out_dir)
+    out = f"{output_dir(spark, out_dir)}/rehearsal"
     landing_dir, table_dir = f"{out}/landing", f"{out}/pre-processed"
     land_lines(read_table(spark, data_dir, "csv_lines"), landing_dir)
 

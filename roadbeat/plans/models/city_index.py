@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import month_number, slot_of
+from roadbeat.functions.clock import is_weekend, month_number, slot_of
 from roadbeat.functions.measures import FAULT_CODE
 from roadbeat.operators.site_hours import each_hour, vehicle_days
 from roadbeat.plans.models.habits import slot_means, usual_by_slot
@@ -30,16 +30,19 @@ def counted_days(readings: DataFrame) -> DataFrame:
 
 
 def daily_levels(days: DataFrame) -> DataFrame:
-    """Per `geohash` and `day_no`, the `level` of traffic against the habit for the hours seen."""
-    # With each site's days in one place, nothing below needs another shuffle.
-    days = days.repartition("geohash")
-    hours = each_hour(days, "vehicles").withColumn("slot", slot_of())
-    habits = usual_by_slot(slot_means(hours, F.ln("vehicles")), prior_rows=0.01)
-    level = F.ln("vehicles") - F.get("usual", slot_of())
+    """Per `geohash` and `day_no`, the `level` of traffic against the habit for the hours seen.
+
+    The habit is the site's mean for that hour, taken apart for weekdays and the `weekend`.
+    """
+    alike = Window.partitionBy("geohash", "weekend")
+    levels = [F.expr(f"ln(hours[{hour}])") for hour in range(24)]
+    deviations = F.array(*(level - F.avg(level).over(alike) for level in levels))
     return (
-        each_hour(days.join(habits, "geohash"), "vehicles")
-        .groupBy("geohash", "day_no")
-        .agg(F.avg(level).alias("level"), F.count("*").alias("seen"))
+        days.withColumn("weekend", is_weekend("date_from_unix_date(day_no)"))
+        .withColumn("deviations", deviations)
+        .withColumn("deviation", F.explode_outer("deviations"))
+        .groupBy("geohash", "weekend", "day_no")
+        .agg(F.avg("deviation").alias("level"), F.count("deviation").alias("seen"))
         .where(F.col("seen") >= MIN_HOURS_PER_DAY)
         .drop("seen")
     )

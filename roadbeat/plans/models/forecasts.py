@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import first_hour_of, hour_start, slot_of, year_start
 from roadbeat.functions.measures import SLOW_SPEED
 from roadbeat.operators.regression import fit_logistic
-from roadbeat.operators.site_hours import each_hour, speed_days, vehicle_days, with_next_hours
+from roadbeat.operators.site_hours import each_hour, speed_days, vehicle_days
 from roadbeat.plans.models.habits import slot_means, usual_by_slot
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
@@ -60,7 +60,7 @@ def congestion_forecast(
         )
 
     is_history = F.col("date_time") < year_start(first_year)
-    history = materialize(with_next_hours(speed_days(readings.where(is_history)), 1))
+    history = speed_days(readings.where(is_history), ahead=1)
     levels = slot_means(examples(history.repartition("geohash")), F.col("level"))
     habits = materialize(usual_by_slot(levels))
     features = {
@@ -72,7 +72,7 @@ def congestion_forecast(
         return examples(days.join(habits, "geohash", "left")).withColumns(features)
 
     chance = fit_logistic(with_features(history), list(features), "slow_next", step=0.05, limit=3)
-    return with_features(with_next_hours(speed_days(readings.where(~is_history)), 1)).select(
+    return with_features(speed_days(readings.where(~is_history), ahead=1)).select(
         "geohash", hour_start().alias("hour_start"), "slow_next", chance.alias("probability")
     )
 

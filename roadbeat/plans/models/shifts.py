@@ -10,7 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadbeat.functions.clock import is_weekend
 from roadbeat.plans.models.city_index import city_levels, counted_days, daily_levels
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
@@ -45,9 +44,8 @@ def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFr
     # One row per day of the calendar.
     city = F.broadcast(city_levels(levels))
     own_level = F.expr("level - city_level AS level")
-    weekend = is_weekend("date_from_unix_date(day_no)").alias("weekend")
-    days = levels.join(city, "day_no").select("geohash", "day_no", weekend, own_level)
-    segments = _segment_levels(_segments(days, rule))
+    days = levels.join(city, "day_no").select("geohash", "day_no", "weekend", own_level)
+    segments = _without_blips(_segment_levels(_segments(days, rule)), rule.min_span_days)
     return _lasting_steps(segments, math.log(rule.min_ratio)).selectExpr(
         "geohash",
         "date_from_unix_date(first) AS shift_date",
@@ -85,6 +83,15 @@ def _segment_levels(days: DataFrame) -> DataFrame:
     )
 
 
+def _without_blips(segments: DataFrame, min_span_days: int) -> DataFrame:
+    """The segments that last long enough, counting half of the silence on either side."""
+    in_time = Window.partitionBy("geohash").orderBy("first")
+    first, last = F.col("first"), F.col("last")
+    start = (first + F.coalesce(F.lag(last).over(in_time), first - 1)) / 2
+    end = (last + F.coalesce(F.lead(first).over(in_time), last + 1)) / 2
+    return segments.withColumn("span", end - start).where(F.col("span") >= min_span_days)
+
+
 def _lasting_steps(segments: DataFrame, min_step: float) -> DataFrame:
     """The segments that leave the `old` one before them for good, for a level not seen before."""
 
@@ -140,7 +147,6 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
     # Half the step is enough here, since the parts may still hold other steps that blur this one.
     meets_rule = F.expr(
         f"least(n_old, n - n_old) >= {rule.min_days} AND score >= {rule.min_score}"
-        f" AND least(middle - first, last - middle) + 0.5D >= {rule.min_span_days}"
         f" AND abs(step) >= {math.log(rule.min_ratio) / 2}"
     )
     best_day = F.max_by("day_no", F.when(meets_rule, F.col("score"))).over(segment)
@@ -153,9 +159,6 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
                 "sum_old": F.sum("deviation").over(before),
                 "evidence": evidence(day_types[0]) + evidence(day_types[1]),
                 "variance": F.var_pop("deviation").over(segment),
-                "first": F.min("day_no").over(segment),
-                "middle": (F.max("day_no").over(before) + F.col("day_no")) / 2,
-                "last": F.max("day_no").over(segment),
             }
         )
         .selectExpr(

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.geohash import is_cell, neighbour_pairs
-from roadbeat.operators.site_hours import each_hour, speed_days, with_next_hours
-from roadbeat.sources.scratch import materialize
+from roadbeat.operators.site_hours import each_hour, speed_days
 from roadbeat.sources.tables import read_table
 
 
@@ -16,11 +15,12 @@ def neighbour_correlations(readings: DataFrame, max_lag: int = 1, min_hours: int
     Whole days are joined, and only with neighbours that exist. They are unpacked into hours after
     the join and added up in the same task, so no pair of single hours is ever shuffled.
     """
-    days = materialize(with_next_hours(speed_days(readings.where(is_cell())), max_lag))
+    readings = readings.where(is_cell())
+    days = speed_days(readings, ahead=max_lag)
     theirs = days.selectExpr("geohash AS neighbour", "day_no", "hours AS their_hours")
     lags = range(max_lag + 1)
     return (
-        days.join(neighbour_pairs(days.select("geohash").distinct()), "geohash")
+        days.join(neighbour_pairs(readings.select("geohash").distinct()), "geohash")
         .join(theirs, ["neighbour", "day_no"])
         .transform(each_hour, "speed")
         .withColumns({f"after_{lag}": F.get("their_hours", F.col("hour") + lag) for lag in lags})

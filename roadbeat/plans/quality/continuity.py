@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar, day_of, hour_number, hour_start
 from roadbeat.operators.runs import as_hour_spans, long_gaps, long_runs
-from roadbeat.operators.site_hours import dated_readings, each_hour, speed_days, with_next_hours
+from roadbeat.operators.site_hours import dated_readings, each_hour, speed_days
 from roadbeat.schema import MEASURES, YEARS
 from roadbeat.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def filled_speeds(readings: DataFrame, max_missing: int = 3) -> DataFrame:
     # How far ahead the next reported hour lies; null if the hole is too long to be filled.
     step = F.coalesce(*(F.expr(f"nvl2(get(hours, hour + {step}), {step}, NULL)") for step in steps))
     return (
-        each_hour(with_next_hours(speed_days(readings), len(steps)), "speed")
+        each_hour(speed_days(readings, ahead=len(steps)), "speed")
         .withColumn("step", step)
         .withColumn("rise", F.expr("get(hours, hour + step) - speed"))
         .withColumn("ahead", F.expr("explode(sequence(0, coalesce(step, 1) - 1))"))

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task mostly holds rows of a few months, which it can then write without sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Many jobs share their first stages, which then need not be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

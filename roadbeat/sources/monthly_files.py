@@ -98,7 +98,7 @@ ALL_FILES = MonthlyFiles()
 def read_monthly_files(
     reader: DataFrameReader | DataStreamReader, paths: list[str] | str
 ) -> DataFrame:
-    """Read a list of files, or all that match a glob, in one scan: as a batch or as a stream.
+    """Read a list of files, or a folder of them, in one scan: as a batch or as a stream.
 
     Fields are typed by position and an unreadable field becomes null, so every non-blank line
     gives a row, even a header. Columns come in lower case, followed by `source_file`.

@@ -65,9 +65,9 @@ def lines(file_name: str, *texts: str) -> list[dict]:
     ]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A small city in which everything that may go wrong does."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     road = [cell_at(18_300 + step, 20_030 + step // 2) for step in range(12)]
     far = [cell_at(0, 9_000), cell_at(32_767, 9_000), cell_at(5, 32_767), cell_at(6, 32_767)]
     damaged = [None, "", "GEOHASH", road[0].upper(), f" {road[1]} ", road[2][:5], f"{road[3]}\n"]

@@ -18,7 +18,7 @@ from roadbeat.operators.nearest import nearest_within
 from roadbeat.operators.regression import fit_linear, fit_logistic
 from roadbeat.operators.runs import long_gaps, long_runs
 from roadbeat.operators.sampling import sample_per_stratum
-from roadbeat.operators.site_hours import each_hour, speed_days, with_next_hours
+from roadbeat.operators.site_hours import each_hour, speed_days
 from roadbeat.operators.substring import substring_join
 from roadbeat.operators.timeline import as_of_join, dated_versions
 from tests.brute_force import cell_at, metres
@@ -233,10 +233,10 @@ def test_histogram_percentiles_equal_those_of_the_rows(spark, share):
 
 def test_a_silent_day_carries_the_first_hours_of_the_next(spark):
     rows = [reading("a", datetime(1970, 1, 1, 1), 9), reading("a", datetime(1970, 1, 1, 1, 5), 2)]
-    days = with_next_hours(speed_days(frame(spark, "readings", rows)), 2)
+    days = speed_days(frame(spark, "readings", rows), ahead=2)
     assert {row.day_no: row.hours for row in days.collect()} == {
         -1: [None] * 25 + [5.5],
-        0: [None, 5.5] + [None] * 22,
+        0: [None, 5.5] + [None] * 24,
     }
     assert tuples(each_hour(days, "speed").select("hour_no", "speed")) == {(1, 5.5): 1}
 

@@ -9,7 +9,7 @@ import pytest
 
 from roadbeat.plans.core import end_to_end
 from roadbeat.plans.core.enrich import enrich_readings
-from roadbeat.plans.core.ingest import TrackedLoad, ingest_monthly_files
+from roadbeat.plans.core.ingest import TrackedLoad, append_files, ingest_monthly_files
 from roadbeat.plans.core.publish import publish_detail_by_month, publish_reports
 from roadbeat.plans.core.sites import readings_and_sites
 from roadbeat.plans.corrections import refresh, reload, upsert
@@ -90,6 +90,16 @@ def test_a_restart_skips_finished_files_and_redoes_unrecorded_ones(spark, tmp_pa
     assert resumed.run() == [] and data_files(table) == complete
 
 
+def test_tracked_and_plain_loads_do_not_share_a_table(spark, tmp_path):
+    (tmp_path / "traffic_202101_00.csv").write_text(LINE)
+    append_files(spark, str(tmp_path), str(tmp_path / "plain"))
+    TrackedLoad(spark, str(tmp_path), str(tmp_path / "tracked")).run()
+    with pytest.raises(ValueError, match="no tracked load wrote"):
+        TrackedLoad(spark, str(tmp_path), str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="belongs to a tracked load"):
+        append_files(spark, str(tmp_path), str(tmp_path / "tracked"))
+
+
 def test_a_failed_step_ends_the_run_and_a_rerun_finishes_it(spark, tiny_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise InterruptedError
