@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Sequence
@@ -77,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     step.add_argument("job", choices=JOBS, metavar="job", help="see the command 'list'")
     step.add_argument("input", help="folder of the input tables")
     step.add_argument("output", nargs="?", help="folder to keep the result and the job's tables in")
+    step.add_argument(
+        "--arguments", type=json.loads, default={}, help='for the job, such as {"years": [2021]}'
+    )
     commands.add_parser("list", help="Show the jobs that 'run' offers.")
     return parser
 
@@ -108,8 +112,10 @@ def _all(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job on the input tables; store its result or, without an output folder, show it."""
     job = JOBS[options.job]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.input, **({"out_dir": options.output} if stores_tables else {}))
+    arguments = dict(options.arguments)
+    if "out_dir" in inspect.signature(job).parameters:
+        arguments["out_dir"] = options.output
+    result = job(spark, options.input, **arguments)
     if options.output:
         overwrite(result, f"{options.output}/results/{options.job}")
     else:

@@ -5,7 +5,8 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.operators.lookup import Lookup
@@ -18,6 +19,9 @@ PIVOTS = 48
 # The overlap keeps together neighbours that lie on either side of a border.
 OVERLAP = (3, 2)
 
+_ITEMS_PER_SHARD = 10_000
+_NEAREST = "nearest array<struct<peer: string, distance: double>>"
+
 
 def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For each item (a string `id` and a `vector`), `count` near others, or all if there are fewer.
@@ -50,13 +54,8 @@ def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> D
     return left_out.unionByName(found)
 
 
-def distance_between(a: Column | str, b: Column | str) -> Column:
-    """The Euclidean distance between two arrays."""
-    differences = F.zip_with(a, b, lambda u, v: u - v)
-    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
 def _first_rows(frame: DataFrame, keys: list[str], order: list, count: int) -> DataFrame:
+    """Spark cuts each task's rows to `count` per key before the shuffle, so keys may be hot."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).where(f"place <= {count}")
 
@@ -65,62 +64,63 @@ def _candidates(work: DataFrame, count: int, leaf_size: int) -> DataFrame:
     """Possible peers: the nearest within each final bucket, and the pivots met on the way there."""
     leaves, found = [], []
     for overlap in chain(OVERLAP, repeat(1)):
-        pivots = Lookup(_pivots(work, leaf_size, count), ["bucket"])
-        if not pivots.row_count:
+        sizes = work.groupBy("bucket").agg(F.count("*").alias("row_count"))
+        oversized = Lookup(sizes.where(F.col("row_count") > max(leaf_size, count + 1)), ["bucket"])
+        if not oversized.row_count:
             break
-        leaves.append(pivots.join(work, "left_anti"))
-        routed = materialize(_with_nearest_pivots(work, pivots, max(count + 1, overlap)))
-        found.append(routed.selectExpr("id", "inline(nearest)"))
-        work = routed.selectExpr(
-            *work.columns, f"explode(slice(nearest.peer, 1, {overlap})) AS pivot"
-        ).selectExpr("id", "vector", "xxhash64(bucket, pivot) AS bucket")
+        sized = oversized.join(work, "left", key_counts=oversized.table)
+        leaves.append(sized.where("row_count IS NULL").drop("row_count"))
+        routed = materialize(_route(sized.where("row_count IS NOT NULL"), max(count + 1, overlap)))
+        found.append(routed.select("id", "nearest"))
+        work = routed.withColumn("pivot", F.explode(F.slice("nearest.peer", 1, overlap))).select(
+            "id", "vector", F.xxhash64("bucket", "pivot").alias("bucket")
+        )
 
     def search_leaf(leaf: pa.Table) -> pa.Table:
-        return _nearest_in_leaf(leaf, count)
+        return leaf.select(["id"]).append_column("nearest", _nearest(leaf, leaf, count + 1))
 
     in_leaves = (
         reduce(DataFrame.unionByName, leaves, work)
         .groupBy("bucket")
-        .applyInArrow(search_leaf, "id string, peer string, distance double")
-    )
-    return reduce(DataFrame.unionByName, found, in_leaves)
-
-
-def _pivots(work: DataFrame, leaf_size: int, count: int) -> DataFrame:
-    """For each bucket that is too large for a leaf, some of its items as `pivots`."""
-    oversized = work.groupBy("bucket").count().where(F.col("count") > max(leaf_size, count + 1))
-    return (
-        _first_rows(work, ["bucket"], [F.xxhash64("bucket", "id"), "id"], max(PIVOTS, count + 2))
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("id", "vector")).alias("pivots"))
-        .join(oversized, "bucket", "left_semi")
+        .applyInArrow(search_leaf, f"id string, {_NEAREST}")
     )
+    return reduce(DataFrame.unionByName, found, in_leaves).select("id", F.inline("nearest"))
 
 
-def _with_nearest_pivots(work: DataFrame, pivots: Lookup, count: int) -> DataFrame:
-    """The items whose bucket has pivots, with the `nearest` of those as (`distance`, `peer`)."""
+def _route(items: DataFrame, count: int) -> DataFrame:
+    """Give items their `count` `nearest` pivots. Each shard of a bucket gets a copy of those."""
+    columns = ["id", "vector", "bucket"]
+    shards = F.ceil(F.col("row_count") / _ITEMS_PER_SHARD)
+    own_shard = F.pmod(F.xxhash64("id"), shards).alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    chosen = _first_rows(items, ["bucket"], [F.hash("bucket", "id"), "id"], max(PIVOTS, count + 1))
 
-    def as_peer(pivot: Column) -> Column:
-        distance = distance_between("vector", pivot["vector"])
-        return F.struct(distance.alias("distance"), pivot["id"].alias("peer"))
+    def route_shard(rows: pa.Table) -> pa.Table:
+        pivots, members = rows.filter(rows["is_pivot"]), rows.filter(pc.invert(rows["is_pivot"]))
+        return members.select(columns).append_column("nearest", _nearest(members, pivots, count))
 
-    nearest = F.slice(F.sort_array(F.transform("pivots", as_peer)), 1, count)
-    # This is slow per row, so even a small table is spread over all cores.
-    spread = work.repartition(work.sparkSession.sparkContext.defaultParallelism, "id")
-    return pivots.join(spread).select(*work.columns, nearest.alias("nearest"))
+    return (
+        items.select(*columns, F.lit(False).alias("is_pivot"), own_shard)
+        .union(chosen.select(*columns, F.lit(True), every_shard))
+        .groupBy("bucket", "shard")
+        .applyInArrow(route_shard, f"id string, vector array<double>, bucket bigint, {_NEAREST}")
+    )
 
 
-def _nearest_in_leaf(leaf: pa.Table, count: int) -> pa.Table:
-    leaf = leaf.sort_by("id")
-    vectors = leaf["vector"].combine_chunks().flatten().to_numpy().reshape(len(leaf), -1)
-    centred = vectors - vectors.mean(axis=0)
+def _nearest(items: pa.Table, others: pa.Table, count: int) -> pa.ListArray:
+    """For each item, its `count` nearest of `others` as (`peer`, `distance`), nearest first."""
+    others = others.sort_by("id")
+    theirs = pc.list_flatten(others["vector"]).to_numpy().reshape(len(others), -1)
+    own = pc.list_flatten(items["vector"]).to_numpy().reshape(-1, theirs.shape[1])
+    centre = theirs.mean(axis=0)
     # Squared distances less a constant per row, which does not change a row's order.
-    remoteness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-    np.fill_diagonal(remoteness, np.inf)
-    # Twice as many as needed, so that ties are cut later by id and not here by rounding.
-    kept = min(2 * count + 1, len(leaf) - 1)
-    peers = np.argpartition(remoteness, kept, axis=1)[:, :kept].ravel()
-    own = np.repeat(np.arange(len(leaf)), kept)
-    squares = sum((values[own] - values[peers]) ** 2 for values in vectors.T)
-    ids = leaf["id"]
-    return pa.table({"id": ids.take(own), "peer": ids.take(peers), "distance": np.sqrt(squares)})
+    remoteness = ((theirs - centre) ** 2).sum(axis=1) - 2 * (own - centre) @ (theirs - centre).T
+    # Twice as many as needed, so that ties are cut by exact distance and id, not by rounding.
+    kept = min(2 * count, len(others))
+    close = np.sort(np.argpartition(remoteness, kept - 1, axis=1)[:, :kept])
+    distances = np.linalg.norm(own[:, None] - theirs[close], axis=2)
+    best = np.argsort(distances, axis=1, kind="stable")[:, :count]
+    peers, distances = (np.take_along_axis(found, best, 1).ravel() for found in (close, distances))
+    entries = pa.table({"peer": others["id"].take(peers), "distance": distances}).to_struct_array()
+    offsets = np.arange(len(items) + 1) * best.shape[1]
+    return pa.ListArray.from_arrays(offsets, entries.combine_chunks())

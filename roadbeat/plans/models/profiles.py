@@ -6,11 +6,11 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
-from roadbeat.operators.peers import distance_between, nearest_peers
+from roadbeat.operators.peers import nearest_peers
 from roadbeat.operators.site_hours import dated_readings
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
@@ -56,7 +56,7 @@ def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     model = KMeans(k=_SPARE_CENTRES * clusters, maxIter=4, seed=seed, solver="row").fit(features)
     centres = _merge_centres(model.clusterCenters(), model.summary.clusterSizes, clusters)
 
-    distances = F.array(*(distance_between("profile", F.lit(centre)) for centre in centres))
+    distances = F.array(*(_distance("profile", F.lit(centre)) for centre in centres))
     members = profiles.withColumn("distances", distances).withColumn(
         "cluster_id", F.expr("INT(array_position(distances, array_min(distances))) - 1")
     )
@@ -64,10 +64,15 @@ def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     # One row per cluster.
     means = F.broadcast(members.groupBy("cluster_id").agg(mean_profile.alias("mean")))
     return members.join(means, "cluster_id").select(
-        "geohash", "cluster_id", distance_between("profile", "mean").alias("distance")
+        "geohash", "cluster_id", _distance("profile", "mean").alias("distance")
     )
 
 
+def _distance(a: Column | str, b: Column | str) -> Column:
+    differences = F.zip_with(a, b, lambda u, v: u - v)
+    return F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, gap: total + gap * gap))
+
+
 def _merge_centres(centres: list[np.ndarray], sizes: list[int], count: int) -> list[np.ndarray]:
     """Ward's method: keep joining the two clusters whose union adds the least squared error."""
     clusters = {n: (centres[n], size) for n, size in enumerate(sizes) if size}

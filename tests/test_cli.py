@@ -78,6 +78,13 @@ def test_run_stores_a_jobs_result(spark, tiny_dir, tmp_path, name):
     assert_matches_spec(spark.read.parquet(str(tmp_path / "results" / name)), tiny_dir, name)
 
 
+def test_run_passes_arguments_to_the_job(spark, tiny_dir, tmp_path):
+    arguments = ["--arguments", '{"years": [2021]}']
+    main(["run", "reload_reissued_months", tiny_dir, str(tmp_path), *arguments], spark)
+    files = spark.read.parquet(str(tmp_path / "results/reload_reissued_months")).collect()
+    assert {row.source_file[:12] for row in files if row.reloaded} == {"traffic_2021"}
+
+
 def test_list_and_readme_name_every_job(capsys):
     main(["list"])
     listing = capsys.readouterr().out
