@@ -13,7 +13,7 @@ from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles
 from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_table
+from roadbeat.sources.tables import read_lines_to_parse
 
 log = logging.getLogger(__name__)
 
@@ -70,5 +70,5 @@ def ingest_by_header_names(
 ) -> DataFrame:
     """Load the monthly files by the names in their headers, so exchanged columns come out right."""
     out = output_dir(spark, out_dir)
-    lines = read_table(spark, data_dir, "csv_lines")
+    lines = read_lines_to_parse(spark, data_dir)
     return load_by_header(lines, f"{out}/typed-lines", f"{out}/unusual-headers")

@@ -14,7 +14,7 @@ from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.monthly_files import ALL_FILES
 from roadbeat.sources.scratch import materialize, output_dir
-from roadbeat.sources.tables import read_table
+from roadbeat.sources.tables import read_lines_to_parse
 
 log = logging.getLogger(__name__)
 
@@ -84,5 +84,5 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Load only the sound lines of the monthly files, and list the others with a reason."""
     out = f"{output_dir(spark, out_dir)}/strict"
-    lines = ALL_FILES.lines_of(read_table(spark, data_dir, "csv_lines"))
+    lines = ALL_FILES.lines_of(read_lines_to_parse(spark, data_dir))
     return load_strictly(lines, f"{out}/pre-processed", f"{out}/quarantine")

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A task mostly holds rows of a few months, which it can then write without sorting them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Three years of months are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Many jobs share their first stages, which then need not be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -34,6 +34,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `csv_lines`, spread over all cores if its scan would leave most of them idle.
+
+    Lines compress so well that a delivery can be too small to be split, and still be slow to parse.
+    """
+    lines = read_table(spark, data_dir, "csv_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", F.expr("line_no DIV 1000"))
+
+
 def with_row_id(table: DataFrame) -> DataFrame:
     """Add `row_id`, a hash of the place where each row of a Parquet table is stored.
 
