@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadbeat.session import build_session
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, hollow_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def hollow_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables of nulls."""
+    return write_tables(tmp_path_factory.mktemp("hollow"), **hollow_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without any rows."""

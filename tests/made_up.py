@@ -65,9 +65,25 @@ def lines(file_name: str, *texts: str) -> list[dict]:
     ]
 
 
-def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+def hollow_tables() -> dict[str, list[dict]]:
+    """Tables that have rows, but with nearly everything in them null or empty."""
+    time = datetime(2021, 1, 1)
+    nothing = {"source_file": "x"}
+    located = nothing | {"geohash": "s3y0zj", "latitude": 1.0, "longitude": 2.0}
+    return {
+        "readings": [nothing, nothing, nothing | {"geohash": "s3y0zh"}, located],
+        "reading_updates": [{"update_id": 1, "received_at": time}] * 2,
+        "csv_lines": lines("traffic_202201_00.csv", ""),
+        "geocodes": [answer("s3y0zh", time, results=None), answer("s3y0zj", time, "")],
+        "geocode_updates": [answer("", time, results=None, lookup_id=1)],
+        "address_points": [{"point_id": 1}],
+        "districts": [{"district": ""}],
+    }
+
+
+def awkward_tables() -> dict[str, list[dict]]:
     """A small city in which everything that may go wrong does."""
-    chance = random.Random(seed)
+    chance = random.Random(7)
     road = [cell_at(18_300 + step, 20_030 + step // 2) for step in range(12)]
     far = [cell_at(0, 9_000), cell_at(32_767, 9_000), cell_at(5, 32_767), cell_at(6, 32_767)]
     damaged = [None, "", "GEOHASH", road[0].upper(), f" {road[1]} ", road[2][:5], f"{road[3]}\n"]

@@ -1,4 +1,4 @@
-"""Every job against its plain SQL statement, on supplied, awkward and empty tables."""
+"""Every job against its plain SQL statement, on supplied, awkward, hollow and empty tables."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -14,6 +14,7 @@ from tests.comparison import assert_same_table, run_sql
 SETTINGS = {
     "supplied": ("spark", "tiny_dir"),
     "awkward": ("large_cluster", "awkward_dir"),
+    "hollow": ("large_cluster", "hollow_dir"),
     "empty": ("spark", "empty_dir"),
 }
 
