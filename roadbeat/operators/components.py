@@ -1,8 +1,8 @@
 """Connected components, of a general graph and of touching positions in space and time."""
 
-from collections.abc import Iterator, Mapping
-from functools import partial
-from itertools import batched, product
+import math
+from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.geohash import GRID_SIZE
 from roadbeat.operators.tiles import group_by_tile, neighbour_rows
-from roadbeat.sources.scratch import materialize
+from roadbeat.sources.scratch import ScratchTable, materialize
 
 TILE = {"x": 64, "y": 64, "t": 256}
 
-# How many Arrow batches of edges a task holds at once: a million edges at Spark's default size.
-BATCHES_PER_CHUNK = 100
+# How many edges a task holds at once; they take about 200 MB while it works on them.
+EDGES_PER_TASK = 1_000_000
 
 _FORWARD_STEPS = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
 
@@ -34,7 +34,7 @@ def label_touching(frame: DataFrame, tile: Mapping[str, int] = TILE) -> DataFram
         rows = rows.sort_by("node")
         neighbours = neighbour_rows(rows, ("x", "y", "t"), _FORWARD_STEPS)
         step, row = np.nonzero(neighbours >= 0)
-        roots = _lowest_connected(len(rows), row, neighbours[step, row])
+        roots = lowest_connected(len(rows), row, neighbours[step, row])
         return rows.select(kept).append_column("piece", rows["node"].take(roots))
 
     schema = f"{nodes.schema.toDDL()}, is_home boolean, is_shared boolean, piece bigint"
@@ -55,33 +55,34 @@ def label_touching(frame: DataFrame, tile: Mapping[str, int] = TILE) -> DataFram
     )
 
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`node` and `component` for every node that the edges (`a`, `b`) link to another one.
 
     In each pass every task finds the components of the edges it holds, each node joins the
     best-ranked root that any task found for it, and the graph is contracted. With fresh
     pseudo-random ranks this is at least as fast as randomised contraction (Bögeholz, Brand and
     Todor, 2020), so the number of passes grows with the logarithm of the longest chain.
+    A component is named after one of its nodes.
     """
     merges = []
-    edges = materialize(edges.where("a != b").distinct())
-    while not edges.isEmpty():
-        ranked = edges.selectExpr(
-            "a", "b", *(f"xxhash64({len(merges)}, {end}) AS rank_{end}" for end in "ab")
-        )
-        roots = ranked.mapInArrow(
-            partial(_local_roots, batches_per_chunk), "node bigint, root bigint, rank bigint"
-        )
+    left = ScratchTable(edges.where("a != b").select("a", "b").distinct())
+    while left.count > edges_per_task:
+        roots = _roots_by_task(left.rows, math.ceil(left.count / edges_per_task), len(merges))
         merge = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         merges.append(merge)
-        edges = materialize(
-            edges.join(merge.toDF("a", "root_a"), "a")
+        contracted = ScratchTable(
+            left.rows.join(merge.toDF("a", "root_a"), "a")
             .join(merge.toDF("b", "root_b"), "b")
             .where("root_a != root_b")
             .selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b")
             .distinct()
         )
-    components = (merges.pop() if merges else edges).toDF("node", "component")
+        left.drop()
+        left = contracted
+    components = materialize(
+        _roots_by_task(left.rows, 1, len(merges)).selectExpr("node", "root AS component")
+    )
+    left.drop()
     for merge in reversed(merges):
         components = merge.join(components.toDF("root", "component"), "root", "left").selectExpr(
             "node", "coalesce(component, root) AS component"
@@ -89,21 +90,32 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     return components
 
 
-def _local_roots(
-    batches_per_chunk: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, batches_per_chunk):
-        a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
-        ranks, first_seen, ends = np.unique(
-            np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
+def _roots_by_task(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Deal the edges out evenly; give each node the best-ranked root within each share."""
+    return (
+        edges.selectExpr(
+            "a",
+            "b",
+            *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"),
+            f"pmod(xxhash64(a, b), {tasks}) AS share",
         )
-        # The hash of one 64-bit number is one-to-one, so a rank identifies its node.
-        nodes = np.concatenate([a, b])[first_seen]
-        roots = _lowest_connected(len(nodes), *ends.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+        .groupBy("share")
+        .applyInArrow(_local_roots, "node bigint, root bigint, rank bigint")
+    )
+
+
+def _local_roots(edges: pa.Table) -> pa.Table:
+    a, b, rank_a, rank_b = (edges[name].to_numpy() for name in ("a", "b", "rank_a", "rank_b"))
+    ranks, first_seen, ends = np.unique(
+        np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True
+    )
+    # The hash of one 64-bit number is one-to-one, so a rank identifies its node.
+    nodes = np.concatenate([a, b])[first_seen]
+    roots = lowest_connected(len(nodes), *ends.reshape(2, -1))
+    return pa.table({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
 
-def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of the nodes 0 to `count` - 1, the lowest node that the edges connect it with."""
     roots = np.arange(count)
     while len(a):

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from roadbeat.session import broadcast_limit
-from roadbeat.sources.scratch import materialize
+from roadbeat.session import broadcast_limit, shuffle_partitions
+from roadbeat.sources.scratch import ScratchTable, materialize
 
 ROWS_PER_SHARD = 30_000
 
@@ -24,10 +24,10 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table)
-        row_bytes = _bytes_in_memory(F.struct("*"), table.schema)
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = (size or 0) <= broadcast_limit(table.sparkSession)
+        row_bytes = _bytes_in_memory(F.struct(*table.columns), table.schema)
+        stored = ScratchTable(table, size=F.sum(row_bytes))
+        self.table, self.row_count = stored.rows, stored.count
+        self.is_small = (stored.measures["size"] or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
         self,
@@ -72,8 +72,7 @@ class Lookup:
         return facts.select(*self.keys, F.lit(step).alias("row_count")).sample(1 / step, seed=0)
 
     def _hot_keys(self, key_counts: DataFrame, rows_per_shard: int) -> DataFrame:
-        partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        most_shards = _SHARDS_PER_PARTITION * partitions
+        most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(self.table.sparkSession)
         return (
             key_counts.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
             .agg(F.ceil(F.sum("row_count") / rows_per_shard).alias("needed"))

@@ -20,12 +20,9 @@ class FileSystem:
         """Create a folder and its parents unless they exist."""
         self._fs.mkdirs(self._path(path))
 
-    def make_own_folder(self, parent: str, label: str) -> str:
-        """Create a new, uniquely named folder that is removed when the application ends."""
-        path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(path)
-        self._fs.deleteOnExit(self._path(path))
-        return path
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
@@ -42,3 +39,18 @@ class FileSystem:
         """Give a file a new name that is not taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolder(FileSystem):
+    """A new, uniquely named folder in `parent`, which lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+        self._fs.deleteOnExit(self._path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder and what it holds now."""
+        self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.sources.filesystem import FileSystem
+from roadbeat.sources.filesystem import FileSystem, OwnFolder
 
 # One task writes one file, so an oversized file continues in `NAME+1`, `NAME+2` and so on.
 # Readers treat the pieces as one file.
@@ -36,7 +36,7 @@ def deliver_lines(
 ) -> Iterator[list[str]]:
     """Land text files like `land_lines`, in name order, yielding the names of each delivery."""
     storage = FileSystem(lines.sparkSession, folder)
-    staging = f"{storage.make_own_folder(folder, '_staging')}/files"
+    staging = f"{OwnFolder(lines.sparkSession, folder, '_staging').path}/files"
     _stage(lines, staging, lines_per_piece)
 
     def release(name: str) -> None:

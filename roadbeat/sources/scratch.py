@@ -2,31 +2,30 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from roadbeat.sources.filesystem import FileSystem
+from roadbeat.sources.filesystem import OwnFolder
 from roadbeat.sources.tables import read_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then uses the machine's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadbeat-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_dir(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_own_folder(parent, "roadbeat")
+    return OwnFolder(spark, shared_folder(spark), "roadbeat").path
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
@@ -34,12 +33,30 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_dir(spark)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into a scratch table and return that table.
+class ScratchTable:
+    """A frame computed once into scratch space, and measured on the way.
 
     This cuts the lineage in a way that survives lost executors, and it lets the planner see the
-    true size and skip unused columns.
+    true size and skip unused columns. `rows` is the stored table and `count` its length. Further
+    aggregates can be named as keywords; their values, in `measures`, cost no extra pass.
     """
-    path = f"{scratch_dir(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return read_parquet(frame.sparkSession, path, frame.schema)
+
+    def __init__(self, frame: DataFrame, **measures: Column):
+        spark = frame.sparkSession
+        self._folder = OwnFolder(spark, shared_folder(spark), "roadbeat")
+        path = f"{self._folder.path}/rows"
+        observation = Observation()
+        named = (measure.alias(name) for name, measure in measures.items())
+        frame.observe(observation, F.count("*").alias("count"), *named).write.parquet(path)
+        self.rows = read_parquet(spark, path, frame.schema)
+        self.measures = observation.get
+        self.count: int = self.measures.pop("count")
+
+    def drop(self) -> None:
+        """Free the table's space. Nothing that is still to be computed may depend on it."""
+        self._folder.remove()
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """The rows of a `ScratchTable` that lasts as long as the application."""
+    return ScratchTable(frame).rows

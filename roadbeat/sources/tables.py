@@ -1,5 +1,6 @@
 """Readers for Parquet tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +14,25 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def read_checked(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read somebody else's table with all its stored columns, which must include `schema`'s.
+
+    A declared schema would turn a missing column into nulls, and a job would then replace good
+    output by bad. It is used only for a folder without files.
+    """
+    declared = read_parquet(spark, path, schema)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared
+    found = {name.lower() for name in stored.columns}
+    if missing := [name for name in declared.columns if name.lower() not in found]:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
+    return stored
+
+
 def open_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a table that a job adds to over time; before the first run it is created empty."""
     FileSystem(spark, folder).make_folder(folder)
