@@ -220,7 +220,7 @@ def _store_ngrams(
     if level > 1:
         counts = ngrams.sums[0]
         nothing = np.zeros(len(counts), bool)
-        as_suffix = [~nothing, *[nothing] * _FOLLOWER_COLUMNS]
+        as_suffix = [counts > 0, *[nothing] * _FOLLOWER_COLUMNS]
         as_context = [nothing, counts, counts == 1, counts == 2, counts > 2]
         yield Tally.of(ngrams.words[1:], as_suffix).blocks(model.shards[level - 1])
         yield Tally.of(ngrams.words[:-1], as_context).blocks(model.shards[level - 1])
