@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 def _row_key(docs: DataFrame) -> Column:
     """A key that is equal only for rows that are equal in all columns."""
-    others = (docs[place] for place, name in enumerate(docs.columns) if name != "text")
+    others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
     return document_key(F.to_json(F.struct(*others)))
 
 
