@@ -72,9 +72,11 @@ def unwrap(text: str, budget: int) -> Iterator[tuple[Layer, bool]]:
                 continue
             seen.add(mark)
             left -= len(layer.text)
-            yield layer, left >= 0
-            if left >= 0:
-                worklist.extend(_peel(layer, left))
+            if left < 0:
+                yield outermost, False
+                break
+            yield layer, True
+            worklist.extend(_peel(layer, left))
 
 
 def _peel(layer: Layer, budget: int) -> Iterator[Layer]:
