@@ -1,8 +1,4 @@
-"""Fields of CSV lines that are held in a table, for loads that need each line's number and text.
-
-Files on disk go through Spark's CSV reader instead, which knows neither. Everything here works on
-the column `line_text`.
-"""
+"""Fields of the CSV lines in the column `line_text`, of any length and with any number of them."""
 
 from collections.abc import Sequence
 
@@ -26,10 +22,14 @@ def is_header() -> Column:
     return _has_no_digit_first() & _line().rlike(r'(?i)\A("?)date_time\1(?:,|\z)')
 
 
+def is_blank() -> Column:
+    """Whether a line is empty or only white space."""
+    return _has_no_digit_first() & _line().rlike(r"\A\s*+\z")
+
+
 def is_data() -> Column:
-    """Whether a line is neither a header nor empty nor only white space."""
-    is_blank = _has_no_digit_first() & _line().rlike(r"\A\s*+\z")
-    return ~(is_blank | is_header())
+    """Whether a line is neither a header nor blank."""
+    return ~(is_blank() | is_header())
 
 
 def is_well_quoted() -> Column:

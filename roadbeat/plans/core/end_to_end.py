@@ -38,5 +38,5 @@ def run_files_to_reports(
     """Go all the way from raw lines to the five published tables; return the district report."""
     out = output_dir(spark, out_dir)
     lines, geocodes, districts = read_tables(spark, data_dir, "csv_lines", "geocodes", "districts")
-    land_lines(lines, f"{out}/landing")
+    land_lines(ALL_FILES.lines_of(lines), f"{out}/landing")
     return files_to_reports(spark, f"{out}/landing", out, geocodes, districts)[DISTRICT.name]

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import batched, chain
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +39,18 @@ def append_files(
     """
     if FileSystem(spark, table_dir).exists(f"{table_dir}/{_LEDGER_DIR}"):
         raise ValueError(f"{table_dir} belongs to a tracked load")
-    paths = list(chain.from_iterable(files.landed_in(spark, landing_dir).values()))
-    if paths:
+    if names := files.landed_in(spark, landing_dir):
+        paths = [f"{landing_dir}/{name}" for name in names]
         sinks.append(pre_process(read_monthly_files(spark.read, paths)), table_dir)
+        _log_loaded(files, names, table_dir)
     return open_table(spark, table_dir, PRE_PROCESSED)
 
 
+def _log_loaded(files: MonthlyFiles, names: Sequence[str], table_dir: str) -> None:
+    months = ", ".join(files.periods_of(names))
+    log.info("loaded %d files of the months %s into %s", len(names), months, table_dir)
+
+
 class TrackedLoad:
     """A load that adds each landed file to the table exactly once, wherever it is stopped.
 
@@ -60,6 +66,8 @@ class TrackedLoad:
         if not all(entry.startswith("step=") for entry in entries):
             raise ValueError(f"{table_dir} holds files that no tracked load wrote")
         self._spark = spark
+        self._files = files
+        self._landing_dir = landing_dir
         self._table_dir = table_dir
         self._ledger_dir = f"{table_dir}/{_LEDGER_DIR}"
         self._landed = files.landed_in(spark, landing_dir)
@@ -73,7 +81,7 @@ class TrackedLoad:
 
     def write(self, names: Sequence[str]) -> None:
         """Store the rows of these files as the next step."""
-        if paths := [path for name in names for path in self._landed[name]]:
+        if paths := [f"{self._landing_dir}/{name}" for name in names]:
             rows = pre_process(read_monthly_files(self._spark.read, paths), "source_file")
             sinks.overwrite(rows, f"{self._table_dir}/step={self._next_step}")
             self._unrecorded = names
@@ -92,7 +100,7 @@ class TrackedLoad:
         for step in batched(names, files_per_step):
             self.write(step)
             self.record()
-        log.info("loaded %d new files into %s", len(names), self._table_dir)
+            _log_loaded(self._files, step, self._table_dir)
         return names
 
     def table(self) -> DataFrame:
@@ -114,13 +122,14 @@ def ingest_monthly_files(
 ) -> DataFrame:
     """Load the monthly CSV files into the typed table and add year, month and hour.
 
-    Lands `csv_lines` in `landing`, appends the chosen months to `pre-processed` and returns that
-    table. Nothing is cleaned here: headers and junk become rows of mostly nulls.
+    Lands the chosen months of `csv_lines` in `landing`, appends them to `pre-processed` and returns
+    that table. Nothing is cleaned here: headers and junk become rows of mostly nulls.
     """
     out = output_dir(spark, out_dir)
     landing_dir, table_dir = f"{out}/landing", f"{out}/pre-processed"
-    land_lines(read_table(spark, data_dir, "csv_lines"), landing_dir)
-    return append_files(spark, landing_dir, table_dir, MonthlyFiles(years, months))
+    files = MonthlyFiles(years, months)
+    land_lines(files.lines_of(read_table(spark, data_dir, "csv_lines")), landing_dir)
+    return append_files(spark, landing_dir, table_dir, files)
 
 
 def resume_stopped_ingest(
@@ -133,7 +142,7 @@ def resume_stopped_ingest(
     """
     out = f"{output_dir(spark, out_dir)}/rehearsal"
     landing_dir, table_dir = f"{out}/landing", f"{out}/pre-processed"
-    land_lines(read_table(spark, data_dir, "csv_lines"), landing_dir)
+    land_lines(ALL_FILES.lines_of(read_table(spark, data_dir, "csv_lines")), landing_dir)
 
     stopped = TrackedLoad(spark, landing_dir, table_dir)
     pending = stopped.pending()

@@ -2,9 +2,15 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a `FileSystem.uri`, for Python workers, which have no JVM."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class FileSystem:
     """The Hadoop file system (HDFS, an object store, a shared mount) that holds `location`."""
 
@@ -42,13 +48,14 @@ class FileSystem:
 
 
 class OwnFolder(FileSystem):
-    """A new, uniquely named folder in `parent`, which lasts at most as long as the application."""
+    """A new, uniquely named folder in `parent`, which goes with the application unless durable."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str, is_durable: bool = False):
         super().__init__(spark, parent)
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self.make_folder(self.path)
-        self._fs.deleteOnExit(self._path(self.path))
+        if not is_durable:
+            self._fs.deleteOnExit(self._path(self.path))
 
     def remove(self) -> None:
         """Remove the folder and what it holds now."""

@@ -5,67 +5,101 @@ a rename, so that a reader never sees half a file.
 """
 
 import math
+import shutil
+import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadbeat.sources.filesystem import FileSystem, OwnFolder
+from roadbeat.sources.filesystem import OwnFolder, locate
 
-# One task writes one file, so an oversized file continues in `NAME+1`, `NAME+2` and so on.
-# Readers treat the pieces as one file.
-LINES_PER_PIECE = 1_000_000
-PIECE_MARK = "+"
+# How many lines of one file a task sorts. This does not show in what lands.
+LINES_PER_TASK = 1_000_000
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
-_PARALLEL_RENAMES = 16
+_PARALLEL_CALLS = 16
+_COPIES = "name string, copy string"
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def land_lines(lines: DataFrame, folder: str, lines_per_task: int = LINES_PER_TASK) -> None:
     """Write a table of `file_name`, `line_no` and `line_text` as one text file per name.
 
     A file that is already there is left as it is, so landing can be repeated after a stop. A name
     that is not a plain file name, such as `../x`, lands under its hash.
     """
-    list(deliver_lines(lines, folder, 1, lines_per_piece))
+    list(deliver_lines(lines, folder, 1, lines_per_task))
 
 
 def deliver_lines(
-    lines: DataFrame, folder: str, deliveries: int, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, folder: str, deliveries: int, lines_per_task: int = LINES_PER_TASK
 ) -> Iterator[list[str]]:
     """Land text files like `land_lines`, in name order, yielding the names of each delivery."""
-    storage = FileSystem(lines.sparkSession, folder)
-    staging = f"{OwnFolder(lines.sparkSession, folder, '_staging').path}/files"
-    _stage(lines, staging, lines_per_piece)
-
-    def release(name: str) -> None:
-        (part,) = storage.list_names(f"{staging}/name={name}")
-        storage.move(f"{staging}/name={name}/{part}", f"{folder}/{name}")
-
-    staged = {entry.removeprefix("name=") for entry in storage.list_names(staging)}
-    names = sorted(staged.difference(storage.list_names(folder)))
+    staging = OwnFolder(lines.sparkSession, folder, "_staging")
+    runs = _write_sorted_runs(lines, staging, lines_per_task)
+    names = sorted(runs.keys() - staging.list_names(folder))
+    whole = {name: runs[name][0] for name in names} | _chain_runs(
+        lines.sparkSession, staging, {name: runs[name] for name in names if len(runs[name]) > 1}
+    )
     size = math.ceil(len(names) / deliveries)
     for number in range(deliveries):
         delivery = names[number * size : (number + 1) * size]
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            # Continuations go first, so that a file is complete as soon as its own name appears.
-            list(pool.map(release, [name for name in delivery if PIECE_MARK in name]))
-            list(pool.map(release, [name for name in delivery if PIECE_MARK not in name]))
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            list(pool.map(lambda name: staging.move(whole[name], f"{folder}/{name}"), delivery))
         yield delivery
+    staging.remove()
 
 
-def _stage(lines: DataFrame, staging: str, lines_per_piece: int) -> None:
-    """Write each file, or piece of one, as the only file of the folder `name=NAME`."""
+def _write_sorted_runs(
+    lines: DataFrame, staging: OwnFolder, lines_per_task: int
+) -> dict[str, list[str]]:
+    """Sort and write all ranges of line numbers side by side; return each name's paths in order."""
     is_plain = F.col("file_name").rlike(_PLAIN_NAME)
     name = F.when(is_plain, F.col("file_name")).otherwise(F.expr("'unnamed-' || sha1(file_name)"))
-    piece = F.expr(f"IF(line_no > {lines_per_piece}, (line_no - 1) DIV {lines_per_piece}, NULL)")
+    run = F.concat_ws("+", name, F.expr(f"line_no DIV {lines_per_task}"))
     (
-        lines.select(F.concat_ws(PIECE_MARK, name, piece).alias("name"), "line_no", "line_text")
-        .repartition("name")
-        .sortWithinPartitions("name", "line_no")
+        lines.select(run.alias("run"), "line_no", "line_text")
+        .repartition("run")
+        .sortWithinPartitions("run", "line_no")
         .drop("line_no")
-        .write.partitionBy("name")
+        .write.partitionBy("run")
         .options(maxRecordsPerFile=0, compression="none")
-        .text(staging)
+        .text(f"{staging.path}/runs")
     )
+
+    def describe(entry: str) -> tuple[str, int, str]:
+        name, _, number = entry.removeprefix("run=").partition("+")
+        (part,) = staging.list_names(f"{staging.path}/runs/{entry}")
+        return name, int(number), f"{staging.path}/runs/{entry}/{part}"
+
+    runs = {}
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        for name, _, path in sorted(pool.map(describe, staging.list_names(f"{staging.path}/runs"))):
+            runs.setdefault(name, []).append(path)
+    return runs
+
+
+def _chain_runs(
+    spark: SparkSession, staging: OwnFolder, runs: dict[str, list[str]]
+) -> dict[str, str]:
+    """Have executors copy each name's runs, byte for byte, into one file; return those paths."""
+    if not runs:
+        return {}
+    staging_uri = staging.uri(staging.path)
+
+    def chain(file: pa.Table) -> pa.Table:
+        storage, folder = locate(staging_uri)
+        # Every attempt of a task writes a file of its own.
+        copy = uuid.uuid4().hex
+        with storage.open_output_stream(f"{folder}/{copy}") as target:
+            for uri in file["uris"][0].as_py():
+                with storage.open_input_stream(locate(uri)[1]) as source:
+                    shutil.copyfileobj(source, target)
+        return pa.table({"name": file["name"], "copy": [copy]})
+
+    uris = [[staging.uri(path) for path in paths] for paths in runs.values()]
+    files = spark.createDataFrame(pa.table({"name": list(runs), "uris": uris}))
+    copies = files.repartition(len(runs), "name").groupBy("name").applyInArrow(chain, _COPIES)
+    return {name: f"{staging.path}/{copy}" for name, copy in copies.collect()}

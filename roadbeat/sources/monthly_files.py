@@ -1,5 +1,6 @@
 """The publisher's monthly CSV files: how they are named and how they are read."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,18 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from roadbeat.functions.csv_fields import is_blank, typed, with_field_texts
 from roadbeat.schema import MONTHLY_FILE, YEARS
 from roadbeat.sources.filesystem import FileSystem
-from roadbeat.sources.landing import PIECE_MARK
 
-CSV_OPTIONS = {
-    "sep": ",",
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "timestampNTZFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss",
-    # A junk line with more fields than this would fail the job instead of giving a row of nulls.
-    "maxColumns": "262144",
-}
+log = logging.getLogger(__name__)
 
 _ANY_PERIOD = "[0-9]{4}(?:0[1-9]|1[0-2])"
 
@@ -49,22 +43,24 @@ class MonthlyFiles:
 
     @property
     def glob(self) -> str:
-        """A Hadoop glob for the chosen files and their pieces."""
+        """A Hadoop glob for the chosen files."""
         periods = "{" + ",".join(self.periods) + "}"
-        pieces = "{," + PIECE_MARK + "[0-9]*}"
-        return self.naming.replace("YYYYMM", periods).replace("NN", "[0-9][0-9]") + pieces
+        return self.naming.replace("YYYYMM", periods).replace("NN", "[0-9][0-9]")
 
-    def landed_in(self, spark: SparkSession, folder: str) -> dict[str, list[str]]:
-        """The names of the chosen files that lie in a folder, each with the paths of its pieces."""
+    def landed_in(self, spark: SparkSession, folder: str) -> list[str]:
+        """The names of the chosen files that lie in a folder. Warns of each month that has none."""
         storage = FileSystem(spark, folder)
         if not storage.exists(folder):
             raise FileNotFoundError(f"there is no landing folder {folder}")
-        piece = re.compile(f"({self._chosen})(?:{re.escape(PIECE_MARK)}[0-9]+)?")
-        landed = {}
-        for found in filter(None, map(piece.fullmatch, storage.list_names(folder))):
-            landed.setdefault(found[1], []).append(f"{folder}/{found[0]}")
-        # Without its first piece a file is still on its way.
-        return {name: paths for name, paths in landed.items() if f"{folder}/{name}" in paths}
+        names = list(filter(re.compile(self._chosen).fullmatch, storage.list_names(folder)))
+        for period in sorted(set(self.periods).difference(self.periods_of(names))):
+            log.warning("no file %s in %s", self.naming.replace("YYYYMM", period), folder)
+        return names
+
+    def periods_of(self, names: Sequence[str]) -> list[str]:
+        """The months of some chosen files as `YYYYMM`, in order."""
+        start = self.naming.index("YYYYMM")
+        return sorted({name[start : start + 6] for name in names})
 
     def lines_of(self, lines: DataFrame) -> DataFrame:
         """The lines of the chosen files, out of a table with a `file_name` column."""
@@ -102,9 +98,9 @@ def read_monthly_files(
 
     Fields are typed by position and an unreadable field becomes null, so every non-blank line
     gives a row, even a header. Columns come in lower case, followed by `source_file`.
+
+    Lines are read as text, because Spark's CSV reader fails on one with too many fields.
     """
-    rows = reader.schema(MONTHLY_FILE).options(**CSV_OPTIONS).csv(paths)
-    return rows.selectExpr(
-        *(f"{name} AS {name.lower()}" for name in MONTHLY_FILE.names),
-        f"substring_index(_metadata.file_name, '{PIECE_MARK}', 1) AS source_file",
-    )
+    columns = ("value AS line_text", "_metadata.file_name AS source_file")
+    rows = with_field_texts(reader.text(paths).selectExpr(*columns).where(~is_blank()))
+    return rows.select(*(typed(name.lower()) for name in MONTHLY_FILE.names), "source_file")
