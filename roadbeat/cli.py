@@ -21,7 +21,7 @@ from roadbeat.session import build_session
 from roadbeat.sources.districts import districts_table
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles
 from roadbeat.sources.sinks import CatalogWarehouse, FolderWarehouse, Warehouse, overwrite
-from roadbeat.sources.tables import read_parquet
+from roadbeat.sources.tables import read_declared
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -140,9 +140,9 @@ def _places(spark: SparkSession, options: argparse.Namespace) -> tuple[Geocodes,
             resolve_sites, connect=connect, answers_dir=options.geocodes, retry_failed=True
         )
     else:
-        geocodes = read_parquet(spark, options.geocodes, TABLES["geocodes"])
+        geocodes = read_declared(spark, options.geocodes, TABLES["geocodes"])
     if options.districts:
-        return geocodes, read_parquet(spark, options.districts, TABLES["districts"])
+        return geocodes, read_declared(spark, options.districts, TABLES["districts"])
     return geocodes, districts_table(spark)
 
 

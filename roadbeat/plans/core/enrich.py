@@ -10,11 +10,10 @@ from roadbeat.functions.clock import calendar
 from roadbeat.operators.lookup import Lookup
 from roadbeat.plans.core.sites import IS_SITE, mean_positions, site_dimension
 from roadbeat.schema import CALENDAR, ENRICHED, MEASURES, SOURCE_FIELDS, schema_of
-from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.month_tables import MONTH, with_month
-from roadbeat.sources.scratch import materialize, output_dir
-from roadbeat.sources.tables import read_parquet, read_tables, table_path
+from roadbeat.sources.scratch import ScratchTable, output_dir
+from roadbeat.sources.tables import read_checked, read_parquet, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -53,22 +52,21 @@ def enriched_rows_by_month(readings: DataFrame, sites: DataFrame) -> DataFrame:
 def enrich(
     spark: SparkSession, input_dir: str, geocodes: Geocodes, districts: DataFrame, full_dir: str
 ) -> DataFrame:
-    """Enrich the readings in the Parquet folder `input_dir`, replace `full_dir`, and return it."""
-    readings = read_parquet(spark, input_dir, schema_of(*SOURCE_FIELDS))
-    positions = materialize(mean_positions(readings))
-
-    def log_input() -> None:
-        rows, sites = positions.agg(F.sum("row_count"), F.count_if(F.expr(IS_SITE))).first()
-        log.info("input: %d rows from %d sites, columns %s", rows or 0, sites, readings.dtypes)
-
-    def write() -> DataFrame:
-        located = positions.where(IS_SITE)
-        answers = geocodes if isinstance(geocodes, DataFrame) else geocodes(located)
-        sites = site_dimension(located, answers, districts)
-        return sinks.overwrite(enriched_rows(readings, sites), full_dir)
+    """Enrich the readings in the Parquet folder `input_dir`, replace `full_dir`, and return it.
 
-    full, _ = concurrently(spark, write, log_input)
-    return full
+    If the input lacks a source field, the job fails before it writes anything.
+    """
+    stored = read_checked(spark, input_dir, schema_of(*SOURCE_FIELDS))
+    readings = read_parquet(spark, input_dir, schema_of(*SOURCE_FIELDS))
+    positions = ScratchTable(
+        mean_positions(readings), rows=F.sum("row_count"), sites=F.count_if(F.expr(IS_SITE))
+    )
+    rows, sites = positions.measures["rows"] or 0, positions.measures["sites"]
+    log.info("input: %d rows from %d sites, columns %s", rows, sites, stored.dtypes)
+    located = positions.rows.where(IS_SITE)
+    answers = geocodes if isinstance(geocodes, DataFrame) else geocodes(located)
+    dimension = site_dimension(located, answers, districts)
+    return sinks.overwrite(enriched_rows(readings, dimension), full_dir)
 
 
 def enrich_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
@@ -18,7 +18,7 @@ from roadbeat.session import concurrently
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import materialize, output_dir
 from roadbeat.sources.sinks import FolderWarehouse, Warehouse, gathered_if_scattered
-from roadbeat.sources.tables import read_parquet
+from roadbeat.sources.tables import read_checked, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -54,29 +54,61 @@ REPORTS = (SITE_HOUR, DISTRICT, LOCATION, OVERALL)
 def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the five tables from the enriched rows that match a path pattern, and return them.
 
-    The rows are grouped once, at the finest report's grain; the coarser ones add up those totals.
+    The rows are grouped once, at the finest report's grain, and each coarser report adds up the
+    totals of a finer one. If the rows lack a column, the job fails before it replaces anything.
     """
+    log.info("input: columns %s", read_checked(spark, full_pattern, ENRICHED).dtypes)
     full = read_parquet(spark, full_pattern, ENRICHED)
+    tables = {}
+
+    def store(name: str, rows: DataFrame, *partition_by: str) -> None:
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        tables[name] = warehouse.replace(name, counted, *partition_by)
+        log.info("published %s: %d rows", name, written.get["rows"])
+
+    def store_report(report: Report, grouped: DataFrame) -> None:
+        store(report.name, report.from_totals(grouped))
+
+    def store_monthly_reports(hourly: DataFrame, places: DataFrame) -> None:
+        located = hourly.join(places.select("place", "district"), "place").drop("place", "hour")
+        by_district = materialize(add_up(located, DISTRICT.keys))
+        store_report(DISTRICT, by_district)
+        store_report(OVERALL, add_up(by_district.drop("district").coalesce(1), OVERALL.keys))
+
+    def store_reports() -> None:
+        hourly, places = concurrently(
+            spark, *(partial(materialize, table) for table in totals_and_places(full))
+        )
+        counts = add_up(hourly.select("place", "row_count"), ["place"]).join(places, "place")
+        by_address = add_up(counts.select(*LOCATION.keys, "row_count"), LOCATION.keys)
+        concurrently(
+            spark,
+            partial(store_report, SITE_HOUR, hourly.join(places, "place")),
+            partial(store_report, LOCATION, by_address),
+            partial(store_monthly_reports, hourly, places),
+        )
 
-    def store(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        table = warehouse.replace(name, rows, *partition_by)
-        log.info("published %s: %d rows", name, table.count())
-        return table
+    def store_detail() -> None:
+        store(DETAIL, gathered_if_scattered(with_month(full), MONTH), MONTH)
 
-    def store_report(finest: DataFrame, report: Report) -> DataFrame:
-        spare_keys = set(SITE_HOUR.keys) - set(report.keys)
-        grouped = add_up(finest.drop(*spare_keys), report.keys) if spare_keys else finest
-        return store(report.name, report.from_totals(grouped))
+    concurrently(spark, store_detail, store_reports)
+    return {name: tables[name] for name in (DETAIL, *(report.name for report in REPORTS))}
 
-    def store_reports() -> list[DataFrame]:
-        finest = materialize(full.groupBy(*SITE_HOUR.keys).agg(*totals()))
-        return concurrently(spark, *(partial(store_report, finest, report) for report in REPORTS))
 
-    def store_detail() -> DataFrame:
-        return store(DETAIL, gathered_if_scattered(with_month(full), MONTH), MONTH)
+def totals_and_places(full: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals of stored enriched rows by `place`, hour, month and year, and each place's texts.
 
-    detail, reports = concurrently(spark, store_detail, store_reports)
-    return {DETAIL: detail} | {report.name: table for report, table in zip(REPORTS, reports)}
+    A place is a 128-bit hash of coordinates, district and address, so the totals move without them.
+    """
+    texts = ", ".join(f"{name}, {name} IS NULL" for name in SITE_HOUR.site_keys)
+    halves = [F.expr(f"xxhash64({seed}, {texts}) AS half_{seed}") for seed in (0, 1)]
+    hourly = full.groupBy(*halves, *SITE_HOUR.calendar_keys).agg(*totals())
+    places = full.select(*SITE_HOUR.site_keys).distinct().select("*", *halves)
+    return tuple(
+        table.withColumn("place", F.struct("half_0", "half_1")).drop("half_0", "half_1")
+        for table in (hourly, places)
+    )
 
 
 def check_figures(tables: dict[str, DataFrame]) -> DataFrame:

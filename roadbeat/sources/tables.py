@@ -1,11 +1,14 @@
 """Readers for Parquet tables."""
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat.schema import TABLES
+from roadbeat.session import concurrently
 from roadbeat.sources.filesystem import FileSystem
 
 
@@ -20,19 +23,25 @@ def read_checked(spark: SparkSession, path: str, schema: StructType | str) -> Da
     A declared schema would turn a missing column into nulls, and a job would then replace good
     output by bad. It is used only for a folder without files.
     """
-    declared = read_parquet(spark, path, schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
         stored = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return declared
+        return read_parquet(spark, path, declared)
     found = {name.lower() for name in stored.columns}
-    if missing := [name for name in declared.columns if name.lower() not in found]:
+    if missing := [name for name in declared.names if name.lower() not in found]:
         raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
     return stored
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_checked`, but with just the declared columns and types."""
+    read_checked(spark, path, schema)
+    return read_parquet(spark, path, schema)
+
+
 def open_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read a table that a job adds to over time; before the first run it is created empty."""
     FileSystem(spark, folder).make_folder(folder)
@@ -45,13 +54,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables declared in `schema.TABLES`."""
-    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
+    """Read the columns that `schema.TABLES` declares for an input table; all must be there."""
+    return read_declared(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:

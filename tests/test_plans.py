@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from roadbeat.plans.core.enrich import enriched_rows
-from roadbeat.plans.core.publish import place_hour_totals
+from roadbeat.plans.core.enrich import enrich_readings, enriched_rows
+from roadbeat.plans.core.publish import place_hour_totals, totals_and_places
 from roadbeat.plans.core.sites import readings_and_sites
 from roadbeat.plans.dashboard.districts import filter_cube, year_over_year
 from roadbeat.plans.models.forecasts import volume_forecast
@@ -60,6 +60,12 @@ def test_the_map_report_shuffles_addresses_only_per_site(large_cluster, tiny_dir
     assert with_address and not any({"hour", "sum"} & columns for columns in with_address)
 
 
+def test_publishing_adds_up_without_addresses(spark, tiny_dir, plan_of):
+    hourly, _ = totals_and_places(enrich_readings(spark, tiny_dir))
+    (shuffled,) = shuffled_columns(plan_of(hourly))
+    assert "hour" in shuffled and not {"location", "coordinates", "district"} & shuffled
+
+
 def test_years_and_file_names_reach_the_scan(spark, tiny_dir, plan_of):
     forecast = plan_of(volume_forecast(read_table(spark, tiny_dir, "readings")))
     assert "LessThan(date_time,2022-01-01T00:00)" in forecast
