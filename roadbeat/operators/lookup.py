@@ -22,12 +22,12 @@ _SHARDS_PER_PARTITION = 16
 class Lookup:
     """A table with few rows per key, computed once, stored in scratch space and measured."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
         row_bytes = _bytes_in_memory(F.struct(*table.columns), table.schema)
-        stored = ScratchTable(table, size=F.sum(row_bytes))
-        self.table, self.row_count = stored.rows, stored.count
-        self.is_small = (stored.measures["size"] or 0) <= broadcast_limit(table.sparkSession)
+        self.stored = ScratchTable(table, size=F.sum(row_bytes), **measures)
+        self.table, self.row_count = self.stored.rows, self.stored.count
+        self.is_small = (self.stored.measures["size"] or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
         self,

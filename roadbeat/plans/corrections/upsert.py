@@ -6,14 +6,16 @@ from pyspark.sql.types import DateType
 
 from roadbeat.functions.clock import calendar
 from roadbeat.functions.measures import mean_of
+from roadbeat.operators.bloom import split_by_keys
 from roadbeat.operators.grouping import latest_per_key
 from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.site_hours import dated_readings
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
 from roadbeat.schema import SOURCE_FIELDS, schema_of
 from roadbeat.sources import sinks
-from roadbeat.sources.month_tables import MONTH, months_touched_by, with_month
-from roadbeat.sources.scratch import materialize, output_dir
+from roadbeat.sources.month_tables import MONTH, with_month
+from roadbeat.sources.scratch import output_dir
+from roadbeat.sources.swaps import finish_swaps, swap_in
 from roadbeat.sources.tables import read_parquet, read_table, read_tables
 
 READING_KEY = ("geohash", "date_time")
@@ -44,18 +46,23 @@ def merge_updates(updates: DataFrame, table_dir: str) -> None:
     """Let each key's last message replace all its readings, rewriting only the months concerned.
 
     Corrections that are already stored compete with the new ones, so the feed may be merged in any
-    portions, in any order and more than once.
+    portions, in any order and more than once. A merge that was cut short is finished by the next.
     """
-    winners = materialize(with_month(winning_updates(updates)))
-    stored = months_touched_by(read_stored(updates.sparkSession, table_dir), winners)
-    replaced = Lookup(winners.select(*READING_KEY), READING_KEY)
-    untouched = replaced.join(stored.where("update_id IS NULL"), "left_anti")
-    corrected = winning_updates(stored.where("update_id IS NOT NULL").unionByName(winners))
-    # After a broadcast join the stored rows still lie by month, and go back without a shuffle.
-    if not replaced.is_small:
-        untouched = sinks.gathered(untouched, MONTH)
-    merged = untouched.unionByName(sinks.gathered(corrected, MONTH)).select(*_STORED.names)
-    sinks.replace_partitions(merged, table_dir, MONTH)
+    spark = updates.sparkSession
+    finish_swaps(spark, table_dir, _STORED, MONTH)
+    month = F.col(MONTH).cast("string")
+    winners = Lookup(with_month(winning_updates(updates)), READING_KEY, months=F.collect_set(month))
+    stored = read_stored(spark, table_dir).where(month.isin(winners.stored.measures["months"]))
+    original = stored.where("update_id IS NULL")
+    moved = winning_updates(stored.where("update_id IS NOT NULL").unionByName(winners.table))
+    # Either way most stored rows stay in their tasks, by month, and go back without a shuffle.
+    if winners.is_small:
+        in_place = winners.join(original, "left_anti")
+    else:
+        suspects, in_place = split_by_keys(original, winners.stored, READING_KEY)
+        moved = moved.unionByName(winners.join(suspects, "left_anti"))
+    merged = in_place.unionByName(sinks.gathered(moved, MONTH)).select(*_STORED.names)
+    swap_in(merged, table_dir, MONTH)
 
 
 def restatement(readings: DataFrame, updates: DataFrame, sites: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from roadbeat.operators.timeline import as_of_join, dated_versions
 from roadbeat.schema import schema_of
 from roadbeat.sources import sinks
 from roadbeat.sources.scratch import materialize, output_dir
+from roadbeat.sources.swaps import finish_swaps, swap_in
 from roadbeat.sources.tables import read_parquet, read_tables
 
 ADDRESS_TABLE = schema_of("geohash", "location", "fetched_at", "lookup_id", "results")
@@ -32,12 +33,15 @@ def merge_lookups(updates: DataFrame, table_dir: str) -> DataFrame:
     """Merge lookups into the stored address table, and return it.
 
     An answer with an address beats one without; then the later one wins. The table keeps `results`,
-    so that it can take the place of `geocodes`.
+    so that it can take the place of `geocodes`. A merge that was cut short is finished by the next.
     """
-    stored = read_parquet(updates.sparkSession, table_dir, ADDRESS_TABLE)
+    spark = updates.sparkSession
+    finish_swaps(spark, table_dir, ADDRESS_TABLE)
+    stored = read_parquet(spark, table_dir, ADDRESS_TABLE)
     order = ["location IS NOT NULL", "fetched_at", "lookup_id"]
     merged = latest_per_key(stored.unionByName(as_answers(updates)), ["geohash"], order)
-    return sinks.overwrite(materialize(merged), table_dir)
+    swap_in(merged, table_dir)
+    return read_parquet(spark, table_dir, ADDRESS_TABLE)
 
 
 def known_addresses(answers: DataFrame) -> DataFrame:

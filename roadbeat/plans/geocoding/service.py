@@ -1,8 +1,10 @@
 """Asking a reverse-geocoding service for addresses, once per site."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from roadbeat.plans.geocoding.history import all_answers
 from roadbeat.schema import TABLES
 from roadbeat.session import concurrently
 from roadbeat.sources import sinks
-from roadbeat.sources.scratch import materialize, output_dir
+from roadbeat.sources.scratch import ScratchTable, output_dir
 from roadbeat.sources.tables import open_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,14 @@ def resolve_sites(
     attempts: int = 1,
     pause_seconds: float = 1.0,
     connections: int | None = None,
+    sites_per_step: int = 20_000,
 ) -> DataFrame:
     """Ask for the sites that have no stored answer yet, store the replies, and return all answers.
 
     `sites` has `geohash`, `latitude` and `longitude`. They are dealt out to `connections` tasks (by
     default one per core), each of which calls `connect` once for its own resolver. A call that
-    raises is made up to `attempts` times, with doubling pauses.
+    raises is made up to `attempts` times, with doubling pauses. Replies are stored after about
+    every `sites_per_step` calls, so a crash loses no more than that.
 
     `answers_dir` is a `geocodes` table, new or existing. Calls that failed for good are noted in
     its folder `_failed`, and are made again only with `retry_failed`. The result has one row per
@@ -62,22 +66,31 @@ def resolve_sites(
     def as_result(address: Column) -> Column:
         return F.struct(address.alias("formatted_address"), F.expr("STRING(NULL) AS place_type"))
 
-    replies = materialize(
-        sites.select("geohash", "latitude", "longitude")
-        .join(settled, "geohash", "left_anti")
-        .repartition(connections or spark.sparkContext.defaultParallelism, "geohash")
-        .mapInArrow(ask, "geohash string, addresses array<string>")
-        .select(
-            "geohash",
-            F.localtimestamp().alias("fetched_at"),
-            F.transform("addresses", as_result).alias("results"),
-        )
-    )
-    answers, failures = concurrently(
-        spark,
-        lambda: sinks.append(replies.where("results IS NOT NULL"), answers_dir),
-        lambda: sinks.append(replies.where("results IS NULL"), failures_dir),
+    pending = ScratchTable(
+        sites.select("geohash", "latitude", "longitude").join(settled, "geohash", "left_anti")
     )
+    steps = math.ceil(pending.count / sites_per_step)
+    for step in range(steps):
+        replies = ScratchTable(
+            pending.rows.where(F.pmod(F.xxhash64("geohash"), steps) == step)
+            .repartition(connections or spark.sparkContext.defaultParallelism, "geohash")
+            .mapInArrow(ask, "geohash string, addresses array<string>")
+            .select(
+                "geohash",
+                F.localtimestamp().alias("fetched_at"),
+                F.transform("addresses", as_result).alias("results"),
+            )
+        )
+        concurrently(
+            spark,
+            partial(sinks.append, replies.rows.where("results IS NOT NULL"), answers_dir),
+            partial(sinks.append, replies.rows.where("results IS NULL"), failures_dir),
+        )
+        replies.drop()
+    pending.drop()
+
+    answers = open_table(spark, answers_dir, TABLES["geocodes"])
+    failures = open_table(spark, failures_dir, TABLES["geocodes"])
     calls = answers.withColumn("status", F.expr("IF(size(results) > 0, 'ok', 'empty')")).union(
         failures.withColumn("status", F.lit("failed"))
     )

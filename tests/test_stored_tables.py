@@ -4,16 +4,25 @@ import logging
 import math
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadbeat.operators.bloom import split_by_keys
 from roadbeat.plans.core import end_to_end
-from roadbeat.plans.core.enrich import enrich_readings
-from roadbeat.plans.core.ingest import TrackedLoad, append_files, ingest_monthly_files
-from roadbeat.plans.core.publish import publish_detail_by_month, publish_reports
+from roadbeat.plans.core.enrich import enrich, enrich_readings
+from roadbeat.plans.core.ingest import (
+    TrackedLoad,
+    append_files,
+    ingest_monthly_files,
+    resume_stopped_ingest,
+)
+from roadbeat.plans.core.publish import publish, publish_detail_by_month, publish_reports
 from roadbeat.plans.core.sites import readings_and_sites
 from roadbeat.plans.corrections import refresh, reload, upsert
-from roadbeat.plans.geocoding.history import merge_geocode_updates, merge_lookups
+from roadbeat.plans.geocoding import service
+from roadbeat.plans.geocoding.history import as_answers, merge_geocode_updates, merge_lookups
 from roadbeat.plans.geocoding.service import resolve_sites
 from roadbeat.plans.loading.by_header import ingest_by_header_names
 from roadbeat.plans.loading.strict import load_strictly
@@ -23,11 +32,12 @@ from roadbeat.schema import SOURCE_FIELDS
 from roadbeat.sources import sinks
 from roadbeat.sources.landing import land_lines
 from roadbeat.sources.monthly_files import MonthlyFiles
-from roadbeat.sources.scratch import materialize
-from roadbeat.sources.tables import read_table
+from roadbeat.sources.scratch import ScratchTable, materialize
+from roadbeat.sources.tables import read_table, read_tables
 from roadbeat.sql_specs import load_spec
+from roadbeat.streaming.ingest import stream_ingest_files
 from tests.comparison import assert_matches_spec, assert_same_table, run_sql
-from tests.made_up import HEADER, HOUR, frame, lines, reading
+from tests.made_up import HEADER, HOUR, NORTH, answer, frame, lines, reading, write_tables
 
 NOON = datetime(2021, 5, 5, 12)
 LINE = "2021-05-05 12:00:00,20.5,10.25,s3y0zh,5,120,50,10"
@@ -46,14 +56,60 @@ def test_landing_restores_each_file_line_by_line(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
 
 
-def test_an_oversized_file_lands_in_pieces_and_loads_as_one(spark, tmp_path):
-    rows = frame(spark, "csv_lines", lines("traffic_202105_00.csv", *[LINE] * 25))
-    land_lines(rows, str(tmp_path / "landing"), lines_per_piece=10)
-    assert len(list((tmp_path / "landing").glob("traffic*"))) == 3
-    load = TrackedLoad(spark, str(tmp_path / "landing"), str(tmp_path / "table"))
-    assert load.run() == ["traffic_202105_00.csv"]
-    counts = load.table().groupBy("source_file").count().collect()
-    assert dict(counts) == {"traffic_202105_00.csv": 25}
+def test_a_file_that_many_tasks_sort_lands_as_one(spark, tmp_path):
+    texts = [str(number) for number in range(125)]
+    landing = tmp_path / "landing place"
+    land_lines(frame(spark, "csv_lines", lines("a.csv", *texts)), str(landing), lines_per_task=10)
+    assert [path.name for path in landing.iterdir()] == ["a.csv"]
+    assert (landing / "a.csv").read_text().split() == texts
+
+
+def test_every_load_takes_high_line_numbers_and_very_wide_lines(spark, tmp_path):
+    numbers = {"traffic_202105_00.csv": (1, 10**6, 10**6 + 1), "traffic_202105_01.csv": (10**9,)}
+    delivery = [
+        {"file_name": name, "line_no": number, "line_text": LINE}
+        for name in numbers
+        for number in numbers[name]
+    ]
+    delivery += lines("traffic_202105_02.csv", LINE + "," * 300_000, LINE + ',"x"' * 300_000)
+    data_dir = write_tables(
+        tmp_path,
+        csv_lines=delivery,
+        geocodes=[answer("s3y0zh", NOON, NORTH)],
+        districts=[{"district": NORTH}],
+    )
+    for load in (ingest_monthly_files, stream_ingest_files):
+        assert [row.number_of_vehicles for row in load(spark, data_dir).collect()] == [10] * 6
+    assert sorted(row.vehicles for row in resume_stopped_ingest(spark, data_dir).collect()) == [
+        10,
+        20,
+        30,
+    ]
+    end_to_end.run_files_to_reports(spark, data_dir, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out/reports/location")).collect() == [(NORTH, 6)]
+
+
+def test_a_load_names_its_months_and_warns_of_missing_ones(spark, tmp_path, caplog):
+    (tmp_path / "traffic_202101_00.csv").write_text(LINE)
+    with caplog.at_level(logging.INFO, "roadbeat"):
+        append_files(spark, str(tmp_path), str(tmp_path / "table"), MonthlyFiles([2021], [1, 2]))
+    assert [(record.levelname, record.message.split(" in")[0]) for record in caplog.records] == [
+        ("WARNING", "no file traffic_202102_NN.csv"),
+        ("INFO", "loaded 1 files of the months 202101"),
+    ]
+
+
+def test_a_missing_column_stops_a_job_before_it_replaces_anything(spark, tiny_dir, tmp_path):
+    out = tmp_path / "out"
+    publish_reports(spark, tiny_dir, str(out))
+    before = data_files(out)
+    readings, *places = read_tables(spark, tiny_dir, "readings", "geocodes", "districts")
+    readings.withColumnRenamed("latitude", "lat").write.parquet(wrong := str(tmp_path / "wrong"))
+    with pytest.raises(ValueError, match=r"lacks the columns \['latitude'\]"):
+        enrich(spark, wrong, *places, str(out / "full"))
+    with pytest.raises(ValueError, match="lacks the columns .*'district'"):
+        publish(spark, wrong, sinks.FolderWarehouse(str(out / "reports")))
+    assert data_files(out) == before
 
 
 def test_ingest_appends_the_chosen_months(spark, tiny_dir, tmp_path):
@@ -159,7 +215,7 @@ def test_enrich_logs_its_input(spark, tiny_dir, caplog):
         enrich_readings(spark, tiny_dir)
     rows = read_table(spark, tiny_dir, "readings").count()
     sites = len(run_sql(tiny_dir, load_spec("site_positions")))
-    assert f"{rows} rows from {sites} sites" in caplog.text and "average_speed" in caplog.text
+    assert f"{rows} rows from {sites} sites" in caplog.text and "source_file" in caplog.text
 
 
 def test_strict_load_gives_the_first_reason_that_applies(spark, tmp_path):
@@ -251,6 +307,61 @@ def test_lookups_merged_twice_change_nothing(spark, awkward_dir, tmp_path):
     assert_matches_spec(again, awkward_dir, "merge_geocode_updates")
 
 
+def crash_while_replacing(rows, table_dir, *partition_by):
+    """The worst moment: the old rows are gone, and few of the new ones are there."""
+    writer = rows.limit(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_dir, partitionBy=list(partition_by))
+    raise InterruptedError
+
+
+def test_an_upsert_that_crashes_while_replacing_loses_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    table = str(tmp_path / "table")
+    upsert.store_by_month(read_table(spark, awkward_dir, "readings"), table)
+    updates = read_table(spark, awkward_dir, "reading_updates")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "replace_partitions", crash_while_replacing)
+        upsert.merge_updates(updates.where("update_id > 100"), table)
+    upsert.merge_updates(updates.where("update_id <= 100"), table)
+    upsert.merge_updates(updates.limit(0), table)
+    merged = upsert.read_stored(spark, table).select(*SOURCE_FIELDS, "update_id")
+    assert_matches_spec(merged, awkward_dir, "upsert_reading_updates")
+
+
+def test_a_merge_of_lookups_that_crashes_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    table = str(tmp_path / "table")
+    sinks.overwrite(as_answers(read_table(spark, awkward_dir, "geocodes")), table)
+    updates = read_table(spark, awkward_dir, "geocode_updates")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "overwrite", crash_while_replacing)
+        merge_lookups(updates, table)
+    merged = merge_lookups(updates, table).drop("results")
+    assert_matches_spec(merged, awkward_dir, "merge_geocode_updates")
+
+
+def test_a_restarted_lookup_asks_only_for_the_sites_not_stored(spark, tmp_path, monkeypatch):
+    calls, steps = spark.sparkContext.accumulator(0), []
+
+    def resolver(latitude: float, longitude: float) -> list[str]:
+        calls.add(1)
+        return ["Made-up street"]
+
+    def store_two_steps(*arguments, store=service.concurrently):
+        if len(steps) == 2:
+            raise InterruptedError
+        steps.append(store(*arguments))
+
+    sites = spark.range(40).selectExpr("STRING(id) AS geohash", "1D AS latitude", "2D AS longitude")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(service, "concurrently", store_two_steps)
+        resolve_sites(sites, lambda: resolver, str(tmp_path), sites_per_step=10)
+    stored, paid = spark.read.parquet(str(tmp_path)).count(), calls.value
+    assert 0 < stored < paid < 40
+    assert resolve_sites(sites, lambda: resolver, str(tmp_path)).count() == 40
+    assert calls.value - paid == 40 - stored
+
+
 def test_the_service_is_asked_once_per_site_and_failures_only_on_request(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 
@@ -290,3 +401,21 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("rows, total", [(0, None), (5, 10)])
+def test_a_scratch_table_is_measured_as_written_and_can_be_freed(spark, rows, total):
+    table = ScratchTable(spark.range(rows), total=F.sum("id"))
+    assert (table.count, table.measures) == (rows, {"total": total})
+    files = [Path(urlparse(uri).path) for uri in table.rows.inputFiles()]
+    table.drop()
+    assert files and not any(path.exists() for path in files)
+
+
+@pytest.mark.parametrize("max_words, most_suspects", [(1, 10_000), (1 << 20, 1300)])
+def test_a_bloom_filter_holds_back_no_match(spark, max_words, most_suspects):
+    keys = ScratchTable(spark.range(0, 10_000, 10))
+    split = split_by_keys(spark.range(10_000), keys, ["id"], max_words)
+    suspects, others = ([row.id for row in side.collect()] for side in split)
+    assert sorted(suspects + others) == list(range(10_000))
+    assert all(number % 10 for number in others) and len(suspects) <= most_suspects
