@@ -1,5 +1,6 @@
 """Approximate nearest neighbours among vectors, without comparing all pairs."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import chain, repeat
 
@@ -23,7 +24,13 @@ _ITEMS_PER_SHARD = 10_000
 _NEAREST = "nearest array<struct<peer: string, distance: double>>"
 
 
-def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def nearest_peers(
+    items: DataFrame,
+    count: int,
+    leaf_size: int = LEAF_SIZE,
+    pivots: int = PIVOTS,
+    overlap: Sequence[int] = OVERLAP,
+) -> DataFrame:
     """For each item (a string `id` and a `vector`), `count` near others, or all if there are fewer.
 
     Gives `id`, `place` (from 1), `peer` and the true Euclidean `distance`. Items are divided
@@ -37,7 +44,7 @@ def nearest_peers(items: DataFrame, count: int, leaf_size: int = LEAF_SIZE) -> D
     searched = _first_rows(items, ["vector"], ["id"], count + 1)
     # All start in one bucket. Were its number not stored, Spark would fold it out of the joins.
     searched = materialize(searched.selectExpr("id", "vector", "0L AS bucket"))
-    candidates = _candidates(searched, count, leaf_size).where("id != peer")
+    candidates = _candidates(searched, count, leaf_size, pivots, overlap).where("id != peer")
     distances = (
         candidates.repartition("id").groupBy("id", "peer").agg(F.min("distance").alias("distance"))
     )
@@ -60,17 +67,20 @@ def _first_rows(frame: DataFrame, keys: list[str], order: list, count: int) -> D
     return frame.withColumn("place", place).where(f"place <= {count}")
 
 
-def _candidates(work: DataFrame, count: int, leaf_size: int) -> DataFrame:
+def _candidates(
+    work: DataFrame, count: int, leaf_size: int, pivots: int, overlaps: Sequence[int]
+) -> DataFrame:
     """Possible peers: the nearest within each final bucket, and the pivots met on the way there."""
     leaves, found = [], []
-    for overlap in chain(OVERLAP, repeat(1)):
+    for overlap in chain(overlaps, repeat(1)):
         sizes = work.groupBy("bucket").agg(F.count("*").alias("row_count"))
         oversized = Lookup(sizes.where(F.col("row_count") > max(leaf_size, count + 1)), ["bucket"])
         if not oversized.row_count:
             break
         sized = oversized.join(work, "left", key_counts=oversized.table)
         leaves.append(sized.where("row_count IS NULL").drop("row_count"))
-        routed = materialize(_route(sized.where("row_count IS NOT NULL"), max(count + 1, overlap)))
+        crowded = sized.where("row_count IS NOT NULL")
+        routed = materialize(_route(crowded, max(count + 1, overlap), pivots))
         found.append(routed.select("id", "nearest"))
         work = routed.withColumn("pivot", F.explode(F.slice("nearest.peer", 1, overlap))).select(
             "id", "vector", F.xxhash64("bucket", "pivot").alias("bucket")
@@ -87,13 +97,13 @@ def _candidates(work: DataFrame, count: int, leaf_size: int) -> DataFrame:
     return reduce(DataFrame.unionByName, found, in_leaves).select("id", F.inline("nearest"))
 
 
-def _route(items: DataFrame, count: int) -> DataFrame:
+def _route(items: DataFrame, count: int, pivots: int) -> DataFrame:
     """Give items their `count` `nearest` pivots. Each shard of a bucket gets a copy of those."""
     columns = ["id", "vector", "bucket"]
     shards = F.ceil(F.col("row_count") / _ITEMS_PER_SHARD)
     own_shard = F.pmod(F.xxhash64("id"), shards).alias("shard")
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    chosen = _first_rows(items, ["bucket"], [F.hash("bucket", "id"), "id"], max(PIVOTS, count + 1))
+    chosen = _first_rows(items, ["bucket"], [F.hash("bucket", "id"), "id"], max(pivots, count + 1))
 
     def route_shard(rows: pa.Table) -> pa.Table:
         pivots, members = rows.filter(rows["is_pivot"]), rows.filter(pc.invert(rows["is_pivot"]))

@@ -2,135 +2,146 @@
 
 Sites report in spells, so a plain mean mostly shows which of them happened to report. Here each
 site is compared only with itself. All levels are logarithms of vehicle counts, so that a site's
-habit, the city's season and other effects are simply added up.
+habit, the city's season and other effects are simply added up. Every site-day counts by its hours,
+however few sites there are, and a level for which there is no evidence is null.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import is_weekend, month_number, slot_of
 from roadbeat.functions.measures import FAULT_CODE
+from roadbeat.operators.components import lowest_connected
 from roadbeat.operators.site_hours import each_hour, vehicle_days
+from roadbeat.plans.corrections.repeats import one_row_per_site_hour
 from roadbeat.plans.models.habits import slot_means, usual_by_slot
-from roadbeat.sources.scratch import materialize
+from roadbeat.schema import YEARS
+from roadbeat.sources.scratch import ScratchTable, materialize
 from roadbeat.sources.tables import read_table
 
-MIN_HOURS_PER_DAY = 6
-MIN_SITES_PER_MONTH = 3
-MIN_SITES_PER_DAY = 10
 
-# Three years give at most 630 pairs of months, and fifty years stay below this.
-_MAX_MONTH_PAIRS = 200_000
+def counted_readings(readings: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The readings of these years, without the counts that only say "no measurement"."""
+    is_counted = F.expr(f"number_of_vehicles > 0 AND number_of_vehicles != {FAULT_CODE}")
+    return readings.where(is_counted & F.year("date_time").isin(*years))
 
 
-def counted_days(readings: DataFrame) -> DataFrame:
-    """Each site's days of hourly vehicles, without the counts that only say "no measurement"."""
-    return vehicle_days(readings.where(~F.col("number_of_vehicles").isin(0, FAULT_CODE)))
+def site_levels(days: DataFrame) -> DataFrame:
+    """A stored table of what each site's day (`geohash`, `day_no`) says about traffic.
 
+    `level` compares the day with the site's mean for the same hours, taken apart for weekdays and
+    the `weekend`. `seen` counts the hours that have another day to be compared with. `view` is the
+    city's level as this site saw it: `level`, corrected for the months in which the site reported.
+    """
+    levels = ScratchTable(_daily_levels(days))
+    site = Window.partitionBy("geohash")
+    excess = F.col("seen") * (F.col("level") - _month_level(levels.rows))
+    offset = F.try_divide(F.sum(excess).over(site), F.sum("seen").over(site))
+    viewed = materialize(levels.rows.withColumn("view", F.col("level") - offset))
+    levels.drop()
+    return viewed
 
-def daily_levels(days: DataFrame) -> DataFrame:
-    """Per `geohash` and `day_no`, the `level` of traffic against the habit for the hours seen.
 
-    The habit is the site's mean for that hour, taken apart for weekdays and the `weekend`.
-    """
+def city_levels(levels: DataFrame) -> DataFrame:
+    """Per `day_no`: its `sites`, and as `city_level` the hour-weighted median of their views."""
+    return levels.groupBy("day_no").agg(
+        F.count("*").alias("sites"), _median("view", "seen").alias("city_level")
+    )
+
+
+def _median(value: str, weight: str) -> Column:
+    # Rounding leaves a few thousand distinct values, however many sites there are.
+    return F.expr(f"percentile(round({value}, 3), 0.5, {weight})")
+
+
+def _daily_levels(days: DataFrame) -> DataFrame:
     alike = Window.partitionBy("geohash", "weekend")
     levels = [F.expr(f"ln(hours[{hour}])") for hour in range(24)]
-    deviations = F.array(*(level - F.avg(level).over(alike) for level in levels))
+    deviations = (
+        F.when(F.count(level).over(alike) > 1, level - F.avg(level).over(alike)) for level in levels
+    )
     return (
         days.withColumn("weekend", is_weekend("date_from_unix_date(day_no)"))
-        .withColumn("deviations", deviations)
+        .withColumn("deviations", F.array(*deviations))
         .withColumn("deviation", F.explode_outer("deviations"))
         .groupBy("geohash", "weekend", "day_no")
         .agg(F.avg("deviation").alias("level"), F.count("deviation").alias("seen"))
-        .where(F.col("seen") >= MIN_HOURS_PER_DAY)
-        .drop("seen")
-    )
-
-
-def city_levels(levels: DataFrame) -> DataFrame:
-    """From a stored table of `daily_levels`, one row per `day_no`: its `sites` and `city_level`.
-
-    A day has the level of its month. Where enough sites report, what most of them did on that very
-    day is added, which covers holidays and storms.
-    """
-    of_month = _month_level(levels)
-    adjusted = levels.withColumn("level", F.col("level") - of_month)
-    surprise = F.col("level") - F.avg("level").over(Window.partitionBy("geohash"))
-    of_day = F.when(F.count("*") >= MIN_SITES_PER_DAY, F.percentile_approx("surprise", 0.5))
-    return (
-        adjusted.withColumn("surprise", surprise)
-        .groupBy("day_no")
-        .agg(F.count("*").alias("sites"), (of_month + of_day.otherwise(0)).alias("city_level"))
     )
 
 
 def _month_level(levels: DataFrame) -> Column:
-    """The city's level in the month of `day_no`, or 0 for a month that too few sites saw.
+    """The city's level in the month of `day_no`; null if no chain of sites ties it to the rest.
 
     This is the repeat-sales index of Bailey, Muth and Nourse (1963). Each site tells how much its
     traffic changed from one month it reported in to the next. Spark reduces that to one median per
-    pair of months, and the levels that fit those few numbers best are found with NumPy.
+    pair of months, 666 at most for three years, and NumPy finds the levels that fit them best.
     """
-    in_time = Window.partitionBy("geohash").orderBy("month")
+    own = F.struct("month", "level", "seen")
+    # A site's first month is paired with itself, which adds the month and says nothing about it.
+    before = F.coalesce(F.lag(own).over(Window.partitionBy("geohash").orderBy("month")), own)
+    hours = "least(seen, before.seen)"
     pairs = (
-        levels.groupBy("geohash", month_number().alias("month"))
-        .agg(F.avg("level").alias("level"))
-        .withColumn("before", F.lag(F.struct("month", "level")).over(in_time))
-        .where("before IS NOT NULL")
+        levels.where("seen > 0")
+        .groupBy("geohash", month_number().alias("month"))
+        .agg(F.expr("sum(seen * level) / sum(seen) AS level"), F.expr("sum(seen) AS seen"))
+        .withColumn("before", before)
         .groupBy(F.col("before.month").alias("earlier"), "month")
-        .agg(F.count("*"), F.percentile_approx(F.col("level") - F.col("before.level"), 0.5))
-        .take(_MAX_MONTH_PAIRS + 1)
+        .agg(F.expr(f"sum({hours})"), _median("level - before.level", hours))
+        .collect()
     )
-    if len(pairs) > _MAX_MONTH_PAIRS:
-        raise ValueError("the readings are scattered over too many months; filter them by year")
     if not pairs:
-        return F.lit(0.0)
+        return F.lit(None).cast("double")
     months, fitted = _fit_month_levels(np.array(sorted(pairs)))
-    by_month = F.map_from_arrays(F.lit(months), F.lit(fitted))
-    return F.coalesce(F.try_element_at(by_month, month_number()), F.lit(0.0))
+    return F.try_element_at(F.map_from_arrays(F.lit(months), F.lit(fitted)), month_number())
 
 
 def _fit_month_levels(pairs: np.ndarray) -> tuple[list[int], list[float]]:
-    """The months and their levels around 0, from rows of (month, later month, sites, change).
+    """Connected months and their levels around 0, from rows of (month, later month, hours, change).
 
     Reweighting turns least squares into least absolute errors, so one odd road cannot bend the fit.
+    Of several sets of months that share no site, the one with the most hours is returned.
     """
     months, ends = np.unique(pairs[:, :2].astype(int), return_inverse=True)
-    witnesses = np.maximum(*(np.bincount(end, pairs[:, 2], len(months)) for end in ends.T))
-    usable = (witnesses >= MIN_SITES_PER_MONTH)[ends].all(axis=1)
-    (earlier, later), (sites, change) = ends[usable].T, pairs[usable, 2:].T
-    weights = sites
+    (earlier, later), (hours, change) = ends.T, pairs[:, 2:].T
+    weights = hours
     for _ in range(20):
         ties = np.zeros((len(months), len(months)))
-        ties[earlier, later] = ties[later, earlier] = weights
+        ties[earlier, later] = ties[later, earlier] = weights * (earlier != later)
         pulls = [np.bincount(end, weights * change, len(months)) for end in (later, earlier)]
-        fitted = np.linalg.solve(np.diag(ties.sum(axis=0) + 1e-6) - ties, pulls[0] - pulls[1])
-        weights = sites / np.maximum(np.abs(fitted[later] - fitted[earlier] - change), 0.02)
-    return months.tolist(), fitted.tolist()
+        fitted = np.linalg.lstsq(np.diag(ties.sum(axis=0)) - ties, pulls[0] - pulls[1])[0]
+        weights = hours / np.maximum(np.abs(fitted[later] - fitted[earlier] - change), 0.02)
+    sets = lowest_connected(len(months), earlier, later)
+    chosen = sets == np.bincount(sets[later], hours).argmax()
+    return months[chosen].tolist(), (fitted[chosen] - fitted[chosen].mean()).tolist()
 
 
-def traffic_index(readings: DataFrame) -> DataFrame:
+def traffic_index(readings: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Per `day`: the reporting `sites` and a `traffic_index`, which is 100 in an average month."""
-    return city_levels(materialize(daily_levels(counted_days(readings)))).select(
+    return city_levels(site_levels(vehicle_days(counted_readings(readings, years)))).select(
         F.date_from_unix_date("day_no").alias("day"),
         "sites",
         (100 * F.exp("city_level")).alias("traffic_index"),
     )
 
 
-def annual_daily_traffic(readings: DataFrame) -> DataFrame:
+def annual_daily_traffic(readings: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Per site and year: the `daily_vehicles` of an average day, and the `hours_counted` for it.
 
-    As road agencies do with short counts, each count is first scaled by how the city's traffic on
-    that day compares with its year. The typical weekday and weekend day are then weighted 5 to 2.
+    Repeated readings count once, and the vehicles of a site's detectors add up. As road agencies do
+    with short counts, each count is then scaled by how the city's traffic on that day compares with
+    its year, and the typical weekday and weekend day are weighted 5 to 2. Without `has_full_day`,
+    some hour of the day was never counted and the estimate is little more than a guess.
     """
-    days = materialize(counted_days(readings))
+    hourly = one_row_per_site_hour(counted_readings(readings, years))
+    days = materialize(vehicle_days(hourly.withColumnRenamed("hour_start", "date_time")))
     year = F.year(F.date_from_unix_date("day_no"))
     busyness = F.exp("city_level")
-    # One row per day of the calendar.
+    # One row per day of the chosen years.
     seasons = F.broadcast(
-        city_levels(materialize(daily_levels(days))).select(
+        city_levels(site_levels(days)).select(
             "day_no", (busyness / F.avg(busyness).over(Window.partitionBy(year))).alias("season")
         )
     )
@@ -141,24 +152,34 @@ def annual_daily_traffic(readings: DataFrame) -> DataFrame:
         .transform(each_hour, "vehicles")
         .withColumn("slot", slot_of())
     )
-    keys = ("geohash", "year")
+    keys = ["geohash", "year"]
     means = slot_means(adjusted, F.expr("vehicles / coalesce(season, 1)"), keys=keys)
+    covered = adjusted.groupBy(*keys).agg(F.expr("bit_or(shiftleft(1, hour)) AS hours_of_day"))
     weekday, weekend = (
         F.aggregate(F.slice("usual", start, 24), F.lit(0.0), lambda total, hour: total + hour)
         for start in (1, 25)
     )
-    return usual_by_slot(means, keys).select(
-        *keys,
-        F.col("rows").alias("hours_counted"),
-        ((5 * weekday + 2 * weekend) / 7).alias("daily_vehicles"),
+    return (
+        usual_by_slot(means, keys)
+        .join(covered, keys)
+        .select(
+            *keys,
+            F.col("rows").alias("hours_counted"),
+            F.expr("bit_count(hours_of_day) = 24 AS has_full_day"),
+            ((5 * weekday + 2 * weekend) / 7).alias("daily_vehicles"),
+        )
     )
 
 
-def city_traffic_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_traffic_index(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Follow the city's traffic day by day, undisturbed by which sites happen to report."""
-    return traffic_index(read_table(spark, data_dir, "readings"))
+    return traffic_index(read_table(spark, data_dir, "readings"), years)
 
 
-def site_annual_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_annual_daily_traffic(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Estimate each site's annual average daily traffic (AADT) from the days it was counted."""
-    return annual_daily_traffic(read_table(spark, data_dir, "readings"))
+    return annual_daily_traffic(read_table(spark, data_dir, "readings"), years)

@@ -1,6 +1,7 @@
 """The shape of a site's day, and which sites share it."""
 
 import math
+from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
-from roadbeat.operators.peers import nearest_peers
+from roadbeat.operators.peers import LEAF_SIZE, OVERLAP, PIVOTS, nearest_peers
 from roadbeat.operators.site_hours import dated_readings
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table
@@ -36,11 +37,14 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def profile_clusters(
+    profiles: DataFrame, clusters: int = 4, seed: int = 0, tolerance: float = 1e-4
+) -> DataFrame:
     """Each geohash's `cluster_id`, and its `distance` from the cluster's mean profile.
 
     From an unlucky start, k-means would split one kind of road and lump two others together. So it
-    is asked for many more clusters than needed, whose centres are then merged.
+    is asked for many more clusters than needed, whose centres are then merged. It runs until no
+    centre moves by more than `tolerance`, however many passes that takes.
     """
     profiles = materialize(profiles)
     count, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
@@ -53,7 +57,9 @@ def profile_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
         .select(array_to_vector("profile").alias("features"))
     )
     # The block solver fails when there are fewer distinct profiles than centres.
-    model = KMeans(k=_SPARE_CENTRES * clusters, maxIter=4, seed=seed, solver="row").fit(features)
+    model = KMeans(
+        k=_SPARE_CENTRES * clusters, tol=tolerance, maxIter=2**31 - 1, seed=seed, solver="row"
+    ).fit(features)
     centres = _merge_centres(model.clusterCenters(), model.summary.clusterSizes, clusters)
 
     distances = F.array(*(_distance("profile", F.lit(centre)) for centre in centres))
@@ -88,10 +94,21 @@ def _merge_centres(centres: list[np.ndarray], sizes: list[int], count: int) -> l
     return [centre for centre, _ in clusters.values()]
 
 
-def similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site five peers whose traffic is spread over the day in nearly the same way."""
-    profiles = daily_profiles(read_table(spark, data_dir, "readings"))
-    return nearest_peers(profiles.toDF("id", "vector"), 5).withColumnRenamed("id", "geohash")
+def similar_sites(
+    spark: SparkSession,
+    data_dir: str,
+    leaf_size: int = LEAF_SIZE,
+    pivots: int = PIVOTS,
+    overlap: Sequence[int] = OVERLAP,
+) -> DataFrame:
+    """Give each site five peers whose traffic is spread over the day in nearly the same way.
+
+    Up to `leaf_size` sites the peers are exact. More are divided around `pivots` sites, level by
+    level, and `overlap` says to how many of them a site goes at each of the first levels. Larger
+    values of `leaf_size` and `overlap` miss fewer peers and take longer.
+    """
+    profiles = daily_profiles(read_table(spark, data_dir, "readings")).toDF("id", "vector")
+    return nearest_peers(profiles, 5, leaf_size, pivots, overlap).withColumnRenamed("id", "geohash")
 
 
 def cluster_site_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

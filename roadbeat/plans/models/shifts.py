@@ -4,19 +4,26 @@ Levels are logarithms, with one row per site and day, so the calendar bounds eve
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadbeat.plans.models.city_index import city_levels, counted_days, daily_levels
-from roadbeat.sources.scratch import materialize
+from roadbeat.functions.clock import month_number
+from roadbeat.operators.site_hours import vehicle_days
+from roadbeat.plans.models.city_index import city_levels, counted_readings, site_levels
+from roadbeat.schema import YEARS
+from roadbeat.sources.scratch import ScratchTable, materialize
 from roadbeat.sources.tables import read_table
 
 # Daily levels are taken to scatter by at least this much, however smooth a short series looks.
 _MIN_NOISE = 0.03
 
+# A site whose view of the city is this far from the median counts half as a witness.
+_DOUBTFUL_GAP = 0.1
+
 
 @dataclass(frozen=True)
 class ShiftRule:
@@ -33,18 +40,16 @@ class ShiftRule:
     min_span_days: int = 28
 
 
-def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFrame:
+def traffic_shifts(
+    readings: DataFrame, rule: ShiftRule = ShiftRule(), years: Sequence[int] = YEARS
+) -> DataFrame:
     """One row per lasting shift: `geohash`, `shift_date` and `level_ratio`, new over old.
 
     The change happened after `last_old_date` and by `shift_date`, the first day seen at the new
     level. `days_before` and `days_after` count the days observed at either level. A change that is
     later undone does not count, nor does its undoing; that also rules out a site's own seasons.
     """
-    levels = materialize(daily_levels(counted_days(readings)))
-    # One row per day of the calendar.
-    city = F.broadcast(city_levels(levels))
-    own_level = F.expr("level - city_level AS level")
-    days = levels.join(city, "day_no").select("geohash", "day_no", "weekend", own_level)
+    days = _against_other_sites(site_levels(vehicle_days(counted_readings(readings, years))))
     segments = _without_blips(_segment_levels(_segments(days, rule)), rule.min_span_days)
     return _lasting_steps(segments, math.log(rule.min_ratio)).selectExpr(
         "geohash",
@@ -56,14 +61,50 @@ def traffic_shifts(readings: DataFrame, rule: ShiftRule = ShiftRule()) -> DataFr
     )
 
 
+def _against_other_sites(levels: DataFrame) -> DataFrame:
+    """Each site-day's `level` less the city's as the other sites saw it, and its `weight` in days.
+
+    A site is no witness for itself, or in a small city it would explain its own shift away. Their
+    view of the month counts as one more witness of the day, and an average month as a faint one.
+    """
+    weighted = levels.where("seen > 0").withColumn("weight", F.expr("seen / 24"))
+    trust = f"coalesce(weight / (1 + pow((view - city_level) / {_DOUBTFUL_GAP}, 2)), 0)"
+    # Both broadcast tables have one row per day of the chosen years.
+    witnesses = weighted.join(F.broadcast(materialize(city_levels(levels))), "day_no").selectExpr(
+        "*", f"{trust} AS trust", "coalesce(trust * view, 0) AS vote"
+    )
+    month = Window.partitionBy(month_number())
+    own_month = Window.partitionBy("geohash", month_number())
+    by_day = (
+        witnesses.groupBy("day_no")
+        .agg(F.sum("trust").alias("day_trust"), F.sum("vote").alias("day_vote"))
+        .withColumn("month_trust", F.sum("day_trust").over(month))
+        .withColumn("month_vote", F.sum("day_vote").over(month))
+    )
+    of_month = (F.col("month_vote") - F.sum("vote").over(own_month)) / (
+        F.col("month_trust") - F.sum("trust").over(own_month) + 0.1
+    )
+    own_level = "level - (day_vote - vote + of_month) / (day_trust - trust + 1) AS level"
+    return (
+        witnesses.join(F.broadcast(by_day), "day_no")
+        .repartition("geohash")
+        .withColumn("of_month", of_month)
+        .selectExpr("geohash", "day_no", "weekend", "weight", own_level)
+    )
+
+
 def _segment_levels(days: DataFrame) -> DataFrame:
     """One row per segment: its `first` and `last` day, its number of `days` and its `level`.
 
     A site's habits are means over all its days. If its weekends fell mostly on one side of a shift,
     they hold part of that shift. This shows as an offset of the weekends within each segment.
     """
+
+    def mean_level(where: str) -> Column:
+        return F.expr(f"sum(IF({where}, weight * level, NULL)) / sum(IF({where}, weight, NULL))")
+
     site = Window.partitionBy("geohash")
-    weight = F.expr("weekends * (days - weekends) / days")
+    weight = F.expr("weekends * (weight - weekends) / weight")
     offset = F.try_divide(
         F.sum(weight * F.expr("at_weekends - on_weekdays")).over(site), F.sum(weight).over(site)
     )
@@ -73,13 +114,14 @@ def _segment_levels(days: DataFrame) -> DataFrame:
             F.expr("min(day_no) AS first"),
             F.expr("max(day_no) AS last"),
             F.expr("count(*) AS days"),
-            F.expr("count_if(weekend) AS weekends"),
-            F.expr("avg(level) AS level"),
-            F.expr("avg(level) FILTER (WHERE weekend) AS at_weekends"),
-            F.expr("avg(level) FILTER (WHERE NOT weekend) AS on_weekdays"),
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(IF(weekend, weight, 0)) AS weekends"),
+            mean_level("true").alias("level"),
+            mean_level("weekend").alias("at_weekends"),
+            mean_level("NOT weekend").alias("on_weekdays"),
         )
         .withColumn("offset", offset)
-        .withColumn("level", F.expr("level - coalesce(offset, 0) * weekends / days"))
+        .withColumn("level", F.expr("level - coalesce(offset, 0) * weekends / weight"))
     )
 
 
@@ -118,12 +160,12 @@ def _segments(days: DataFrame, rule: ShiftRule) -> DataFrame:
     open_days = days.withColumn("segment", F.lit(""))
     settled = []
     while True:
-        cut = materialize(_with_best_cut(open_days, rule))
-        settled.append(cut.where("cut IS NULL").drop("cut"))
-        open_days = cut.where("cut IS NOT NULL").selectExpr(
+        cut = ScratchTable(_with_best_cut(open_days, rule), open=F.count("cut"))
+        settled.append(cut.rows.where("cut IS NULL").drop("cut"))
+        open_days = cut.rows.where("cut IS NOT NULL").selectExpr(
             *days.columns, "segment || IF(day_no < cut, '<', '>') AS segment"
         )
-        if open_days.isEmpty():
+        if not cut.measures["open"]:
             return reduce(DataFrame.unionByName, settled)
 
 
@@ -138,11 +180,14 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
     day_types = (F.col("weekend"), ~F.col("weekend"))
 
     def mean_level(of_type: Column) -> Column:
-        return F.when(of_type, F.avg(F.when(of_type, F.col("level"))).over(segment))
+        weight = F.when(of_type, F.col("weight"))
+        total = F.sum(weight * F.col("level")).over(segment)
+        return F.when(of_type, total / F.sum(weight).over(segment))
 
     def evidence(of_type: Column) -> Column:
-        old, total = F.count_if(of_type).over(before), F.count_if(of_type).over(segment)
-        return old * (total - old) / F.greatest(total, F.lit(1))
+        weight = F.sum(F.when(of_type, F.col("weight")))
+        old, total = weight.over(before), weight.over(segment)
+        return F.coalesce(old * (total - old) / total, F.lit(0))
 
     # Half the step is enough here, since the parts may still hold other steps that blur this one.
     meets_rule = F.expr(
@@ -156,9 +201,9 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
             {
                 "n": F.count("*").over(segment),
                 "n_old": F.count("*").over(before),
-                "sum_old": F.sum("deviation").over(before),
+                "sum_old": F.sum(F.expr("weight * deviation")).over(before),
                 "evidence": evidence(day_types[0]) + evidence(day_types[1]),
-                "variance": F.var_pop("deviation").over(segment),
+                "variance": F.avg(F.expr("weight * deviation * deviation")).over(segment),
             }
         )
         .selectExpr(
@@ -171,9 +216,11 @@ def _with_best_cut(days: DataFrame, rule: ShiftRule) -> DataFrame:
     )
 
 
-def detect_traffic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_traffic_shifts(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Find the dates at which a site's traffic moved to a new level and stayed there.
 
     The site's daily and weekly rhythm and the city's seasons are taken out first.
     """
-    return traffic_shifts(read_table(spark, data_dir, "readings"))
+    return traffic_shifts(read_table(spark, data_dir, "readings"), years=years)

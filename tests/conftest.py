@@ -41,13 +41,25 @@ def large_cluster(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The smallest of the supplied table sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A supplied table set with enough sites for models and graphs."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """The largest of the supplied table sets."""
+    return _supplied("sf0.1")
+
+
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")

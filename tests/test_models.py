@@ -4,13 +4,14 @@ import math
 import random
 import statistics
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roadbeat.operators import peers
 from roadbeat.operators.peers import nearest_peers
 from roadbeat.plans.models import city_index, forecasts, profiles, shifts, speeds
 from roadbeat.sources.tables import read_table
@@ -61,6 +62,18 @@ def test_similar_sites(spark, small_dir):
     assert share_of_good_peers(found, true_profiles(small_dir)) == 1
 
 
+def test_real_profiles_keep_good_peers_through_deep_routing(spark, medium_dir, monkeypatch):
+    levels = []
+
+    def counted(*arguments, route=peers._route):
+        levels.append(arguments)
+        return route(*arguments)
+
+    monkeypatch.setattr(peers, "_route", counted)
+    found = profiles.similar_sites(spark, medium_dir, leaf_size=100, pivots=12).toPandas()
+    assert len(levels) >= 3 and share_of_good_peers(found, true_profiles(medium_dir)) >= 0.9
+
+
 def test_peers_stay_good_in_small_buckets_and_among_many_twins(large_cluster):
     chance = np.random.default_rng(1)
     kinds = chance.normal(size=(4, 24))
@@ -237,6 +250,29 @@ def test_shifts_are_rare_on_ordinary_and_awkward_tables(spark, data_dir):
     assert all(row.last_old_date < row.shift_date for row in found)
 
 
+def test_shifts_planted_in_the_supplied_readings_are_found(spark, medium_dir):
+    start = "DATE '2021-07-01'"
+    well_observed = f"""
+        SELECT geohash FROM (SELECT DISTINCT geohash, date_time::DATE AS day FROM readings)
+        WHERE year(day) >= 2020 AND geohash IS NOT NULL GROUP BY geohash
+        HAVING least(count_if(day < {start}), count_if(day >= {start})) >= 10 ORDER BY geohash"""
+    readings = read_table(spark, medium_dir, "readings")
+    before = {row.geohash for row in shifts.traffic_shifts(readings).collect()}
+    sites = run_sql(medium_dir, well_observed)["geohash"].to_pylist()
+    planted = [site for site in sites if site not in before][::10]
+    is_halved = F.col("geohash").isin(planted) & F.expr(f"date_time >= {start}")
+    halved = F.expr("IF(number_of_vehicles = 255, 255, INT(bround(number_of_vehicles / 2)))")
+    vehicles = F.when(is_halved, halved).otherwise(F.col("number_of_vehicles"))
+    found = shifts.traffic_shifts(readings.withColumn("number_of_vehicles", vehicles)).collect()
+    new = [row for row in found if row.geohash not in before]
+    right = [
+        row
+        for row in new
+        if row.geohash in planted and row.level_ratio == pytest.approx(0.5, rel=0.25)
+    ]
+    assert len(planted) >= 20 and len(right) >= 0.85 * max(len(planted), len(new))
+
+
 def city_level(day: date) -> float:
     """A made-up city with a yearly rhythm, an empty April and one holiday."""
     season = 1 + 0.25 * math.sin(day.month * math.tau / 12)
@@ -278,3 +314,40 @@ def test_three_weeks_of_counts_give_the_years_daily_traffic(short_counts):
     assert len(found) == 60 and all(450 < row.hours_counted <= 3 * 7 * 24 for row in found)
     true = [sum(site_vehicles(int(row.geohash), time) for time in year) / 365 for row in found]
     assert [row.daily_vehicles for row in found] == pytest.approx(true, rel=0.03)
+
+
+def whole_day(site: str, day: date, vehicles: int, **fields) -> list[dict]:
+    start = datetime(day.year, day.month, day.day)
+    return [
+        reading(site, start + hour * HOUR, number_of_vehicles=vehicles, **fields)
+        for hour in range(24)
+    ]
+
+
+WORKING_WEEK = [date(2021, 3, 1) + timedelta(days) for days in range(5)]
+
+
+@pytest.mark.parametrize("sites", [3, 9, 10])
+def test_a_halved_day_shows_alike_with_any_number_of_sites(spark, sites):
+    rows = whole_day("only in May", date(2021, 5, 3), 70) + whole_day("0", date(2000, 1, 1), 9)
+    rows += whole_day("only in May", date(2021, 5, 4), 90)
+    for site in range(sites):
+        for day, vehicles in zip(WORKING_WEEK, [20, 20, 10, 20, 20]):
+            rows += whole_day(str(site), day, vehicles * (site + 1))
+    found = city_index.traffic_index(frame(spark, "readings", rows)).orderBy("day").collect()
+    usual, halved = (pytest.approx(index * 2 ** (1 / 5), rel=1e-3) for index in (100, 50))
+    assert [row.traffic_index for row in found] == [usual, usual, halved, usual, usual, None, None]
+
+
+def test_detectors_add_up_and_repeats_and_reset_clocks_do_not_count(spark):
+    rows = whole_day("one", date(2000, 1, 1), 10) + whole_day("brief", WORKING_WEEK[0], 10)[:3]
+    for day in WORKING_WEEK:
+        rows += whole_day("one", day, 10) + whole_day("one", day, 10, source_file="again.csv")
+        for detector in range(3):
+            rows += whole_day("three", day, 10, minimum_speed=detector)
+    found = city_index.annual_daily_traffic(frame(spark, "readings", rows)).collect()
+    assert sorted(map(tuple, found)) == [
+        ("brief", 2021, 3, False, pytest.approx(240)),
+        ("one", 2021, 120, True, pytest.approx(240)),
+        ("three", 2021, 120, True, pytest.approx(720)),
+    ]
