@@ -29,9 +29,8 @@ def split_by_keys(
         f"shiftleft(1L, INT(shiftright(_bloom_hash, {shift}) & 63))" for shift in (0, 6, 12)
     )
     bloom = table.rows.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bloom_bits"))
-    tested = (
-        frame.select("*", key_hash).select("*", word).join(F.broadcast(bloom), "_bloom_word", "left")
-    )
+    hashed = frame.select("*", key_hash).select("*", word)
+    tested = hashed.join(F.broadcast(bloom), "_bloom_word", "left")
     may_match = F.expr(f"(({bits}) & ~coalesce(_bloom_bits, 0L)) = 0")
     return (
         tested.where(may_match).select(*frame.columns),

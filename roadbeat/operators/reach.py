@@ -1,25 +1,24 @@
 """Shortest travel times over the cells of the geohash grid, from every cell, up to a time limit."""
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.functions.earth import EARTH_RADIUS_M
-from roadbeat.functions.geohash import CELL_HEIGHT, CELL_WIDTH, NEIGHBOUR_STEPS
-from roadbeat.operators.tiles import neighbour_rows
-from roadbeat.sources.scratch import materialize
+from roadbeat.functions.geohash import CELL_HEIGHT, CELL_WIDTH, GRID_SIZE, NEIGHBOUR_STEPS
+from roadbeat.operators.tiles import neighbour_rows, with_tiles
+from roadbeat.sources.scratch import ScratchTable, materialize
 
 TILE_SIZE = 32
 
-# The most travel times that a task holds at once (32 MB).
-_TIMES_PER_CHUNK = 4_000_000
-_RESULT = (
-    "geohash string, reachable_cells bigint, total_minutes double,"
-    " complete boolean, tile_x bigint, tile_y bigint"
-)
+_ORIGIN = ["origin_x", "origin_y"]
+_SEARCH = ["tile_x", "tile_y", "from_x", "from_y"]
+
+# A row is either the time from an origin to a cell, or has the number of `cells` that the origin
+# reaches in the tile at `x`, `y`, with the sum of their times.
+_FOUND = """origin_x bigint, origin_y bigint, x bigint, y bigint,
+    minutes double, is_news boolean, cells bigint"""
 
 
 def reach_within(cells: DataFrame, minutes: float, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -28,65 +27,82 @@ def reach_within(cells: DataFrame, minutes: float, tile_size: int = TILE_SIZE) -
     `cells` has `geohash`, `x`, `y` and a `speed` in km/h. A move between touching cells covers the
     distance between their centres at the mean of their speeds.
 
-    Each tile searches from its own cells, over the tiles around it. If a search gets to the rim of
-    that area, the tile is searched again with twice the margin, so the result is exact for routes
-    of any length. Only sums leave a task, never pairs of cells.
+    A task searches one tile and its ring for the origins of one tile, whatever the speeds. Only
+    sums and the times at borders leave it. A tile is searched again for just those origins that
+    have reached its border sooner than before, so the result is exact for routes of any length.
     """
-    cells = materialize(
-        cells.selectExpr("*", *(f"floor({axis} / {tile_size}) AS home_{axis}" for axis in "xy"))
-    )
-    tiles = cells.selectExpr("home_x AS tile_x", "home_y AS tile_y")
-    finished = []
-    margin = 1
-    while True:
-        searched = materialize(_search(cells, tiles.distinct(), minutes, tile_size, margin))
-        finished.append(searched.where("complete"))
-        tiles = searched.where("NOT complete").select("tile_x", "tile_y")
-        if tiles.isEmpty():
-            break
-        margin *= 2
-    return reduce(DataFrame.unionByName, finished).selectExpr(
-        "geohash", "reachable_cells", "try_divide(total_minutes, reachable_cells) AS mean_minutes"
+    cells = materialize(cells)
+    areas = with_tiles(cells.select("x", "y", "speed"), {"x": tile_size, "y": tile_size})
+    known = cells.selectExpr(
+        "x AS origin_x", "y AS origin_y", "x", "y", "0D AS minutes", "true AS is_news"
+    ).withColumn("cells", F.expr("BIGINT(NULL)"))
+    stored = None
+    while stored is None or stored.measures["news"]:
+        found = _search(known.where("cells IS NULL"), areas, minutes, tile_size)
+        # A later search of a tile reaches more cells, or the same ones sooner.
+        best = (
+            found.unionByName(known.withColumn("is_news", F.lit(False)))
+            .groupBy(*_ORIGIN, "x", "y", F.isnull("cells"))
+            .agg(F.expr("min(struct(-cells AS rank, minutes, is_news, cells)) AS best"))
+            .select(*_ORIGIN, "x", "y", "best.minutes", "best.is_news", "best.cells")
+        )
+        previous, stored = stored, ScratchTable(best, news=F.count_if("is_news"))
+        if previous:
+            previous.drop()
+        known = stored.rows
+    return (
+        known.where("cells IS NOT NULL")
+        .groupBy(F.col("origin_x").alias("x"), F.col("origin_y").alias("y"))
+        .agg(F.expr("sum(cells) - 1 AS reachable_cells"), F.sum("minutes").alias("total"))
+        .join(cells, ["x", "y"])
+        .selectExpr("geohash", "reachable_cells", "try_divide(total, reachable_cells) mean_minutes")
     )
 
 
-def _search(
-    cells: DataFrame, tiles: DataFrame, minutes: float, tile_size: int, margin: int
-) -> DataFrame:
-    def search_tile(area: pa.Table) -> pa.Table:
-        area = area.sort_by("geohash")
-        offsets = np.array(
-            [area[axis].to_numpy() - area[f"tile_{axis}"].to_numpy() * tile_size for axis in "xy"]
-        )
-        origins = np.flatnonzero(((offsets >= 0) & (offsets < tile_size)).all(axis=0))
-        on_rim = np.isin(offsets, [-margin * tile_size, (margin + 1) * tile_size - 1]).any(axis=0)
-        neighbours = neighbour_rows(area, ("x", "y"), NEIGHBOUR_STEPS)
-        moves = _move_minutes(area, neighbours)
-        counts, totals, complete = [], [], True
-        chunk = max(_TIMES_PER_CHUNK // len(area), 1)
-        for start in range(0, len(origins), chunk):
-            times = _travel_times(origins[start : start + chunk], neighbours, moves, minutes)
-            reached = np.isfinite(times)
-            counts.append(reached.sum(axis=1) - 1)
-            totals.append(times.sum(axis=1, where=reached))
-            complete = complete and not reached[:, on_rim].any()
-        own = area.take(origins)
-        return pa.table(
-            {
-                "geohash": own["geohash"],
-                "reachable_cells": np.concatenate(counts),
-                "total_minutes": np.concatenate(totals),
-                "complete": np.full(len(own), complete),
-                "tile_x": own["tile_x"],
-                "tile_y": own["tile_y"],
-            }
-        )
-
-    for axis in "xy":
-        around = f"sequence(tile_{axis} - {margin}, tile_{axis} + {margin})"
-        tiles = tiles.withColumn(f"home_{axis}", F.expr(f"explode({around})"))
-    areas = tiles.join(cells, ["home_x", "home_y"])
-    return areas.groupBy("tile_x", "tile_y").applyInArrow(search_tile, _RESULT)
+def _search(times: DataFrame, areas: DataFrame, minutes: float, tile_size: int) -> DataFrame:
+    places = dict(zip(_SEARCH, ["x", "y", *_ORIGIN]))
+    starts = (
+        times.withColumns({tile: F.floor(F.col(axis) / tile_size) for tile, axis in places.items()})
+        .repartition(*_SEARCH)
+        .withColumn("is_news", F.max("is_news").over(Window.partitionBy(*_SEARCH, *_ORIGIN)))
+        .where("is_news")
+    )
+    searched = areas.join(starts.select(*_SEARCH).distinct(), ["tile_x", "tile_y"])
+
+    def search_tile(starts: pa.Table, area: pa.Table) -> pa.Table:
+        return _search_tile(starts, area, minutes)
+
+    sides = (side.toDF(*side.columns).groupBy(*_SEARCH) for side in (starts, searched))
+    return next(sides).cogroup(next(sides)).applyInArrow(search_tile, _FOUND)
+
+
+def _search_tile(starts: pa.Table, area: pa.Table, limit: float) -> pa.Table:
+    def places(rows: pa.Table, x: str, y: str) -> np.ndarray:
+        return rows[x].to_numpy() * GRID_SIZE + rows[y].to_numpy()
+
+    area = area.sort_by([("x", "ascending"), ("y", "ascending")])
+    origins, origin = np.unique(places(starts, *_ORIGIN), return_inverse=True)
+    times = np.full((len(origins), len(area)), np.inf)
+    entered = np.searchsorted(places(area, "x", "y"), places(starts, "x", "y"))
+    times[origin, entered] = starts["minutes"].to_numpy()
+    neighbours = neighbour_rows(area, ("x", "y"), NEIGHBOUR_STEPS)
+    _relax(times.reshape(-1), neighbours, _move_minutes(area, neighbours), limit)
+
+    def rows(origin: np.ndarray, *columns: np.ndarray | pa.Array) -> pa.Table:
+        names = [*_ORIGIN, "x", "y", "minutes", "is_news", "cells"]
+        return pa.table([*np.divmod(origin, GRID_SIZE), *columns], names)
+
+    is_home, reached = area["is_home"].to_numpy(), np.isfinite(times)
+    origin, cell = np.nonzero(reached & area["is_shared"].to_numpy())
+    border = (*area.select(["x", "y"]).take(cell), times[origin, cell], ~is_home[cell])
+    tile = (pa.repeat(area[axis][0], len(origins)) for axis in ("tile_x", "tile_y"))
+    total, count = times.sum(axis=1, where=reached & is_home), (reached & is_home).sum(axis=1)
+    return pa.concat_tables(
+        [
+            rows(origins[origin], *border, pa.nulls(len(cell), pa.int64())),
+            rows(origins, *tile, total, np.zeros(len(origins), bool), count),
+        ]
+    )
 
 
 def _move_minutes(area: pa.Table, neighbours: np.ndarray) -> np.ndarray:
@@ -102,14 +118,10 @@ def _move_minutes(area: pa.Table, neighbours: np.ndarray) -> np.ndarray:
     return np.where(neighbours >= 0, 60 * kilometres / ((speed + speed[neighbours]) / 2), np.inf)
 
 
-def _travel_times(
-    origins: np.ndarray, neighbours: np.ndarray, moves: np.ndarray, limit: float
-) -> np.ndarray:
-    """The least time from each origin to each cell, or infinity where it exceeds `limit`."""
+def _relax(times: np.ndarray, neighbours: np.ndarray, moves: np.ndarray, limit: float) -> None:
+    """Lower `times`, a row of all cells for each origin, to the least that moves allow in time."""
     count = neighbours.shape[1]
-    times = np.full(len(origins) * count, np.inf)
-    frontier = np.arange(len(origins)) * count + origins
-    times[frontier] = 0
+    frontier = np.flatnonzero(np.isfinite(times))
     while len(frontier):
         cell = frontier % count
         improved = []
@@ -120,4 +132,3 @@ def _travel_times(
             times[entry[better]] = arrival[better]
             improved.append(entry[better])
         frontier = np.unique(np.concatenate(improved))
-    return times.reshape(len(origins), count)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.geohash import NEIGHBOUR_STEPS
-from roadbeat.operators.tiles import group_by_tile, neighbour_rows
-from roadbeat.sources.scratch import materialize
+from roadbeat.operators.lookup import Lookup
+from roadbeat.operators.tiles import neighbour_rows, with_tiles
+from roadbeat.sources.scratch import ScratchTable, materialize
 
 TILE_SIZE = 64
 
@@ -20,22 +21,40 @@ def spread_labels(cells: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Give each cell (`geohash`, `x`, `y`, `label`) the label fewest `hops` away over other cells.
 
     Of equally near labels the smallest wins; both columns are null where none can be reached.
-    Every pass settles each tile against its ring, and passes go on until no border has news.
+    All tiles are settled against their rings once at the start and once at the end. The passes in
+    between carry only border cells, and settle only the tiles that have news in their ring.
     """
+    sizes, tile = {"x": tile_size, "y": tile_size}, ["tile_x", "tile_y"]
 
-    def settle(state: DataFrame) -> DataFrame:
-        tiles = group_by_tile(state, {"x": tile_size, "y": tile_size})
-        return materialize(tiles.applyInArrow(_settle_tile, _STATE))
+    def settle(tiled: DataFrame) -> DataFrame:
+        return tiled.groupBy(*tile).applyInArrow(_settle_tile, _STATE)
 
-    first = settle(cells.withColumn("hops", F.expr("IF(label IS NOT NULL, 0, NULL)")))
+    start = cells.withColumn("hops", F.expr("IF(label IS NOT NULL, 0, NULL)"))
+    first = materialize(settle(with_tiles(start, sizes)))
     # Labelled cells have now told all their neighbours and take no further part.
     rest = first.where("hops IS DISTINCT FROM 0")
-    while not rest.where("news").isEmpty():
-        rest = settle(rest)
-    return first.where("hops = 0").unionByName(rest).select("geohash", "label", "hops")
+    borders = ScratchTable(rest.where("news"), news=F.count_if("news"))
+    while borders.measures["news"]:
+        told = with_tiles(borders.rows.where("news"), sizes).where("NOT is_home")
+        woken = Lookup(told.select(*tile).distinct(), tile)
+        settled = settle(woken.join(with_tiles(rest.union(borders.rows), sizes), "left_semi"))
+        offers = borders.rows.withColumn("news", F.lit(False)).union(settled.where("news"))
+        best = (
+            offers.groupBy("geohash", "x", "y")
+            .agg(F.expr("min(struct(hops, label, news)) AS best"))
+            .select("geohash", "x", "y", "best.label", "best.hops", "best.news")
+        )
+        outdated, borders = borders, ScratchTable(best, news=F.count_if("news"))
+        outdated.drop()
+        woken.stored.drop()
+    final = settle(with_tiles(rest.union(borders.rows), sizes))
+    return first.where("hops = 0").union(final).select("geohash", "label", "hops")
 
 
 def _settle_tile(cells: pa.Table) -> pa.Table:
+    # A border cell comes a second time if it has had a better offer.
+    cells = cells.sort_by([(name, "ascending") for name in ("geohash", "hops", "label")])
+    cells = cells.take(np.unique(cells["geohash"].to_numpy(), return_index=True)[1])
     labels = pc.unique(cells["label"]).drop_null().sort()
     # One number orders offers by hops first and by label second.
     hop = max(len(labels), 1)

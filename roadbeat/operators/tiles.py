@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 
 def group_by_tile(frame: DataFrame, sizes: Mapping[str, int]) -> GroupedData:
-    """Group rows by tile, each tile together with the ring of positions that touch it.
+    """The rows of `with_tiles`, grouped by tile."""
+    return with_tiles(frame, sizes).groupBy(*(f"tile_{axis}" for axis in sizes))
+
+
+def with_tiles(frame: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Repeat each row for its own tile (`tile_AXIS`) and for those in whose ring it lies.
 
     `sizes` gives a tile's extent along each integer axis column. Two flags are added: `is_home` is
-    false for rows of the ring, and `is_shared` is true for rows that are in more than one group.
+    false for rows of the ring, and `is_shared` is true for rows that are in more than one tile.
     """
     for axis, size in sizes.items():
         touched = f"sequence(floor(({axis} - 1) / {size}), floor(({axis} + 1) / {size}))"
         frame = frame.withColumn(f"tile_{axis}", F.expr(f"explode({touched})"))
     home = " AND ".join(f"tile_{axis} = floor({axis} / {size})" for axis, size in sizes.items())
     shared = " OR ".join(f"pmod({axis} + 1, {size}) <= 1" for axis, size in sizes.items())
-    flagged = frame.withColumns({"is_home": F.expr(home), "is_shared": F.expr(shared)})
-    return flagged.groupBy(*(f"tile_{axis}" for axis in sizes))
+    return frame.withColumns({"is_home": F.expr(home), "is_shared": F.expr(shared)})
 
 
 def neighbour_rows(

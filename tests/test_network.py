@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 
 from roadbeat.functions.geohash import with_grid
+from roadbeat.operators import reach, spreading
 from roadbeat.operators.components import connected_components, label_touching
 from roadbeat.operators.reach import reach_within
 from roadbeat.operators.spreading import spread_labels
@@ -143,12 +144,14 @@ def test_touching_positions_across_small_tiles(large_cluster):
     assert groups_of((row[:3], row.component) for row in labelled) == set(map(frozenset, expected))
 
 
-def test_components_of_long_chains_and_a_hub(large_cluster):
+@pytest.mark.parametrize("edges_per_task", [100, 10_000])
+def test_components_of_long_chains_and_a_hub(large_cluster, edges_per_task):
     chain, ring = list(range(-600, 600)), list(range(5000, 5300))
     random.Random(2).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1]), (7000, 7000), (8000, 8001)]
     edges += [(9000, 9001 + spoke) for spoke in range(400)] * 2
-    found = connected_components(large_cluster.createDataFrame(edges, "a bigint, b bigint"))
+    graph = large_cluster.createDataFrame(edges, "a bigint, b bigint")
+    found = connected_components(graph, edges_per_task)
     expected = [chain, ring, [8000, 8001], range(9000, 9401)]
     assert groups_of(found.collect()) == set(map(frozenset, expected))
 
@@ -178,7 +181,7 @@ def test_rush_hour_reach(spark, small_dir):
     assert_reach(rush_hour_reach(spark, small_dir), dict(sql_rows(small_dir, sql)), 10)
 
 
-def test_reach_widens_its_search_for_fast_roads_and_narrow_polar_cells(large_cluster):
+def test_reach_crosses_many_tiles_on_fast_roads_and_narrow_polar_cells(large_cluster):
     chance = random.Random(4)
     town = [(x, y) for x in range(18) for y in range(18) if chance.random() < 0.5]
     speeds = {cell_at(9000 + x, 21_000 + y): chance.uniform(3, 120) for x, y in town}
@@ -187,3 +190,30 @@ def test_reach_widens_its_search_for_fast_roads_and_narrow_polar_cells(large_clu
     speeds |= {cell_at(0, 100): 50.0, cell_at(32_767, 100): 50.0}
     rows = large_cluster.createDataFrame(list(speeds.items()), "geohash string, speed double")
     assert_reach(reach_within(with_grid(rows), 10, tile_size=8), speeds, 10)
+
+
+def test_a_reach_task_holds_one_tile_and_its_ring_at_any_speed(spark, monkeypatch):
+    def checked(starts, area, limit, search=reach._search_tile):
+        if len(area) > 8 + 2:
+            raise MemoryError(f"{len(area)} cells of one road")
+        return search(starts, area, limit)
+
+    monkeypatch.setattr(reach, "_search_tile", checked)
+    speeds = {cell_at(9000 + x, 21_003): 1e6 for x in range(32)}
+    rows = spark.createDataFrame(list(speeds.items()), "geohash string, speed double")
+    assert_reach(reach_within(with_grid(rows), 10, tile_size=8), speeds, 10)
+
+
+def test_spreading_passes_leave_tiles_without_news_alone(spark, monkeypatch):
+    visits = spark.sparkContext.accumulator(0)
+
+    def counted(cells, settle=spreading._settle_tile):
+        visits.add(cells["y"][0].as_py() > 100)
+        return settle(cells)
+
+    monkeypatch.setattr(spreading, "_settle_tile", lambda cells: counted(cells))
+    road = [(cell_at(x, 3), None if x else "a") for x in range(40)]
+    grid = with_grid(spark.createDataFrame([*road, (cell_at(3, 203), None)], ["geohash", "label"]))
+    hops = {row.geohash: row.hops for row in spread_labels(grid, tile_size=8).collect()}
+    assert hops == {cell_at(x, 3): x for x in range(40)} | {cell_at(3, 203): None}
+    assert visits.value == 2
