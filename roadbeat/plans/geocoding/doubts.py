@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.earth import great_circle_m, has_fix, is_on_globe
 from roadbeat.functions.geohash import is_cell, neighbour_pairs
 from roadbeat.functions.measures import counted_mean
-from roadbeat.plans.core.sites import IS_SITE, address_districts
+from roadbeat.plans.core.sites import address_districts
 from roadbeat.sources.scratch import materialize
 from roadbeat.sources.tables import read_table, read_tables
 
@@ -19,10 +19,12 @@ def usual_positions(readings: DataFrame) -> DataFrame:
     """Each site's most frequent plausible position, and how far its mean position lies from it.
 
     Ties go to the position furthest north, then east. `share` is the part of the site's readings
-    sent from there. `mean_offset_m` is null if the mean is not even on the globe.
+    sent from there. `mean_offset_m` is null if the mean is not even on the globe. A site that never
+    sent a plausible position is listed with nulls; its address is the most doubtful of all.
     """
     candidate = F.when(has_fix(), F.struct("count", "latitude", "longitude"))
     offset = great_circle_m("mean_latitude", "mean_longitude", "latitude", "longitude")
+    can_compare = has_fix() & is_on_globe("mean_latitude", "mean_longitude")
     return (
         readings.groupBy("geohash", "latitude", "longitude")
         .count()
@@ -34,8 +36,8 @@ def usual_positions(readings: DataFrame) -> DataFrame:
             counted_mean("latitude").alias("mean_latitude"),
             counted_mean("longitude").alias("mean_longitude"),
         )
-        .where(IS_SITE)
-        .withColumn("mean_offset_m", F.when(is_on_globe("mean_latitude", "mean_longitude"), offset))
+        .dropna(subset=["geohash", "mean_latitude", "mean_longitude"])
+        .withColumn("mean_offset_m", F.when(can_compare, offset))
         .drop("mean_latitude", "mean_longitude")
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadbeat.functions.measures import FAULT_CODE
 from roadbeat.plans.quality.repair import with_ordered_speeds, with_repaired_geohash
 from roadbeat.plans.quality.validate import is_valid, standard_rules
-from roadbeat.schema import SOURCE_FIELDS
+from roadbeat.schema import MEASURES, SOURCE_FIELDS
 from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.month_tables import MONTH, with_month
@@ -18,7 +19,9 @@ def curated(readings: DataFrame) -> DataFrame:
 
     Repairs come first, so they save rows from rejection and uncover repeats. `copies` counts the
     input rows behind a reading, and `repaired` tells that none of them was sound as it came.
+    A reading with the detectors' fault code in any measure is rejected as well.
     """
+    rules = standard_rules() | {"fault_code": F.lit(FAULT_CODE).isin(*map(F.col, MEASURES))}
     return (
         with_ordered_speeds(with_repaired_geohash(readings))
         .withColumn("repaired", F.expr("swapped OR geohash IS DISTINCT FROM repaired_geohash"))
@@ -28,7 +31,7 @@ def curated(readings: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.bool_and("repaired").alias("repaired"),
             # As an aggregate, the check is not pushed down, where each rule would redo the repairs.
-            F.bool_and(is_valid(standard_rules())).alias("valid"),
+            F.bool_and(is_valid(rules)).alias("valid"),
         )
         .where("valid")
         .drop("valid")

@@ -12,7 +12,8 @@ judged AS (
     SELECT *, coalesce(
         year(date_time) BETWEEN 2020 AND 2022 AND repaired_geohash IS NOT NULL
         AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
-        AND low >= 0 AND average_speed BETWEEN low AND high AND number_of_vehicles >= 0,
+        AND low >= 0 AND average_speed BETWEEN low AND high AND number_of_vehicles >= 0
+        AND 255 NOT IN (low, high, average_speed, number_of_vehicles),
         false) AS ok
     FROM mended
 )
