@@ -7,13 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from roadbeat.schema import TABLES
 
 # The 39 districts of Istanbul, in Turkish alphabetical order and spelled as in postal addresses.
-_ISTANBUL_NAMES = """
-    Adalar Arnavutköy Ataşehir Avcılar Bağcılar Bahçelievler Bakırköy Başakşehir Bayrampaşa
-    Beşiktaş Beykoz Beylikdüzü Beyoğlu Büyükçekmece Çatalca Çekmeköy Esenler Esenyurt Eyüpsultan
-    Fatih Gaziosmanpaşa Güngören Kadıköy Kâğıthane Kartal Küçükçekmece Maltepe Pendik Sancaktepe
-    Sarıyer Silivri Sultanbeyli Sultangazi Şile Şişli Tuzla Ümraniye Üsküdar Zeytinburnu
-"""
-ISTANBUL = tuple(f"{name}/İstanbul, Türkiye" for name in _ISTANBUL_NAMES.split())
+ISTANBUL = (
+    "Adalar/İstanbul, Türkiye",
+    "Arnavutköy/İstanbul, Türkiye",
+    "Ataşehir/İstanbul, Türkiye",
+    "Avcılar/İstanbul, Türkiye",
+    "Bağcılar/İstanbul, Türkiye",
+    "Bahçelievler/İstanbul, Türkiye",
+    "Bakırköy/İstanbul, Türkiye",
+    "Başakşehir/İstanbul, Türkiye",
+    "Bayrampaşa/İstanbul, Türkiye",
+    "Beşiktaş/İstanbul, Türkiye",
+    "Beykoz/İstanbul, Türkiye",
+    "Beylikdüzü/İstanbul, Türkiye",
+    "Beyoğlu/İstanbul, Türkiye",
+    "Büyükçekmece/İstanbul, Türkiye",
+    "Çatalca/İstanbul, Türkiye",
+    "Çekmeköy/İstanbul, Türkiye",
+    "Esenler/İstanbul, Türkiye",
+    "Esenyurt/İstanbul, Türkiye",
+    "Eyüpsultan/İstanbul, Türkiye",
+    "Fatih/İstanbul, Türkiye",
+    "Gaziosmanpaşa/İstanbul, Türkiye",
+    "Güngören/İstanbul, Türkiye",
+    "Kadıköy/İstanbul, Türkiye",
+    "Kâğıthane/İstanbul, Türkiye",
+    "Kartal/İstanbul, Türkiye",
+    "Küçükçekmece/İstanbul, Türkiye",
+    "Maltepe/İstanbul, Türkiye",
+    "Pendik/İstanbul, Türkiye",
+    "Sancaktepe/İstanbul, Türkiye",
+    "Sarıyer/İstanbul, Türkiye",
+    "Silivri/İstanbul, Türkiye",
+    "Sultanbeyli/İstanbul, Türkiye",
+    "Sultangazi/İstanbul, Türkiye",
+    "Şile/İstanbul, Türkiye",
+    "Şişli/İstanbul, Türkiye",
+    "Tuzla/İstanbul, Türkiye",
+    "Ümraniye/İstanbul, Türkiye",
+    "Üsküdar/İstanbul, Türkiye",
+    "Zeytinburnu/İstanbul, Türkiye",
+)
 
 
 def districts_table(spark: SparkSession, districts: Iterable[str] = ISTANBUL) -> DataFrame:
