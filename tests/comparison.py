@@ -7,17 +7,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadbeat.schema import TABLES
 from roadbeat.sql_specs import load_spec
 
 
 def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """The result of `sql` over views of the input tables in `data_dir`, and of `extra_tables`."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         for name, table in extra_tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))
