@@ -24,7 +24,7 @@ TURNS_PER_PART = 4096
 
 @dataclass(frozen=True)
 class Template:
-    """A turn is written as `before_role`, role, `after_role`, text, `after_text`; ChatML by default."""
+    """A turn is `before_role`, role, `after_role`, text, `after_text`; ChatML by default."""
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
@@ -70,7 +70,9 @@ def _prefix_hashes(slots: DataFrame) -> DataFrame:
     term = f"CAST(xxhash64({content}) AS DECIMAL(19)) * 65536 + pmod(hash({content}), 65536)"
     numbered = with_total_before(blocks, "conv_id", ["slot"], F.lit(1), "position")
     terms = ScratchTable(numbered.withColumn("term", F.expr(term)))
-    rolled = materialize(with_total_before(terms.rows, "conv_id", ["slot"], F.col("term"), "prefix"))
+    rolled = materialize(
+        with_total_before(terms.rows, "conv_id", ["slot"], F.col("term"), "prefix")
+    )
     terms.drop()
     return rolled
 

@@ -106,17 +106,18 @@ def first_level(sets: DataFrame) -> DataFrame:
     return placed.join(placed.groupBy("node").count().where("count > 1"), "node", "left_semi")
 
 
-def spanning_pairs(nodes: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+def spanning_pairs(nodes: DataFrame, sets: DataFrame, forest: Forest) -> ScratchTable:
     """A few candidates (`a`, `b`) per set, which are enough to connect a group of near copies.
 
-    Nodes are cut at random into leaves, and in each leaf a set proposes its most similar forerunner.
+    Nodes are cut at random into leaves, in which each set proposes its most similar forerunner.
     """
     chosen = nodes.where(F.col("choice") < _SPANNING_CHOICES)
     leaves = chosen.groupBy("node").agg(F.ceil(F.count("*") / forest.leaf_size).alias("leaves"))
     tiles = chosen.join(leaves, "node").selectExpr(
         "node", "pmod(xxhash64(node, vertex), leaves) AS tile", "vertex", "vertex AS label"
     )
-    return _search_tiles(tiles.withColumn("depth", F.lit(1)).join(sets, "vertex"), forest, _span)
+    members = tiles.withColumn("depth", F.lit(1)).join(sets, "vertex")
+    return ScratchTable(_search_tiles(members, forest, _span))
 
 
 def crossing_pairs(
@@ -217,7 +218,8 @@ def _agreement(forest: Forest, members: _Members, a: np.ndarray, b: np.ndarray)
     """In how many places the sketches of `a` and of `b` agree; 0 for pairs that cannot link."""
     equal = members.sketch[a, None] == members.sketch[b]
     agreement = np.bitwise_count(equal.view(np.uint64)).sum(axis=2, dtype=np.int16)
-    agreement *= (members.label[a, None] != members.label[b]) & (agreement >= forest.least_agreement)
+    agreement *= members.label[a, None] != members.label[b]
+    agreement *= agreement >= forest.least_agreement
     row, column = np.nonzero(agreement)
     agreement[row, column] *= _parities_fit(forest, members, a[row], b[column])
     return agreement
@@ -260,7 +262,8 @@ def _descend(
     choices = math.floor(1 / forest.similarity + random.random())
     for choice in random.choice(SKETCH_SIZE, choices, replace=False):
         ordered = rows[np.argsort(members.sketch[rows, choice], kind="stable")]
-        children = hash_rows([np.array([node]), np.array([choice]), members.sketch[ordered, choice]])
+        tokens = members.sketch[ordered, choice]
+        children = hash_rows([np.array([node]), np.array([choice]), tokens])
         for start, end in pairwise(run_bounds(children)):
             if end - start > 1:
                 yield from _descend(forest, members, ordered[start:end], children[start], depth + 1)

@@ -1,4 +1,4 @@
-"""Cover trees over unit vectors (Beygelzimer, Kakade and Langford, 2006), and their dual traversal."""
+"""Cover trees of unit vectors (Beygelzimer, Kakade and Langford, 2006) and their traversal."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -69,7 +69,9 @@ class CoverTree:
     levels: list[_Level]
 
     @classmethod
-    def of(cls, points: np.ndarray, first_levels: np.ndarray, extents: np.ndarray | float = 0) -> Self:
+    def of(
+        cls, points: np.ndarray, first_levels: np.ndarray, extents: np.ndarray | float = 0
+    ) -> Self:
         """Measure the true covering radii. A point with an extent stands for a ball around it."""
         levels = []
         for level in range(LEVELS):

@@ -1,9 +1,9 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of cover trees.
 
 Equal vectors are first reduced to one. A tree over a bounded sample of pivots lays all vectors out
-in blocks, and its traversal says which blocks can hold links with each other. Each block gets a tree
-of its own, and each of those pairs of blocks is one traversal in a task. The pivots steer only the
-cost: every pair with a cosine at the threshold or above is found, and no other.
+in blocks, and its traversal says which blocks can hold links with each other. Each block gets a
+tree of its own, and each of those pairs of blocks is one traversal in a task. The pivots steer only
+the cost: every pair with a cosine at the threshold or above is found, and no other.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave nothing to
 prune, and the work then grows with the square of their number, as for any exact method.
@@ -30,7 +30,8 @@ from roadbeat.operators.components import connected_components, lowest_connected
 from roadbeat.sources.scratch import ScratchTable, materialize
 
 _IS_USABLE = """
-    forall(embedding, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(embedding, x -> x != 0)
+    forall(embedding, x -> coalesce(abs(x) < DOUBLE('inf'), false))
+    AND exists(embedding, x -> x != 0)
 """
 
 

@@ -1,4 +1,4 @@
-"""Read-only maps from 64-bit hashes to rows of numbers, as sorted arrays that workers memory-map."""
+"""Maps from 64-bit hashes to rows of numbers, as sorted arrays that workers memory-map."""
 
 import mmap
 import shutil
@@ -10,10 +10,10 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyarrow import fs
 
 from roadbeat.llm.arrays import bounds_of, hash_rows
+from roadbeat.sources.filesystem import locate
 
 _KEYS_PER_BUCKET = 8
 
@@ -34,7 +34,7 @@ class HashArrays:
 
     @classmethod
     def build(cls, keys: np.ndarray, columns: Sequence[np.ndarray], whole_keys: bool) -> Self:
-        """Map distinct `keys` to the rows of 64-bit `columns`; `whole_keys` stores all their bits."""
+        """Map distinct `keys` to the rows of 64-bit `columns`; `whole_keys` stores all bits."""
         buckets = len(keys) // _KEYS_PER_BUCKET + 1
         bucket = _bucket(keys, buckets)
         if whole_keys:
@@ -67,7 +67,7 @@ class HashArrays:
 
     def save(self, uri: str) -> None:
         """Write one file, which appears only when it is whole, so that a task may run twice."""
-        storage, path = _locate(uri)
+        storage, path = locate(uri)
         unfinished = f"{path}.{uuid.uuid4().hex}"
         with storage.open_output_stream(unfinished, compression=None) as file:
             for array in (self.directory, self.keys, self.ranks, self.rows):
@@ -100,13 +100,9 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _memory_map(uri: str) -> mmap.mmap:
     """A file on a shared mount is mapped in place, any other through a nameless local copy."""
-    storage, path = _locate(uri)
+    storage, path = locate(uri)
     is_mounted = isinstance(storage, fs.LocalFileSystem)
     with open(path, "rb") if is_mounted else tempfile.TemporaryFile() as file:
         if not is_mounted:

@@ -4,8 +4,8 @@ A text is reduced to its letters in lower case, with one space after each word.
 whose model needs the fewest bits per character for it. It is rejected if even that model needs more
 than it does for nearly all labelled texts that were set aside for calibration.
 
-Odd input: a text that is null or has no letter is `und`, with score 0, and is rejected. Rows without
-a label or without letters teach nothing. Ties go to the first language in code point order. A
+Odd input: a text that is null or has no letter is `und`, with score 0, and is rejected. Rows
+without a label or without letters teach nothing. Ties go to the first language by code point. A
 language with too few texts to set some aside rejects nothing. A model that has learned no language
 calls every text `und`, and rejects only those without letters. Every row is returned.
 """
@@ -64,7 +64,7 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The `languages`, the `paths` of their arrays, and the bits per character that each accepts."""
+    """The `languages`, the `paths` of their arrays, and the bits per character each accepts."""
 
     order: int
     languages: list[str]
@@ -221,9 +221,9 @@ def _kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> HashArrays:
         once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
         discount = once / (once + 2 * twice) if once and twice else 0.5
         contexts, context = np.unique(_keys(ngrams[:, :-1], True), return_inverse=True)
-        totals = np.bincount(context, counts)
         keys += [_keys(ngrams, False), contexts]
-        values += [(counts - discount) / totals[context], 1 - discount * np.bincount(context) / totals]
+        shares = (counts - discount) / np.bincount(context, counts)[context]
+        values += [shares, np.bincount(context, shares)]
         _, first, counts = np.unique(
             _keys(ngrams[:, 1:], False), return_index=True, return_counts=True
         )

@@ -94,7 +94,7 @@ def _with_leader(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
 def _components(texts: DataFrame, sets: DataFrame, forest: Forest, width: int) -> DataFrame:
     """`vertex` and `label` of each distinct set that is linked with another."""
     nodes = ScratchTable(first_level(sets))
-    spanning = _confirm(ScratchTable(spanning_pairs(nodes.rows, sets, forest)), texts, forest, width)
+    spanning = _confirm(spanning_pairs(nodes.rows, sets, forest), texts, forest, width)
     labels = connected_components(spanning.rows).toDF("vertex", "label")
     crossing = _confirm(crossing_pairs(nodes.rows, sets, labels, forest), texts, forest, width)
     labels = connected_components(spanning.rows.union(crossing.rows)).toDF("vertex", "label")
@@ -108,7 +108,8 @@ def _confirm(pairs: ScratchTable, texts: DataFrame, forest: Forest, width: int)
     if not pairs.count:
         return pairs
     wanted = ScratchTable(pairs.rows.selectExpr("explode(array(a, b)) AS vertex").distinct())
-    possible, _ = split_by_keys(texts.selectExpr("key.digest AS vertex", "text"), wanted, ["vertex"])
+    by_vertex = texts.selectExpr("key.digest AS vertex", "text")
+    possible, _ = split_by_keys(by_vertex, wanted, ["vertex"])
     fetched = ScratchTable(possible.dropDuplicates(["vertex"]))
     threshold = Fraction(str(forest.similarity))
     links = ScratchTable(

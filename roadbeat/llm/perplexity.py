@@ -179,7 +179,7 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _pad(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with a full context of start tokens before each text, and the places of the others."""
+    """The ids with a context of start tokens before each text, and the places of the others."""
     padded = np.insert(ids, np.repeat(bounds[:-1], order - 1), _START_ID)
     return padded, np.flatnonzero(padded != _START_ID)
 

@@ -68,7 +68,8 @@ def _mark_runs(item: _Sequence, text: _Sequence, length: int) -> list[Tile]:
         while waiting.get(window) and not item.marked[in_item].any():
             start = waiting[window].pop()
             in_text = slice(start, start + length)
-            if not text.marked[in_text].any() and (item.words[in_item] == text.words[in_text]).all():
+            is_free = not text.marked[in_text].any()
+            if is_free and np.array_equal(item.words[in_item], text.words[in_text]):
                 item.marked[in_item] = text.marked[in_text] = True
                 tiles.append(Tile(item_start, start, length))
     return tiles

@@ -1,4 +1,4 @@
-"""Peeling encodings off a text, one layer at a time, while keeping track of where things came from."""
+"""Peeling encodings off a text, layer by layer, and keeping track of where things came from."""
 
 import base64
 import bz2
@@ -33,9 +33,10 @@ _BASE64 = re.compile(
 _URL_SAFE = str.maketrans("-_", "+/", "\r\n")
 _READABLE = re.compile(rb"[\t\n\r -~]{16}|(?:[\t\n\r -~]\x00){16}")
 
-# The first bytes of gzip and zlib, of bzip2 and of xz streams.
+# The first bytes of gzip, zlib, bzip2 and xz streams.
 _DECOMPRESSORS = {
-    (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): lambda: zlib.decompressobj(47),
+    (b"\x1f\x8b",): lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    (b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): zlib.decompressobj,
     (b"BZh",): bz2.BZ2Decompressor,
     (b"\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
@@ -135,9 +136,9 @@ def _decompress(data: bytes, budget: int) -> tuple[bytes, int]:
     """What lies inside any number of compressed streams, cut after `budget`, and their number."""
     seen = set()
     while hash(data) not in seen and len(data) <= budget:
-        opener = next((new for magic, new in _DECOMPRESSORS.items() if data.startswith(magic)), None)
+        magic = next(filter(data.startswith, _DECOMPRESSORS), None)
         try:
-            inflated = opener and opener().decompress(data, budget + 1)
+            inflated = magic and _DECOMPRESSORS[magic]().decompress(data, budget + 1)
         except (OSError, zlib.error, lzma.LZMAError):
             break
         if not inflated:
