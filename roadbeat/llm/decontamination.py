@@ -2,8 +2,8 @@
 
 Words are runs of letters and digits, in any case. A seed is a run of `min_match` words. Documents
 and items are joined on their seeds, which bounds how much of an item a document can hold. The pairs
-that may reach `min_coverage` are then tiled greedily, and an item has leaked into a document if the
-tiles cover that share of its words. Only the texts of those pairs are shuffled.
+that may amount to a leak are then tiled greedily, and an item has leaked into a document if the
+tiles cover enough of its words. Only the texts of those pairs are shuffled.
 
 Odd input: a null or blank document is clean. An item with fewer words than a seed cannot be told
 from chance and matches nothing. Every document row is returned and judged by its own text, even if
@@ -45,10 +45,14 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 @dataclass(frozen=True)
 class Overlap:
-    """A leak is `min_coverage` of an item's words, in runs of at least `min_match` words."""
+    """A leak is `min_coverage` of an item's words, in runs of at least `min_match` words.
+
+    A single run of `long_match` words is no accident, and is a leak however long the item is.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    long_match: int = 13
 
     def __post_init__(self) -> None:
         if self.min_match < 1 or not 0 < self.min_coverage <= 1:
@@ -76,7 +80,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> ScratchTable:
     named = benchmark.selectExpr("xxhash64(item_id, text) AS item", "item_id", "text AS item_text")
     items = Lookup(named.distinct(), ["item"])
-    candidates = ScratchTable(_candidates(docs, items.table, overlap))
+    candidates = _candidates(docs, items.table, overlap)
     suspects, _ = split_documents(docs.select("doc_id", "text"), candidates)
     texts = suspects.select("key", "row.text").dropDuplicates(["key"])
     pairs = items.join(texts.join(candidates.rows, "key"))
@@ -84,7 +88,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> ScratchTa
     leak = "struct(-coverage, struct(item_id, coverage, spans) AS leak)"
     leaks = ScratchTable(
         pairs.mapInArrow(partial(_tile_pairs, overlap), f"{ddl(pairs, 'key', 'item_id')}, {found}")
-        .where(F.col("coverage") >= overlap.min_coverage)
         .groupBy("key")
         .agg(F.expr(f"sort_array(collect_list({leak})).leak AS leaks"))
     )
@@ -92,7 +95,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> ScratchTa
     return leaks
 
 
-def _candidates(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+def _candidates(docs: DataFrame, items: DataFrame, overlap: Overlap) -> ScratchTable:
     """`key` and `item` wherever the shared seeds cover enough of the item."""
     width = overlap.min_match
     columns = "item bigint, n_words bigint, position bigint, seed bigint"
@@ -104,13 +107,16 @@ def _candidates(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFram
     )
     texts = docs.select(document_key(), "text")
     probe = partial(_document_seeds, width, _seed_filter(seeds))
-    return (
-        seeds.join(texts.mapInArrow(probe, f"{ddl(texts, 'key')}, seed bigint"))
+    hits = ScratchTable(texts.mapInArrow(probe, f"{ddl(texts, 'key')}, seed bigint"))
+    candidates = ScratchTable(
+        seeds.join(hits.rows)
         .groupBy("key", "item", "n_words")
         .agg(F.expr("size(array_distinct(flatten(collect_set(words)))) AS covered"))
-        .where(F.col("covered") / F.col("n_words") >= overlap.min_coverage)
+        .where(f"covered / n_words >= {overlap.min_coverage}D OR covered >= {overlap.long_match}")
         .select("key", "item")
     )
+    hits.drop()
+    return candidates
 
 
 def _seed_filter(seeds: Lookup) -> Broadcast:
@@ -179,12 +185,15 @@ def _tile_pairs(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator
         return (hashes[start:end] for start, end in pairwise(bounds))
 
     for chunk in chunks(batches, "text", "item_text"):
-        texts, coverages, spans = _fold(chunk["text"]), [], []
+        texts, coverages, spans, is_leak = _fold(chunk["text"]), [], [], []
         items = words_by_row(_fold(chunk["item_text"]))
         for item, words, text in zip(items, words_by_row(texts), texts.to_pylist()):
             tiles = greedy_tiles(item, words, overlap.min_match)
             places = [word.span() for word in _FOLDED_WORD.finditer(text)]
             coverages.append(sum(tile.length for tile in tiles) / len(item))
             spans.append(sorted((places[at][0], places[at + size - 1][1]) for _, at, size in tiles))
+            has_long_match = any(tile.length >= overlap.long_match for tile in tiles)
+            is_leak.append(has_long_match or coverages[-1] >= overlap.min_coverage)
         found = {"coverage": coverages, "spans": pa.array(spans, _SPANS)}
-        yield pa.record_batch({"key": chunk["key"], "item_id": chunk["item_id"], **found})
+        pairs = pa.record_batch({"key": chunk["key"], "item_id": chunk["item_id"], **found})
+        yield pairs.filter(is_leak)

@@ -70,3 +70,10 @@ def test_reordered_and_restyled_passages_are_caught_and_located(spark):
     kept = decontaminate(docs, benchmark)
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(clean)
     assert decontaminate(docs, benchmark.limit(0)).count() == len(dirty + clean)
+
+
+def test_a_long_quotation_is_a_leak_however_long_the_item(spark):
+    item = prose(random.Random(2), 100)
+    docs = documents(spark, [(length, " ".join(item[40 : 40 + length])) for length in (12, 13)])
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], ITEMS))
+    assert bag(found, "doc_id", "contaminated") == bag([(12, False), (13, True)])
