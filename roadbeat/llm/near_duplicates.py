@@ -54,19 +54,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, forest: Forest = Forest(), width: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """`docs` with exactly one row of each group: one with the smallest id."""
+    """`docs` with exactly one row of each group: one with the smallest id.
+
+    Rows without words all stay, except that those equal in id and text become one.
+    """
     concerned = ScratchTable(
         _with_leader(docs, forest, width)
-        .where("n_shingles > 0")
         .groupBy("key", F.expr("key = leader AS leads"))
         .count()
         .where("NOT leads OR count > 1")
     )
     suspects, others = split_documents(docs, concerned)
-    judged = suspects.join(concerned.rows, "key", "left").where("leads IS NOT FALSE")
-    # A leader's repeats become one row; rows without words all stay, even if they repeat.
-    single = judged.withColumn("apart", F.expr("IF(leads, 0, monotonically_increasing_id())"))
-    return single.dropDuplicates(["key", "apart"]).select("row.*").union(others.select("row.*"))
+    kept = suspects.dropDuplicates(["key"]).join(concerned.rows.where("NOT leads"), "key", "anti")
+    return kept.unionByName(others).select("row.*")
 
 
 def _with_leader(docs: DataFrame, forest: Forest, width: int) -> DataFrame:

@@ -73,8 +73,8 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    stay = [(3, "one"), (3, "same id"), (None, "no id"), (5, None), (5, None), (6, "")]
-    go = [(3, "one"), (4, "ONE"), (None, "one"), (None, "no id"), (7, "same  id")]
+    stay = [(3, "one"), (3, "same id"), (None, "no id"), (5, None), (6, None), (6, "")]
+    go = [(3, "one"), (4, "ONE"), (None, "one"), (None, "no id"), (7, "same  id"), (5, None)]
     docs = documents(spark, go + stay)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text") == bag(stay)
