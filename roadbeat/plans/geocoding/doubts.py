@@ -36,7 +36,7 @@ def usual_positions(readings: DataFrame) -> DataFrame:
             counted_mean("latitude").alias("mean_latitude"),
             counted_mean("longitude").alias("mean_longitude"),
         )
-        .dropna(subset=["geohash", "mean_latitude", "mean_longitude"])
+        .where("geohash IS NOT NULL AND mean_latitude IS NOT NULL AND mean_longitude IS NOT NULL")
         .withColumn("mean_offset_m", F.when(can_compare, offset))
         .drop("mean_latitude", "mean_longitude")
     )
