@@ -10,33 +10,24 @@ language with too few texts to set some aside rejects nothing. A model that has
 calls every text `und`, and rejects only those without letters. Every row is returned.
 """
 
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.llm.arrays import bounds_of, chunks, hash_rows, scramble
+from roadbeat.llm.arrays import chunks
+from roadbeat.llm.character_models import bits_needed, estimate_model, letter_ngrams
 from roadbeat.llm.hash_arrays import HashArrays
-from roadbeat.llm.words import window_hashes
 from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.filesystem import FileSystem
 from roadbeat.sources.scratch import ScratchTable, output_dir
 
 UNDETERMINED = "und"
 
-_SPACE = ord(" ")
-_CHUNK_BYTES = 1 << 20
-
-# An unseen character gets its share of what the unigrams leave to an alphabet of this size.
-_ALPHABET = 1 << 16
-
 # One text in five is set aside, if that leaves the language this many to learn from.
 _CALIBRATION_FOLDS = 5
 _MIN_FITTED_TEXTS = 10
@@ -107,7 +98,7 @@ def language_of(text: Column | str, models: LanguageModels) -> Column:
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         arrays = [HashArrays.open(path) for path in models.paths]
         for texts in columns:
-            pieces = chunks([pa.record_batch({"text": texts})], "text", size=_CHUNK_BYTES)
+            pieces = chunks([pa.record_batch({"text": texts})], "text")
             yield pa.concat_arrays([_identify(piece["text"], models, arrays) for piece in pieces])
 
     fields = "lang_pred string, score double, cross_entropy double, n_scored long, rejected boolean"
@@ -127,39 +118,6 @@ def drop_unidentified(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return docs.where(~language_of("text", models)["rejected"])
 
 
-class _Ngrams(NamedTuple):
-    """The n-gram that ends at each character of some texts, as a row of `distinct` code points."""
-
-    distinct: np.ndarray
-    rows: np.ndarray
-    lengths: np.ndarray
-
-
-def _ngrams(texts: pa.Array, order: int) -> _Ngrams:
-    lowered = [f"{text or ''} ".lower() for text in texts.to_pylist()]
-    points = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
-    starts = bounds_of(np.array([len(text) for text in lowered]))[:-1]
-
-    # Accents and the vowel signs of many scripts belong to words without being letters.
-    letter, mark = 2, 1
-    kinds = np.bincount(points).clip(max=1).astype(np.uint8)
-    for point in np.flatnonzero(kinds):
-        kinds[point] = {"L": letter, "M": mark}.get(unicodedata.category(chr(point))[0], 0)
-    kinds = kinds[points]
-    in_word = kinds > 0
-    has_letter = np.maximum.reduceat(kinds, starts) == letter
-    kept = (in_word | np.roll(in_word, 1)) & has_letter.repeat(np.diff(starts, append=len(points)))
-    lengths = np.add.reduceat(kept, starts, dtype=np.int64)
-
-    padding = np.repeat(bounds_of(lengths)[:-1], order - 1)
-    padded = np.insert(np.where(in_word, points, _SPACE)[kept], padding, _SPACE)
-    firsts = np.arange(lengths.sum()) + (order - 1) * np.arange(len(lengths)).repeat(lengths)
-    rows, hashes = pd.factorize(window_hashes(scramble(padded), order)[firsts], size_hint=1 << 14)
-    examples = np.empty(len(hashes), np.int64)
-    examples[rows] = firsts
-    return _Ngrams(padded[examples[:, None] + np.arange(order)], rows, lengths)
-
-
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
     """Texts are drawn by their own hash, so that copies are never on both sides of calibration."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).selectExpr(
@@ -183,10 +141,10 @@ def _sample(docs: DataFrame, training: Training) -> DataFrame:
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", size=_CHUNK_BYTES):
+    for chunk in chunks(batches, "text"):
         labels = chunk["lang"].dictionary_encode()
         for code, language in enumerate(labels.dictionary.to_pylist()):
-            ngrams = _ngrams(chunk["text"].filter(labels.indices.to_numpy() == code), order)
+            ngrams = letter_ngrams(chunk["text"].filter(labels.indices.to_numpy() == code), order)
             yield pa.record_batch(
                 {
                     "lang": pa.repeat(language, len(ngrams.distinct)),
@@ -196,59 +154,20 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
-def _estimator(folder: str):
+def _estimator(folder: str) -> Callable[[pa.Table], pa.Table]:
     def estimate(counted: pa.Table) -> pa.Table:
         language = counted["lang"][0].as_py()
         ngrams = np.array(counted["ngram"].to_pylist()).view(np.uint32).reshape(len(counted), -1)
         path = f"{folder}/language-{language.encode().hex()}"
-        _kneser_ney(ngrams, counted["count"].to_numpy()).save(path)
+        estimate_model(ngrams, counted["count"].to_numpy()).save(path)
         return pa.table({"lang": [language], "path": [path]})
 
     return estimate
 
 
-def _keys(ngrams: np.ndarray, as_context: bool) -> np.ndarray:
-    return hash_rows([np.full(len(ngrams), as_context), *ngrams.T])
-
-
-def _kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> HashArrays:
-    """Each n-gram's discounted share of its context, and the sum of the shares in each context.
-
-    Below the highest order, an n-gram counts the distinct characters that come before it.
-    """
-    keys, values = [], []
-    while ngrams.shape[1]:
-        once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.5
-        contexts, context = np.unique(_keys(ngrams[:, :-1], True), return_inverse=True)
-        keys += [_keys(ngrams, False), contexts]
-        shares = (counts - discount) / np.bincount(context, counts)[context]
-        values += [shares, np.bincount(context, shares)]
-        _, first, counts = np.unique(
-            _keys(ngrams[:, 1:], False), return_index=True, return_counts=True
-        )
-        ngrams = ngrams[first, 1:]
-    return HashArrays.build(np.concatenate(keys), [np.concatenate(values)], whole_keys=True)
-
-
-def _bits(ngrams: _Ngrams, arrays: list[HashArrays]) -> np.ndarray:
-    """How many bits each model needs for each text."""
-    suffixes = [ngrams.distinct[:, -size:] for size in range(1, ngrams.distinct.shape[1] + 1)]
-    keys = [(_keys(suffix, False), _keys(suffix[:, :-1], True)) for suffix in suffixes]
-    has_letter = ngrams.lengths > 0
-    starts = bounds_of(ngrams.lengths)[:-1][has_letter]
-    bits = np.zeros((len(has_letter), max(len(arrays), 1)))
-    for column, model in enumerate(arrays):
-        probability = 1 / _ALPHABET
-        for ngram, context in keys:
-            probability = model.lookup(ngram) + (1 - model.lookup(context)) * probability
-        bits[has_letter, column] = np.add.reduceat(-np.log2(probability).take(ngrams.rows), starts)
-    return bits
-
-
 def _identify(texts: pa.Array, models: LanguageModels, arrays: list[HashArrays]) -> pa.StructArray:
-    ngrams = _ngrams(texts, models.order)
-    bits, lengths = _bits(ngrams, arrays), ngrams.lengths.clip(min=1)
+    ngrams = letter_ngrams(texts, models.order)
+    bits, lengths = bits_needed(ngrams, arrays), ngrams.lengths.clip(min=1)
     best, fewest = bits.argmin(axis=1), bits.min(axis=1)
     is_known = (ngrams.lengths > 0) & bool(arrays)
     limit = np.array([*models.limits, np.inf])[best] + _CHANCE_BITS / np.sqrt(lengths)

@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roadbeat.llm import languages
+from roadbeat.llm.character_models import (
+    ALPHABET,
+    Ngrams,
+    bits_needed,
+    estimate_model,
+    letter_ngrams,
+)
 from roadbeat.llm.jobs import document_languages, is_held_out
 from roadbeat.llm.languages import Training, drop_unidentified, identify_languages, train_languages
 from roadbeat.llm.tables import read_corpus_table
@@ -31,11 +37,11 @@ def test_a_language_that_was_not_learned_is_rejected(spark, small_dir):
 
 @pytest.mark.parametrize("context", ["ab", "zb", "zz", "  "])
 def test_the_probabilities_after_any_context_add_up_to_one(context):
-    seen = languages._ngrams(pa.array(["Abra cadabra, a drab cab.", "abba"]), 3)
-    model = languages._kneser_ney(seen.distinct, np.bincount(seen.rows))
-    alphabet = np.arange(languages._ALPHABET)
+    seen = letter_ngrams(pa.array(["Abra cadabra, a drab cab.", "abba"]), 3)
+    model = estimate_model(seen.distinct, np.bincount(seen.rows))
+    alphabet = np.arange(ALPHABET)
     ngrams = np.column_stack([*(np.full(len(alphabet), ord(sign)) for sign in context), alphabet])
-    bits = languages._bits(languages._Ngrams(ngrams, alphabet, np.ones_like(alphabet)), [model])
+    bits = bits_needed(Ngrams(ngrams, alphabet, np.ones_like(alphabet)), [model])
     assert np.exp2(-bits).sum() == pytest.approx(1)
 
 
