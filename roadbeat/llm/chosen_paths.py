@@ -13,17 +13,18 @@ looked for. This is what keeps a huge group of near copies from costing the squa
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import hash_rows, run_bounds, sorted_set
 from roadbeat.llm.shingles import PARITY_BITS
+from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import ScratchTable
 
 # A sketch holds one byte of the token under each of this many permutations.
@@ -39,6 +40,8 @@ _SPANNING_CHOICES = 3
 _SKETCH_DEVIATIONS = 4
 
 _PAIRS_PER_STEP = 1 << 14
+_TILE = ("node", "depth", "tile")
+_DRAW = "xxhash64(node, vertex)"
 
 
 @dataclass(frozen=True)
@@ -112,52 +115,63 @@ def spanning_pairs(nodes: DataFrame, sets: DataFrame, forest: Forest) -> Scratch
     Nodes are cut at random into leaves, in which each set proposes its most similar forerunner.
     """
     chosen = nodes.where(F.col("choice") < _SPANNING_CHOICES)
-    leaves = chosen.groupBy("node").agg(F.ceil(F.count("*") / forest.leaf_size).alias("leaves"))
-    tiles = chosen.join(leaves, "node").selectExpr(
-        "node", "pmod(xxhash64(node, vertex), leaves) AS tile", "vertex", "vertex AS label"
+    sizes = chosen.groupBy("node").agg(F.count("*").alias("row_count"))
+    crowded = Lookup(sizes.where(F.col("row_count") > forest.leaf_size), ["node"])
+    leaves = f"ceil(coalesce(row_count, 1) / {forest.leaf_size})"
+    tiles = crowded.join(chosen, "left", key_counts=crowded.table).selectExpr(
+        "node", "1 AS depth", f"pmod({_DRAW}, {leaves}) AS tile", "vertex", "vertex AS label"
     )
-    members = tiles.withColumn("depth", F.lit(1)).join(sets, "vertex")
-    return ScratchTable(_search_tiles(members, forest, _span))
+    return ScratchTable(_search_tiles(tiles, sets, forest, _span))
 
 
 def crossing_pairs(
     nodes: DataFrame, sets: DataFrame, labels: DataFrame, forest: Forest
 ) -> ScratchTable:
     """All candidates (`a`, `b`) whose `labels` differ; a `vertex` without a label is its own."""
-    labelled = nodes.join(labels, "vertex", "left").selectExpr(
+    level = nodes.join(labels, "vertex", "left").selectExpr(
         "node", "vertex", "coalesce(label, vertex) AS label"
     )
-    level = labelled.join(sets.select("vertex", "n_shingles", "sketch", "parity"), "vertex")
-    tiles, scratch = None, []
+    settled, scratch = [], []
     for depth in range(1, MAX_DEPTH + 1):
         members = ScratchTable(level)
-        sizes = ScratchTable(_measure(members.rows, forest, depth), open=F.count_if("branches"))
-        scratch += [members, sizes]
-        settled = _tile(members.rows.join(sizes.rows.where("NOT branches"), "node"), depth)
-        tiles = settled if tiles is None else tiles.unionByName(settled)
-        if not sizes.measures["open"]:
+        crowded = _crowded_nodes(members.rows, forest, depth)
+        scratch += [members, crowded.stored]
+        sized = crowded.join(members.rows, "left", key_counts=crowded.table)
+        settled.append(_tile(sized.where("branches IS NOT TRUE"), depth))
+        if not crowded.stored.measures["branching"]:
             break
-        level = _branch(members.rows.join(sizes.rows.where("branches"), "node", "semi"), forest)
-    pairs = ScratchTable(_search_tiles(tiles, forest, _descend))
+        level = sized.where("branches").select(*members.rows.columns)
+        if depth == 1:
+            level = level.join(sets.select("vertex", "sketch"), "vertex")
+        level = _branch(level, forest)
+    tile = Window.partitionBy(*_TILE)
+    mixed = (
+        reduce(DataFrame.unionByName, settled)
+        .withColumn("is_mixed", F.min("label").over(tile) < F.max("label").over(tile))
+        .where("is_mixed")
+    )
+    pairs = ScratchTable(_search_tiles(mixed, sets, forest, _descend))
     for table in scratch:
         table.drop()
     return pairs
 
 
-def _measure(members: DataFrame, forest: Forest, depth: int) -> DataFrame:
-    """For each node with several labels, the blocks that its commonest label and the rest fill."""
-    return (
+def _crowded_nodes(members: DataFrame, forest: Forest, depth: int) -> Lookup:
+    """The nodes too large for one task, with the blocks their commonest label and the rest fill."""
+    crowded = (
         members.groupBy("node", "label")
         .count()
         .groupBy("node")
         .agg(
+            F.expr("sum(count) AS row_count"),
             F.expr("max(struct(count, label)).label AS commonest"),
             F.expr(f"ceil((sum(count) - max(count)) / {forest.block_size}) AS rare_blocks"),
             F.expr(f"ceil(max(count) / {forest.block_size}) AS common_blocks"),
         )
-        .where("rare_blocks > 0")
+        .where(F.col("row_count") > 2 * forest.block_size)
         .withColumn("branches", F.expr(f"rare_blocks > 2 AND {depth} < {MAX_DEPTH}"))
     )
+    return Lookup(crowded, ["node"], branching=F.count_if("branches"))
 
 
 def _branch(members: DataFrame, forest: Forest) -> DataFrame:
@@ -172,22 +186,26 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _tile(members: DataFrame, depth: int) -> DataFrame:
-    """Deal a node out as pairs of blocks; two blocks of its commonest label need not meet."""
-    is_common = "label = commonest"
-    draw = "xxhash64(node, vertex)"
-    own = f"IF({is_common}, rare_blocks + pmod({draw}, common_blocks), pmod({draw}, rare_blocks))"
-    others = f"sequence(0, rare_blocks + IF({is_common}, 0, common_blocks) - 1)"
+    """Deal a crowded node out as pairs of blocks; two blocks of its commonest label need not meet.
+
+    Any other node is a single tile.
+    """
+    is_rare = "label != commonest"
+    own = f"IF({is_rare}, pmod({_DRAW}, rare_blocks), rare_blocks + pmod({_DRAW}, common_blocks))"
+    others = f"sequence(0, rare_blocks + IF({is_rare}, common_blocks, 0) - 1)"
     tile = "xxhash64(least(own, other), greatest(own, other))"
     return (
-        members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-        .where("own != other")
-        .selectExpr("node", f"{tile} AS tile", f"{depth} AS depth", *_Members._fields)
+        members.where("rare_blocks IS DISTINCT FROM 0")
+        .selectExpr("*", f"{own} AS own", f"explode_outer({others}) AS other")
+        .where("own IS NULL OR own != other")
+        .selectExpr("node", f"{depth} AS depth", f"{tile} AS tile", "vertex", "label")
     )
 
 
-def _search_tiles(tiles: DataFrame, forest: Forest, search: Callable) -> DataFrame:
+def _search_tiles(tiles: DataFrame, sets: DataFrame, forest: Forest, search: Callable) -> DataFrame:
     return (
-        tiles.groupBy("node", "depth", "tile")
+        tiles.join(sets, "vertex")
+        .groupBy(*_TILE)
         .agg(F.sort_array(F.collect_list(F.struct(*_Members._fields))).alias("members"))
         .mapInArrow(partial(_search_batches, forest, search), "a bigint, b bigint")
         .distinct()
