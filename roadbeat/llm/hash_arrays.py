@@ -1,8 +1,7 @@
 """Maps from 64-bit hashes to rows of numbers, as sorted arrays that workers memory-map."""
 
 import mmap
-import shutil
-import tempfile
+import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 from pyarrow import fs
+from pyspark import SparkFiles
 
 from roadbeat.llm.arrays import bounds_of, hash_rows
 from roadbeat.sources.filesystem import locate
@@ -78,7 +78,8 @@ class HashArrays:
     @classmethod
     def open(cls, uri: str) -> Self:
         """Map a saved file into memory; the operating system loads the pages that are used."""
-        memory = _memory_map(uri)
+        with open(_mappable_path(uri), "rb") as file:
+            memory = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
         arrays = []
         while memory.tell() < len(memory):
             np.lib.format.read_magic(memory)
@@ -100,13 +101,18 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def _memory_map(uri: str) -> mmap.mmap:
-    """A file on a shared mount is mapped in place, any other through a nameless local copy."""
+def _mappable_path(uri: str) -> str:
+    """A file on a shared mount is mapped in place. Any other is fetched once per executor.
+
+    The copy lies among the executor's Spark files, which go with the application.
+    """
     storage, path = locate(uri)
-    is_mounted = isinstance(storage, fs.LocalFileSystem)
-    with open(path, "rb") if is_mounted else tempfile.TemporaryFile() as file:
-        if not is_mounted:
-            with storage.open_input_stream(path, compression=None) as remote:
-                shutil.copyfileobj(remote, file)
-            file.flush()
-        return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+    if isinstance(storage, fs.LocalFileSystem):
+        return path
+    version = f"{uri}#{storage.get_file_info(path).mtime_ns}"
+    copy = SparkFiles.get(uuid.uuid5(uuid.NAMESPACE_URL, version).hex)
+    if not os.path.exists(copy):
+        unfinished = f"{copy}.{uuid.uuid4().hex}"
+        fs.copy_files(path, unfinished, source_filesystem=storage)
+        os.replace(unfinished, copy)
+    return copy

@@ -4,6 +4,7 @@ Each document of a source is expected `target / source size` times in the mix. T
 are laid end to end, shifted by one random offset per source, and a document is taken once for every
 whole number that its stretch crosses. So it is taken its expectation rounded down or up. As the
 documents are lined up by size, a source misses its target by less than its longest document.
+The sums run over blocks of even size; only the targets, one row per source, meet in one task.
 
 Odd input: a null or blank text has size 0 and is never taken. Null is a source like any other, and
 a source without a positive weight gives nothing. Every row counts as a document, even if its id is

@@ -28,7 +28,7 @@ def test_words_have_equal_hashes_just_if_they_are_equal(texts):
 @pytest.mark.parametrize("whole_keys", [False, True])
 @pytest.mark.parametrize("remote", [False, True])
 def test_saved_hash_arrays_find_their_keys_and_no_others(
-    tmp_path, monkeypatch, size, whole_keys, remote
+    spark, tmp_path, monkeypatch, size, whole_keys, remote
 ):
     if remote:
         store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
