@@ -1,12 +1,8 @@
 """Keeping the rows that cannot match out of a join's shuffle."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadbeat.sources.scratch import ScratchTable
-
 # Bounds the broadcast filter to two million 64-bit words. From about eight million keys on it lets
 # more and more rows through, which costs time but never changes a result.
 MAX_WORDS = 1 << 21
@@ -15,20 +11,20 @@ _KEYS_PER_WORD = 4
 
 
 def split_by_keys(
-    frame: DataFrame, table: ScratchTable, keys: Sequence[str], max_words: int = MAX_WORDS
+    frame: DataFrame, keys: DataFrame, count: int, max_words: int = MAX_WORDS
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of `frame` whose keys may be in `table`, and those whose keys certainly are not.
+    """The rows of `frame` whose keys may be in `keys`, and those whose keys certainly are not.
 
-    The test is a blocked Bloom filter, in which every key sets three bits of one word. `frame` is
-    not shuffled. The key columns must have the same types on both sides.
+    The test is a blocked Bloom filter, in which every key sets three bits of one word. It is sized
+    for `count` keys. `frame` is not shuffled, and has the columns of `keys` in the same types.
     """
-    words = min(table.count // _KEYS_PER_WORD + 1, max_words)
-    key_hash = F.xxhash64(*keys).alias("_bloom_hash")
+    words = min(count // _KEYS_PER_WORD + 1, max_words)
+    key_hash = F.xxhash64(*keys.columns).alias("_bloom_hash")
     word = F.expr(f"pmod(shiftright(_bloom_hash, 18), {words})").alias("_bloom_word")
     bits = " | ".join(
         f"shiftleft(1L, INT(shiftright(_bloom_hash, {shift}) & 63))" for shift in (0, 6, 12)
     )
-    bloom = table.rows.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bloom_bits"))
+    bloom = keys.select(key_hash).groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bloom_bits"))
     hashed = frame.select("*", key_hash).select("*", word)
     tested = hashed.join(F.broadcast(bloom), "_bloom_word", "left")
     may_match = F.expr(f"(({bits}) & ~coalesce(_bloom_bits, 0L)) = 0")

@@ -1,7 +1,6 @@
 """Connected components, of a general graph and of touching positions in space and time."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import product
 
 import numpy as np
@@ -65,9 +64,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     A component is named after one of its nodes.
     """
     merges = []
-    left = ScratchTable(edges.where("a != b").select("a", "b").distinct())
+    left = ScratchTable(edges.where("a != b").select("a", "b"))
     while left.count > edges_per_task:
-        roots = _roots_by_task(left.rows, math.ceil(left.count / edges_per_task), len(merges))
+        roots = _roots_by_chunk(left.rows, edges_per_task, len(merges))
         merge = materialize(roots.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         merges.append(merge)
         contracted = ScratchTable(
@@ -79,9 +78,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         )
         left.drop()
         left = contracted
-    components = materialize(
-        _roots_by_task(left.rows, 1, len(merges)).selectExpr("node", "root AS component")
-    )
+    roots = _roots_by_chunk(left.rows.coalesce(1), edges_per_task, len(merges))
+    components = materialize(roots.selectExpr("node", "root AS component"))
     left.drop()
     for merge in reversed(merges):
         components = merge.join(components.toDF("root", "component"), "root", "left").selectExpr(
@@ -90,18 +88,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
-def _roots_by_task(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Deal the edges out evenly; give each node the best-ranked root within each share."""
-    return (
-        edges.selectExpr(
-            "a",
-            "b",
-            *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"),
-            f"pmod(xxhash64(a, b), {tasks}) AS share",
-        )
-        .groupBy("share")
-        .applyInArrow(_local_roots, "node bigint, root bigint, rank bigint")
-    )
+def _roots_by_chunk(edges: DataFrame, chunk_size: int, seed: int) -> DataFrame:
+    """Give each node the best-ranked root that it has within each chunk of a task's edges."""
+
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield from _local_roots(pa.Table.from_batches(chunk)).to_batches()
+                chunk = []
+        if chunk:
+            yield from _local_roots(pa.Table.from_batches(chunk)).to_batches()
+
+    ranked = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
+    return ranked.mapInArrow(label_chunks, "node bigint, root bigint, rank bigint")
 
 
 def _local_roots(edges: pa.Table) -> pa.Table:

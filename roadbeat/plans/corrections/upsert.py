@@ -59,7 +59,8 @@ def merge_updates(updates: DataFrame, table_dir: str) -> None:
     if winners.is_small:
         in_place = winners.join(original, "left_anti")
     else:
-        suspects, in_place = split_by_keys(original, winners.stored, READING_KEY)
+        keys = winners.table.select(*READING_KEY)
+        suspects, in_place = split_by_keys(original, keys, winners.row_count)
         moved = moved.unionByName(winners.join(suspects, "left_anti"))
     merged = in_place.unionByName(sinks.gathered(moved, MONTH)).select(*_STORED.names)
     swap_in(merged, table_dir, MONTH)

@@ -414,8 +414,7 @@ def test_a_scratch_table_is_measured_as_written_and_can_be_freed(spark, rows, to
 
 @pytest.mark.parametrize("max_words, most_suspects", [(1, 10_000), (1 << 20, 1300)])
 def test_a_bloom_filter_holds_back_no_match(spark, max_words, most_suspects):
-    keys = ScratchTable(spark.range(0, 10_000, 10))
-    split = split_by_keys(spark.range(10_000), keys, ["id"], max_words)
+    split = split_by_keys(spark.range(10_000), spark.range(0, 10_000, 10), 1000, max_words)
     suspects, others = ([row.id for row in side.collect()] for side in split)
     assert sorted(suspects + others) == list(range(10_000))
     assert all(number % 10 for number in others) and len(suspects) <= most_suspects
