@@ -107,18 +107,17 @@ def _confirm(pairs: ScratchTable, texts: DataFrame, forest: Forest, width: int)
     """Replace candidate pairs by those that are links. Only the candidates' texts are shuffled."""
     if not pairs.count:
         return pairs
-    wanted = ScratchTable(pairs.rows.selectExpr("explode(array(a, b)) AS vertex").distinct())
+    wanted = pairs.rows.selectExpr("explode(array(a, b)) AS vertex")
     by_vertex = texts.selectExpr("key.digest AS vertex", "text")
-    possible, _ = split_by_keys(by_vertex, wanted, ["vertex"])
-    fetched = ScratchTable(possible.dropDuplicates(["vertex"]))
-    threshold = Fraction(str(forest.similarity))
+    possible, _ = split_by_keys(by_vertex, wanted, 2 * pairs.count)
+    # Both joins read the same shuffle of these texts.
+    fetched = possible.dropDuplicates(["vertex"])
     links = ScratchTable(
-        pairs.rows.join(fetched.rows.toDF("a", "text_a"), "a")
-        .join(fetched.rows.toDF("b", "text_b"), "b")
-        .mapInArrow(partial(_links, threshold, width), "a bigint, b bigint")
+        pairs.rows.join(fetched.toDF("a", "text_a"), "a")
+        .join(fetched.toDF("b", "text_b"), "b")
+        .mapInArrow(partial(_links, Fraction(str(forest.similarity)), width), "a bigint, b bigint")
     )
-    for table in (pairs, wanted, fetched):
-        table.drop()
+    pairs.drop()
     return links
 
 

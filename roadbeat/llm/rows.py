@@ -19,7 +19,7 @@ def split_documents(docs: DataFrame, decisions: ScratchTable) -> tuple[DataFrame
     `row` is a struct of all input columns, so that none can clash with an operator's own.
     """
     packed = docs.select(document_key(), F.struct("*").alias("row"))
-    return split_by_keys(packed, decisions, ["key"])
+    return split_by_keys(packed, decisions.rows.select("key"), decisions.count)
 
 
 def with_decisions(docs: DataFrame, decisions: ScratchTable) -> DataFrame:
