@@ -15,7 +15,7 @@ from roadbeat.sql_specs import has_spec, load_spec
 from tests.comparison import assert_matches_spec, assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("name", filter(has_spec, jobs.CORPUS_JOBS))
+@pytest.mark.parametrize("name", list(filter(has_spec, jobs.CORPUS_JOBS)))
 def test_job_matches_its_sql(spark, small_dir, tmp_path, name):
     main([name, small_dir, out := str(tmp_path / "out")], spark)
     assert_matches_spec(spark.read.parquet(out), small_dir, name)
