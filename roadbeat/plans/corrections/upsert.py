@@ -12,6 +12,7 @@ from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.site_hours import dated_readings
 from roadbeat.plans.core.sites import enriched_totals, readings_and_sites
 from roadbeat.schema import SOURCE_FIELDS, schema_of
+from roadbeat.session import concurrently
 from roadbeat.sources import sinks
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import output_dir
@@ -48,11 +49,18 @@ def merge_updates(updates: DataFrame, table_dir: str) -> None:
     Corrections that are already stored compete with the new ones, so the feed may be merged in any
     portions, in any order and more than once. A merge that was cut short is finished by the next.
     """
-    spark = updates.sparkSession
+    _merge_winners(_stored_winners(updates), table_dir)
+
+
+def _stored_winners(updates: DataFrame) -> Lookup:
+    months = F.collect_set(F.col(MONTH).cast("string"))
+    return Lookup(with_month(winning_updates(updates)), READING_KEY, months=months)
+
+
+def _merge_winners(winners: Lookup, table_dir: str) -> None:
+    spark, months = winners.table.sparkSession, winners.stored.measures["months"]
     finish_swaps(spark, table_dir, _STORED, MONTH)
-    month = F.col(MONTH).cast("string")
-    winners = Lookup(with_month(winning_updates(updates)), READING_KEY, months=F.collect_set(month))
-    stored = read_stored(spark, table_dir).where(month.isin(winners.stored.measures["months"]))
+    stored = read_stored(spark, table_dir).where(F.col(MONTH).cast("string").isin(months))
     original = stored.where("update_id IS NULL")
     moved = winning_updates(stored.where("update_id IS NOT NULL").unionByName(winners.table))
     # Either way most stored rows stay in their tasks, by month, and go back without a shuffle.
@@ -104,8 +112,10 @@ def upsert_reading_updates(
     """Store the readings by month, merge the corrected and late ones in, and return the table."""
     table_dir = f"{output_dir(spark, out_dir)}/readings-by-month"
     readings, updates = read_tables(spark, data_dir, "readings", "reading_updates")
-    store_by_month(readings, table_dir)
-    merge_updates(updates, table_dir)
+    _, winners = concurrently(
+        spark, lambda: store_by_month(readings, table_dir), lambda: _stored_winners(updates)
+    )
+    _merge_winners(winners, table_dir)
     return read_stored(spark, table_dir).select(*SOURCE_FIELDS, "update_id")
 
 

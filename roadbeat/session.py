@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Three years of months are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # A load names hundreds of files, and would otherwise start a task to look up each one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Spark describes each plan anew at every stage, even though no web page shows it.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs bring no JVM classes, so tasks need no class loader of their own to compile code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Many jobs share their first stages, which then need not be compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
