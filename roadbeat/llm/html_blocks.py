@@ -16,6 +16,8 @@ _BLOCKS = _CONTAINERS | set(
     "address br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# These say nothing about structure, and are often closed in the wrong place or not at all.
+_IGNORED = frozenset("b body em font head html i s strong u".split())
 _END_AT_NEXT_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Elements, ARIA roles and words in class names or ids that mark what surrounds an article.
@@ -86,7 +88,7 @@ class Page:
         for found in _MARKUP.finditer(markup):
             self._add_text(markup[done : found.start()])
             done = found.end()
-            if found["tag"] and (tag := found["tag"].lower()) not in ("html", "head", "body"):
+            if found["tag"] and (tag := found["tag"].lower()) not in _IGNORED:
                 self._add_tag(tag, bool(found["end"]), found["attributes"])
         self._add_text(markup[done:])
         self.blocks = list(self._visible_blocks())

@@ -3,8 +3,8 @@
 Words lie between white space and have A-Z in lower case. Two documents are linked if the Jaccard
 similarity of their shingle sets reaches the threshold, and a group is all that links connect.
 Equal sets are first reduced to one. A chosen-path join proposes pairs from MinHash sketches, and
-each pair is confirmed on the full sets, so no link is false. The join runs twice: once for the few
-links that span each dense group, and once for all links between the groups found so far.
+each pair is confirmed on the full sets of 64-bit shingle hashes. The join runs twice: once for the
+few links that span each dense group, and once for all links between the groups found so far.
 
 Odd input: a text with fewer words than a shingle is one shingle. A null or blank text has none and
 is linked with nothing. Every row is returned and judged by its own text, even if it shares an id. A

@@ -33,6 +33,7 @@ def pages(spark, rows):
         ("<article><header><h1>Title</h1></header>a<span class=ad>no</span>b", ["Title", "ab"]),
         ("<form><div class='sidebar-left'><main>kept</main></div></form><form>no", ["kept"]),
         ("<div role=navigation>no</div><svg/>a<div style='display: none'>no</div><script>x", ["a"]),
+        ("<b><nav>no</b> no</nav>a", ["a"]),
         ("<div class='lead download'>kept</div>", ["kept"]),
     ],
 )
