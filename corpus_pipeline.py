@@ -34,7 +34,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item."""
+    """Drop the documents that hold half of a benchmark item, or a long quotation from one."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
