@@ -136,8 +136,10 @@ def crossing_pairs(
         members = ScratchTable(level)
         crowded = _crowded_nodes(members.rows, forest, depth)
         scratch += [members, crowded.stored]
-        sized = crowded.join(members.rows, "left", key_counts=crowded.table)
-        settled.append(_tile(sized.where("branches IS NOT TRUE"), depth))
+        small = crowded.join(members.rows, "left_anti", key_counts=crowded.table)
+        sized = crowded.join(members.rows, key_counts=crowded.table)
+        for tiles in (small.withColumn("tile", F.lit(0)), _tile(sized.where("NOT branches"))):
+            settled.append(tiles.selectExpr("node", f"{depth} AS depth", "tile", "vertex", "label"))
         if not crowded.stored.measures["branching"]:
             break
         level = sized.where("branches").select(*members.rows.columns)
@@ -185,20 +187,16 @@ def _branch(members: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _tile(members: DataFrame, depth: int) -> DataFrame:
-    """Deal a crowded node out as pairs of blocks; two blocks of its commonest label need not meet.
-
-    Any other node is a single tile.
-    """
+def _tile(members: DataFrame) -> DataFrame:
+    """Deal a node out as pairs of blocks; two blocks of its commonest label need not meet."""
     is_rare = "label != commonest"
     own = f"IF({is_rare}, pmod({_DRAW}, rare_blocks), rare_blocks + pmod({_DRAW}, common_blocks))"
     others = f"sequence(0, rare_blocks + IF({is_rare}, common_blocks, 0) - 1)"
-    tile = "xxhash64(least(own, other), greatest(own, other))"
     return (
-        members.where("rare_blocks IS DISTINCT FROM 0")
-        .selectExpr("*", f"{own} AS own", f"explode_outer({others}) AS other")
-        .where("own IS NULL OR own != other")
-        .selectExpr("node", f"{depth} AS depth", f"{tile} AS tile", "vertex", "label")
+        members.where("rare_blocks > 0")
+        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+        .where("own != other")
+        .withColumn("tile", F.expr("xxhash64(least(own, other), greatest(own, other))"))
     )
 
 
