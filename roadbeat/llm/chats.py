@@ -2,8 +2,8 @@
 
 Many services log the whole conversation again after every reply. A rolling hash over each
 conversation's turns gives a value for every prefix, and a conversation whose last value is a proper
-prefix's value elsewhere is such a snapshot. Only hashes are compared; texts move once, for those
-conversations that are rendered.
+prefix's value elsewhere is such a snapshot. Only hashes are compared; the texts are shuffled
+afterwards, to pick and gather the turns that are rendered.
 
 Odd input: turns are ordered by `turn`, nulls last, then by role and a hash of the text. Only that
 order matters, not the numbers. A repeated row counts once, a null text is empty, and a null role is
