@@ -9,7 +9,9 @@ from roadbeat.sources.scratch import ScratchTable
 
 def document_key(*more: Column) -> Column:
     """`key`: the id with a digest of id and text, which tells rows apart where ids do not."""
-    digest = F.xxhash64("doc_id", "text", *more)
+    # Adding 0 makes the field nullable, as it is in a stored key. A join with stored keys would
+    # otherwise cast this one, and shuffle rows again that already lie by key.
+    digest = F.try_add(F.xxhash64("doc_id", "text", *more), F.lit(0))
     return F.struct(F.col("doc_id").alias("doc_id"), digest.alias("digest")).alias("key")
 
 
