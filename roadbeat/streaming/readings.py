@@ -15,7 +15,7 @@ from roadbeat.schema import MEASURES
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.tables import open_table, read_table
 from roadbeat.streaming.runner import Target, drain, stream_table, target_in
-from roadbeat.streaming.sinks import each_batch, merge_into_months, replacing
+from roadbeat.streaming.sinks import each_batch, live_table, merge_into_months, replacing
 
 REGISTRY = (
     "geohash string, row_count bigint, latitude double, longitude double, needs_address boolean"
@@ -105,7 +105,7 @@ def stream_site_registry(
     target = target_in(spark, out_dir, "site-registry")
     geocodes = read_table(spark, data_dir, "geocodes")
     drain(site_registry_writer(stream_table(spark, data_dir, "readings"), geocodes, target))
-    return open_table(spark, target.table_dir, REGISTRY)
+    return live_table(spark, target, REGISTRY)
 
 
 def stream_district_month_means(
@@ -115,7 +115,7 @@ def stream_district_month_means(
     target = target_in(spark, out_dir, "live-districts")
     _, sites = readings_and_sites(spark, data_dir)
     drain(district_report_writer(stream_table(spark, data_dir, "readings"), sites, target))
-    return open_table(spark, target.table_dir, DISTRICT_REPORT)
+    return live_table(spark, target, DISTRICT_REPORT)
 
 
 def stream_congestion_alerts(

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadbeat.sources.filesystem import FileSystem
@@ -11,6 +12,8 @@ from roadbeat.sources.sinks import gathered, overwrite, replace_partitions
 from roadbeat.sources.tables import open_table, read_parquet
 from roadbeat.streaming.runner import Target
 
+_VERSION = "version"
+
 
 def appending(rows: DataFrame, target: Target) -> DataStreamWriter:
     """Append a stream to a Parquet folder. Spark's file log hides the files of a failed batch."""
@@ -28,14 +31,23 @@ def replacing(
 
     This suits tables in which every batch changes rows all over: Parquet files cannot be updated in
     place, so a merge would rewrite just as much and read the old table on top.
+
+    The rows lie in the one partition `version=live`. Spark empties a plain folder before it starts
+    a write, but swaps a partition in afterwards, so the old rows outlast a slow or failed batch.
     """
 
     def store(state: DataFrame, _batch_id: int) -> None:
-        overwrite(finish(state), target.table_dir)
+        rows = finish(state).withColumn(_VERSION, F.lit("live"))
+        replace_partitions(rows, target.table_dir, _VERSION)
 
     return each_batch(aggregated, store, target).outputMode("complete")
 
 
+def live_table(spark: SparkSession, target: Target, schema: str) -> DataFrame:
+    """The table that `replacing` maintains; it is empty before the first batch."""
+    return open_table(spark, target.table_dir, schema).drop(_VERSION)
+
+
 def each_batch(
     rows: DataFrame, store: Callable[[DataFrame, int], None], target: Target
 ) -> DataStreamWriter:

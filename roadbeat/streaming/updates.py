@@ -16,7 +16,13 @@ from roadbeat.schema import CALENDAR, MEASURES, TABLES, schema_of
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.tables import open_table, read_tables
 from roadbeat.streaming.runner import Target, drain, stream_table, target_in
-from roadbeat.streaming.sinks import append_batch, each_batch, merge_into_months, replacing
+from roadbeat.streaming.sinks import (
+    append_batch,
+    each_batch,
+    live_table,
+    merge_into_months,
+    replacing,
+)
 
 ENRICHED_MESSAGES = schema_of(
     "update_id", "district", "date_time", *CALENDAR, "geohash", "location", *MEASURES
@@ -149,7 +155,7 @@ def stream_site_status(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Maintain a board of each site's newest reading, and show which sites have gone quiet."""
     target = target_in(spark, out_dir, "site-board")
     drain(site_board_writer(stream_table(spark, data_dir, "reading_updates"), target))
-    return with_silence(open_table(spark, target.table_dir, BOARD))
+    return with_silence(live_table(spark, target, BOARD))
 
 
 def stream_sliding_area_speed(

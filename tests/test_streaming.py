@@ -112,6 +112,26 @@ def test_a_stop_while_a_month_is_being_replaced_loses_nothing(spark, tmp_path, m
     assert set((table / "month_start=2021-06-01").iterdir()) == june_files
 
 
+def test_a_live_table_keeps_its_rows_when_a_batch_fails(spark, tmp_path):
+    target = Target(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+
+    def catch_up(messages: str) -> None:
+        counts = stream_table(spark, str(tmp_path), "reading_updates").groupBy("geohash").count()
+        drain(sinks.replacing(counts, target, lambda state: state.selectExpr(f"{messages} AS n")))
+
+    def stored() -> list[tuple]:
+        return sinks.live_table(spark, target, "n bigint").collect()
+
+    send(spark, tmp_path, (1, MAY))
+    catch_up("count")
+    send(spark, tmp_path, (2, JUNE))
+    with pytest.raises(StreamingQueryException):
+        catch_up("count DIV (count - 2)")
+    assert stored() == [(1,)]
+    catch_up("count")
+    assert stored() == [(2,)]
+
+
 def test_a_restart_without_new_files_writes_nothing(spark, tmp_path):
     send(spark, tmp_path, (1, MAY))
     first, second = (
