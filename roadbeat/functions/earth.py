@@ -45,7 +45,11 @@ def coordinates_text(latitude: str = "latitude", longitude: str = "longitude") -
 def _decimal_text(degrees: Column) -> Column:
     # Near the equator and the prime meridian a cast gives `1.5E-4`, which maps do not understand.
     text = degrees.cast("string")
-    start = F.when(degrees < 0, "-0.").otherwise("0.")
-    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).cast("int") - 1)
-    digits = F.regexp_replace(text, r"0*E-[0-9]+|[-.]", "")
-    return F.when(text.contains("E-"), F.concat(start, zeros, digits)).otherwise(text)
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(text, r"0*E.*|[-.]", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
+    sign = F.when(degrees < 0, "-").otherwise("")
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)

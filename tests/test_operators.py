@@ -57,6 +57,8 @@ def test_coordinates_are_plain_shortest_decimals(spark):
         (41.05316162109375, 28.0): "41.05316162109375,28.0",
         (0.0001, -0.000015): "0.0001,-0.000015",
         (-0.0008156319963745773, 0.0): "-0.0008156319963745773,0.0",
+        (2e7, -12345678.25): "20000000.0,-12345678.25",
+        (10000001.0, -1.5e10): "10000001.0,-15000000000.0",
         (None, 1.0): None,
     }
     rows = spark.createDataFrame(list(cases), "latitude double, longitude double")
