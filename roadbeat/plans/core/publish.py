@@ -73,8 +73,12 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
     def store_monthly_reports(hourly: DataFrame, places: DataFrame) -> None:
         located = hourly.join(places.select("place", "district"), "place").drop("place", "hour")
         by_district = materialize(add_up(located, DISTRICT.keys))
-        store_report(DISTRICT, by_district)
-        store_report(OVERALL, add_up(by_district.drop("district").coalesce(1), OVERALL.keys))
+        overall = add_up(by_district.drop("district").coalesce(1), OVERALL.keys)
+        concurrently(
+            spark,
+            partial(store_report, DISTRICT, by_district),
+            partial(store_report, OVERALL, overall),
+        )
 
     def store_reports() -> None:
         hourly, places = concurrently(
