@@ -32,10 +32,12 @@ from roadbeat.llm.rows import ddl, document_key, split_documents
 from roadbeat.llm.shingles import minwise_tokens, parity_sketch, permutations, shingle_sets
 from roadbeat.operators.bloom import split_by_keys
 from roadbeat.operators.components import connected_components
+from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import ScratchTable, materialize
 
 SHINGLE_WORDS = 5
 
+_PAIRS_PER_SHARD = 32
 _RANK = "struct(key.doc_id IS NULL AS lacks_id, key)"
 
 
@@ -107,20 +109,41 @@ def _confirm(pairs: ScratchTable, texts: DataFrame, forest: Forest, width: int)
     """Replace candidate pairs by those that are links. Only the candidates' texts are shuffled."""
     if not pairs.count:
         return pairs
-    wanted = pairs.rows.selectExpr("explode(array(a, b)) AS vertex")
-    by_vertex = texts.selectExpr("key.digest AS vertex", "text")
-    possible, _ = split_by_keys(by_vertex, wanted, 2 * pairs.count)
-    # Both joins read the same shuffle of these texts.
-    fetched = possible.dropDuplicates(["vertex"])
-    links = ScratchTable(
-        pairs.rows.join(fetched.toDF("a", "text_a"), "a")
-        .join(fetched.toDF("b", "text_b"), "b")
-        .mapInArrow(partial(_links, Fraction(str(forest.similarity)), width), "a bigint, b bigint")
-    )
+    paired = with_texts(pairs, texts.selectExpr("key.digest AS vertex", "text"))
+    keep_links = partial(_links, Fraction(str(forest.similarity)), width)
+    links = ScratchTable(paired.mapInArrow(keep_links, "a bigint, b bigint"))
     pairs.drop()
     return links
 
 
+def with_texts(pairs: ScratchTable, texts: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` with `text_a` and `text_b`, out of a table of `vertex` and `text`.
+
+    A template can be similar to countless documents that are not similar to each other. The pairs
+    of such a hub are dealt into shards, and each shard gets a copy of its text.
+    """
+    ends = pairs.rows.selectExpr("explode(array(a, b)) AS vertex")
+    partners = ends.groupBy("vertex").agg(F.count("*").alias("row_count"))
+    hubs = Lookup(partners.where(F.col("row_count") > _PAIRS_PER_SHARD), ["vertex"])
+    shards = f"ceil(coalesce(row_count, 1) / {_PAIRS_PER_SHARD})"
+
+    def sharded(rows: DataFrame, vertex: str, shard: str) -> DataFrame:
+        sized = hubs.join(rows.withColumn("vertex", F.col(vertex)), "left", key_counts=hubs.table)
+        return sized.selectExpr(*rows.columns, shard)
+
+    possible, _ = split_by_keys(texts.select("vertex", "text"), ends, 2 * pairs.count)
+    copies = sharded(possible, "vertex", f"explode(sequence(0L, {shards} - 1)) AS shard")
+    # Both joins read the same shuffle of these texts.
+    fetched = copies.dropDuplicates(["vertex", "shard"])
+    dealt = sharded(pairs.rows, "a", f"pmod(b, {shards}) AS shard_a")
+    return (
+        sharded(dealt, "b", f"pmod(a, {shards}) AS shard_b")
+        .join(fetched.toDF("a", "text_a", "shard_a"), ["a", "shard_a"])
+        .join(fetched.toDF("b", "text_b", "shard_b"), ["b", "shard_b"])
+        .select("a", "b", "text_a", "text_b")
+    )
+
+
 def _sketch(
     forest: Forest, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

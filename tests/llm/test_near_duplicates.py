@@ -6,11 +6,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadbeat.llm import near_duplicates
 from roadbeat.llm.chosen_paths import Forest
-from roadbeat.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from roadbeat.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_texts
 from roadbeat.llm.shingles import minwise_tokens, permutations, shingle_sets
+from roadbeat.sources.scratch import ScratchTable
 from tests.llm.made_up import bag, documents, prose, smallest_reachable, words_of
 
 
@@ -72,6 +74,25 @@ def test_a_large_group_of_near_copies_costs_few_pairs(spark, monkeypatch):
     assert sum(candidates) < 4 * 3000
 
 
+@pytest.mark.parametrize("ends", [("0L AS a", "id AS b"), ("id AS a", "0L AS b")])
+def test_the_pairs_of_a_hub_get_their_texts_in_all_tasks(large_cluster, ends):
+    texts = large_cluster.range(4000).selectExpr("id AS vertex", "'text ' || id AS text")
+    pairs = ScratchTable(large_cluster.range(1, 3001).selectExpr(*ends))
+    paired = with_texts(pairs, texts.union(texts))
+    rows = paired.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(a, b, f"text {a}", f"text {b}") for a, b in pairs.rows.collect()]
+    assert bag(row[:4] for row in rows) == bag(expected)
+    assert max(bag((row.task,) for row in rows).values()) < len(rows) / 2
+
+
+def test_a_template_unites_documents_that_resemble_only_it(spark):
+    chance = random.Random(4)
+    template = prose(chance, 104)
+    texts = [template + prose(chance, 25) for _ in range(300)] + [template]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    assert bag(near_duplicate_groups(docs), "component_id") == {(0,): 301}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     stay = [(3, "one"), (3, "same id"), (None, "no id"), (5, None), (6, None), (6, "")]
     go = [(3, "one"), (4, "ONE"), (None, "one"), (None, "no id"), (7, "same  id"), (5, None)]
