@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,16 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
         .agg(F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS latest"))
         .select(*(name if name in keys else f"latest.{name}" for name in frame.columns))
     )
+
+
+def with_group_values(frame: DataFrame, key: str, spread_by: str, *values: Column) -> DataFrame:
+    """Add aggregates of its group to each row that has a key. `frame` is read twice.
+
+    A window or a plain join would bring a group into one task. Here its rows are dealt into 64
+    shards by the column `spread_by`, and each shard in use gets a copy of the aggregates.
+    """
+    dealt = frame.withColumn("_shard", F.pmod(F.hash(spread_by), F.lit(64)))
+    groups = dealt.groupBy(key).agg(*values, F.expr("bit_or(shiftleft(1L, _shard)) AS _in_use"))
+    shards = F.expr("explode(filter(sequence(0, 63), shard -> getbit(_in_use, shard) = 1))")
+    copies = groups.withColumn("_shard", shards).drop("_in_use")
+    return dealt.join(copies, [key, "_shard"]).drop("_shard")

@@ -13,6 +13,7 @@ from roadbeat.functions.clock import hour_number, hour_start, slot_of
 from roadbeat.functions.earth import coordinates_text
 from roadbeat.functions.geohash import with_grid, with_position_cell
 from roadbeat.operators import histograms
+from roadbeat.operators.grouping import with_group_values
 from roadbeat.operators.lookup import Lookup
 from roadbeat.operators.nearest import nearest_within
 from roadbeat.operators.regression import fit_linear, fit_logistic
@@ -65,6 +66,16 @@ def test_coordinates_are_plain_shortest_decimals(spark):
     assert [row[0] for row in rows.select(coordinates_text()).collect()] == list(cases.values())
 
 
+def test_a_hot_group_gets_its_values_in_all_tasks(large_cluster):
+    rows = large_cluster.range(3000).selectExpr("id", "nullif(least(id, 3), 0) AS key")
+    joined = with_group_values(rows, "key", "id", F.count("*").alias("size"))
+    found = joined.select("id", "size", F.spark_partition_id().alias("task")).collect()
+    assert joined.columns == ["key", "id", "size"]
+    assert sorted(row[:2] for row in found) == [(n, 2997 if n > 2 else 1) for n in range(1, 3000)]
+    tasks = [row.task for row in found]
+    assert max(map(tasks.count, set(tasks))) < 0.6 * len(tasks)
+
+
 def test_clock_hours_ignore_daylight_saving_and_the_epoch(spark):
     times = [datetime(2020, 3, 8, 2, 30), datetime(2020, 11, 1, 1, 59)]
     times += [datetime(1969, 12, 26, 23, 1)]
