@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import hash_rows, run_bounds, sorted_set
 from roadbeat.llm.shingles import PARITY_BITS
+from roadbeat.operators.grouping import with_group_values
 from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import ScratchTable
 
@@ -106,7 +107,8 @@ def first_level(sets: DataFrame) -> DataFrame:
     placed = sets.selectExpr("vertex", "posexplode(tokens) AS (choice, token)").selectExpr(
         "xxhash64(choice, token) AS node", "choice", "vertex"
     )
-    return placed.join(placed.groupBy("node").count().where("count > 1"), "node", "left_semi")
+    counted = with_group_values(placed, "node", "vertex", F.count("*").alias("members"))
+    return counted.where("members > 1").drop("members")
 
 
 def spanning_pairs(nodes: DataFrame, sets: DataFrame, forest: Forest) -> ScratchTable:

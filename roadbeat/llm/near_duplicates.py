@@ -32,6 +32,7 @@ from roadbeat.llm.rows import ddl, document_key, split_documents
 from roadbeat.llm.shingles import minwise_tokens, parity_sketch, permutations, shingle_sets
 from roadbeat.operators.bloom import split_by_keys
 from roadbeat.operators.components import connected_components
+from roadbeat.operators.grouping import with_group_values
 from roadbeat.operators.lookup import Lookup
 from roadbeat.sources.scratch import ScratchTable, materialize
 
@@ -87,8 +88,8 @@ def _with_leader(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     grouped = sets.join(_components(texts, sets, forest, width), "vertex", "left").selectExpr(
         "n_shingles", "set_hash", "rank", "coalesce(label, vertex) AS label"
     )
-    leaders = grouped.groupBy("label").agg(F.min("rank")["key"].alias("leader"))
-    return rows.join(grouped.join(leaders, "label"), ["n_shingles", "set_hash"], "left").selectExpr(
+    led = with_group_values(grouped, "label", "set_hash", F.min("rank")["key"].alias("leader"))
+    return rows.join(led, ["n_shingles", "set_hash"], "left").selectExpr(
         "key", "n_shingles", "coalesce(leader, key) AS leader"
     )
 
