@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from roadbeat.llm.arrays import bounds_of, unfold
 from roadbeat.llm.cover_tree import CoverTree, Ranges, arrange, close_ranges
 from roadbeat.operators.components import connected_components, lowest_connected
+from roadbeat.operators.grouping import with_group_values
 from roadbeat.sources.scratch import ScratchTable, materialize
 
 _IS_USABLE = """
@@ -68,10 +69,10 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
         .join(components.toDF("vertex", "label"), "vertex", "left")
         .selectExpr("vertex", "first_id", "n_links", "coalesce(label, vertex) AS label")
     )
-    leaders = labelled.groupBy("label").agg(F.min("first_id").alias("leader"))
+    led = with_group_values(labelled, "label", "vertex", F.min("first_id").alias("leader"))
     return (
         _with_vertex(vectors)
-        .join(labelled.join(leaders, "label"), "vertex", "left")
+        .join(led, "vertex", "left")
         .selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(leader, vec_id) AS component_id"
         )
