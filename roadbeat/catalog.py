@@ -23,6 +23,7 @@ from roadbeat.plans.core.publish import (
 )
 from roadbeat.plans.core.sites import build_site_dimension
 from roadbeat.plans.corrections.delays import update_feed_delays
+from roadbeat.plans.corrections.reenrich import reenrich_changed_sites
 from roadbeat.plans.corrections.refresh import refresh_district_report
 from roadbeat.plans.corrections.reload import reload_reissued_months
 from roadbeat.plans.corrections.repeats import consolidate_site_hours, deduplicate_readings
@@ -56,6 +57,8 @@ from roadbeat.plans.geocoding.register import reverse_geocode_nearest
 from roadbeat.plans.geocoding.service import sites_to_geocode
 from roadbeat.plans.loading.audit import audit_loaded_files, audit_monthly_files
 from roadbeat.plans.loading.by_header import ingest_by_header_names
+from roadbeat.plans.loading.compact import compact_stored_readings
+from roadbeat.plans.loading.load_log import log_month_loads
 from roadbeat.plans.loading.strict import quarantine_bad_lines
 from roadbeat.plans.models.city_index import city_traffic_index, site_annual_daily_traffic
 from roadbeat.plans.models.forecasts import forecast_site_volume, predict_next_hour_congestion
@@ -114,6 +117,8 @@ SUBJECTS = {
         ingest_by_header_names,
         audit_monthly_files,
         audit_loaded_files,
+        log_month_loads,
+        compact_stored_readings,
     ),
     "Corrections": (
         reload_reissued_months,
@@ -123,6 +128,7 @@ SUBJECTS = {
         refresh_district_report,
         restate_report_after_updates,
         update_feed_delays,
+        reenrich_changed_sites,
     ),
     "Geocoding": (
         sites_to_geocode,

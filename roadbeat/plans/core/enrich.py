@@ -13,7 +13,7 @@ from roadbeat.schema import CALENDAR, ENRICHED, MEASURES, SOURCE_FIELDS, schema_
 from roadbeat.sources import sinks
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import ScratchTable, output_dir
-from roadbeat.sources.tables import read_checked, read_parquet, read_tables, table_path
+from roadbeat.sources.tables import read_declared, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -54,15 +54,15 @@ def enrich(
 ) -> DataFrame:
     """Enrich the readings in the Parquet folder `input_dir`, replace `full_dir`, and return it.
 
-    If the input lacks a source field, the job fails before it writes anything.
+    Logs the input's stored columns and its rows. If it lacks a source field, the job fails with
+    `MissingColumnsError` before it writes anything.
     """
-    stored = read_checked(spark, input_dir, schema_of(*SOURCE_FIELDS))
-    readings = read_parquet(spark, input_dir, schema_of(*SOURCE_FIELDS))
+    readings = read_declared(spark, input_dir, schema_of(*SOURCE_FIELDS))
     positions = ScratchTable(
         mean_positions(readings), rows=F.sum("row_count"), sites=F.count_if(F.expr(IS_SITE))
     )
     rows, sites = positions.measures["rows"] or 0, positions.measures["sites"]
-    log.info("input: %d rows from %d sites, columns %s", rows, sites, stored.dtypes)
+    log.info("input: %d rows from %d sites", rows, sites)
     located = positions.rows.where(IS_SITE)
     answers = geocodes if isinstance(geocodes, DataFrame) else geocodes(located)
     dimension = site_dimension(located, answers, districts)

@@ -7,6 +7,7 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from roadbeat.functions.clock import calendar
 from roadbeat.schema import CALENDAR, PRE_PROCESSED, YEARS, schema_of
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 FILES_PER_STEP = 500
 
+_TRACKED = schema_of(*PRE_PROCESSED.names, "source_file").add("step", LongType())
 _LEDGER = "file_name string, step bigint"
 _LEDGER_DIR = "_loaded/files"
 
@@ -47,8 +49,8 @@ def append_files(
 
 
 def _log_loaded(files: MonthlyFiles, names: Sequence[str], table_dir: str) -> None:
-    months = ", ".join(files.periods_of(names))
-    log.info("loaded %d files of the months %s into %s", len(names), months, table_dir)
+    for period, its_names in files.by_period(names).items():
+        log.info("saved month %s from %s in %s", period, ", ".join(its_names), table_dir)
 
 
 class TrackedLoad:
@@ -57,6 +59,9 @@ class TrackedLoad:
     Each step adds the partition `step=N` to the table, and then notes its files and its number in
     the ledger `_loaded`. A step that was written but not noted leaves its number free, so the next
     step is written over it. Only one load at a time may work on a table.
+
+    `landed` names the chosen files that are there. Each month without one gets a warning, and the
+    others are logged with their files as they are saved.
     """
 
     def __init__(
@@ -70,14 +75,14 @@ class TrackedLoad:
         self._landing_dir = landing_dir
         self._table_dir = table_dir
         self._ledger_dir = f"{table_dir}/{_LEDGER_DIR}"
-        self._landed = files.landed_in(spark, landing_dir)
+        self.landed = files.landed_in(spark, landing_dir)
         # One entry per file, and the names allow at most a hundred files a month.
         self._step_of = dict(open_table(spark, self._ledger_dir, _LEDGER).collect())
         self._unrecorded: Sequence[str] = ()
 
     def pending(self) -> list[str]:
         """The chosen files that have landed but are not recorded as loaded."""
-        return [name for name in self._landed if name not in self._step_of]
+        return [name for name in self.landed if name not in self._step_of]
 
     def write(self, names: Sequence[str]) -> None:
         """Store the rows of these files as the next step."""
@@ -105,8 +110,13 @@ class TrackedLoad:
 
     def table(self) -> DataFrame:
         """The stored rows, with their `source_file`."""
-        schema = schema_of(*PRE_PROCESSED.names, "source_file")
-        return open_table(self._spark, self._table_dir, schema).select(*schema.names)
+        return open_table(self._spark, self._table_dir, _TRACKED).drop("step")
+
+    def rows_of(self, names: Sequence[str]) -> DataFrame:
+        """The stored rows of some loaded files. Only the steps that saved them are read."""
+        in_steps = F.col("step").isin({self._step_of[name] for name in names})
+        stored = open_table(self._spark, self._table_dir, _TRACKED)
+        return stored.where(in_steps & F.col("source_file").isin(list(names))).drop("step")
 
     @property
     def _next_step(self) -> int:

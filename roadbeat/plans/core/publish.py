@@ -18,7 +18,7 @@ from roadbeat.session import concurrently
 from roadbeat.sources.month_tables import MONTH, with_month
 from roadbeat.sources.scratch import materialize, output_dir
 from roadbeat.sources.sinks import FolderWarehouse, Warehouse, gathered_if_scattered
-from roadbeat.sources.tables import read_checked, read_parquet
+from roadbeat.sources.tables import read_declared
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +57,7 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
     The rows are grouped once, at the finest report's grain, and each coarser report adds up the
     totals of a finer one. If the rows lack a column, the job fails before it replaces anything.
     """
-    log.info("input: columns %s", read_checked(spark, full_pattern, ENRICHED).dtypes)
-    full = read_parquet(spark, full_pattern, ENRICHED)
+    full = read_declared(spark, full_pattern, ENRICHED).select(*ENRICHED.names)
     tables = {}
 
     def store(name: str, rows: DataFrame, *partition_by: str) -> None:

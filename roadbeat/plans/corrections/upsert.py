@@ -59,7 +59,7 @@ def _stored_winners(updates: DataFrame) -> Lookup:
 
 def _merge_winners(winners: Lookup, table_dir: str) -> None:
     spark, months = winners.table.sparkSession, winners.stored.measures["months"]
-    finish_swaps(spark, table_dir, _STORED, MONTH)
+    finish_swaps(spark, table_dir, _replace_months)
     stored = read_stored(spark, table_dir).where(F.col(MONTH).cast("string").isin(months))
     original = stored.where("update_id IS NULL")
     moved = winning_updates(stored.where("update_id IS NOT NULL").unionByName(winners.table))
@@ -71,7 +71,11 @@ def _merge_winners(winners: Lookup, table_dir: str) -> None:
         suspects, in_place = split_by_keys(original, keys, winners.row_count)
         moved = moved.unionByName(winners.join(suspects, "left_anti"))
     merged = in_place.unionByName(sinks.gathered(moved, MONTH)).select(*_STORED.names)
-    swap_in(merged, table_dir, MONTH)
+    swap_in(merged, table_dir, _replace_months)
+
+
+def _replace_months(rows: DataFrame, table_dir: str) -> None:
+    sinks.replace_partitions(rows, table_dir, MONTH)
 
 
 def restatement(readings: DataFrame, updates: DataFrame, sites: DataFrame) -> DataFrame:

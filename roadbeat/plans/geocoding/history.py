@@ -36,11 +36,11 @@ def merge_lookups(updates: DataFrame, table_dir: str) -> DataFrame:
     so that it can take the place of `geocodes`. A merge that was cut short is finished by the next.
     """
     spark = updates.sparkSession
-    finish_swaps(spark, table_dir, ADDRESS_TABLE)
+    finish_swaps(spark, table_dir, sinks.overwrite)
     stored = read_parquet(spark, table_dir, ADDRESS_TABLE)
     order = ["location IS NOT NULL", "fetched_at", "lookup_id"]
     merged = latest_per_key(stored.unionByName(as_answers(updates)), ["geohash"], order)
-    swap_in(merged, table_dir)
+    swap_in(merged, table_dir, sinks.overwrite)
     return read_parquet(spark, table_dir, ADDRESS_TABLE)
 
 

@@ -42,7 +42,7 @@ class FileSystem:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move(self, source: str, target: str) -> None:
-        """Give a file a new name that is not taken yet."""
+        """Give a file or folder a new name that is not taken yet."""
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -4,6 +4,8 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +55,16 @@ class MonthlyFiles:
         if not storage.exists(folder):
             raise FileNotFoundError(f"there is no landing folder {folder}")
         names = list(filter(re.compile(self._chosen).fullmatch, storage.list_names(folder)))
-        for period in sorted(set(self.periods).difference(self.periods_of(names))):
+        for period in sorted(set(self.periods).difference(self.by_period(names))):
             log.warning("no file %s in %s", self.naming.replace("YYYYMM", period), folder)
         return names
 
-    def periods_of(self, names: Sequence[str]) -> list[str]:
-        """The months of some chosen files as `YYYYMM`, in order."""
+    def by_period(self, names: Sequence[str]) -> dict[str, list[str]]:
+        """The names of some chosen files under their months as `YYYYMM`, in order of the months."""
         start = self.naming.index("YYYYMM")
-        return sorted({name[start : start + 6] for name in names})
+        period_in = itemgetter(slice(start, start + 6))
+        months = groupby(sorted(names, key=period_in), period_in)
+        return {period: list(its_names) for period, its_names in months}
 
     def lines_of(self, lines: DataFrame) -> DataFrame:
         """The lines of the chosen files, out of a table with a `file_name` column."""

@@ -4,17 +4,22 @@ A task writes one file for each partition that it has rows of. Rows for a partit
 therefore go through `gathered` or `gathered_if_scattered` first.
 """
 
+import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadbeat.sources.filesystem import OwnFolder
 from roadbeat.sources.tables import read_parquet
 
 # A table may have a few files per partition, and one more for each million rows.
 _FILES_PER_PARTITION = 4
 _ROWS_PER_FILE = 1_000_000
 
+_PARALLEL_CALLS = 16
+
 
 def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together, so that they are written as files of a sensible size.
@@ -52,13 +57,38 @@ def overwrite(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
+def create_with_separate_files(frame: DataFrame, path: str, partition_by: str, apart: str) -> None:
+    """Create a partitioned table in which no file mixes values of the column `apart`.
+
+    This is what one append per value would leave, written in a single pass. The table is built in
+    a hidden folder, and takes its name only when it is whole.
+    """
+    staging = OwnFolder(frame.sparkSession, posixpath.dirname(path), "_staging")
+    nested, flat = f"{staging.path}/nested", f"{staging.path}/flat"
+    rows = frame.withColumn("batch", F.xxhash64(apart)).hint("rebalance", partition_by, "batch")
+    rows.write.partitionBy(partition_by, "batch").parquet(nested)
+
+    def flatten(partition: str) -> None:
+        staging.make_folder(f"{flat}/{partition}")
+        for number, batch in enumerate(staging.list_names(f"{nested}/{partition}")):
+            folder = f"{nested}/{partition}/{batch}"
+            for name in staging.list_names(folder):
+                staging.move(f"{folder}/{name}", f"{flat}/{partition}/{number}-{name}")
+
+    staging.make_folder(flat)
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(flatten, staging.list_names(nested)))
+    staging.move(flat, path)
+    staging.remove()
+
+
+def replace_partitions(frame: DataFrame, path: str, partition_by: str, **options: int) -> None:
     """Replace the partitions that `frame` has rows for and leave all others untouched.
 
     Spark swaps the new files in only after every task has succeeded, so `frame` may be derived
-    from the table itself.
+    from the table itself. `options` are those of Spark's Parquet writer.
     """
-    _replacing(frame, "dynamic", partition_by).parquet(path)
+    _replacing(frame, "dynamic", partition_by).options(**options).parquet(path)
 
 
 def _replacing(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:

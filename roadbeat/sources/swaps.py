@@ -4,26 +4,28 @@ The new rows are first written to a folder beside the table, `TABLE-pending`, an
 Only then is the table replaced. If that is cut short, `finish_swaps` does it again from the copy.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from roadbeat.sources import sinks
 from roadbeat.sources.filesystem import FileSystem, OwnFolder
 from roadbeat.sources.tables import read_parquet
 
+# Writes rows over a table's folder, or over the partitions that they are in. It must be repeatable.
+Replace = Callable[[DataFrame, str], object]
+
 
-def swap_in(rows: DataFrame, table_dir: str, partition_by: str | None = None) -> None:
-    """Replace the table by `rows`, or with `partition_by` only the partitions that they are in."""
+def swap_in(rows: DataFrame, table_dir: str, replace: Replace) -> None:
+    """Keep a copy of `rows` for as long as it takes `replace` to write them to the table."""
     pending = OwnFolder(rows.sparkSession, _pending_dir(table_dir), "swap", is_durable=True)
     rows.write.parquet(f"{pending.path}/rows")
     pending.touch(f"{pending.path}/ready")
-    finish_swaps(rows.sparkSession, table_dir, rows.schema, partition_by)
+    replace(read_parquet(rows.sparkSession, f"{pending.path}/rows", rows.schema), table_dir)
+    pending.touch(f"{pending.path}/done")
     pending.remove()
 
 
-def finish_swaps(
-    spark: SparkSession, table_dir: str, schema: StructType, partition_by: str | None = None
-) -> None:
+def finish_swaps(spark: SparkSession, table_dir: str, replace: Replace) -> None:
     """Complete the swap that a stopped run may have left. Call this before reading the table.
 
     That run's copy is marked as `done` and stays for you to remove.
@@ -32,11 +34,7 @@ def finish_swaps(
     for name in storage.list_names(_pending_dir(table_dir)):
         swap = f"{_pending_dir(table_dir)}/{name}"
         if storage.exists(f"{swap}/ready") and not storage.exists(f"{swap}/done"):
-            rows = read_parquet(spark, f"{swap}/rows", schema)
-            if partition_by:
-                sinks.replace_partitions(rows, table_dir, partition_by)
-            else:
-                sinks.overwrite(rows, table_dir)
+            replace(spark.read.parquet(f"{swap}/rows"), table_dir)
             storage.touch(f"{swap}/done")
 
 

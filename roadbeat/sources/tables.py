@@ -1,5 +1,6 @@
 """Readers for Parquet tables."""
 
+import logging
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -11,6 +12,17 @@ from roadbeat.schema import TABLES
 from roadbeat.session import concurrently
 from roadbeat.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
+
+class MissingColumnsError(ValueError):
+    """An input table lacks the needed columns `missing`; `found` are those that it has."""
+
+    def __init__(self, path: str, missing: list[str], found: list[str]):
+        super().__init__(f"{path} lacks the columns {missing}; it has {found}")
+        self.missing = missing
+        self.found = found
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a file, folder or glob pattern. The declared schema makes an empty table readable."""
@@ -21,21 +33,34 @@ def read_checked(spark: SparkSession, path: str, schema: StructType | str) -> Da
     """Read somebody else's table with all its stored columns, which must include `schema`'s.
 
     A declared schema would turn a missing column into nulls, and a job would then replace good
-    output by bad. It is used only for a folder without files.
+    output by bad. It is used only for a folder without files. The stored columns are logged.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    stored = _read_as_stored(spark, path)
+    if stored is None:
         return read_parquet(spark, path, declared)
+    log.info("%s holds the columns %s", path, stored.dtypes)
     found = {name.lower() for name in stored.columns}
     if missing := [name for name in declared.names if name.lower() not in found]:
-        raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
+        raise MissingColumnsError(path, missing, stored.columns)
     return stored
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names of the columns that a table really holds; a folder without files has none."""
+    stored = _read_as_stored(spark, path)
+    return [] if stored is None else stored.columns
+
+
+def _read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like `read_checked`, but with just the declared columns and types."""
     read_checked(spark, path, schema)
@@ -48,6 +73,14 @@ def open_table(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return read_parquet(spark, folder, schema)
 
 
+def partition_folders(spark: SparkSession, table_dir: str, partition_by: str) -> list[str]:
+    """The paths of a table's partitions. A table that is laid out in another way is refused."""
+    names = FileSystem(spark, table_dir).list_names(table_dir)
+    if not all(name.startswith(f"{partition_by}=") for name in names):
+        raise ValueError(f"{table_dir} is not partitioned by {partition_by}")
+    return [f"{table_dir}/{name}" for name in names]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies; it may be one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"

@@ -95,7 +95,7 @@ def test_a_load_names_its_months_and_warns_of_missing_ones(spark, tmp_path, capl
         append_files(spark, str(tmp_path), str(tmp_path / "table"), MonthlyFiles([2021], [1, 2]))
     assert [(record.levelname, record.message.split(" in")[0]) for record in caplog.records] == [
         ("WARNING", "no file traffic_202102_NN.csv"),
-        ("INFO", "loaded 1 files of the months 202101"),
+        ("INFO", "saved month 202101 from traffic_202101_00.csv"),
     ]
 
 
