@@ -78,9 +78,10 @@ def _write_ordered(stored: DataFrame, table_dir: str, rows_per_file: int) -> Non
     arranged = stored.where(~is_large).repartition(shuffle_partitions(stored.sparkSession), MONTH)
     if sizes:
         ranges = max(math.floor(sum(sizes.values()) / rows_per_file / _FILES_PER_RANGE), 1)
-        # The row id lets a range end amid the rows of one site and time, however many they are.
-        large = with_row_id(stored).where(is_large).repartitionByRange(ranges, *_ORDER, "row_id")
-        arranged = arranged.unionByName(large.drop("row_id"))
+        # The place lets a range end amid the rows of one site and time, however many they are.
+        large = with_row_id(stored, "_place").where(is_large)
+        ranged = large.repartitionByRange(ranges, *_ORDER, "_place").drop("_place")
+        arranged = arranged.unionByName(ranged)
     ordered = arranged.sortWithinPartitions(*_ORDER)
     sinks.replace_partitions(ordered, table_dir, MONTH, maxRecordsPerFile=rows_per_file)
 

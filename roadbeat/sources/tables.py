@@ -108,10 +108,10 @@ def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.repartition(cores, "file_name", F.expr("line_no DIV 1000"))
 
 
-def with_row_id(table: DataFrame) -> DataFrame:
-    """Add `row_id`, a hash of the place where each row of a Parquet table is stored.
+def with_row_id(table: DataFrame, name: str = "row_id") -> DataFrame:
+    """Add the column `name`, a hash of the place where each row of a Parquet table is stored.
 
     Unlike a running number it does not depend on how the files are split into tasks.
     """
     place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return table.withColumn("row_id", F.xxhash64(*place))
+    return table.withColumn(name, F.xxhash64(*place))
