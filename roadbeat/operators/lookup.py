@@ -49,39 +49,55 @@ class Lookup:
             return facts.join(F.broadcast(self.table), self.keys, how)
         if key_counts is None:
             key_counts = self._estimate_key_counts(facts, rows_per_shard)
-        hot_keys = F.broadcast(materialize(self._hot_keys(key_counts, rows_per_shard)))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return (
-                side.withColumn("_key_hash", F.xxhash64(*self.keys))
-                .join(hot_keys, "_key_hash", "left")
-                .fillna({"_shards": 1})
-                .select(*side.columns, salt.alias("_salt"))
-            )
-
-        # The partition number separates identical rows and, unlike a random number, comes out the
-        # same when a lost task is run again.
-        left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_shards"))
-        right = salted(self.table, F.expr("explode(sequence(0L, _shards - 1))"))
-        # The hint keeps Spark from broadcasting the table after all, going by its compressed size.
-        return left.join(right.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return sharded_join(facts, self.table, self.keys, how, key_counts, rows_per_shard)
 
     def _estimate_key_counts(self, facts: DataFrame, rows_per_shard: int) -> DataFrame:
         """Hot keys stand out in a thin sample, whereas an exact count would shuffle every key."""
         step = max(rows_per_shard / _SAMPLES_PER_SHARD, 1.0)
         return facts.select(*self.keys, F.lit(step).alias("row_count")).sample(1 / step, seed=0)
 
-    def _hot_keys(self, key_counts: DataFrame, rows_per_shard: int) -> DataFrame:
-        most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(self.table.sparkSession)
+
+def sharded_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    key_counts: DataFrame,
+    rows_per_shard: int = ROWS_PER_SHARD,
+) -> DataFrame:
+    """The shuffle join of `Lookup.join`, for a table that is never to be broadcast.
+
+    A hot key gets as many shards as its `row_count` needs. `key_counts` may leave out the others.
+    """
+    hot_keys = F.broadcast(materialize(_hot_keys(key_counts, keys, rows_per_shard)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return (
-            key_counts.groupBy(F.xxhash64(*self.keys).alias("_key_hash"))
-            .agg(F.ceil(F.sum("row_count") / rows_per_shard).alias("needed"))
-            .where("needed > 1")
-            .orderBy(F.desc("needed"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", F.least("needed", F.lit(most_shards)).alias("_shards"))
+            side.withColumn("_key_hash", F.xxhash64(*keys))
+            .join(hot_keys, "_key_hash", "left")
+            .fillna({"_shards": 1})
+            .select(*side.columns, salt.alias("_salt"))
         )
 
+    # The partition number separates identical rows and, unlike a random number, comes out the
+    # same when a lost task is run again.
+    left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_shards"))
+    right = salted(table, F.expr("explode(sequence(0L, _shards - 1))"))
+    # The hint keeps Spark from broadcasting the table after all, going by its compressed size.
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
+    most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(key_counts.sparkSession)
+    return (
+        key_counts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.sum("row_count") / rows_per_shard).alias("needed"))
+        .where("needed > 1")
+        .orderBy(F.desc("needed"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+        .select("_key_hash", F.least("needed", F.lit(most_shards)).alias("_shards"))
+    )
+
 
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     """About what a value takes in a broadcast table: a word for each field, plus its contents."""
