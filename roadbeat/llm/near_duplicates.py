@@ -28,7 +28,7 @@ from roadbeat.llm.chosen_paths import (
     first_level,
     spanning_pairs,
 )
-from roadbeat.llm.rows import ddl, document_key, split_documents
+from roadbeat.llm.rows import ddl, document_key, hand_to_copies, split_documents
 from roadbeat.llm.shingles import minwise_tokens, parity_sketch, permutations, shingle_sets
 from roadbeat.operators.bloom import split_by_keys
 from roadbeat.operators.components import connected_components
@@ -39,6 +39,7 @@ from roadbeat.sources.scratch import ScratchTable, materialize
 SHINGLE_WORDS = 5
 
 _PAIRS_PER_SHARD = 32
+_SET = ("n_shingles", "set_hash")
 _RANK = "struct(key.doc_id IS NULL AS lacks_id, key)"
 
 
@@ -81,15 +82,18 @@ def _with_leader(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     )
     sets = materialize(
         rows.where("n_shingles > 0")
-        .groupBy("n_shingles", "set_hash")
-        .agg(F.expr(f"min(struct({_RANK} AS rank, tokens, sketch, parity)) AS first"))
-        .selectExpr("n_shingles", "set_hash", "first.*", "first.rank.key.digest AS vertex")
+        .groupBy(*_SET)
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr(f"min(struct({_RANK} AS rank, tokens, sketch, parity)) AS first"),
+        )
+        .selectExpr(*_SET, "copies", "first.*", "first.rank.key.digest AS vertex")
     )
     grouped = sets.join(_components(texts, sets, forest, width), "vertex", "left").selectExpr(
-        "n_shingles", "set_hash", "rank", "coalesce(label, vertex) AS label"
+        *_SET, "rank", "coalesce(label, vertex) AS label"
     )
     led = with_group_values(grouped, "label", "set_hash", F.min("rank")["key"].alias("leader"))
-    return rows.join(led, ["n_shingles", "set_hash"], "left").selectExpr(
+    return hand_to_copies(rows.select("key", *_SET), led, sets, *_SET).selectExpr(
         "key", "n_shingles", "coalesce(leader, key) AS leader"
     )
 

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.operators.bloom import split_by_keys
+from roadbeat.operators.lookup import sharded_join
 from roadbeat.sources.scratch import ScratchTable
 
+_COPIES_PER_SHARD = 256
+
 
 def document_key(*more: Column) -> Column:
     """`key`: the id with a digest of id and text, which tells rows apart where ids do not."""
@@ -31,6 +34,16 @@ def with_decisions(docs: DataFrame, decisions: ScratchTable) -> DataFrame:
     return joined.unionByName(others, allowMissingColumns=True)
 
 
+def hand_to_copies(rows: DataFrame, findings: DataFrame, sizes: DataFrame, *keys: str) -> DataFrame:
+    """Left-join rows with what was found for their class of equal rows, one finding per `keys`.
+
+    `sizes` has each class's number of `copies`. A large class is spread over many tasks.
+    """
+    crowded = sizes.where(F.col("copies") > _COPIES_PER_SHARD)
+    counts = crowded.selectExpr(*keys, "copies AS row_count")
+    return sharded_join(rows, findings, keys, "left", counts, _COPIES_PER_SHARD)
+
+
 def ddl(frame: DataFrame, *names: str) -> str:
     """The declaration of some columns of `frame`, for a Python step that passes them on."""
     return ", ".join(

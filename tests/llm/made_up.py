@@ -46,3 +46,9 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)
     return {node: min(group) for node, group in groups.items()}
+
+
+def busiest_share(result: DataFrame) -> float:
+    """The largest share of the rows that one task of the last stage produces."""
+    tasks = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "*").collect())
+    return max(tasks.values()) / tasks.total()

@@ -13,7 +13,7 @@ from roadbeat.llm.chosen_paths import Forest
 from roadbeat.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_texts
 from roadbeat.llm.shingles import minwise_tokens, permutations, shingle_sets
 from roadbeat.sources.scratch import ScratchTable
-from tests.llm.made_up import bag, documents, prose, smallest_reachable, words_of
+from tests.llm.made_up import bag, busiest_share, documents, prose, smallest_reachable, words_of
 
 
 def by_brute_force(texts: list[str | None]) -> list[tuple]:
@@ -107,3 +107,10 @@ def test_tokens_agree_as_often_as_the_sets_are_similar(length):
     sets = shingle_sets(pa.array([" ".join(words), " ".join(words[: length * 3 // 4])]), 1)
     a, b = (minwise_tokens(shingles, permutations(1000, seed=0)) for shingles in sets)
     assert np.mean(a == b) == pytest.approx(0.75, abs=0.045)
+
+
+@pytest.mark.parametrize("text, kept", [("one and the same text, over and over", 1), (None, 9000)])
+def test_a_crowd_of_equal_texts_is_spread_over_tasks(large_cluster, text, kept):
+    found = near_duplicate_groups(documents(large_cluster, enumerate([text] * 9000)))
+    assert found.where("kept").count() == kept
+    assert busiest_share(found) < 0.6
