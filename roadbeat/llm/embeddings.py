@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.llm.arrays import bounds_of, unfold
 from roadbeat.llm.cover_tree import CoverTree, Ranges, arrange, close_ranges
+from roadbeat.llm.rows import hand_to_copies
 from roadbeat.operators.components import connected_components, lowest_connected
 from roadbeat.operators.grouping import with_group_values
 from roadbeat.sources.scratch import ScratchTable, materialize
@@ -71,8 +72,7 @@ def embedding_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame
     )
     led = with_group_values(labelled, "label", "vertex", F.min("first_id").alias("leader"))
     return (
-        _with_vertex(vectors)
-        .join(led, "vertex", "left")
+        hand_to_copies(_with_vertex(vectors).select("vec_id", "vertex"), led, distinct, "vertex")
         .selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(leader, vec_id) AS component_id"
         )

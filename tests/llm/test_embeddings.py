@@ -8,7 +8,7 @@ import pytest
 from roadbeat.llm import embeddings
 from roadbeat.llm.cover_tree import CoverTree, arrange, close_ranges
 from roadbeat.llm.embeddings import Search, embedding_groups, similar_pairs
-from tests.llm.made_up import bag, smallest_reachable
+from tests.llm.made_up import bag, busiest_share, smallest_reachable
 
 
 def vectors(spark, rows):
@@ -75,3 +75,10 @@ def test_odd_vectors(spark):
     expected = [(20, 3, 20, True)] * 2 + [(21, 3, 20, False), (None, 3, 20, False)]
     expected += [(number, 0, number, True) for number in (*range(12), 22, 23)]
     assert bag(embedding_groups(vectors(spark, [*enumerate(unusable), *rows]))) == bag(expected)
+
+
+def test_a_crowd_of_equal_vectors_is_spread_over_tasks(large_cluster):
+    vectors = large_cluster.range(9000).selectExpr("id AS vec_id", "array(sign(id), 1) AS embedding")
+    found = embedding_groups(vectors)
+    assert bag(found, "n_links", "component_id") == bag([(0, 0)] + [(8998, 1)] * 8999)
+    assert busiest_share(found) < 0.6
