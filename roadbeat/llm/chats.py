@@ -47,16 +47,27 @@ def format_chats(
     )
     slot = "struct(turn IS NULL AS is_unnumbered, turn, role, unhex(md5(text)) AS digest) AS slot"
     turns = turns.selectExpr("conv_id", slot, "text")
-    hashed = _prefix_hashes(turns.select("conv_id", "slot"))
-    kept = hashed.select("conv_id", "slot", "position").join(_maximal(hashed), "conv_id")
+    kept = maximal_turns(turns.select("conv_id", "slot"), turns_per_part)
     parts = (
         turns.join(kept, ["conv_id", "slot"])
-        .groupBy("conv_id", F.expr(f"position DIV {turns_per_part} AS part"), "n_turns", "n_copies")
+        .groupBy("conv_id", "part", "n_turns", "n_copies")
         .agg(F.expr("sort_array(collect_set(struct(position, slot.role, text))) AS turns"))
     )
     return _render(parts, template)
 
 
+def maximal_turns(slots: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The turns that stay, with `position`, `part` and their conversation's `n_turns`, `n_copies`.
+
+    `slots` has `conv_id` and `slot`, a struct that orders turns and has their `role` and `digest`.
+    The verdict on a conversation is joined part by part, so a long one is spread over tasks.
+    """
+    hashed = _prefix_hashes(slots)
+    turns = hashed.selectExpr(*slots.columns, "position", f"position DIV {turns_per_part} AS part")
+    parts = F.expr(f"explode(sequence(0L, (n_turns - 1) DIV {turns_per_part}))")
+    return turns.join(_maximal(hashed).withColumn("part", parts), ["conv_id", "part"])
+
+
 def _prefix_hashes(slots: DataFrame) -> DataFrame:
     """Each turn's `position`, its `term`, and `prefix`, the hash of the turns before it.
 

@@ -3,8 +3,8 @@
 import random
 from collections import defaultdict
 
-from roadbeat.llm.chats import Template, format_chats
-from tests.llm.made_up import bag
+from roadbeat.llm.chats import Template, format_chats, maximal_turns
+from tests.llm.made_up import bag, busiest_share
 
 
 def logged(spark, rows):
@@ -55,3 +55,12 @@ def test_odd_turns(spark):
             (4, 2, f"bot: {'x' * 500_000};user: tie;"),
         ]
     )
+
+
+def test_a_crowd_of_turns_in_one_conversation_is_spread_over_tasks(large_cluster):
+    slots = large_cluster.range(3000).selectExpr(
+        "sign(id) AS conv_id", "struct(id, 'user' AS role, id AS digest) AS slot"
+    )
+    kept = maximal_turns(slots, turns_per_part=50)
+    assert kept.count() == 3000
+    assert busiest_share(kept) < 0.6
