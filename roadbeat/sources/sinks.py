@@ -63,7 +63,7 @@ def create_with_separate_files(frame: DataFrame, path: str, partition_by: str, a
     This is what one append per value would leave, written in a single pass. The table is built in
     a hidden folder, and takes its name only when it is whole.
     """
-    staging = OwnFolder(frame.sparkSession, posixpath.dirname(path), "_staging")
+    staging = OwnFolder(frame.sparkSession, posixpath.dirname(path.rstrip("/")) or ".", "_staging")
     nested, flat = f"{staging.path}/nested", f"{staging.path}/flat"
     rows = frame.withColumn("batch", F.xxhash64(apart)).hint("rebalance", partition_by, "batch")
     rows.write.partitionBy(partition_by, "batch").parquet(nested)
