@@ -93,7 +93,10 @@ def _with_leader(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
         *_SET, "rank", "coalesce(label, vertex) AS label"
     )
     led = with_group_values(grouped, "label", "set_hash", F.min("rank")["key"].alias("leader"))
-    return hand_to_copies(rows.select("key", *_SET), led, sets, *_SET).selectExpr(
+    # A row without words matches nothing, and goes by a hash of its own so that it is not hot.
+    own_hash = "IF(n_shingles > 0, set_hash, key.digest) AS set_hash"
+    members = rows.selectExpr("key", "n_shingles", own_hash)
+    return hand_to_copies(members, led, sets, *_SET).selectExpr(
         "key", "n_shingles", "coalesce(leader, key) AS leader"
     )
 

@@ -78,7 +78,7 @@ def test_odd_vectors(spark):
 
 
 def test_a_crowd_of_equal_vectors_is_spread_over_tasks(large_cluster):
-    vectors = large_cluster.range(9000).selectExpr("id AS vec_id", "array(sign(id), 1) AS embedding")
-    found = embedding_groups(vectors)
+    crowd = large_cluster.range(9000).selectExpr("id AS vec_id", "array(sign(id), 1) AS embedding")
+    found = embedding_groups(crowd)
     assert bag(found, "n_links", "component_id") == bag([(0, 0)] + [(8998, 1)] * 8999)
     assert busiest_share(found) < 0.6

@@ -109,8 +109,8 @@ def test_tokens_agree_as_often_as_the_sets_are_similar(length):
     assert np.mean(a == b) == pytest.approx(0.75, abs=0.045)
 
 
-@pytest.mark.parametrize("text, kept", [("one and the same text, over and over", 1), (None, 9000)])
+@pytest.mark.parametrize("text, kept", [("one and the same text, over and over", 2), (None, 9001)])
 def test_a_crowd_of_equal_texts_is_spread_over_tasks(large_cluster, text, kept):
-    found = near_duplicate_groups(documents(large_cluster, enumerate([text] * 9000)))
+    found = near_duplicate_groups(documents(large_cluster, enumerate([text] * 9000 + ["another"])))
     assert found.where("kept").count() == kept
     assert busiest_share(found) < 0.6
