@@ -2,22 +2,28 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from roadbeat.llm.arrays import run_bounds, unfold
 
-# The root covers the whole sphere with radius 2, and each level halves that. The last level is the
-# points themselves.
-LEVELS = 8
+# The root covers the whole sphere, the levels below it have these radii, and the last level is the
+# points themselves. Wider nodes would be within reach of most others in many dimensions.
+_RADII = (1 / 4, 1 / 8, 1 / 16, 1 / 32)
+LEVELS = len(_RADII) + 2
 
 # Distances come from dot products and are off by up to 1e-8, which the bounds must allow for.
 _SLACK = 1e-6
 
+# Far pairs are ruled out by a third of their coordinates, and by at least this many. That sum has
+# single precision, and each of its terms adds less than this slack to its error.
+_LEAST_SCREENED = 29
+_SLACK_PER_TERM = 4e-6
+
 _PAIRS_PER_STEP = 1 << 15
-_PAIRS_PER_PRODUCT = 1 << 20
+_PRODUCT_SIDE = 512
 _LEAST_PRODUCT = 256
 
 
@@ -30,8 +36,8 @@ def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.arange(len(points))
     levels = np.full(len(points), LEVELS - 1, np.int32)
     levels[:1] = 0
-    for level in range(1, LEVELS - 1):
-        least_dot = 1 - (2 / 2**level) ** 2 / 2
+    for level, radius in enumerate(_RADII, 1):
+        least_dot = 1 - radius**2 / 2
         bounds = np.append(np.flatnonzero(levels < level), len(points))
         for node in np.flatnonzero(np.diff(bounds) > 1):
             start, end = bounds[node : node + 2]
@@ -134,17 +140,12 @@ def _child_pairs(
     sizes = count_a * count_b
 
     for parent in np.flatnonzero(sizes >= _LEAST_PRODUCT):
+        rows = first_a[parent] + np.arange(count_a[parent])
         columns = first_b[parent] + np.arange(count_b[parent])
-        centres = right.points[there.bounds[columns]].T
-        reach = distance + there.radii[columns] + _SLACK
-        steps = -(-sizes[parent] // _PAIRS_PER_PRODUCT)
-        for rows in np.array_split(first_a[parent] + np.arange(count_a[parent]), steps):
-            dots = left.points[here.bounds[rows]] @ centres
-            is_hopeful = dots >= 1 - reach**2 / 2
-            wide = np.flatnonzero(here.radii[rows])
-            is_hopeful[wide] = dots[wide] >= 1 - (here.radii[rows[wide], None] + reach) ** 2 / 2
-            row, column = np.divmod(np.flatnonzero(is_hopeful), len(columns))
-            yield rows[row], columns[column], dots[row, column]
+        ours = left.points[here.bounds[rows]], here.radii[rows] + distance + _SLACK
+        theirs = right.points[there.bounds[columns]], there.radii[columns]
+        for row, column, dots in _touching(*ours, *theirs):
+            yield rows[row], columns[column], dots
 
     small = np.flatnonzero(sizes < _LEAST_PRODUCT)
     for start, end in pairwise(run_bounds(np.cumsum(sizes[small]) // _PAIRS_PER_STEP)):
@@ -154,3 +155,36 @@ def _child_pairs(
         rows, columns = first_a[parents] + row, first_b[parents] + column
         ends = left.points[here.bounds[rows]], right.points[there.bounds[columns]]
         yield rows, columns, np.einsum("ij,ij->i", *ends)
+
+
+def _touching(
+    centres: np.ndarray, radii: np.ndarray, others: np.ndarray, other_radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of balls that may touch, in bounded steps, with their centres' dot products.
+
+    Leaving out coordinates only shortens a distance. A cheap product over a few of them thus loses
+    no pair, and what it lets through is decided on all coordinates in double precision.
+    """
+    ours, theirs = _screen(centres, radii, 1), _screen(others, other_radii, -1)
+    for a, b in product(*(range(0, len(side), _PRODUCT_SIDE) for side in (ours, theirs))):
+        some, other = slice(a, a + _PRODUCT_SIDE), slice(b, b + _PRODUCT_SIDE)
+        is_hopeful = ours[some] @ theirs[other].T >= -_SLACK_PER_TERM * ours.shape[1]
+        hopeful = np.flatnonzero(is_hopeful)
+        if not len(hopeful):
+            continue
+        is_dense = len(hopeful) > is_hopeful.size // 64
+        if is_dense:
+            dots = centres[some] @ others[other].T
+            hopeful = np.flatnonzero(dots >= 1 - (radii[some, None] + other_radii[other]) ** 2 / 2)
+        row, column = np.divmod(hopeful, is_hopeful.shape[1])
+        if is_dense:
+            yield a + row, b + column, dots[row, column]
+        else:
+            yield a + row, b + column, np.einsum("ij,ij->i", centres[a + row], others[b + column])
+
+
+def _screen(centres: np.ndarray, radii: np.ndarray, side: int) -> np.ndarray:
+    """A row per ball. Those of the sides 1 and -1 multiply to (both radii ** 2 - gap ** 2) / 2."""
+    leading = centres[:, : max(_LEAST_SCREENED, centres.shape[1] // 3)]
+    own = (radii**2 - np.einsum("ij,ij->i", leading, leading)) / 2
+    return np.column_stack([leading, radii, *[own, np.ones(len(own))][::side]]).astype(np.float32)

@@ -2,8 +2,10 @@
 
 Equal vectors are first reduced to one. A tree over a bounded sample of pivots lays all vectors out
 in blocks, and its traversal says which blocks can hold links with each other. Each block gets a
-tree of its own, and each of those pairs of blocks is one traversal in a task. The pivots steer only
-the cost: every pair with a cosine at the threshold or above is found, and no other.
+tree of its own, and each of those pairs of blocks is one traversal. A task takes all traversals
+between two bundles of blocks, so a block is sent once per bundle and not once per partner. Pivots
+and bundles steer only the cost: every pair with a cosine at the threshold or above is found, and no
+other.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave nothing to
 prune, and the work then grows with the square of their number, as for any exact method.
@@ -36,10 +38,14 @@ _IS_USABLE = """
     AND exists(embedding, x -> x != 0)
 """
 
+# The most components in a bundle of several blocks, which is 64 MB in double precision.
+_BUNDLE_VALUES = 1 << 23
+_TASKS_PER_CORE = 3
+
 
 @dataclass(frozen=True)
 class Search:
-    """Link vectors from `cosine` up. A task holds two blocks of about `block_size` vectors."""
+    """Link vectors from `cosine` up. A tree holds a block of about `block_size` vectors."""
 
     cosine: float = 0.95
     pivots: int = 512
@@ -119,29 +125,46 @@ def _distinct(vectors: DataFrame) -> DataFrame:
 def _traverse(distinct: DataFrame, search: Search, report: Callable, schema: str) -> DataFrame:
     """What `report` makes of each pair of blocks that may hold links."""
 
-    def traverse_pair(rows: pa.Table) -> pa.Table:
+    def traverse_bundles(rows: pa.Table, pairs: pa.Table) -> pa.Table:
         rows = rows.sort_by([("block", "ascending"), ("place", "ascending")])
-        size = pc.sum(pc.equal(rows["block"], rows["left"])).as_py()
-        is_one_block = rows["left"][0] == rows["right"][0]
-        if not is_one_block and size in (0, len(rows)):
-            return report(rows.slice(0, 0), iter(()))
-        shift = 0 if is_one_block else size
-        left = _tree(rows.slice(0, size))
-        right = left if is_one_block else _tree(rows.slice(size))
-        found = close_ranges(left, right, search.distance)
-        return report(rows, (Ranges(a, b, c + shift, d + shift) for a, b, c, d in found))
+        return report(rows, _close_rows(rows, pairs, search.distance))
 
     spark = distinct.sparkSession
     parts = [spark.createDataFrame([], schema).limit(0)]
-    for (length,) in distinct.select("length").distinct().collect():
+    enough_bundles = math.sqrt(2 * _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    for length, count in distinct.groupBy("length").count().collect():
         blocks, pairs = _lay_out(distinct.where(F.col("length") == length), search)
-        sides = pairs.withColumn("block", F.expr("explode(array_distinct(array(left, right)))"))
-        # Sides multiply as they are unfolded, which Spark's estimate of their size does not show.
-        paired = blocks.join(sides.hint("merge"), "block")
-        parts.append(paired.groupBy("left", "right").applyInArrow(traverse_pair, schema))
+        block_count = math.ceil(count / search.block_size)
+        fitting = max(_BUNDLE_VALUES // (search.block_size * length), 1)
+        per_bundle = min(math.ceil(block_count / enough_bundles), fitting)
+        tasks = math.ceil(block_count / per_bundle) ** 2
+        rows, work = (
+            side.repartition(min(tasks, 8 * block_count), "bundles").groupBy("bundles")
+            for side in _bundled(blocks, pairs, per_bundle)
+        )
+        parts.append(rows.cogroup(work).applyInArrow(traverse_bundles, schema))
     return reduce(DataFrame.union, parts)
 
 
+def _bundled(blocks: DataFrame, pairs: DataFrame, per_bundle: int) -> tuple[DataFrame, DataFrame]:
+    """For each pair of `bundles`: the vectors that it needs, once each, and its pairs of blocks."""
+    bundles = f"shiftleft(left DIV {per_bundle}, 32) + right DIV {per_bundle} AS bundles"
+    sides = pairs.selectExpr(bundles, "explode(array(left, right)) AS block").distinct()
+    # Sides multiply as they are unfolded, which Spark's estimate of their size does not show.
+    return blocks.join(sides.hint("merge"), "block"), pairs.selectExpr(bundles, "left", "right")
+
+
+def _close_rows(rows: pa.Table, pairs: pa.Table, distance: float) -> Iterator[Ranges]:
+    """The close ranges of `rows`, which lie block by block, within the given pairs of blocks."""
+    found = np.unique(rows["block"].to_numpy(), return_index=True, return_counts=True)
+    trees = {block: (start, _tree(rows.slice(start, size))) for block, start, size in zip(*found)}
+    for pair in zip(pairs["left"].to_pylist(), pairs["right"].to_pylist()):
+        if all(block in trees for block in pair):
+            (here, left), (there, right) = (trees[block] for block in pair)
+            for a, b, c, d in close_ranges(left, right, distance):
+                yield Ranges(a + here, b + here, c + there, d + there)
+
+
 def _lay_out(vectors: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
     """Vectors of one length as the trees of their blocks, and the pairs of blocks to traverse.
 
@@ -236,20 +259,25 @@ def _count_links(rows: pa.Table, found: Iterator[Ranges]) -> pa.Table:
     """
     blocks, copies_before = rows["block"].to_numpy(), bounds_of(rows["copies"].to_numpy())
     links, joins_next = np.zeros((2, len(rows) + 1), np.int64)
-    roots = np.arange(len(rows))
+    roots, waiting, waiting_count = np.arange(len(rows)), [], 0
     for ranges in found:
         sides = [ranges[:2], ranges[2:]]
         # Within one block, every pair is found from both of its ends.
-        views = [sides] if blocks[0] == blocks[-1] else [sides, sides[::-1]]
+        is_one_block = blocks[ranges.left_starts[0]] == blocks[ranges.right_starts[0]]
+        views = [sides] if is_one_block else [sides, sides[::-1]]
         for (starts, ends), (other_starts, other_ends) in views:
             partners = copies_before[other_ends] - copies_before[other_starts]
             np.add.at(links, starts, partners)
             np.subtract.at(links, ends, partners)
             np.add.at(joins_next, starts, 1)
             np.subtract.at(joins_next, ends - 1, 1)
-        roots = _merge(roots, ranges.left_starts, ranges.right_starts)
+        waiting.append((ranges.left_starts, ranges.right_starts))
+        waiting_count += len(ranges.left_starts)
+        # A merge passes over all rows, so it waits for as many links.
+        if waiting_count >= len(rows):
+            roots, waiting, waiting_count = _merge(roots, *np.hstack(waiting)), [], 0
     joined = np.flatnonzero(np.cumsum(joins_next))
-    roots, links = _merge(roots, joined, joined + 1), np.cumsum(links)[:-1]
+    roots, links = _merge(roots, *np.hstack([*waiting, (joined, joined + 1)])), links.cumsum()[:-1]
     vertices = rows["vertex"].to_numpy()
     return pa.table({"vertex": vertices, "links": links, "root": vertices[roots]}).filter(links > 0)
 

@@ -68,6 +68,37 @@ def test_distant_blocks_never_meet(spark):
     assert pairs.count() < 20 * 21 / 2 / 2.5
 
 
+def test_a_block_is_sent_once_per_bundle(spark):
+    points = np.random.default_rng(0).normal(size=(600, 64))
+    distinct = embeddings._distinct(vectors(spark, enumerate(points.tolist())))
+    blocks, pairs = embeddings._lay_out(distinct, Search(pivots=8, block_size=50))
+    sent, work = embeddings._bundled(blocks, pairs, 4)
+    assert (sent.count(), work.count()) == (600 * 3, 12 * 13 / 2)
+
+
+def test_blocks_may_be_empty(spark):
+    circle = [[math.cos(step / 4), math.sin(step / 4)] for step in range(6)]
+    found = embedding_groups(vectors(spark, enumerate(circle)), Search(pivots=1, block_size=1))
+    assert bag(found, "n_links", "component_id") == bag([(1, 0)] * 2 + [(2, 0)] * 4)
+
+
+@pytest.mark.parametrize("used", [slice(0, 20), slice(40, 64), slice(0, 64)])
+def test_pairs_at_the_threshold_are_decided_in_double_precision(used):
+    points, aside = np.zeros((2, 1100, 64))
+    points[:, used], aside[:, used] = np.random.default_rng(0).normal(size=(2, 1100, 64))[..., used]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside -= points * (points * aside).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosines = 0.95 + np.resize([1e-11, -1e-11], (1100, 1))
+    trees = []
+    for side in (points, cosines * points + np.sqrt(1 - cosines**2) * aside):
+        order, levels = arrange(side)
+        trees.append(CoverTree.of(side[order], levels))
+    found = np.hstack([*map(embeddings._pairs_in, close_ranges(*trees, Search().distance))])
+    expected = np.argwhere(trees[0].points @ trees[1].points.T >= 0.95)
+    assert len(expected) == 550 and bag(found.T) == bag(expected)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 0.0]), (None, [1e-300, -0.0])]
