@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar, day_number
+from roadbeat.operators.parts import Reduce, reduce_in_parts
 
 
 def dated_readings(readings: DataFrame) -> DataFrame:
@@ -17,6 +18,12 @@ def dated_readings(readings: DataFrame) -> DataFrame:
     return readings.where("geohash IS NOT NULL AND date_time IS NOT NULL")
 
 
+def reduce_by_site_day(readings: DataFrame, reduce: Reduce) -> DataFrame:
+    """Group readings in bounded tasks. `reduce` must have `geohash` and `day_no` among its keys."""
+    dated = readings.withColumn("day_no", day_number())
+    return reduce_in_parts(dated, ["geohash", "day_no"], reduce).drop("day_no")
+
+
 def speed_days(readings: DataFrame, ahead: int = 0) -> DataFrame:
     """Each site's days, with the hourly means of its positive average speeds.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import hour_number, hour_start
 from roadbeat.functions.measures import has_moving_traffic
-from roadbeat.operators.site_hours import dated_readings
+from roadbeat.operators.site_hours import dated_readings, reduce_by_site_day
 from roadbeat.schema import SOURCE_FIELDS
 from roadbeat.sources import sinks
 from roadbeat.sources.scratch import output_dir
@@ -24,12 +24,14 @@ def one_row_per_site_hour(readings: DataFrame) -> DataFrame:
 
     Vehicles add up, the extreme speeds stay extremes, and the average is weighted by vehicles.
     """
+    return reduce_by_site_day(dated_readings(readings).select(*SOURCE_FIELDS), _combine_detectors)
+
+
+def _combine_detectors(readings: DataFrame) -> DataFrame:
     return (
-        dated_readings(readings)
-        .select(*SOURCE_FIELDS)
-        .distinct()
+        readings.distinct()
         .withColumn("weight", F.when(has_moving_traffic(), F.expr("DOUBLE(number_of_vehicles)")))
-        .groupBy("geohash", hour_number().alias("hour_no"))
+        .groupBy("geohash", "day_no", hour_number().alias("hour_no"))
         .agg(
             hour_start().alias("hour_start"),
             F.count("*").alias("row_count"),

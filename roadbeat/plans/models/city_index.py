@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadbeat.functions.clock import is_weekend, month_number, slot_of
 from roadbeat.functions.measures import FAULT_CODE
 from roadbeat.operators.components import lowest_connected
+from roadbeat.operators.parts import in_parts
 from roadbeat.operators.site_hours import each_hour, vehicle_days
 from roadbeat.plans.corrections.repeats import one_row_per_site_hour
 from roadbeat.plans.models.habits import slot_means, usual_by_slot
@@ -22,6 +23,9 @@ from roadbeat.schema import YEARS
 from roadbeat.sources.scratch import ScratchTable, materialize
 from roadbeat.sources.tables import read_table
 
+# A site's packed day takes about as much memory as this many readings.
+_READINGS_PER_DAY = 5
+
 
 def counted_readings(readings: DataFrame, years: Sequence[int]) -> DataFrame:
     """The readings of these years, without the counts that only say "no measurement"."""
@@ -136,7 +140,8 @@ def annual_daily_traffic(readings: DataFrame, years: Sequence[int] = YEARS) -> D
     some hour of the day was never counted and the estimate is little more than a guess.
     """
     hourly = one_row_per_site_hour(counted_readings(readings, years))
-    days = materialize(vehicle_days(hourly.withColumnRenamed("hour_start", "date_time")))
+    stored = ScratchTable(vehicle_days(hourly.withColumnRenamed("hour_start", "date_time")))
+    days = in_parts(stored.rows, ["geohash"], stored.count * _READINGS_PER_DAY)
     year = F.year(F.date_from_unix_date("day_no"))
     busyness = F.exp("city_level")
     # One row per day of the chosen years.
@@ -146,8 +151,7 @@ def annual_daily_traffic(readings: DataFrame, years: Sequence[int] = YEARS) -> D
         )
     )
     adjusted = (
-        days.repartition("geohash")
-        .join(seasons, "day_no", "left")
+        days.join(seasons, "day_no", "left")
         .withColumn("year", year)
         .transform(each_hour, "vehicles")
         .withColumn("slot", slot_of())
