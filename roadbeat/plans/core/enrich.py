@@ -39,14 +39,24 @@ def enriched_rows(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def enriched_rows_by_month(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """The enriched rows with their `month_start`, arranged for writing one partition per month."""
+    return enriched_rows_by(with_month(readings), sites, MONTH, sinks.gathered_if_scattered)
+
+
+def enriched_rows_by(
+    readings: DataFrame,
+    sites: DataFrame,
+    partition_by: str,
+    gather: Callable[[DataFrame, str], DataFrame] = sinks.gathered,
+) -> DataFrame:
+    """The enriched rows with one more column of `readings`, arranged for writing its partitions."""
     lookup = Lookup(sites, ["geohash"])
-    rows = with_month(readings.select("geohash", "date_time", *MEASURES))
+    rows = readings.select("geohash", "date_time", *MEASURES, partition_by)
     if lookup.is_small:
         # A broadcast join keeps the rows in place, so they can move before they get their texts.
-        joined = lookup.join(sinks.gathered_if_scattered(rows, MONTH))
+        joined = lookup.join(gather(rows, partition_by))
     else:
-        joined = sinks.gathered(lookup.join(rows, key_counts=lookup.table), MONTH)
-    return joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED.names, MONTH)
+        joined = sinks.gathered(lookup.join(rows, key_counts=lookup.table), partition_by)
+    return joined.select("*", *calendar(*CALENDAR)).select(*ENRICHED.names, partition_by)
 
 
 def enrich(

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.clock import calendar
@@ -61,10 +61,8 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
     tables = {}
 
     def store(name: str, rows: DataFrame, *partition_by: str) -> None:
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        tables[name] = warehouse.replace(name, counted, *partition_by)
-        log.info("published %s: %d rows", name, written.get["rows"])
+        tables[name] = warehouse.replace(name, rows, *partition_by)
+        log.info("published %s: %d rows", name, tables[name].count())
 
     def store_report(report: Report, grouped: DataFrame) -> None:
         store(report.name, report.from_totals(grouped))

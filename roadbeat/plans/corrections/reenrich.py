@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from roadbeat.operators.lookup import Lookup
-from roadbeat.plans.core.enrich import enriched_rows
+from roadbeat.plans.core.enrich import enriched_rows_by
 from roadbeat.plans.core.sites import address_districts, site_dimension, site_positions
 from roadbeat.plans.geocoding.history import as_answers, merge_lookups
 from roadbeat.schema import ENRICHED, SOURCE_FIELDS, schema_of
@@ -31,9 +31,21 @@ _STORED = schema_of(*ENRICHED.names).add(_GROUP, IntegerType())
 _PLACEMENT = ("geohash", "district", "location")
 
 
+def enriched_rows_by_site(
+    readings: DataFrame, sites: DataFrame, site_groups: int = SITE_GROUPS
+) -> DataFrame:
+    """The enriched rows with their `site_group`, arranged for writing one partition per group."""
+    return enriched_rows_by(readings.withColumn(_GROUP, _group(site_groups)), sites, _GROUP)
+
+
 def store_by_site(enriched: DataFrame, full_dir: str, site_groups: int = SITE_GROUPS) -> DataFrame:
-    """Replace the full table by enriched rows, ready to take new addresses, and return it."""
-    rows = sinks.gathered(enriched.withColumn(_GROUP, _group(site_groups)), _GROUP)
+    """Replace the full table by enriched rows, ready to take new addresses, and return it.
+
+    Rows from `enriched_rows_by_site` are already together, and do not move again.
+    """
+    rows = enriched.withColumn(_GROUP, _group(site_groups))
+    if _GROUP not in enriched.columns:
+        rows = sinks.gathered(rows, _GROUP)
     return sinks.overwrite(rows, full_dir, _GROUP).select(*ENRICHED.names)
 
 
@@ -66,8 +78,8 @@ def reenrich(
     )
     if touched := {*changed.stored.measures["groups"], *sites.measures["groups"]}:
         kept = changed.join(stored.where(F.col(_GROUP).isin(touched)), "left_anti")
-        fresh = enriched_rows(theirs.rows, sites.rows).withColumn(_GROUP, _group(site_groups))
-        _rewrite_groups(kept.unionByName(sinks.gathered(fresh, _GROUP)), touched, full_dir)
+        fresh = enriched_rows_by_site(theirs.rows, sites.rows, site_groups)
+        _rewrite_groups(kept.unionByName(fresh), touched, full_dir)
     log.info(
         "enriched %d readings anew, and wrote %d site groups to a table of %d",
         theirs.count,
@@ -130,7 +142,8 @@ def reenrich_changed_sites(
 
     def store_full() -> DataFrame:
         sites = site_dimension(site_positions(readings), geocodes, districts)
-        full = store_by_site(enriched_rows(readings, sites), full_dir, site_groups)
+        enriched = enriched_rows_by_site(readings, sites, site_groups)
+        full = store_by_site(enriched, full_dir, site_groups)
         return materialize(_placements(full, "before"))
 
     def store_addresses() -> DataFrame:

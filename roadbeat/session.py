@@ -4,12 +4,15 @@ Every job works on whatever session it is given and never changes that session's
 """
 
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,8 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A task mostly holds rows of a few months, which it can then write without sorting them.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # With an open file for each of its months, a task can write its rows without sorting them.
+    _OPEN_FILES: "100",
     # Three years of months are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # A load names hundreds of files, and would otherwise start a task to look up each one.
@@ -60,6 +63,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_open_files(frame: DataFrame) -> DataFrame:
+    """`frame` for a partitioned write that keeps a file open per partition and so needs no sort.
+
+    Spark offers this only as a session's setting. Where that is off, the rows go to a copy of the
+    session. An `Observation` on `frame` is then never completed.
+    """
+    spark = frame.sparkSession
+    if int(spark.conf.get(_OPEN_FILES)):
+        return frame
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_OPEN_FILES, RECOMMENDED_SETTINGS[_OPEN_FILES])
+    view = f"roadbeat_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that each fills the slots the others leave.
 

@@ -1,7 +1,8 @@
 """Table writers. They return the stored table, so that results come from what was written.
 
 A task writes one file for each partition that it has rows of. Rows for a partitioned table should
-therefore go through `gathered` or `gathered_if_scattered` first.
+therefore go through `gathered` or `gathered_if_scattered` first. They are passed on to a folder's
+files as they come, so a task does not hold them all; see `session.with_open_files`.
 """
 
 import posixpath
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadbeat.session import with_open_files
 from roadbeat.sources.filesystem import OwnFolder
 from roadbeat.sources.tables import read_parquet
 
@@ -53,7 +55,7 @@ def append(frame: DataFrame, path: str) -> DataFrame:
 
 def overwrite(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a whole Parquet folder; no partition of an earlier run is left."""
-    _replacing(frame, "static", *partition_by).parquet(path)
+    _replacing_files(frame, "static", *partition_by).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
@@ -88,7 +90,11 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str, **options
     Spark swaps the new files in only after every task has succeeded, so `frame` may be derived
     from the table itself. `options` are those of Spark's Parquet writer.
     """
-    _replacing(frame, "dynamic", partition_by).options(**options).parquet(path)
+    _replacing_files(frame, "dynamic", partition_by).options(**options).parquet(path)
+
+
+def _replacing_files(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:
+    return _replacing(with_open_files(frame) if partition_by else frame, mode, *partition_by)
 
 
 def _replacing(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:

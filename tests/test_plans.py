@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from roadbeat.plans.core.enrich import enrich_readings, enriched_rows
 from roadbeat.plans.core.publish import place_hour_totals, totals_and_places
 from roadbeat.plans.core.sites import readings_and_sites
+from roadbeat.plans.corrections.reenrich import enriched_rows_by_site
 from roadbeat.plans.dashboard.districts import filter_cube, year_over_year
 from roadbeat.plans.models.forecasts import volume_forecast
 from roadbeat.sources.monthly_files import MonthlyFiles
@@ -42,6 +43,12 @@ def test_readings_do_not_move_to_meet_a_small_dimension(spark, tiny_dir, plan_of
     assert "BroadcastHashJoin" in plan and not shuffled_columns(plan)
 
 
+def test_site_groups_are_gathered_before_they_get_their_addresses(spark, tiny_dir, plan_of):
+    plan = plan_of(enriched_rows_by_site(*readings_and_sites(spark, tiny_dir)))
+    (shuffled,) = shuffled_columns(plan)
+    assert "site_group" in shuffled and "location" not in shuffled
+
+
 def test_a_large_dimension_is_joined_in_shards(large_cluster, tiny_dir, plan_of):
     plan = plan_of(enriched_rows(*readings_and_sites(large_cluster, tiny_dir)))
     assert "SortMergeJoin" in plan

@@ -1,5 +1,6 @@
 """What one task holds, and what a job moves, as the input grows. All readings are made up."""
 
+import time
 from collections import Counter
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.operators import parts
 from roadbeat.plans.corrections import repeats
+from roadbeat.sources import sinks
 
 ROWS_PER_TASK = 1000
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -16,6 +19,14 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(parts, "ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def plain_session(spark) -> SparkSession:
+    """A session that sorts before a partitioned write, as Spark does by default."""
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES, "0")
+    return session
+
+
 def hourly_readings(spark: SparkSession, sites: int, hours: int, copies: int = 0) -> DataFrame:
     """A reading per site and hour, in order of time, and further `copies` of the first one."""
     number = "greatest(id, 0)"
@@ -51,3 +62,20 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark, small_tasks, hot):
     assert sum(sizes) == 12_000 and max(sizes) < 2 * ROWS_PER_TASK
     counted = parts.reduce_in_parts(rows, ["key"], lambda part: part.groupBy("key").count())
     assert Counter(row["count"] for row in counted.collect()) == {1: 6000, 6000: 1}
+
+
+@pytest.mark.parametrize("write", [sinks.overwrite, sinks.replace_partitions])
+def test_partitions_are_written_while_their_rows_still_come(plain_session, tmp_path, write):
+    def wait_for_files(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(tmp_path.rglob("part-*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds all its rows back")
+            time.sleep(0.05)
+
+    rows = plain_session.range(90_000, numPartitions=1).selectExpr("id", "INT(id % 3) AS part")
+    write(rows.mapInArrow(wait_for_files, rows.schema), table := str(tmp_path / "table"), "part")
+    assert plain_session.read.parquet(table).where("id % 3 = part").count() == 90_000
+    assert plain_session.conf.get(OPEN_FILES) == "0"
+    assert not plain_session.catalog.listTables("global_temp")
