@@ -4,11 +4,13 @@ import time
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from roadbeat.operators import parts
 from roadbeat.plans.corrections import repeats
+from roadbeat.plans.corrections.reload import reload_reissued_months
 from roadbeat.sources import sinks
+from tests.comparison import assert_matches_spec
 
 ROWS_PER_TASK = 1000
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -79,3 +81,16 @@ def test_partitions_are_written_while_their_rows_still_come(plain_session, tmp_p
     assert plain_session.read.parquet(table).where("id % 3 = part").count() == 90_000
     assert plain_session.conf.get(OPEN_FILES) == "0"
     assert not plain_session.catalog.listTables("global_temp")
+
+
+def test_a_reload_sorts_neither_stored_nor_reissued_rows(plain_session, awkward_dir, monkeypatch):
+    open_files, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting_open_files(writer, *columns):
+        open_files.append(int(writer._spark.conf.get(OPEN_FILES)))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_open_files)
+    result = reload_reissued_months(plain_session, awkward_dir)
+    assert len(open_files) == 2 and all(open_files) and result.sparkSession is plain_session
+    assert_matches_spec(result, awkward_dir, "reload_reissued_months")
