@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.functions.measures import FAULT_CODE
+from roadbeat.operators.site_hours import reduce_by_site_day
 from roadbeat.plans.quality.repair import with_ordered_speeds, with_repaired_geohash
 from roadbeat.plans.quality.validate import is_valid, standard_rules
 from roadbeat.schema import MEASURES, SOURCE_FIELDS
@@ -21,12 +22,18 @@ def curated(readings: DataFrame) -> DataFrame:
     input rows behind a reading, and `repaired` tells that none of them was sound as it came.
     A reading with the detectors' fault code in any measure is rejected as well.
     """
-    rules = standard_rules() | {"fault_code": F.lit(FAULT_CODE).isin(*map(F.col, MEASURES))}
-    return (
+    repaired = (
         with_ordered_speeds(with_repaired_geohash(readings))
         .withColumn("repaired", F.expr("swapped OR geohash IS DISTINCT FROM repaired_geohash"))
         .withColumn("geohash", F.col("repaired_geohash"))
-        .groupBy(*SOURCE_FIELDS)
+    )
+    return reduce_by_site_day(repaired.select(*SOURCE_FIELDS, "repaired"), _distinct_and_valid)
+
+
+def _distinct_and_valid(repaired: DataFrame) -> DataFrame:
+    rules = standard_rules() | {"fault_code": F.lit(FAULT_CODE).isin(*map(F.col, MEASURES))}
+    return (
+        repaired.groupBy(*SOURCE_FIELDS, "day_no")
         .agg(
             F.count("*").alias("copies"),
             F.bool_and("repaired").alias("repaired"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from roadbeat.operators import parts
 from roadbeat.plans.corrections import repeats
 from roadbeat.plans.corrections.reload import reload_reissued_months
+from roadbeat.plans.quality.curate import curated
 from roadbeat.sources import sinks
 from tests.comparison import assert_matches_spec
 
@@ -94,3 +95,11 @@ def test_a_reload_sorts_neither_stored_nor_reissued_rows(plain_session, awkward_
     result = reload_reissued_months(plain_session, awkward_dir)
     assert len(open_files) == 2 and all(open_files) and result.sparkSession is plain_session
     assert_matches_spec(result, awkward_dir, "reload_reissued_months")
+
+
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_readings_are_curated_in_bounded_tasks(spark, small_tasks, copies):
+    rows = curated(hourly_readings(spark, 400, 48, copies))
+    sizes = task_sizes(rows)
+    assert sum(sizes) == 400 * 48 and max(sizes) < 2 * ROWS_PER_TASK
+    assert rows.selectExpr("max(copies)", "sum(copies)").first() == (copies + 1, 400 * 48 + copies)
