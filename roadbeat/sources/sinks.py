@@ -22,6 +22,10 @@ _ROWS_PER_FILE = 1_000_000
 
 _PARALLEL_CALLS = 16
 
+# Parquet's own 1 MB hold the addresses of ten thousand sites. With more of them in a file, it would
+# spell out the address of every reading.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16 << 20}
+
 
 def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together, so that they are written as files of a sensible size.
@@ -94,7 +98,8 @@ def replace_partitions(frame: DataFrame, path: str, partition_by: str, **options
 
 
 def _replacing_files(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:
-    return _replacing(with_open_files(frame) if partition_by else frame, mode, *partition_by)
+    rows = with_open_files(frame) if partition_by else frame
+    return _replacing(rows, mode, *partition_by).options(**PARQUET_OPTIONS)
 
 
 def _replacing(frame: DataFrame, mode: str, *partition_by: str) -> DataFrameWriter:

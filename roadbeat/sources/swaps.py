@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadbeat.sources.filesystem import FileSystem, OwnFolder
+from roadbeat.sources.sinks import PARQUET_OPTIONS
 from roadbeat.sources.tables import read_parquet
 
 # Writes rows over a table's folder, or over the partitions that they are in. It must be repeatable.
@@ -18,7 +19,7 @@ Replace = Callable[[DataFrame, str], object]
 def swap_in(rows: DataFrame, table_dir: str, replace: Replace) -> None:
     """Keep a copy of `rows` for as long as it takes `replace` to write them to the table."""
     pending = OwnFolder(rows.sparkSession, _pending_dir(table_dir), "swap", is_durable=True)
-    rows.write.parquet(f"{pending.path}/rows")
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{pending.path}/rows")
     pending.touch(f"{pending.path}/ready")
     replace(read_parquet(rows.sparkSession, f"{pending.path}/rows", rows.schema), table_dir)
     pending.touch(f"{pending.path}/done")

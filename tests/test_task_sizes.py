@@ -103,3 +103,13 @@ def test_readings_are_curated_in_bounded_tasks(spark, small_tasks, copies):
     sizes = task_sizes(rows)
     assert sum(sizes) == 400 * 48 and max(sizes) < 2 * ROWS_PER_TASK
     assert rows.selectExpr("max(copies)", "sum(copies)").first() == (copies + 1, 400 * 48 + copies)
+
+
+def test_the_addresses_of_many_sites_are_stored_once_per_file(spark, tmp_path):
+    rows = hourly_readings(spark, 3000, 200).selectExpr(
+        "date_time", "sha2(geohash || day(date_time), 384) AS location"
+    )
+    stored = sinks.overwrite(rows.coalesce(1), str(tmp_path))
+    once = stored.select("location").distinct().count() * 96
+    assert once > 2 << 20
+    assert sum(path.stat().st_size for path in tmp_path.glob("*.parquet")) < 2 * once
