@@ -14,7 +14,11 @@ from roadbeat.sources.tables import read_table
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Each distinct reading once, with its number of `copies` and the `first_file` it came in."""
-    return readings.groupBy(*SOURCE_FIELDS).agg(
+    return reduce_by_site_day(readings.select(*SOURCE_FIELDS, "source_file"), _count_copies)
+
+
+def _count_copies(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*SOURCE_FIELDS, "day_no").agg(
         F.count("*").alias("copies"), F.min("source_file").alias("first_file")
     )
 

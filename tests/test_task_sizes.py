@@ -113,3 +113,11 @@ def test_the_addresses_of_many_sites_are_stored_once_per_file(spark, tmp_path):
     once = stored.select("location").distinct().count() * 96
     assert once > 2 << 20
     assert sum(path.stat().st_size for path in tmp_path.glob("*.parquet")) < 2 * once
+
+
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_repeats_are_removed_in_bounded_tasks(spark, small_tasks, copies):
+    rows = repeats.distinct_readings(hourly_readings(spark, 400, 48, copies))
+    sizes = task_sizes(rows)
+    assert sum(sizes) == 400 * 48 and max(sizes) < 2 * ROWS_PER_TASK
+    assert rows.selectExpr("max(copies)", "sum(copies)").first() == (copies + 1, 400 * 48 + copies)
