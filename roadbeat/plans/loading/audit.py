@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadbeat.operators.grouping import add_up
+from roadbeat.operators.site_hours import reduce_by_site_day
 from roadbeat.schema import SOURCE_FIELDS
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles
 from roadbeat.sources.tables import read_table
@@ -45,8 +46,8 @@ def load_audit(readings: DataFrame, files: MonthlyFiles = ALL_FILES) -> DataFram
     whose name tells no month.
     """
     per_month = (
-        readings.groupBy("source_file", *SOURCE_FIELDS)
-        .count()
+        readings.select("source_file", *SOURCE_FIELDS)
+        .transform(reduce_by_site_day, lambda rows: rows.groupBy(*rows.columns).count())
         .groupBy("source_file", F.expr("year(date_time) * 100 + month(date_time) AS dated"))
         .agg(
             F.expr("sum(count) AS rows"),

@@ -10,6 +10,7 @@ from roadbeat.plans.core.publish import place_hour_totals, totals_and_places
 from roadbeat.plans.core.sites import readings_and_sites
 from roadbeat.plans.corrections.reenrich import enriched_rows_by_site
 from roadbeat.plans.dashboard.districts import filter_cube, year_over_year
+from roadbeat.plans.loading.audit import load_audit
 from roadbeat.plans.models.forecasts import volume_forecast
 from roadbeat.sources.monthly_files import MonthlyFiles
 from roadbeat.sources.tables import read_table
@@ -73,6 +74,12 @@ def test_publishing_adds_up_without_addresses(spark, tiny_dir, plan_of):
     assert "hour" in shuffled and not {"location", "coordinates", "district"} & shuffled
 
 
+def test_the_load_audit_groups_readings_only_after_dealing_them_out(spark, tiny_dir, plan_of):
+    plan = plan_of(load_audit(read_table(spark, tiny_dir, "readings")))
+    (shuffled,) = [columns for columns in shuffled_columns(plan) if "geohash" in columns]
+    assert "REPARTITION_BY_NUM" in plan and "count" not in shuffled
+
+
 def test_years_and_file_names_reach_the_scan(spark, tiny_dir, plan_of):
     forecast = plan_of(volume_forecast(read_table(spark, tiny_dir, "readings")))
     assert "LessThan(date_time,2022-01-01T00:00)" in forecast
