@@ -50,12 +50,15 @@ OVERALL = Report("overall", (), ("year", "month"))
 LOCATION = Report("location", ("location",), (), counts_only=True)
 REPORTS = (SITE_HOUR, DISTRICT, LOCATION, OVERALL)
 
+# With its texts, an enriched row takes about as much room in a shuffle's buffers as four readings.
+_DETAIL_WIDTH = 4
+
 
 def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the five tables from the enriched rows that match a path pattern, and return them.
 
-    The rows are grouped once, at the finest report's grain, and each coarser report adds up the
-    totals of a finer one. If the rows lack a column, the job fails before it replaces anything.
+    The rows are grouped by place and by district, and each coarser report adds up the totals of a
+    finer one. If the rows lack a column, the job fails before it replaces anything.
     """
     full = read_declared(spark, full_pattern, ENRICHED).select(*ENRICHED.names)
     tables = {}
@@ -67,9 +70,9 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
     def store_report(report: Report, grouped: DataFrame) -> None:
         store(report.name, report.from_totals(grouped))
 
-    def store_monthly_reports(hourly: DataFrame, places: DataFrame) -> None:
-        located = hourly.join(places.select("place", "district"), "place").drop("place", "hour")
-        by_district = materialize(add_up(located, DISTRICT.keys))
+    def store_monthly_reports() -> None:
+        # A scan leaves a few rows per task, whereas the totals of all places would have to move.
+        by_district = materialize(full.groupBy(*DISTRICT.keys).agg(*totals()))
         overall = add_up(by_district.drop("district").coalesce(1), OVERALL.keys)
         concurrently(
             spark,
@@ -77,7 +80,7 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
             partial(store_report, OVERALL, overall),
         )
 
-    def store_reports() -> None:
+    def store_place_reports() -> None:
         hourly, places = concurrently(
             spark, *(partial(materialize, table) for table in totals_and_places(full))
         )
@@ -87,13 +90,12 @@ def publish(spark: SparkSession, full_pattern: str, warehouse: Warehouse) -> dic
             spark,
             partial(store_report, SITE_HOUR, hourly.join(places, "place")),
             partial(store_report, LOCATION, by_address),
-            partial(store_monthly_reports, hourly, places),
         )
 
     def store_detail() -> None:
-        store(DETAIL, gathered_if_scattered(with_month(full), MONTH), MONTH)
+        store(DETAIL, gathered_if_scattered(with_month(full), MONTH, _DETAIL_WIDTH), MONTH)
 
-    concurrently(spark, store_detail, store_reports)
+    concurrently(spark, store_detail, store_place_reports, store_monthly_reports)
     return {name: tables[name] for name in (DETAIL, *(report.name for report in REPORTS))}
 
 

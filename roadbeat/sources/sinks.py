@@ -35,10 +35,11 @@ def gathered(frame: DataFrame, partition_by: str) -> DataFrame:
     return frame.hint("rebalance", partition_by)
 
 
-def gathered_if_scattered(stored: DataFrame, partition_by: str) -> DataFrame:
+def gathered_if_scattered(stored: DataFrame, partition_by: str, width: int = 1) -> DataFrame:
     """Like `gathered`, for rows read from a table, but only if they would make too many files.
 
     Readings mostly lie in order of time. A look at one column then saves shuffling all of them.
+    A row counts as `width` readings, so rows that are costly to move may make shorter files.
     """
     files, partitions, rows = (
         stored.select(F.spark_partition_id().alias("task"), partition_by)
@@ -47,7 +48,7 @@ def gathered_if_scattered(stored: DataFrame, partition_by: str) -> DataFrame:
         .agg(F.count("*"), F.count_distinct(F.struct(partition_by)), F.sum("count"))
         .first()
     )
-    allowed = _FILES_PER_PARTITION * partitions + (rows or 0) / _ROWS_PER_FILE
+    allowed = _FILES_PER_PARTITION * partitions + (rows or 0) * width / _ROWS_PER_FILE
     return stored if files <= allowed else gathered(stored, partition_by)
 
 

@@ -121,3 +121,9 @@ def test_repeats_are_removed_in_bounded_tasks(spark, small_tasks, copies):
     sizes = task_sizes(rows)
     assert sum(sizes) == 400 * 48 and max(sizes) < 2 * ROWS_PER_TASK
     assert rows.selectExpr("max(copies)", "sum(copies)").first() == (copies + 1, 400 * 48 + copies)
+
+
+def test_wide_rows_that_fill_their_files_are_not_shuffled(spark):
+    rows = spark.range(3_000_000, numPartitions=8).selectExpr("id % 2 AS part")
+    assert sinks.gathered_if_scattered(rows, "part") is not rows
+    assert sinks.gathered_if_scattered(rows, "part", width=4) is rows
