@@ -9,10 +9,12 @@ import numpy as np
 
 from roadbeat.llm.arrays import run_bounds, unfold
 
-# The root covers the whole sphere, the levels below it have these radii, and the last level is the
-# points themselves. Wider nodes would be within reach of most others in many dimensions.
-_RADII = (1 / 4, 1 / 8, 1 / 16, 1 / 32)
-LEVELS = len(_RADII) + 2
+# The root covers the whole sphere with radius 2, and each level halves that. The last level is the
+# points themselves.
+LEVELS = 8
+
+# A traversal steps from the root to this level. In many dimensions, wider nodes are hardly pruned.
+_FIRST_LEVEL = 3
 
 # Distances come from dot products and are off by up to 1e-8, which the bounds must allow for.
 _SLACK = 1e-6
@@ -36,8 +38,8 @@ def arrange(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.arange(len(points))
     levels = np.full(len(points), LEVELS - 1, np.int32)
     levels[:1] = 0
-    for level, radius in enumerate(_RADII, 1):
-        least_dot = 1 - radius**2 / 2
+    for level in range(1, LEVELS - 1):
+        least_dot = 1 - (2 / 2**level) ** 2 / 2
         bounds = np.append(np.flatnonzero(levels < level), len(points))
         for node in np.flatnonzero(np.diff(bounds) > 1):
             start, end = bounds[node : node + 2]
@@ -91,6 +93,12 @@ class CoverTree:
             levels.append(_Level(bounds, np.maximum.reduceat(reach + extents, starts), children))
         return cls(points, levels)
 
+    def children(self, level: int, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of each parent's nodes on a level of the traversal, and their number."""
+        root = np.array([0, len(self.levels[level].radii)])
+        bounds = root if level == _FIRST_LEVEL else self.levels[level - 1].children
+        return bounds[parents], bounds[parents + 1] - bounds[parents]
+
 
 class Ranges(NamedTuple):
     """Pairs of ranges: each point of a left range is close to each point of its right range."""
@@ -123,7 +131,7 @@ def close_ranges(left: CoverTree, right: CoverTree, distance: float) -> Iterator
             if undecided.any() and not is_leaf:
                 yield from descend(level + 1, a[undecided], b[undecided])
 
-    return descend(1, np.zeros(1, np.int64), np.zeros(1, np.int64))
+    return descend(_FIRST_LEVEL, np.zeros(1, np.int64), np.zeros(1, np.int64))
 
 
 def _child_pairs(
@@ -134,9 +142,7 @@ def _child_pairs(
     Parents with many children take a matrix product, from which hopeless pairs are left out.
     """
     here, there = left.levels[level], right.levels[level]
-    first_a, first_b = left.levels[level - 1].children[a], right.levels[level - 1].children[b]
-    count_a = left.levels[level - 1].children[a + 1] - first_a
-    count_b = right.levels[level - 1].children[b + 1] - first_b
+    (first_a, count_a), (first_b, count_b) = left.children(level, a), right.children(level, b)
     sizes = count_a * count_b
 
     for parent in np.flatnonzero(sizes >= _LEAST_PRODUCT):
