@@ -10,7 +10,7 @@ from roadbeat.schema import SOURCE_FIELDS, TABLES
 from roadbeat.sources import sinks
 from roadbeat.sources.monthly_files import ALL_FILES, MonthlyFiles
 from roadbeat.sources.scratch import output_dir
-from roadbeat.sources.tables import read_parquet, read_tables
+from roadbeat.sources.tables import read_in_bounded_tasks, read_parquet
 
 _PARTITION = "file"
 
@@ -55,7 +55,8 @@ def reload_reissued_months(
 ) -> DataFrame:
     """Swap in the re-issued files of some months, touch no others, and sum up every stored file."""
     table_dir = f"{output_dir(spark, out_dir)}/readings-by-file"
-    readings, lines = read_tables(spark, data_dir, "readings", "csv_lines")
+    readings = read_in_bounded_tasks(spark, data_dir, "readings")
+    lines = read_in_bounded_tasks(spark, data_dir, "csv_lines")
     store_by_file(readings, table_dir)
     reloaded = reload_files(lines, table_dir, MonthlyFiles(years, months))
     return (

@@ -63,6 +63,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def open_files(spark: SparkSession) -> int:
+    """At how many partitions a writing task stops opening files, and sorts the rest of its rows."""
+    return int(spark.conf.get(_OPEN_FILES)) or int(RECOMMENDED_SETTINGS[_OPEN_FILES])
+
+
+def copy_of(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A new session with the SQL settings of `spark`, except for `settings`."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
 def with_open_files(frame: DataFrame) -> DataFrame:
     """`frame` for a partitioned write that keeps a file open per partition and so needs no sort.
 
@@ -72,10 +86,7 @@ def with_open_files(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     if int(spark.conf.get(_OPEN_FILES)):
         return frame
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set(_OPEN_FILES, RECOMMENDED_SETTINGS[_OPEN_FILES])
+    session = copy_of(spark, {_OPEN_FILES: open_files(spark)})
     view = f"roadbeat_{uuid.uuid4().hex}"
     frame.createGlobalTempView(view)
     try:

@@ -9,10 +9,10 @@ import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from roadbeat.session import with_open_files
+from roadbeat.session import open_files, with_open_files
 from roadbeat.sources.filesystem import OwnFolder
 from roadbeat.sources.tables import read_parquet
 
@@ -40,16 +40,20 @@ def gathered_if_scattered(stored: DataFrame, partition_by: str, width: int = 1)
 
     Readings mostly lie in order of time. A look at one column then saves shuffling all of them.
     A row counts as `width` readings, so rows that are costly to move may make shorter files.
+
+    The files are also too many if one task cannot keep all of its own open, as it would then sort.
     """
-    files, partitions, rows = (
+    files, partitions, rows, most_open = (
         stored.select(F.spark_partition_id().alias("task"), partition_by)
         .groupBy("task", partition_by)
         .count()
-        .agg(F.count("*"), F.count_distinct(F.struct(partition_by)), F.sum("count"))
+        .withColumn("open", F.count("*").over(Window.partitionBy("task")))
+        .agg(F.count("*"), F.count_distinct(F.struct(partition_by)), F.sum("count"), F.max("open"))
         .first()
     )
     allowed = _FILES_PER_PARTITION * partitions + (rows or 0) * width / _ROWS_PER_FILE
-    return stored if files <= allowed else gathered(stored, partition_by)
+    fits = files <= allowed and (most_open or 0) < open_files(stored.sparkSession)
+    return stored if fits else gathered(stored, partition_by)
 
 
 def append(frame: DataFrame, path: str) -> DataFrame:

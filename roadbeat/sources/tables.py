@@ -1,6 +1,7 @@
 """Readers for Parquet tables."""
 
 import logging
+import math
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadbeat.schema import TABLES
-from roadbeat.session import concurrently
+from roadbeat.session import concurrently, copy_of
 from roadbeat.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
+# Enough readings to fill a file, and few enough to sort or shuffle in a few hundred MB.
+ROWS_PER_SCAN_TASK = 2_000_000
+
 
 class MissingColumnsError(ValueError):
     """An input table lacks the needed columns `missing`; `found` are those that it has."""
@@ -96,6 +100,20 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
+def read_in_bounded_tasks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, in tasks of at most about `ROWS_PER_SCAN_TASK` rows, or one row group.
+
+    Spark cuts a scan by compressed bytes, which may give a task tens of millions of readings. It
+    offers a finer cut only as a session's setting, so a large table is read in a copy of `spark`.
+    """
+    table = read_table(spark, data_dir, name)
+    tasks = math.ceil(table.count() / ROWS_PER_SCAN_TASK)
+    if tasks <= table.rdd.getNumPartitions():
+        return table
+    session = copy_of(spark, {"spark.sql.files.minPartitionNum": tasks})
+    return read_parquet(session, table_path(data_dir, name), table.schema)
+
+
 def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `csv_lines`, spread over all cores if its scan would leave most of them idle.
 

@@ -3,6 +3,7 @@
 import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,8 +11,9 @@ from roadbeat.operators import parts
 from roadbeat.plans.corrections import repeats
 from roadbeat.plans.corrections.reload import reload_reissued_months
 from roadbeat.plans.quality.curate import curated
-from roadbeat.sources import sinks
+from roadbeat.sources import sinks, tables
 from tests.comparison import assert_matches_spec
+from tests.made_up import HEADER, lines, write_tables
 
 ROWS_PER_TASK = 1000
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -97,6 +99,43 @@ def test_a_reload_sorts_neither_stored_nor_reissued_rows(plain_session, awkward_
     assert_matches_spec(result, awkward_dir, "reload_reissued_months")
 
 
+@pytest.mark.parametrize("files", [10, 40])
+def test_a_reload_stores_in_tasks_that_do_not_grow(plain_session, tmp_path, monkeypatch, files):
+    monkeypatch.setattr(tables, "ROWS_PER_SCAN_TASK", ROWS_PER_TASK)
+    plain_session.conf.set("spark.sql.files.minPartitionNum", "2")
+    plain_session.conf.set("spark.sql.files.openCostInBytes", "1")
+    settings = plain_session.conf.getAll
+    texts = (f"2022-01-05 12:00:00,20.5,10.25,new{site},30,70,50,9" for site in range(3000))
+    delivery = lines("traffic_202201_00.csv", *texts) + lines("traffic_202201_01.csv", HEADER)
+    data_dir = write_tables(tmp_path / "in", csv_lines=delivery)
+    source_file = f"printf('traffic_202201_%02d.csv', INT(substr(geohash, 2)) % {files})"
+    readings = hourly_readings(plain_session, files * 10, 48).selectExpr(
+        "* EXCEPT (source_file)", f"{source_file} AS source_file"
+    )
+    in_order = readings.toArrow().sort_by("source_file")
+    pq.write_table(in_order, tables.table_path(data_dir, "readings"), 240, write_statistics=False)
+
+    result = reload_reissued_months(plain_session, data_dir, str(tmp_path))
+    assert_matches_spec(result, data_dir, "reload_reissued_months")
+    kept = plain_session.read.parquet(f"{tmp_path}/readings-by-file").where("geohash LIKE 's%'")
+    tasks = kept.selectExpr("split(_metadata.file_name, '-')[1]").collect()
+    assert len(tasks) == (files - 2) * 480 and max(Counter(tasks).values()) < 2 * ROWS_PER_TASK
+    assert result.sparkSession is plain_session and plain_session.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "open_files, partitions, shuffled",
+    [("0", 99, False), ("0", 100, True), ("5", 4, False), ("5", 5, True)],
+)
+def test_rows_are_gathered_if_a_task_would_run_out_of_open_files(
+    plain_session, open_files, partitions, shuffled
+):
+    plain_session.conf.set(OPEN_FILES, open_files)
+    part = f"IF(id < 1000, id % {partitions}, NULL) AS part"
+    rows = plain_session.range(2000, numPartitions=2).selectExpr(part)
+    assert (sinks.gathered_if_scattered(rows, "part") is not rows) == shuffled
+
+
 @pytest.mark.parametrize("copies", [0, 5000])
 def test_readings_are_curated_in_bounded_tasks(spark, small_tasks, copies):
     rows = curated(hourly_readings(spark, 400, 48, copies))
